@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import silver
+from mercato.plans import gold, silver
 from mercato.sources.raw import read_extract
 
 
@@ -104,3 +104,52 @@ class Tables:
             "silver_holidays": self.holidays,
             "silver_weather": self.weather,
         }
+
+    # -- gold ------------------------------------------------------------
+    @cached_property
+    def dim_geography(self) -> DataFrame:
+        return gold.dim_geography(self.geolocation)
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return gold.dim_customer(self.customers, self.dim_geography)
+
+    @cached_property
+    def dim_seller(self) -> DataFrame:
+        return gold.dim_seller(self.sellers, self.dim_geography, self.deals, self.leads)
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return gold.dim_product(self.products, self.translation)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return gold.dim_date(self.spark, self.holidays, self.currency_rates)
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return gold.fact_orders(self.orders, self.dim_customer, self.customers, self.order_items,
+                                self.payments, self.reviews, self.currency_rates, self.weather)
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        return gold.fact_order_items(self.order_items, self.fact_orders, self.dim_seller,
+                                     self.dim_product)
+
+    @cached_property
+    def bridge_marketing_funnel(self) -> DataFrame:
+        return gold.bridge_marketing_funnel(self.leads, self.deals, self.dim_seller,
+                                            self.order_items, self.orders)
+
+    def gold_tables(self) -> dict[str, DataFrame]:
+        """The gold star schema in build order: dimensions, facts, then the funnel bridge."""
+        return {
+            "dim_date": self.dim_date,
+            "dim_geography": self.dim_geography,
+            "dim_customer": self.dim_customer,
+            "dim_seller": self.dim_seller,
+            "dim_product": self.dim_product,
+            "fact_orders": self.fact_orders,
+            "fact_order_items": self.fact_order_items,
+            "bridge_marketing_funnel": self.bridge_marketing_funnel,
+        }
