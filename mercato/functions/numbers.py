@@ -50,3 +50,18 @@ def int_text(c) -> Column:
     """Trimmed integer text; blank or non-integer gives NULL."""
     t = F.trim(_col(c))
     return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("int"))
+
+
+def avg_double(c, scale: int = 2) -> Column:
+    """Mean of a column as a double rounded half up (NULL over no values)."""
+    return F.round(F.avg(_col(c)).cast("double"), scale)
+
+
+def avg_decimal(c, precision: int = 14, scale: int = 2) -> Column:
+    """Mean of a decimal column rounded half up, typed ``decimal(precision, scale)``."""
+    return F.round(F.avg(_col(c)), scale).cast(f"decimal({precision},{scale})")
+
+
+def sum_decimal(c, precision: int = 16, scale: int = 2) -> Column:
+    """Sum of a decimal column rounded half up, typed ``decimal(precision, scale)``."""
+    return F.round(F.sum(_col(c)), scale).cast(f"decimal({precision},{scale})")

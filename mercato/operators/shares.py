@@ -13,19 +13,21 @@ from mercato.functions.numbers import pct
 def add_share(df: DataFrame, value: str, name: str = "pct", scale: int = 2) -> DataFrame:
     """Add ``name`` = 100 * value / sum(value over all rows), rounded half up.
 
-    Meant for aggregated rows (one per group): the total is a global window,
-    which runs in one task, so it must only see the grouped result.
+    Meant for aggregated rows (one per group, a handful of groups): the total
+    is a global window, which runs in one task, so it must only ever see the
+    grouped result, never raw rows.
     """
     total = F.sum(F.col(value)).over(Window.partitionBy())
     return df.withColumn(name, pct(F.col(value), total, scale))
 
 
-def add_share_of(df: DataFrame, value: str, total: DataFrame, total_col: str,
-                 name: str = "pct", scale: int = 2) -> DataFrame:
-    """Like :func:`add_share` with the total taken from a one-row DataFrame."""
-    return (df.crossJoin(F.broadcast(total.select(F.col(total_col).alias("_total"))))
-            .withColumn(name, pct(F.col(value), F.col("_total"), scale))
-            .drop("_total"))
+def share_of_scalar(value: Column, total: DataFrame, scale: int = 2) -> Column:
+    """100 * value / the single value of the one-row, one-column ``total``.
+
+    The total becomes a scalar subquery: it is computed once by its own
+    (partially aggregated) job and used as a constant, so no join is needed.
+    """
+    return pct(value, total.scalar(), scale)
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
