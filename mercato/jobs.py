@@ -1,18 +1,26 @@
 """Entry points: one ``(spark, source_dir) -> DataFrame`` function per report.
 
 ``source_dir`` holds one Parquet table per raw extract (``shop_orders``,
-``order_items``, ... , ``api_payloads``).  Each job builds the silver tables it
-needs lazily from the raw extracts and returns the report's plan; nothing is
-computed until the caller acts on the DataFrame.
+``order_items``, ... , ``api_payloads``).  Report jobs build the silver tables
+they need lazily from the raw extracts and return the report's plan; nothing
+is computed until the caller acts on the DataFrame.  Table jobs (silver
+tables, dimensions, facts, whole builds) write their tables below the
+warehouse root (``mercato.warehouse.dir``, else a folder below the session's
+checkpoint root) and return the written table read back from storage.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mercato.plans import (catalog, context, customers, logistics, marketing, payments,
-                           reviews, sales, sellers)
+from mercato.operators.publish import publish_and_read, warehouse_root
+from mercato.plans import (catalog, context, customers, gold, logistics, marketing, payments,
+                           quality, reviews, sales, sellers, silver, warehouse)
 from mercato.plans.tables import Tables
+from mercato.sources.raw import EXTRACTS
 
 
 def _t(spark: SparkSession, source_dir: str) -> Tables:
@@ -300,3 +308,239 @@ def holiday_order_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_revenue_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return context.monthly_revenue_usd(t.orders, t.order_items, t.currency_rates)
+
+
+# ---------------------------------------------------------------- silver tables (written)
+
+def _publish(spark: SparkSession, layer: str, name: str, df: DataFrame) -> DataFrame:
+    return publish_and_read(df, warehouse_root(spark), layer, name)
+
+
+def _silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return _publish(spark, "silver", name, _t(spark, source_dir).silver_tables()[name])
+
+
+def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    _publish(spark, "quarantine", "shop_orders", silver.quarantined_orders(t.raw("shop_orders")))
+    return _silver(spark, source_dir, "silver_orders")
+
+
+def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_order_items")
+
+
+def silver_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_payments")
+
+
+def silver_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_reviews")
+
+
+def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_customers")
+
+
+def silver_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_sellers")
+
+
+def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_products")
+
+
+def silver_category_translation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_category_translation")
+
+
+def silver_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_geolocation")
+
+
+def silver_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_leads")
+
+
+def silver_closed_deals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_closed_deals")
+
+
+def silver_currency_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_currency_rates")
+
+
+def silver_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_holidays")
+
+
+def silver_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir, "silver_weather")
+
+
+def silver_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    frames = [df.agg(F.count(F.lit(1)).alias("records")).select(
+        F.lit(name).alias("table_name"), "records")
+        for name, df in _t(spark, source_dir).silver_tables().items()]
+    return reduce(DataFrame.unionByName, frames)
+
+
+# ---------------------------------------------------------------- gold tables (written)
+
+def dim_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, "gold", "dim_geography", _t(spark, source_dir).dim_geography)
+
+
+def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, "gold", "dim_customer", _t(spark, source_dir).dim_customer)
+
+
+def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    _publish(spark, "reports", "sellers_with_several_deals",
+             gold.sellers_with_several_deals(t.deals))
+    return _publish(spark, "gold", "dim_seller", t.dim_seller)
+
+
+def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, "gold", "dim_product", _t(spark, source_dir).dim_product)
+
+
+def dim_date_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    out = gold.dim_date_enriched(spark, t.holidays, t.currency_rates)
+    return _publish(spark, "gold", "dim_date", out)
+
+
+def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, "gold", "fact_orders", _t(spark, source_dir).fact_orders)
+
+
+def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, "gold", "fact_order_items", _t(spark, source_dir).fact_order_items)
+
+
+def bridge_marketing_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, "gold", "bridge_marketing_funnel",
+                    _t(spark, source_dir).bridge_marketing_funnel)
+
+
+def dim_customer_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return gold.dim_customer_unique(t.customers, t.orders)
+
+
+def dim_mql(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold.dim_mql(_t(spark, source_dir).leads)
+
+
+def dim_location_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold.dim_location_weather(_t(spark, source_dir).weather)
+
+
+def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return gold.fact_sales(t.order_items, t.orders, t.currency_rates)
+
+
+def fact_marketing_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return gold.fact_marketing_funnel(t.deals, t.leads)
+
+
+def gold_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.gold_fact_reconciliation(spark, t.fact_orders, t.fact_order_items,
+                                            t.orders, t.order_items)
+
+
+def gold_business_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.gold_business_metrics(_t(spark, source_dir).fact_orders)
+
+
+def weather_order_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.weather_order_profile(_t(spark, source_dir).fact_orders)
+
+
+# ---------------------------------------------------------------- whole builds
+
+def bronze_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.bronze_csv_load(spark, source_dir, warehouse_root(spark))
+
+
+def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.warehouse_full_refresh(spark, source_dir, warehouse_root(spark))
+
+
+# ---------------------------------------------------------------- checks
+
+def _raw_all(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    t = _t(spark, source_dir)
+    return {name: t.raw(name) for name in list(EXTRACTS) + ["api_payloads"]}
+
+
+def raw_key_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.raw_key_null_counts(t.raw("shop_orders"), t.raw("shop_customers"),
+                                       t.raw("products"))
+
+
+def raw_order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.raw_order_date_range(_t(spark, source_dir).raw("shop_orders"))
+
+
+def products_missing_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.products_missing_category(_t(spark, source_dir).raw("products"))
+
+
+def deals_seller_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.deals_seller_match(t.raw("closed_deals"), t.raw("sellers"))
+
+
+def geolocation_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.geolocation_dedup_report(_t(spark, source_dir).raw("geolocation"))
+
+
+def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.key_violations(_raw_all(spark, source_dir))
+
+
+def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.not_null_violations(_raw_all(spark, source_dir))
+
+
+def length_overflow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.length_overflow(_t(spark, source_dir).silver_tables())
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_references(_t(spark, source_dir).silver_tables())
+
+
+def data_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver_tables = _t(spark, source_dir).silver_tables()
+    _publish(spark, "quarantine", "rule_failures", quality.failing_rule_rows(silver_tables))
+    return quality.data_quality_rules(silver_tables)
+
+
+def review_validity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.review_validity_counts(_t(spark, source_dir).reviews)
+
+
+def geography_link_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.geography_link_rates(t.customers, t.sellers, t.geolocation)
+
+
+def layer_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.layer_row_reconciliation(_t(spark, source_dir))
+
+
+def api_payload_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return context.api_payload_gaps(_t(spark, source_dir).payloads)
+
+
+def api_table_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return context.api_table_profiles(t.currency_rates, t.holidays, t.weather)

@@ -74,3 +74,56 @@ def monthly_revenue_usd(orders: DataFrame, items: DataFrame, rates: DataFrame) -
         sum_decimal("_total", 16, 2).alias("revenue_brl"),
         sum_decimal(F.col("_total") * rate, 16, 2).alias("revenue_usd_approx"))
         .orderBy("month"))
+
+
+# Chunks every complete fetch must contain: one weather response per state code,
+# one holiday response per year; exchange-rate chunks are the ranges requested.
+EXPECTED_HOLIDAY_YEARS = ["2016", "2017", "2018"]
+
+
+def api_payload_gaps(payloads: DataFrame) -> DataFrame:
+    """Expected API chunks without a successful response, with their failed attempts."""
+    from mercato.functions.lookups import STATE_CODES
+    from mercato.sources.api import SUCCESS, request_chunk
+    spark = payloads.sparkSession
+    attempts = payloads.select("source", request_chunk().alias("chunk"),
+                               (F.col("http_status") == SUCCESS).alias("_ok"))
+    fixed = spark.createDataFrame(
+        [("weather", s) for s in STATE_CODES] + [("holidays", y) for y in EXPECTED_HOLIDAY_YEARS],
+        "source string, chunk string")
+    ranges = attempts.filter(F.col("source") == "currency_rates").select("source", "chunk")
+    expected = fixed.unionByName(ranges).filter(F.col("chunk").isNotNull()).distinct()
+    per_chunk = attempts.groupBy("source", "chunk").agg(
+        F.count_if(F.col("_ok")).alias("_successes"),
+        F.count_if(~F.col("_ok")).alias("failed_attempts"))
+    joined = expected.join(per_chunk, ["source", "chunk"], "left")
+    return (joined.filter(F.coalesce(F.col("_successes"), F.lit(0)) == 0)
+            .select("source", "chunk",
+                    F.coalesce("failed_attempts", F.lit(0)).cast("bigint").alias("failed_attempts"))
+            .orderBy("source", "chunk"))
+
+
+def api_table_profiles(rates: DataFrame, holidays: DataFrame, weather: DataFrame) -> DataFrame:
+    """Coverage and value ranges of the three API tables (weather per state)."""
+    def r6(c):
+        return F.round(c.cast("double"), 6)
+    fx = rates.agg(
+        F.count(F.lit(1)).alias("rows"), F.min("rate_date").alias("first_date"),
+        F.max("rate_date").alias("last_date"), r6(F.min("exchange_rate")).alias("min_value"),
+        r6(F.max("exchange_rate")).alias("max_value"), r6(F.avg("exchange_rate")).alias("avg_value"))
+    fx = fx.select(F.lit("currency_rates").alias("table_name"), F.lit("").alias("state"), "*",
+                   F.lit(None).cast("double").alias("total_precipitation"))
+    hol = holidays.agg(F.count(F.lit(1)).alias("rows"), F.min("holiday_date").alias("first_date"),
+                       F.max("holiday_date").alias("last_date"))
+    none = F.lit(None).cast("double")
+    hol = hol.select(F.lit("holidays").alias("table_name"), F.lit("").alias("state"), "*",
+                     none.alias("min_value"), none.alias("max_value"), none.alias("avg_value"),
+                     none.alias("total_precipitation"))
+    wx = weather.groupBy("state").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("weather_date").alias("first_date"),
+        F.max("weather_date").alias("last_date"), r6(F.min("temperature_mean")).alias("min_value"),
+        r6(F.max("temperature_mean")).alias("max_value"),
+        r6(F.avg("temperature_mean")).alias("avg_value"),
+        r6(F.sum("precipitation")).alias("total_precipitation"))
+    wx = wx.select(F.lit("weather").alias("table_name"), "*")
+    return fx.unionByName(hol).unionByName(wx).orderBy("table_name", "state")

@@ -7,6 +7,7 @@ with column pruning and filter pushdown reaching the Parquet scans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,57 +19,72 @@ from mercato.sources.raw import read_extract
 class Tables:
     """Raw and derived tables of one source folder (``{name}.parquet`` per extract)."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str,
+                 raw_reader: Callable[[str], DataFrame] | None = None,
+                 silver_reader: Callable[[str], DataFrame | None] | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
+        self._raw_reader = raw_reader
+        self._silver_reader = silver_reader
 
     def raw(self, name: str) -> DataFrame:
+        """A raw extract: from the source folder, or from the given reader (bronze)."""
+        if self._raw_reader is not None:
+            return self._raw_reader(name)
         return read_extract(self.spark, self.source_dir, name)
 
+    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A silver table from the given reader when it has one, else built here."""
+        if self._silver_reader is not None:
+            df = self._silver_reader(name)
+            if df is not None:
+                return df
+        return build()
+
     # -- silver ----------------------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
-        return silver.silver_orders(self.raw("shop_orders"))
+        return self._stored("silver_orders", lambda: silver.silver_orders(self.raw("shop_orders")))
 
     @cached_property
     def order_items(self) -> DataFrame:
-        return silver.silver_order_items(self.raw("order_items"))
+        return self._stored("silver_order_items", lambda: silver.silver_order_items(self.raw("order_items")))
 
     @cached_property
     def payments(self) -> DataFrame:
-        return silver.silver_payments(self.raw("order_payments"))
+        return self._stored("silver_payments", lambda: silver.silver_payments(self.raw("order_payments")))
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return silver.silver_reviews(self.raw("order_reviews"))
+        return self._stored("silver_reviews", lambda: silver.silver_reviews(self.raw("order_reviews")))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return silver.silver_customers(self.raw("shop_customers"))
+        return self._stored("silver_customers", lambda: silver.silver_customers(self.raw("shop_customers")))
 
     @cached_property
     def sellers(self) -> DataFrame:
-        return silver.silver_sellers(self.raw("sellers"))
+        return self._stored("silver_sellers", lambda: silver.silver_sellers(self.raw("sellers")))
 
     @cached_property
     def products(self) -> DataFrame:
-        return silver.silver_products(self.raw("products"))
+        return self._stored("silver_products", lambda: silver.silver_products(self.raw("products")))
 
     @cached_property
     def translation(self) -> DataFrame:
-        return silver.silver_category_translation(self.raw("category_names"))
+        return self._stored("silver_category_translation", lambda: silver.silver_category_translation(self.raw("category_names")))
 
     @cached_property
     def geolocation(self) -> DataFrame:
-        return silver.silver_geolocation(self.raw("geolocation"))
+        return self._stored("silver_geolocation", lambda: silver.silver_geolocation(self.raw("geolocation")))
 
     @cached_property
     def leads(self) -> DataFrame:
-        return silver.silver_leads(self.raw("marketing_leads"))
+        return self._stored("silver_leads", lambda: silver.silver_leads(self.raw("marketing_leads")))
 
     @cached_property
     def deals(self) -> DataFrame:
-        return silver.silver_closed_deals(self.raw("closed_deals"))
+        return self._stored("silver_closed_deals", lambda: silver.silver_closed_deals(self.raw("closed_deals")))
 
     @cached_property
     def payloads(self) -> DataFrame:
@@ -76,15 +92,15 @@ class Tables:
 
     @cached_property
     def currency_rates(self) -> DataFrame:
-        return silver.silver_currency_rates(self.payloads)
+        return self._stored("silver_currency_rates", lambda: silver.silver_currency_rates(self.payloads))
 
     @cached_property
     def holidays(self) -> DataFrame:
-        return silver.silver_holidays(self.payloads)
+        return self._stored("silver_holidays", lambda: silver.silver_holidays(self.payloads))
 
     @cached_property
     def weather(self) -> DataFrame:
-        return silver.silver_weather(self.payloads)
+        return self._stored("silver_weather", lambda: silver.silver_weather(self.payloads))
 
     def silver_tables(self) -> dict[str, DataFrame]:
         """Every silver table under its published name."""
