@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from mercato.operators.publish import publish_and_read, warehouse_root
 from mercato.plans import (catalog, context, customers, gold, logistics, marketing, payments,
-                           quality, reviews, sales, sellers, silver, warehouse)
+                           quality, reviews, sales, sellers, silver, sketches, warehouse)
 from mercato.plans.tables import Tables
 from mercato.sources.raw import EXTRACTS
+from mercato.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, source_dir: str) -> Tables:
@@ -544,3 +545,36 @@ def api_payload_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def api_table_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return context.api_table_profiles(t.currency_rates, t.holidays, t.weather)
+
+
+# ---------------------------------------------------------------- incremental loads
+
+def orders_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.orders_stream_upsert(spark, source_dir, warehouse_root(spark))
+
+
+def reviews_stream_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.reviews_stream_latest(spark, source_dir, warehouse_root(spark))
+
+
+def order_items_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.order_items_incremental_merge(spark, source_dir, warehouse_root(spark))
+
+
+def daily_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.daily_orders_stream(spark, source_dir, warehouse_root(spark))
+
+
+# ---------------------------------------------------------------- approximate reports
+
+def monthly_unique_buyers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return sketches.monthly_unique_buyers_approx(t.orders, t.customers)
+
+
+def freight_ratio_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.freight_ratio_quantiles_approx(_t(spark, source_dir).order_items)
+
+
+def seller_revenue_top_k_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.seller_revenue_top_k_approx(_t(spark, source_dir).order_items)
