@@ -92,3 +92,46 @@ def untranslated_categories(products: DataFrame, translation: DataFrame) -> Data
         F.count(F.lit(1)).alias("product_count"))
     return top_n(counts, 10, [F.desc("product_count"), F.asc("product_category_name")])
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TOP_CATEGORIES_BY_REVENUE_SQL = """
+SELECT coalesce(t.product_category_name_english, p.product_category_name, 'unknown')
+           AS category_english,
+       p.product_category_name AS category_portuguese, count(*) AS items_sold,
+       CAST(round(sum(i.item_total), 2) AS DECIMAL(14,2)) AS total_revenue
+FROM silver_order_items i JOIN silver_products p ON i.product_id = p.product_id
+LEFT JOIN silver_category_translation t ON p.product_category_name = t.product_category_name
+GROUP BY t.product_category_name_english, p.product_category_name
+ORDER BY total_revenue DESC, category_portuguese NULLS LAST, category_english LIMIT 10
+"""
+
+CATEGORY_REVIEW_SCORES_SQL = """
+SELECT coalesce(t.product_category_name_english, p.product_category_name, 'unknown') AS category,
+       count(*) AS reviews, round(avg(r.review_score), 2) AS avg_score
+FROM silver_reviews r JOIN silver_order_items i ON r.order_id = i.order_id
+JOIN silver_products p ON i.product_id = p.product_id
+LEFT JOIN silver_category_translation t ON p.product_category_name = t.product_category_name
+WHERE r.review_score IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 100
+ORDER BY avg_score DESC, reviews DESC, category LIMIT 10
+"""
+
+CATEGORY_TRANSLATION_REVENUE_SQL = """
+SELECT t.product_category_name AS portuguese, t.product_category_name_english AS english,
+       count(DISTINCT p.product_id) AS product_count,
+       CAST(round(coalesce(sum(i.item_total), 0), 2) AS DECIMAL(16,2)) AS total_revenue
+FROM silver_category_translation t
+LEFT JOIN silver_products p ON p.product_category_name = t.product_category_name
+LEFT JOIN silver_order_items i ON i.product_id = p.product_id
+GROUP BY 1, 2 ORDER BY total_revenue DESC, portuguese LIMIT 15
+"""
+
+UNTRANSLATED_CATEGORIES_SQL = """
+SELECT p.product_category_name, count(*) AS product_count
+FROM silver_products p
+LEFT JOIN silver_category_translation t ON p.product_category_name = t.product_category_name
+WHERE p.product_category_name IS NOT NULL AND t.product_category_name IS NULL
+GROUP BY 1 ORDER BY product_count DESC, product_category_name LIMIT 10
+"""

@@ -86,3 +86,58 @@ def headline_kpis(spark: SparkSession, orders: DataFrame, items: DataFrame,
     cols = [df.scalar().cast("decimal(18,2)" if name == "total_revenue_brl" else "bigint")
             .alias(name) for name, df in scalar.items()]
     return spark.range(1).select(*cols)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CUSTOMERS_BY_STATE_SQL = """
+SELECT customer_state, count(*) AS customer_count,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM silver_customers GROUP BY 1 ORDER BY customer_count DESC, customer_state LIMIT 10
+"""
+
+REPEAT_CUSTOMER_RATE_SQL = """
+WITH p AS (SELECT c.customer_unique_id, count(*) AS n
+           FROM silver_customers c JOIN silver_orders o ON c.customer_id = o.customer_id
+           GROUP BY 1)
+SELECT count(*) AS total_unique_customers, count(*) FILTER (WHERE n > 1) AS repeat_customers,
+       round(100.0 * count(*) FILTER (WHERE n > 1) / count(*), 2) AS repeat_rate_pct
+FROM p
+"""
+
+CUSTOMER_SELLER_RATIO_BY_STATE_SQL = """
+WITH c AS (SELECT customer_state AS state, count(*) AS n FROM silver_customers GROUP BY 1),
+     s AS (SELECT seller_state AS state, count(*) AS n FROM silver_sellers GROUP BY 1)
+SELECT coalesce(c.state, s.state) AS state, coalesce(c.n, 0) AS customers,
+       coalesce(s.n, 0) AS sellers,
+       CASE WHEN coalesce(s.n, 0) > 0 THEN round(coalesce(c.n, 0) / s.n, 1) ELSE 0.0 END
+           AS customers_per_seller
+FROM c FULL OUTER JOIN s ON c.state = s.state
+"""
+
+REVENUE_BY_REGION_SQL = """
+WITH t AS (SELECT order_id, sum(item_total) AS total FROM silver_order_items GROUP BY order_id),
+r AS (
+  SELECT CASE WHEN c.customer_state IN ('AC','AM','AP','PA','RO','RR','TO') THEN 'North'
+              WHEN c.customer_state IN ('AL','BA','CE','MA','PB','PE','PI','RN','SE') THEN 'Northeast'
+              WHEN c.customer_state IN ('DF','GO','MS','MT') THEN 'Central-West'
+              WHEN c.customer_state IN ('ES','MG','RJ','SP') THEN 'Southeast'
+              WHEN c.customer_state IN ('PR','RS','SC') THEN 'South' ELSE 'Unknown' END AS region,
+         t.total
+  FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
+  JOIN t ON o.order_id = t.order_id)
+SELECT region, count(*) AS orders, CAST(round(sum(total), 2) AS DECIMAL(16,2)) AS revenue,
+       round(100.0 * CAST(sum(total) AS DOUBLE) / sum(CAST(sum(total) AS DOUBLE)) OVER (), 2)
+           AS revenue_pct
+FROM r GROUP BY region
+"""
+
+HEADLINE_KPIS_SQL = """
+SELECT (SELECT count(*) FROM silver_orders) AS total_orders,
+       (SELECT count(*) FROM silver_orders WHERE order_status = 'delivered') AS delivered_orders,
+       (SELECT CAST(round(sum(item_total), 2) AS DECIMAL(18,2)) FROM silver_order_items)
+           AS total_revenue_brl,
+       (SELECT count(DISTINCT customer_unique_id) FROM silver_customers) AS unique_customers,
+       (SELECT count(*) FROM silver_sellers) AS total_sellers,
+       (SELECT count(*) FROM silver_products) AS total_products
+"""

@@ -241,3 +241,72 @@ def overlap_period_activity(spark: SparkSession, leads: DataFrame, deals: DataFr
            .join(per_month(orders, "order_purchase_date", "orders"), "month", "left"))
     return out.select("month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                  for c in ("leads", "deals", "orders")]).orderBy("month")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LEAD_CONVERSION_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM silver_leads) AS total_mqls,
+       (SELECT count(*) FROM silver_closed_deals) AS closed_deals,
+       CASE WHEN (SELECT count(*) FROM silver_leads) > 0
+            THEN round(100.0 * (SELECT count(*) FROM silver_closed_deals)
+                       / (SELECT count(*) FROM silver_leads), 2) END AS conversion_rate_pct
+"""
+
+DEAL_SELLER_LINK_RATE_SQL = """
+SELECT count(*) AS total_deals, count(seller_id) AS linked,
+       round(100.0 * count(seller_id) / count(*), 2) AS link_pct
+FROM silver_closed_deals
+"""
+
+DEAL_REVENUE_BY_LINK_SQL = """
+SELECT CASE WHEN has_seller_id THEN 'Linked to E-Commerce' ELSE 'Not Linked' END AS status,
+       count(*) AS deal_count,
+       CAST(round(avg(declared_monthly_revenue), 2) AS DECIMAL(14,2)) AS avg_declared_revenue,
+       count(DISTINCT business_segment) AS unique_segments
+FROM silver_closed_deals GROUP BY 1
+"""
+
+LEADS_BY_ORIGIN_SQL = """
+SELECT origin, count(*) AS lead_count,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct_of_total
+FROM silver_leads GROUP BY 1
+"""
+
+DAYS_TO_CLOSE_BY_SEGMENT_SQL = """
+SELECT coalesce(d.business_segment, 'Unknown') AS business_segment, count(*) AS deals,
+       round(avg(CAST(d.won_date AS DATE) - l.first_contact_date), 2) AS avg_days,
+       CAST(min(CAST(d.won_date AS DATE) - l.first_contact_date) AS INTEGER) AS min_days,
+       CAST(max(CAST(d.won_date AS DATE) - l.first_contact_date) AS INTEGER) AS max_days
+FROM silver_closed_deals d JOIN silver_leads l ON d.mql_id = l.mql_id
+GROUP BY 1
+"""
+
+LANDING_PAGE_PERFORMANCE_SQL = """
+SELECT l.landing_page_id, count(*) AS leads, count(d.mql_id) AS deals,
+       round(100.0 * count(d.mql_id) / count(*), 2) AS close_rate_pct
+FROM silver_leads l LEFT JOIN silver_closed_deals d ON l.mql_id = d.mql_id
+GROUP BY 1
+"""
+
+LEAD_QUALITY_BY_ORIGIN_SQL = """
+WITH s AS (SELECT seller_id, sum(item_total) AS revenue FROM silver_order_items GROUP BY 1),
+d AS (SELECT d.mql_id, coalesce(s.revenue, 0) AS revenue
+      FROM silver_closed_deals d LEFT JOIN s ON d.seller_id = s.seller_id)
+SELECT l.origin, count(*) AS leads, count(d.mql_id) AS converted,
+       round(100.0 * count(d.mql_id) / count(*), 2) AS conversion_pct,
+       CAST(round(coalesce(sum(d.revenue), 0), 2) AS DECIMAL(16,2)) AS revenue,
+       CAST(round(coalesce(sum(d.revenue), 0) / count(*), 2) AS DECIMAL(14,2)) AS revenue_per_lead
+FROM silver_leads l LEFT JOIN d ON l.mql_id = d.mql_id
+GROUP BY 1
+"""
+
+CONTACT_TO_FIRST_SALE_SQL = """
+WITH f AS (SELECT i.seller_id, min(o.order_purchase_date) AS first_sale_date
+           FROM silver_order_items i JOIN silver_orders o ON i.order_id = o.order_id
+           GROUP BY 1)
+SELECT l.mql_id, d.seller_id, f.first_sale_date,
+       CAST(f.first_sale_date - l.first_contact_date AS INTEGER) AS days_to_first_sale
+FROM silver_leads l JOIN silver_closed_deals d ON l.mql_id = d.mql_id
+JOIN f ON d.seller_id = f.seller_id
+"""

@@ -61,3 +61,42 @@ def mean_installments(payments: DataFrame) -> DataFrame:
     return payments.agg(
         F.round(F.avg("payment_installments").cast("double"), 2).alias("avg_installments_all"),
         F.round(F.avg(card).cast("double"), 2).alias("avg_installments_card"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PAYMENT_TYPE_SUMMARY_SQL = """
+SELECT payment_type, count(*) AS transaction_count,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct,
+       CAST(round(avg(payment_value), 2) AS DECIMAL(14,2)) AS avg_value
+FROM silver_payments GROUP BY 1
+"""
+
+CREDIT_INSTALLMENT_SUMMARY_SQL = """
+SELECT payment_installments, count(*) AS payment_count,
+       CAST(round(avg(payment_value), 2) AS DECIMAL(14,2)) AS avg_payment_value
+FROM silver_payments WHERE payment_type = 'credit_card' GROUP BY 1
+"""
+
+CARD_VS_BOLETO_SQL = """
+SELECT payment_type, count(DISTINCT order_id) AS orders,
+       CAST(round(avg(payment_value), 2) AS DECIMAL(14,2)) AS avg_order_value,
+       CAST(round(sum(payment_value), 2) AS DECIMAL(16,2)) AS total_revenue
+FROM silver_payments WHERE payment_type IN ('credit_card', 'boleto') GROUP BY 1
+"""
+
+INSTALLMENT_BANDS_SQL = """
+SELECT CASE WHEN payment_installments <= 1 THEN '1' WHEN payment_installments <= 3 THEN '2-3'
+            WHEN payment_installments <= 6 THEN '4-6' WHEN payment_installments <= 10 THEN '7-10'
+            WHEN payment_installments > 10 THEN '>10' END AS installment_band,
+       count(*) AS payments, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct,
+       CAST(round(avg(payment_value), 2) AS DECIMAL(14,2)) AS avg_value
+FROM silver_payments WHERE payment_type = 'credit_card' GROUP BY 1
+"""
+
+MEAN_INSTALLMENTS_SQL = """
+SELECT round(avg(payment_installments), 2) AS avg_installments_all,
+       round(avg(payment_installments) FILTER (WHERE payment_type = 'credit_card'), 2)
+           AS avg_installments_card
+FROM silver_payments
+"""

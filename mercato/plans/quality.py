@@ -371,3 +371,62 @@ def layer_row_reconciliation(tables) -> DataFrame:
         silver_df.agg(F.count(F.lit(1))).scalar().alias("silver_rows"))
         for name, bronze, silver_df in pairs]
     return _union(frames).withColumn("dropped", F.col("bronze_rows") - F.col("silver_rows"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RAW_KEY_NULL_COUNTS_SQL = """
+SELECT 'shop_orders' AS table_name, 'order_id' AS key_column, count(*) AS total_rows,
+       count(*) FILTER (WHERE order_id IS NULL OR trim(order_id) = '') AS null_keys
+FROM shop_orders
+UNION ALL
+SELECT 'shop_customers', 'customer_id', count(*),
+       count(*) FILTER (WHERE customer_id IS NULL OR trim(customer_id) = '') FROM shop_customers
+UNION ALL
+SELECT 'products', 'product_id', count(*),
+       count(*) FILTER (WHERE product_id IS NULL OR trim(product_id) = '') FROM products
+"""
+
+RAW_ORDER_DATE_RANGE_SQL = """
+SELECT min(NULLIF(order_purchase_timestamp, '')) AS first_purchase,
+       max(NULLIF(order_purchase_timestamp, '')) AS last_purchase, count(*) AS order_rows
+FROM shop_orders
+"""
+
+PRODUCTS_MISSING_CATEGORY_SQL = """
+SELECT count(*) AS products,
+       count(*) FILTER (WHERE product_category_name IS NULL OR trim(product_category_name) = '')
+           AS missing_category,
+       round(100.0 * count(*) FILTER (WHERE product_category_name IS NULL
+                                      OR trim(product_category_name) = '') / count(*), 2)
+           AS missing_pct
+FROM products
+"""
+
+DEALS_SELLER_MATCH_SQL = """
+WITH s AS (SELECT DISTINCT trim(seller_id) AS seller_id FROM sellers)
+SELECT count(*) AS total_deals, count(s.seller_id) AS matched_deals,
+       coalesce(round(100.0 * count(s.seller_id) / NULLIF(count(*), 0), 2), 0.0) AS match_pct
+FROM closed_deals d LEFT JOIN s ON NULLIF(trim(d.seller_id), '') = s.seller_id
+"""
+
+GEOLOCATION_DEDUP_REPORT_SQL = """
+SELECT count(*) AS raw_rows,
+       count(DISTINCT CASE WHEN trim(geolocation_zip_code_prefix) = '' THEN NULL
+                           WHEN length(trim(geolocation_zip_code_prefix)) < 5
+                           THEN lpad(trim(geolocation_zip_code_prefix), 5, '0')
+                           ELSE trim(geolocation_zip_code_prefix) END) AS distinct_zips,
+       round(100.0 * (1 - count(DISTINCT CASE WHEN trim(geolocation_zip_code_prefix) = '' THEN NULL
+                           WHEN length(trim(geolocation_zip_code_prefix)) < 5
+                           THEN lpad(trim(geolocation_zip_code_prefix), 5, '0')
+                           ELSE trim(geolocation_zip_code_prefix) END) / count(*)), 2)
+           AS reduction_pct
+FROM geolocation
+"""
+
+REVIEW_VALIDITY_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE dwh_is_valid) AS valid_count,
+       count(*) FILTER (WHERE NOT dwh_is_valid) AS invalid_count,
+       count(*) FILTER (WHERE dwh_is_valid IS NULL) AS null_count
+FROM silver_reviews
+"""

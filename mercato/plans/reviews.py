@@ -64,3 +64,44 @@ def on_time_late_score_gap(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     return agg.select(F.round(F.col("_on").cast("double"), 2).alias("on_time_avg"),
                       F.round(F.col("_late").cast("double"), 2).alias("late_avg"),
                       F.round((F.col("_on") - F.col("_late")).cast("double"), 2).alias("gap"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REVIEW_SCORE_DISTRIBUTION_SQL = """
+SELECT review_score, count(*) AS review_count,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM silver_reviews WHERE review_score IS NOT NULL GROUP BY 1
+"""
+
+MONTHLY_REVIEW_SCORE_SQL = """
+SELECT CAST(date_trunc('month', review_creation_date) AS DATE) AS review_month,
+       round(avg(review_score), 2) AS avg_score, count(*) AS review_count
+FROM silver_reviews WHERE review_score IS NOT NULL AND review_creation_date IS NOT NULL
+GROUP BY 1
+"""
+
+REVIEW_SATISFACTION_SUMMARY_SQL = """
+SELECT count(*) AS reviews, round(avg(review_score), 2) AS avg_score,
+       round(100.0 * count(*) FILTER (WHERE review_score >= 4) / count(*), 2) AS satisfied_pct
+FROM silver_reviews WHERE review_score IS NOT NULL
+"""
+
+REVIEW_SCORE_BY_DELIVERY_TIMELINESS_SQL = """
+SELECT o.is_late_delivery AS late_flag,
+       CASE WHEN o.is_late_delivery THEN 'Late Delivery' ELSE 'On-Time Delivery' END
+           AS delivery_status,
+       count(*) AS orders, round(avg(r.review_score), 2) AS avg_review_score
+FROM silver_orders o JOIN silver_reviews r ON o.order_id = r.order_id
+WHERE o.order_status = 'delivered' AND r.review_score IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ON_TIME_LATE_SCORE_GAP_SQL = """
+SELECT round(avg(r.review_score) FILTER (WHERE NOT o.is_late_delivery), 2) AS on_time_avg,
+       round(avg(r.review_score) FILTER (WHERE o.is_late_delivery), 2) AS late_avg,
+       round(avg(r.review_score) FILTER (WHERE NOT o.is_late_delivery)
+             - avg(r.review_score) FILTER (WHERE o.is_late_delivery), 2) AS gap
+FROM silver_orders o JOIN silver_reviews r ON o.order_id = r.order_id
+WHERE o.order_status = 'delivered' AND r.review_score IS NOT NULL
+"""

@@ -182,3 +182,119 @@ def seasonal_sales_pattern(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.round("_revenue", 2).cast("decimal(16,2)").alias("revenue"),
         F.round(F.col("_revenue") / F.col("orders"), 2).cast("decimal(14,2)")
         .alias("avg_order_value")).orderBy("month_of_year")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ORDER_STATUS_SHARE_SQL = """
+SELECT order_status, count(*) AS order_count,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM silver_orders GROUP BY order_status
+"""
+
+DELIVERY_PERFORMANCE_SQL = """
+SELECT count(*) AS total_delivered,
+       count(*) FILTER (WHERE is_late_delivery) AS late_count,
+       round(100.0 * count(*) FILTER (WHERE is_late_delivery) / count(*), 2) AS late_pct,
+       round(avg(delivery_days_actual), 2) AS avg_actual_days,
+       round(avg(delivery_days_estimated), 2) AS avg_estimated_days,
+       round(avg(delivery_days_estimated) - avg(delivery_days_actual), 2) AS avg_difference_days
+FROM silver_orders WHERE order_status = 'delivered'
+"""
+
+LATE_DELIVERY_BY_STATE_SQL = """
+SELECT c.customer_state, count(*) AS total_deliveries,
+       count(*) FILTER (WHERE o.is_late_delivery) AS late_deliveries,
+       round(100.0 * count(*) FILTER (WHERE o.is_late_delivery) / count(*), 2) AS late_pct
+FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'delivered'
+GROUP BY c.customer_state
+ORDER BY late_pct DESC, total_deliveries DESC, customer_state LIMIT 10
+"""
+
+ORDER_VALUE_BUCKETS_SQL = """
+WITH t AS (SELECT order_id, sum(item_total) AS total FROM silver_order_items GROUP BY order_id)
+SELECT CASE WHEN total < 50 THEN '1. < R$50' WHEN total < 100 THEN '2. R$50-100'
+            WHEN total < 200 THEN '3. R$100-200' WHEN total < 500 THEN '4. R$200-500'
+            WHEN total < 1000 THEN '5. R$500-1000' ELSE '6. > R$1000' END AS value_bucket,
+       count(*) AS order_count, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM t GROUP BY 1
+"""
+
+MONTHLY_AVERAGE_ORDER_VALUE_SQL = """
+SELECT CAST(date_trunc('month', o.order_purchase_date) AS DATE) AS order_month,
+       count(DISTINCT o.order_id) AS orders,
+       CAST(round(sum(i.item_total) / count(DISTINCT o.order_id), 2) AS DECIMAL(14,2))
+           AS avg_order_value
+FROM silver_orders o JOIN silver_order_items i ON o.order_id = i.order_id
+GROUP BY 1
+"""
+
+LARGEST_ORDERS_BY_ITEMS_SQL = """
+SELECT o.order_id, count(*) AS item_count,
+       CAST(round(sum(i.item_total), 2) AS DECIMAL(14,2)) AS order_total
+FROM silver_orders o JOIN silver_order_items i ON o.order_id = i.order_id
+GROUP BY o.order_id ORDER BY item_count DESC, order_total DESC, o.order_id LIMIT 10
+"""
+
+MONTHLY_REVENUE_SQL = """
+WITH t AS (SELECT order_id, sum(item_total) AS total FROM silver_order_items GROUP BY order_id)
+SELECT CAST(date_trunc('month', o.order_purchase_date) AS DATE) AS month, count(*) AS orders,
+       CAST(round(sum(t.total), 2) AS DECIMAL(16,2)) AS revenue
+FROM silver_orders o JOIN t ON o.order_id = t.order_id GROUP BY 1
+"""
+
+MONTHLY_REVENUE_GROWTH_SQL = """
+WITH t AS (SELECT order_id, sum(item_total) AS total FROM silver_order_items GROUP BY order_id),
+m AS (SELECT CAST(date_trunc('month', o.order_purchase_date) AS DATE) AS month,
+             CAST(round(sum(t.total), 2) AS DECIMAL(16,2)) AS revenue
+      FROM silver_orders o JOIN t ON o.order_id = t.order_id GROUP BY 1),
+g AS (SELECT month, revenue, lag(revenue) OVER (ORDER BY month) AS prev FROM m)
+SELECT month, revenue,
+       CASE WHEN prev <> 0 THEN round(100.0 * CAST(revenue - prev AS DOUBLE) / CAST(prev AS DOUBLE), 2) END
+           AS growth_pct
+FROM g
+"""
+
+ORDERS_BY_WEEKDAY_SQL = """
+SELECT CAST(dayofweek(order_purchase_timestamp) AS INTEGER) AS day_num,
+       dayname(order_purchase_timestamp) AS day_name, count(*) AS orders,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM silver_orders GROUP BY 1, 2
+"""
+
+ORDERS_BY_HOUR_SQL = """
+SELECT CAST(hour(order_purchase_timestamp) AS INTEGER) AS hour, count(*) AS orders
+FROM silver_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+"""
+
+ORDERS_BY_TIME_BLOCK_SQL = """
+SELECT CASE WHEN hour(order_purchase_timestamp) < 6 THEN '00-06'
+            WHEN hour(order_purchase_timestamp) < 12 THEN '06-12'
+            WHEN hour(order_purchase_timestamp) < 18 THEN '12-18' ELSE '18-24' END AS time_block,
+       count(*) AS orders,
+       round(100.0 * count(*) / (SELECT count(*) FROM silver_orders), 2) AS pct
+FROM silver_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+"""
+
+ORDER_DATE_SPAN_SQL = """
+SELECT min(order_purchase_date) AS first_order, max(order_purchase_date) AS last_order,
+       CAST(max(order_purchase_date) - min(order_purchase_date) AS INTEGER) AS total_days
+FROM silver_orders
+"""
+
+ORDER_EXCEPTION_FLAGS_SQL = """
+SELECT order_id, coalesce(delivery_days_actual > 60, false) AS is_outlier_delivery,
+       order_status = 'canceled' AS is_canceled
+FROM silver_orders
+"""
+
+SEASONAL_SALES_PATTERN_SQL = """
+WITH t AS (SELECT order_id, sum(item_total) AS total FROM silver_order_items GROUP BY order_id)
+SELECT CAST(month(o.order_purchase_date) AS INTEGER) AS month_of_year,
+       CAST(quarter(o.order_purchase_date) AS INTEGER) AS quarter, count(*) AS orders,
+       CAST(round(coalesce(sum(t.total), 0), 2) AS DECIMAL(16,2)) AS revenue,
+       CAST(round(coalesce(sum(t.total), 0) / count(*), 2) AS DECIMAL(14,2)) AS avg_order_value
+FROM silver_orders o LEFT JOIN t ON o.order_id = t.order_id
+WHERE o.order_purchase_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -80,3 +80,42 @@ def sellers_by_state(sellers: DataFrame) -> DataFrame:
     return top_n(add_share(counts, "seller_count", "pct"), 10,
                  [F.desc("seller_count"), F.asc("seller_state")])
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TOP_SELLERS_BY_REVENUE_SQL = """
+SELECT seller_id, count(DISTINCT order_id) AS orders,
+       CAST(round(sum(item_total), 2) AS DECIMAL(16,2)) AS total_revenue,
+       CAST(round(avg(price), 2) AS DECIMAL(14,2)) AS avg_item_price
+FROM silver_order_items GROUP BY 1 ORDER BY sum(item_total) DESC, seller_id LIMIT 10
+"""
+
+SELLER_REVENUE_TIERS_SQL = """
+WITH s AS (SELECT seller_id, sum(item_total) AS revenue FROM silver_order_items GROUP BY 1),
+r AS (SELECT revenue, rank() OVER (ORDER BY revenue DESC) AS rnk FROM s)
+SELECT CASE WHEN rnk <= 10 THEN '1. Top 10' WHEN rnk <= 100 THEN '2. Top 11-100'
+            WHEN rnk <= 500 THEN '3. Top 101-500' ELSE '4. Rest' END AS seller_tier,
+       count(*) AS seller_count, CAST(round(sum(revenue), 2) AS DECIMAL(16,2)) AS tier_revenue,
+       round(100.0 * CAST(sum(revenue) AS DOUBLE) / (SELECT CAST(sum(revenue) AS DOUBLE) FROM s), 2)
+           AS pct_of_total
+FROM r GROUP BY 1
+"""
+
+TOP100_SELLER_SHARE_SQL = """
+WITH s AS (SELECT seller_id, sum(item_total) AS revenue FROM silver_order_items GROUP BY 1),
+r AS (SELECT seller_id, revenue,
+             CAST(row_number() OVER (ORDER BY revenue DESC, seller_id) AS INTEGER) AS position,
+             sum(revenue) OVER (ORDER BY revenue DESC, seller_id ROWS UNBOUNDED PRECEDING) AS running
+      FROM s)
+SELECT position, seller_id, CAST(round(revenue, 2) AS DECIMAL(16,2)) AS revenue,
+       round(100.0 * CAST(running AS DOUBLE) / (SELECT CAST(sum(revenue) AS DOUBLE) FROM s), 2)
+           AS cumulative_pct
+FROM r WHERE position <= 100
+"""
+
+SELLERS_BY_STATE_SQL = """
+SELECT seller_state, count(*) AS seller_count,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM silver_sellers GROUP BY 1 ORDER BY seller_count DESC, seller_state LIMIT 10
+"""

@@ -339,3 +339,203 @@ def silver_weather(payloads: DataFrame) -> DataFrame:
         weather_category_of(F.col("weather_code")).alias("weather_category"),
         (precipitation > 0).alias("is_rainy"),
         (F.col("temperature_max") > 35).alias("is_extreme_heat"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The silver rules restated in DuckDB SQL over the raw tables, used to check the
+# reports independently of Spark.  Each is a SELECT usable as a CTE body.
+
+SILVER_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_customer_date, order_estimated_delivery_date,
+       CAST(order_purchase_timestamp AS DATE) AS order_purchase_date,
+       order_status = 'delivered' AS is_delivered,
+       CASE WHEN order_delivered_customer_date IS NOT NULL
+             AND order_estimated_delivery_date IS NOT NULL
+            THEN order_delivered_customer_date > order_estimated_delivery_date END
+           AS is_late_delivery,
+       CAST(trunc((epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp))
+                  / 86400.0) AS INTEGER) AS delivery_days_actual,
+       CAST(trunc((epoch(order_estimated_delivery_date) - epoch(order_purchase_timestamp))
+                  / 86400.0) AS INTEGER) AS delivery_days_estimated
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
+           order_purchase_timestamp DESC NULLS LAST, order_approved_at DESC NULLS LAST,
+           order_delivered_carrier_date DESC NULLS LAST,
+           order_delivered_customer_date DESC NULLS LAST,
+           order_estimated_delivery_date DESC NULLS LAST, order_status DESC NULLS LAST,
+           customer_id DESC NULLS LAST) AS rn
+  FROM (
+    SELECT trim(order_id) AS order_id, trim(customer_id) AS customer_id,
+           lower(trim(order_status)) AS order_status,
+           TRY_CAST(trim(order_purchase_timestamp) AS TIMESTAMP) AS order_purchase_timestamp,
+           TRY_CAST(trim(order_approved_at) AS TIMESTAMP) AS order_approved_at,
+           TRY_CAST(trim(order_delivered_carrier_date) AS TIMESTAMP) AS order_delivered_carrier_date,
+           TRY_CAST(trim(order_delivered_customer_date) AS TIMESTAMP) AS order_delivered_customer_date,
+           TRY_CAST(trim(order_estimated_delivery_date) AS TIMESTAMP) AS order_estimated_delivery_date
+    FROM shop_orders) raw_typed
+  WHERE order_id <> '') ranked
+WHERE rn = 1
+"""
+
+SILVER_ORDER_ITEMS_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, price, freight_value,
+       CAST(price + freight_value AS DECIMAL(10,2)) AS item_total
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id
+                               ORDER BY price DESC, freight_value DESC, product_id DESC,
+                                        seller_id DESC) AS rn
+  FROM (
+    SELECT trim(order_id) AS order_id, TRY_CAST(trim(order_item_id) AS INTEGER) AS order_item_id,
+           trim(product_id) AS product_id, trim(seller_id) AS seller_id,
+           coalesce(CAST(round(TRY_CAST(trim(price) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)),
+                    CAST(0 AS DECIMAL(10,2))) AS price,
+           coalesce(CAST(round(TRY_CAST(trim(freight_value) AS DECIMAL(38,10)), 2)
+                         AS DECIMAL(10,2)), CAST(0 AS DECIMAL(10,2))) AS freight_value
+    FROM order_items) raw_typed
+  WHERE order_id <> '' AND order_item_id IS NOT NULL) ranked
+WHERE rn = 1
+"""
+
+SILVER_PAYMENTS_SQL = """
+SELECT DISTINCT ON (order_id, payment_sequential) order_id, payment_sequential, payment_type,
+       payment_installments, payment_value, payment_installments = 1 AS is_single_payment
+FROM (
+  SELECT trim(order_id) AS order_id,
+         TRY_CAST(trim(payment_sequential) AS INTEGER) AS payment_sequential,
+         lower(trim(payment_type)) AS payment_type,
+         CASE WHEN payment_installments IS NULL OR trim(payment_installments) = '' THEN 1
+              ELSE TRY_CAST(trim(payment_installments) AS INTEGER) END AS payment_installments,
+         coalesce(CAST(round(TRY_CAST(trim(payment_value) AS DECIMAL(38,10)), 2)
+                       AS DECIMAL(10,2)), CAST(0 AS DECIMAL(10,2))) AS payment_value
+  FROM order_payments) raw_typed
+WHERE order_id <> '' AND payment_sequential IS NOT NULL
+ORDER BY order_id, payment_sequential, payment_type DESC, payment_installments DESC,
+         payment_value DESC
+"""
+
+SILVER_REVIEWS_SQL = """
+SELECT review_id, order_id,
+       CASE WHEN raw_score BETWEEN 1 AND 5 THEN raw_score END AS review_score,
+       review_creation_date, review_answer_timestamp,
+       review_comment_message IS NOT NULL AS has_comment,
+       raw_score >= 4 AS is_positive, raw_score <= 2 AS is_negative,
+       raw_score BETWEEN 1 AND 5 AS dwh_is_valid
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY
+           review_answer_timestamp DESC NULLS LAST, order_id DESC NULLS LAST,
+           score_text DESC NULLS LAST, review_creation_date DESC NULLS LAST,
+           review_comment_title DESC NULLS LAST, review_comment_message DESC NULLS LAST) AS rn
+  FROM (
+    SELECT trim(review_id) AS review_id, trim(order_id) AS order_id,
+           trim(review_score) AS score_text,
+           CASE WHEN regexp_full_match(trim(review_score), '[+-]?[0-9]+')
+                THEN TRY_CAST(trim(review_score) AS INTEGER) END AS raw_score,
+           CASE WHEN trim(review_comment_title) <> '' THEN review_comment_title END
+               AS review_comment_title,
+           CASE WHEN trim(review_comment_message) <> '' THEN review_comment_message END
+               AS review_comment_message,
+           TRY_CAST(trim(review_creation_date) AS TIMESTAMP) AS review_creation_date,
+           TRY_CAST(trim(review_answer_timestamp) AS TIMESTAMP) AS review_answer_timestamp
+    FROM order_reviews) raw_typed
+  WHERE review_id <> '') ranked
+WHERE rn = 1
+"""
+
+SILVER_CUSTOMERS_SQL = """
+SELECT DISTINCT ON (customer_id) customer_id, customer_unique_id, customer_zip_code_prefix,
+       customer_state
+FROM (
+  SELECT trim(customer_id) AS customer_id, trim(customer_unique_id) AS customer_unique_id,
+         CASE WHEN length(trim(customer_zip_code_prefix)) < 5
+              THEN lpad(trim(customer_zip_code_prefix), 5, '0')
+              ELSE trim(customer_zip_code_prefix) END AS customer_zip_code_prefix,
+         upper(trim(customer_state)) AS customer_state
+  FROM shop_customers) raw_typed
+WHERE customer_id <> ''
+ORDER BY customer_id, customer_unique_id DESC, customer_zip_code_prefix DESC, customer_state DESC
+"""
+
+SILVER_SELLERS_SQL = """
+SELECT DISTINCT ON (seller_id) seller_id, seller_zip_code_prefix, seller_state
+FROM (
+  SELECT trim(seller_id) AS seller_id,
+         CASE WHEN length(trim(seller_zip_code_prefix)) < 5
+              THEN lpad(trim(seller_zip_code_prefix), 5, '0')
+              ELSE trim(seller_zip_code_prefix) END AS seller_zip_code_prefix,
+         upper(trim(seller_state)) AS seller_state
+  FROM sellers) raw_typed
+WHERE seller_id <> ''
+ORDER BY seller_id, seller_zip_code_prefix DESC, seller_state DESC
+"""
+
+SILVER_PRODUCTS_SQL = """
+SELECT DISTINCT ON (product_id) product_id, product_category_name, product_weight_g
+FROM (
+  SELECT trim(product_id) AS product_id,
+         CASE WHEN trim(product_category_name) <> '' THEN trim(product_category_name) END
+             AS product_category_name,
+         CAST(round(TRY_CAST(trim(product_weight_g) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2))
+             AS product_weight_g
+  FROM products) raw_typed
+WHERE product_id <> ''
+ORDER BY product_id, product_category_name DESC NULLS LAST, product_weight_g DESC NULLS LAST
+"""
+
+SILVER_CATEGORY_TRANSLATION_SQL = """
+SELECT lower(trim(product_category_name)) AS product_category_name,
+       min(lower(trim(product_category_name_english))) AS product_category_name_english
+FROM category_names
+WHERE trim(product_category_name) <> ''
+GROUP BY 1
+"""
+
+SILVER_LEADS_SQL = """
+SELECT DISTINCT ON (mql_id) mql_id, first_contact_date, landing_page_id, origin
+FROM (
+  SELECT trim(mql_id) AS mql_id,
+         TRY_CAST(substr(trim(first_contact_date), 1, 10) AS DATE) AS first_contact_date,
+         CASE WHEN trim(landing_page_id) <> '' THEN trim(landing_page_id) END AS landing_page_id,
+         lower(CASE WHEN trim(origin) <> '' THEN trim(origin) END) AS origin
+  FROM marketing_leads) raw_typed
+WHERE mql_id <> ''
+ORDER BY mql_id, first_contact_date DESC NULLS LAST, landing_page_id DESC NULLS LAST,
+         origin DESC NULLS LAST
+"""
+
+SILVER_CLOSED_DEALS_SQL = """
+SELECT DISTINCT ON (mql_id) mql_id, seller_id, sdr_id, sr_id, won_date, business_segment,
+       declared_monthly_revenue, seller_id IS NOT NULL AS has_seller_id
+FROM (
+  SELECT trim(mql_id) AS mql_id,
+         CASE WHEN trim(seller_id) <> '' THEN trim(seller_id) END AS seller_id,
+         CASE WHEN trim(sdr_id) <> '' THEN trim(sdr_id) END AS sdr_id,
+         CASE WHEN trim(sr_id) <> '' THEN trim(sr_id) END AS sr_id,
+         TRY_CAST(trim(won_date) AS TIMESTAMP) AS won_date,
+         lower(CASE WHEN trim(business_segment) <> '' THEN trim(business_segment) END)
+             AS business_segment,
+         CAST(round(TRY_CAST(trim(declared_monthly_revenue) AS DECIMAL(38,10)), 2)
+              AS DECIMAL(14,2)) AS declared_monthly_revenue
+  FROM closed_deals) raw_typed
+WHERE mql_id <> ''
+ORDER BY mql_id, seller_id DESC NULLS LAST
+"""
+
+
+def with_silver_sql(body: str) -> str:
+    """``body`` preceded by the silver tables it names, each as a CTE."""
+    ctes = {
+        "silver_orders": SILVER_ORDERS_SQL, "silver_order_items": SILVER_ORDER_ITEMS_SQL,
+        "silver_payments": SILVER_PAYMENTS_SQL, "silver_reviews": SILVER_REVIEWS_SQL,
+        "silver_customers": SILVER_CUSTOMERS_SQL, "silver_sellers": SILVER_SELLERS_SQL,
+        "silver_products": SILVER_PRODUCTS_SQL,
+        "silver_category_translation": SILVER_CATEGORY_TRANSLATION_SQL,
+        "silver_leads": SILVER_LEADS_SQL, "silver_closed_deals": SILVER_CLOSED_DEALS_SQL,
+    }
+    used = [f"{name} AS ({sql})" for name, sql in ctes.items() if name in body]
+    if not used:
+        return body
+    head = body.lstrip()
+    if head[:4].upper() == "WITH":
+        return "WITH " + ",\n".join(used) + ",\n" + head[4:]
+    return "WITH " + ",\n".join(used) + "\n" + body
