@@ -71,3 +71,18 @@ def weather_category_of(code) -> Column:
         cond = c.between(lo, hi)
         out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
     return out.otherwise(F.lit("unknown"))
+
+
+# Plain-language description of the WMO weather codes the weather reports name;
+# any other code is described as 'Other'.
+WEATHER_CODE_DESCRIPTIONS = {
+    0: "Clear sky", 1: "Mainly clear", 2: "Partly cloudy", 3: "Overcast", 45: "Fog",
+    51: "Light drizzle", 53: "Moderate drizzle", 61: "Slight rain", 63: "Moderate rain",
+    65: "Heavy rain", 80: "Slight showers", 81: "Moderate showers", 95: "Thunderstorm",
+}
+
+
+def weather_description_of(code) -> Column:
+    """Description of a WMO weather code; 'Other' for codes without one."""
+    mapping = F.create_map(*[F.lit(x) for kv in WEATHER_CODE_DESCRIPTIONS.items() for x in kv])
+    return F.coalesce(F.element_at(mapping, _col(code)), F.lit("Other"))

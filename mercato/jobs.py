@@ -25,6 +25,14 @@ from mercato.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, source_dir: str) -> Tables:
+    """The tables of ``source_dir``.  With ``mercato.read.published=true`` the reports
+    read the newest published silver tables below the warehouse root (built once
+    by a warehouse refresh) instead of cleaning the raw extracts again."""
+    if spark.conf.get("mercato.read.published", "false").lower() == "true":
+        root = warehouse_root(spark)
+        return Tables(spark, source_dir,
+                      silver_reader=lambda name: warehouse.latest_table(spark, root, "silver",
+                                                                        name))
     return Tables(spark, source_dir)
 
 
@@ -578,3 +586,25 @@ def freight_ratio_quantiles_approx(spark: SparkSession, source_dir: str) -> Data
 
 def seller_revenue_top_k_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.seller_revenue_top_k_approx(_t(spark, source_dir).order_items)
+
+
+# ---------------------------------------------------------------- API and layer checks
+
+def weather_category_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return context.weather_category_distribution(_t(spark, source_dir).weather)
+
+
+def top_weather_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return context.top_weather_codes(_t(spark, source_dir).weather)
+
+
+def currency_monthly_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    return context.currency_monthly_average(_t(spark, source_dir).currency_rates)
+
+
+def holidays_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return context.holidays_per_year(_t(spark, source_dir).holidays)
+
+
+def gold_row_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.layer_row_inventory(_t(spark, source_dir).gold_tables(), "gold")

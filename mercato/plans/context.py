@@ -127,3 +127,36 @@ def api_table_profiles(rates: DataFrame, holidays: DataFrame, weather: DataFrame
         r6(F.sum("precipitation")).alias("total_precipitation"))
     wx = wx.select(F.lit("weather").alias("table_name"), "*")
     return fx.unionByName(hol).unionByName(wx).orderBy("table_name", "state")
+
+
+def weather_category_distribution(weather: DataFrame) -> DataFrame:
+    """Weather rows per category with share (the check after the weather load)."""
+    counts = weather.groupBy("weather_category").agg(F.count(F.lit(1)).alias("days"))
+    return add_share(counts, "days", "pct").orderBy(F.desc("days"), "weather_category")
+
+
+def top_weather_codes(weather: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most frequent weather codes with share of coded days and a description."""
+    from mercato.functions.lookups import weather_description_of
+    from mercato.operators.shares import top_n
+    counts = (weather.filter(F.col("weather_code").isNotNull())
+              .groupBy("weather_code").agg(F.count(F.lit(1)).alias("days")))
+    shared = add_share(counts, "days", "pct")
+    return top_n(shared.withColumn("description", weather_description_of(F.col("weather_code"))),
+                 n, [F.desc("days"), F.asc("weather_code")])
+
+
+def currency_monthly_average(rates: DataFrame) -> DataFrame:
+    """Mean, lowest and highest BRL to USD rate per month of the rate table."""
+    return (rates.groupBy(F.date_format("rate_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.round(F.avg("exchange_rate"), 6).cast("double").alias("avg_rate"),
+        F.min("exchange_rate").alias("min_rate"), F.max("exchange_rate").alias("max_rate"))
+        .orderBy("month"))
+
+
+def holidays_per_year(holidays: DataFrame) -> DataFrame:
+    """Holidays per year, with how many are national (global) ones."""
+    return (holidays.groupBy("year").agg(F.count(F.lit(1)).alias("holidays"),
+                                         F.count_if(F.col("is_global")).alias("national"))
+            .orderBy("year"))

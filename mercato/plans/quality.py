@@ -430,3 +430,17 @@ SELECT count(*) FILTER (WHERE dwh_is_valid) AS valid_count,
        count(*) FILTER (WHERE dwh_is_valid IS NULL) AS null_count
 FROM silver_reviews
 """
+
+
+def layer_column_counts(tables: dict[str, DataFrame], layer: str) -> DataFrame:
+    """Columns per table of one layer, read from the tables' schemas."""
+    spark = next(iter(tables.values())).sparkSession
+    rows = [(layer, name, len(df.schema.fields)) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "layer string, table_name string, column_count int")
+
+
+def layer_row_inventory(tables: dict[str, DataFrame], layer: str) -> DataFrame:
+    """Rows of every table of one layer, each counted by its own aggregate."""
+    return _union([df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()])

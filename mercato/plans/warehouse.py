@@ -101,7 +101,8 @@ def bronze_csv_load(spark: SparkSession, source_dir: str, root: str) -> DataFram
     return reduce(DataFrame.unionByName, rows).select("table_name", "row_count")
 
 
-def _latest(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
+def latest_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
+    """The newest complete version of a published table, or None if there is none."""
     path = table_path(root, layer, name)
     versions = complete_versions(spark, path)
     return _read(spark, f"{path}/{versions[-1]}") if versions else None
@@ -130,7 +131,7 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
     def stored_silver(name: str) -> DataFrame | None:
         if name in silver_paths:
             return _read(spark, silver_paths[name])
-        return _latest(spark, root, SILVER, name)
+        return latest_table(spark, root, SILVER, name)
 
     t = Tables(spark, source_dir, raw_reader=from_bronze.raw, silver_reader=stored_silver)
     gold_paths: dict[str, str] = {}
