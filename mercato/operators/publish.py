@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from mercato.session import checkpoint_root
 
 _MARKER = "_SUCCESS"
 _PREFIX = "v="
+_STAGING = "_staging-"
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -60,12 +62,29 @@ def complete_versions(spark: SparkSession, path: str) -> list[str]:
 
 
 def publish(df: DataFrame, root: str, layer: str, name: str,
-            version: str | None = None) -> str:
-    """Write ``df`` as a new complete version of ``{layer}/{name}``; return its path."""
+            version: str | None = None,
+            check: Callable[[DataFrame], None] | None = None) -> str:
+    """Write ``df`` as a new complete version of ``{layer}/{name}``; return its path.
+
+    With ``check``, the rows are first written to a staging folder that
+    readers ignore; ``check`` runs on the staged table (read back from
+    storage, so the rows are computed once) and may raise to stop the
+    build; only then is the staging folder renamed to a version.
+    """
     spark = df.sparkSession
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    target = f"{table_path(root, layer, name)}/{_PREFIX}{version or new_version()}"
-    df.write.mode("errorifexists").parquet(target)
+    version = version or new_version()
+    base = table_path(root, layer, name)
+    target = f"{base}/{_PREFIX}{version}"
+    if check is None:
+        df.write.mode("errorifexists").parquet(target)
+        return target
+    staging = f"{base}/{_STAGING}{version}"
+    df.write.mode("errorifexists").parquet(staging)
+    check(spark.read.parquet(staging))
+    src, fs = _fs(spark, staging)
+    if not fs.rename(src, _fs(spark, target)[0]):
+        raise OSError(f"could not move {staging} to {target}")
     return target
 
 

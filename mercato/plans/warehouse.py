@@ -3,8 +3,9 @@
 Each layer is written as tables below an output root (see
 :mod:`mercato.operators.publish`); every table is replaced atomically, and each
 layer reads the previous one back from storage, which cuts the lineage between
-layers and fixes surrogate keys once written.  The build stops before gold when
-a silver key repeats, and before publishing when a gold key repeats.  An API
+layers and fixes surrogate keys once written.  Every silver and gold table is
+staged and its key checked on the staged rows before the version is committed;
+a repeated key stops the build with the old version still in place.  An API
 table is not replaced while expected chunks of its source are missing; the
 gold build then uses the last complete version of that table (or, on a first
 build, the responses that did arrive).
@@ -122,10 +123,11 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
 
     silver_paths: dict[str, str] = {}
     for name, df in from_bronze.silver_tables().items():
-        quality.assert_unique(df, SILVER_KEYS[name], name)
         if API_TABLES.get(name) in blocked:
+            quality.assert_unique(df, SILVER_KEYS[name], name)
             continue
-        silver_paths[name] = publish(df, root, SILVER, name, version)
+        silver_paths[name] = publish(df, root, SILVER, name, version,
+                                     check=_key_check(SILVER_KEYS[name], name))
     written += [(SILVER, n, p) for n, p in silver_paths.items()]
 
     def stored_silver(name: str) -> DataFrame | None:
@@ -137,8 +139,8 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
     gold_paths: dict[str, str] = {}
 
     def build(name: str, df: DataFrame) -> DataFrame:
-        quality.assert_unique(df, GOLD_KEYS[name], name)
-        gold_paths[name] = publish(df, root, GOLD, name, version)
+        gold_paths[name] = publish(df, root, GOLD, name, version,
+                                   check=_key_check(GOLD_KEYS[name], name))
         return _read(spark, gold_paths[name])
 
     t.dim_date = build("dim_date", t.dim_date)
@@ -160,6 +162,13 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
     return reduce(DataFrame.unionByName, rows)
 
 
+def _key_check(keys: list[str], table: str):
+    """A check that stops the build when ``keys`` repeat in the staged table."""
+    def check(staged: DataFrame) -> None:
+        quality.assert_unique(staged, keys, table)
+    return check
+
+
 def _bronze_text(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A bronze table without its lineage stamps, columns as the extract names them."""
     df = _read(spark, path)
