@@ -345,9 +345,36 @@ def silver_weather(payloads: DataFrame) -> DataFrame:
 # The silver rules restated in DuckDB SQL over the raw tables, used to check the
 # reports independently of Spark.  Each is a SELECT usable as a CTE body.
 
-SILVER_ORDERS_SQL = """
+TITLE_WORDS_SQL = ("array_to_string(list_transform(regexp_extract_all(trim({0}), "
+                   "'([\\p{{L}}\\p{{N}}]+|[^\\p{{L}}\\p{{N}}]+)'), "
+                   "lambda w: upper(w[1]) || lower(w[2:])), '')")
+
+ZIP_SQL = ("CASE WHEN trim({0}) = '' THEN NULL WHEN length(trim({0})) < 5 "
+           "THEN lpad(trim({0}), 5, '0') ELSE trim({0}) END")
+
+TS_SQL = ("CASE WHEN regexp_full_match(trim({0}), "
+          "'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?)?') "
+          "THEN TRY_CAST(trim({0}) AS TIMESTAMP) END")
+
+INT_SQL = "CASE WHEN regexp_full_match(trim({0}), '[+-]?[0-9]+') THEN TRY_CAST(trim({0}) AS INTEGER) END"
+
+
+def _dec(c: str, p: int = 10, s: int = 2) -> str:
+    return f"CAST(round(TRY_CAST(trim({c}) AS DECIMAL(38,10)), {s}) AS DECIMAL({p},{s}))"
+
+
+def _flag(c: str) -> str:
+    return (f"CASE WHEN lower(trim({c})) IN ('true','1','yes','t') THEN true "
+            f"WHEN lower(trim({c})) IN ('false','0','no','f') THEN false END")
+
+
+def _blank_null(c: str) -> str:
+    return f"CASE WHEN trim({c}) <> '' THEN trim({c}) END"
+
+
+SILVER_ORDERS_SQL = f"""
 SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
-       order_delivered_customer_date, order_estimated_delivery_date,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
        CAST(order_purchase_timestamp AS DATE) AS order_purchase_date,
        order_status = 'delivered' AS is_delivered,
        CASE WHEN order_delivered_customer_date IS NOT NULL
@@ -368,59 +395,59 @@ FROM (
   FROM (
     SELECT trim(order_id) AS order_id, trim(customer_id) AS customer_id,
            lower(trim(order_status)) AS order_status,
-           TRY_CAST(trim(order_purchase_timestamp) AS TIMESTAMP) AS order_purchase_timestamp,
-           TRY_CAST(trim(order_approved_at) AS TIMESTAMP) AS order_approved_at,
-           TRY_CAST(trim(order_delivered_carrier_date) AS TIMESTAMP) AS order_delivered_carrier_date,
-           TRY_CAST(trim(order_delivered_customer_date) AS TIMESTAMP) AS order_delivered_customer_date,
-           TRY_CAST(trim(order_estimated_delivery_date) AS TIMESTAMP) AS order_estimated_delivery_date
+           {TS_SQL.format("order_purchase_timestamp")} AS order_purchase_timestamp,
+           {TS_SQL.format("order_approved_at")} AS order_approved_at,
+           {TS_SQL.format("order_delivered_carrier_date")} AS order_delivered_carrier_date,
+           {TS_SQL.format("order_delivered_customer_date")} AS order_delivered_customer_date,
+           {TS_SQL.format("order_estimated_delivery_date")} AS order_estimated_delivery_date
     FROM shop_orders) raw_typed
   WHERE order_id <> '') ranked
 WHERE rn = 1
 """
 
-SILVER_ORDER_ITEMS_SQL = """
-SELECT order_id, order_item_id, product_id, seller_id, price, freight_value,
+SILVER_ORDER_ITEMS_SQL = f"""
+SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value,
        CAST(price + freight_value AS DECIMAL(10,2)) AS item_total
 FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id
-                               ORDER BY price DESC, freight_value DESC, product_id DESC,
-                                        seller_id DESC) AS rn
+                               ORDER BY price DESC, freight_value DESC NULLS LAST,
+                                        product_id DESC NULLS LAST, seller_id DESC NULLS LAST,
+                                        shipping_limit_date DESC NULLS LAST) AS rn
   FROM (
-    SELECT trim(order_id) AS order_id, TRY_CAST(trim(order_item_id) AS INTEGER) AS order_item_id,
+    SELECT trim(order_id) AS order_id, {INT_SQL.format("order_item_id")} AS order_item_id,
            trim(product_id) AS product_id, trim(seller_id) AS seller_id,
-           coalesce(CAST(round(TRY_CAST(trim(price) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)),
-                    CAST(0 AS DECIMAL(10,2))) AS price,
-           coalesce(CAST(round(TRY_CAST(trim(freight_value) AS DECIMAL(38,10)), 2)
-                         AS DECIMAL(10,2)), CAST(0 AS DECIMAL(10,2))) AS freight_value
+           {TS_SQL.format("shipping_limit_date")} AS shipping_limit_date,
+           coalesce({_dec("price")}, CAST(0 AS DECIMAL(10,2))) AS price,
+           coalesce({_dec("freight_value")}, CAST(0 AS DECIMAL(10,2))) AS freight_value
     FROM order_items) raw_typed
   WHERE order_id <> '' AND order_item_id IS NOT NULL) ranked
 WHERE rn = 1
 """
 
-SILVER_PAYMENTS_SQL = """
+SILVER_PAYMENTS_SQL = f"""
 SELECT DISTINCT ON (order_id, payment_sequential) order_id, payment_sequential, payment_type,
        payment_installments, payment_value, payment_installments = 1 AS is_single_payment
 FROM (
-  SELECT trim(order_id) AS order_id,
-         TRY_CAST(trim(payment_sequential) AS INTEGER) AS payment_sequential,
+  SELECT trim(order_id) AS order_id, {INT_SQL.format("payment_sequential")} AS payment_sequential,
          lower(trim(payment_type)) AS payment_type,
          CASE WHEN payment_installments IS NULL OR trim(payment_installments) = '' THEN 1
-              ELSE TRY_CAST(trim(payment_installments) AS INTEGER) END AS payment_installments,
-         coalesce(CAST(round(TRY_CAST(trim(payment_value) AS DECIMAL(38,10)), 2)
-                       AS DECIMAL(10,2)), CAST(0 AS DECIMAL(10,2))) AS payment_value
+              ELSE {INT_SQL.format("payment_installments")} END AS payment_installments,
+         coalesce({_dec("payment_value")}, CAST(0 AS DECIMAL(10,2))) AS payment_value
   FROM order_payments) raw_typed
 WHERE order_id <> '' AND payment_sequential IS NOT NULL
-ORDER BY order_id, payment_sequential, payment_type DESC, payment_installments DESC,
-         payment_value DESC
+ORDER BY order_id, payment_sequential, payment_type DESC NULLS LAST,
+         payment_installments DESC NULLS LAST, payment_value DESC NULLS LAST
 """
 
-SILVER_REVIEWS_SQL = """
+SILVER_REVIEWS_SQL = f"""
 SELECT review_id, order_id,
        CASE WHEN raw_score BETWEEN 1 AND 5 THEN raw_score END AS review_score,
-       review_creation_date, review_answer_timestamp,
-       review_comment_message IS NOT NULL AS has_comment,
+       review_comment_title, review_comment_message, review_creation_date,
+       review_answer_timestamp, review_comment_message IS NOT NULL AS has_comment,
        raw_score >= 4 AS is_positive, raw_score <= 2 AS is_negative,
-       raw_score BETWEEN 1 AND 5 AS dwh_is_valid
+       raw_score BETWEEN 1 AND 5 AS dwh_is_valid,
+       CASE WHEN NOT (raw_score BETWEEN 1 AND 5) THEN 'Invalid review_score: must be 1-5' END
+           AS dwh_error_message
 FROM (
   SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY
            review_answer_timestamp DESC NULLS LAST, order_id DESC NULLS LAST,
@@ -428,58 +455,68 @@ FROM (
            review_comment_title DESC NULLS LAST, review_comment_message DESC NULLS LAST) AS rn
   FROM (
     SELECT trim(review_id) AS review_id, trim(order_id) AS order_id,
-           trim(review_score) AS score_text,
-           CASE WHEN regexp_full_match(trim(review_score), '[+-]?[0-9]+')
-                THEN TRY_CAST(trim(review_score) AS INTEGER) END AS raw_score,
+           trim(review_score) AS score_text, {INT_SQL.format("review_score")} AS raw_score,
            CASE WHEN trim(review_comment_title) <> '' THEN review_comment_title END
                AS review_comment_title,
            CASE WHEN trim(review_comment_message) <> '' THEN review_comment_message END
                AS review_comment_message,
-           TRY_CAST(trim(review_creation_date) AS TIMESTAMP) AS review_creation_date,
-           TRY_CAST(trim(review_answer_timestamp) AS TIMESTAMP) AS review_answer_timestamp
+           {TS_SQL.format("review_creation_date")} AS review_creation_date,
+           {TS_SQL.format("review_answer_timestamp")} AS review_answer_timestamp
     FROM order_reviews) raw_typed
   WHERE review_id <> '') ranked
 WHERE rn = 1
 """
 
-SILVER_CUSTOMERS_SQL = """
+SILVER_CUSTOMERS_SQL = f"""
 SELECT DISTINCT ON (customer_id) customer_id, customer_unique_id, customer_zip_code_prefix,
-       customer_state
+       customer_city, customer_state
 FROM (
   SELECT trim(customer_id) AS customer_id, trim(customer_unique_id) AS customer_unique_id,
-         CASE WHEN length(trim(customer_zip_code_prefix)) < 5
-              THEN lpad(trim(customer_zip_code_prefix), 5, '0')
-              ELSE trim(customer_zip_code_prefix) END AS customer_zip_code_prefix,
+         {ZIP_SQL.format("customer_zip_code_prefix")} AS customer_zip_code_prefix,
+         {TITLE_WORDS_SQL.format("customer_city")} AS customer_city,
          upper(trim(customer_state)) AS customer_state
   FROM shop_customers) raw_typed
 WHERE customer_id <> ''
-ORDER BY customer_id, customer_unique_id DESC, customer_zip_code_prefix DESC, customer_state DESC
+ORDER BY customer_id, customer_unique_id DESC NULLS LAST, customer_zip_code_prefix DESC NULLS LAST,
+         customer_city DESC NULLS LAST, customer_state DESC NULLS LAST
 """
 
-SILVER_SELLERS_SQL = """
-SELECT DISTINCT ON (seller_id) seller_id, seller_zip_code_prefix, seller_state
+SILVER_SELLERS_SQL = f"""
+SELECT DISTINCT ON (seller_id) seller_id, seller_zip_code_prefix, seller_city, seller_state
 FROM (
   SELECT trim(seller_id) AS seller_id,
-         CASE WHEN length(trim(seller_zip_code_prefix)) < 5
-              THEN lpad(trim(seller_zip_code_prefix), 5, '0')
-              ELSE trim(seller_zip_code_prefix) END AS seller_zip_code_prefix,
+         {ZIP_SQL.format("seller_zip_code_prefix")} AS seller_zip_code_prefix,
+         {TITLE_WORDS_SQL.format("seller_city")} AS seller_city,
          upper(trim(seller_state)) AS seller_state
   FROM sellers) raw_typed
 WHERE seller_id <> ''
-ORDER BY seller_id, seller_zip_code_prefix DESC, seller_state DESC
+ORDER BY seller_id, seller_zip_code_prefix DESC NULLS LAST, seller_city DESC NULLS LAST,
+         seller_state DESC NULLS LAST
 """
 
-SILVER_PRODUCTS_SQL = """
-SELECT DISTINCT ON (product_id) product_id, product_category_name, product_weight_g
+SILVER_PRODUCTS_SQL = f"""
+SELECT product_id, product_category_name, product_name_length, product_description_length,
+       product_photos_qty, product_weight_g, product_length_cm, product_height_cm,
+       product_width_cm,
+       CAST(round(product_length_cm * product_height_cm * product_width_cm, 2) AS DECIMAL(18,2))
+           AS product_volume_cm3,
+       product_length_cm IS NOT NULL AND product_height_cm IS NOT NULL
+           AND product_width_cm IS NOT NULL AS has_dimensions
 FROM (
-  SELECT trim(product_id) AS product_id,
-         CASE WHEN trim(product_category_name) <> '' THEN trim(product_category_name) END
-             AS product_category_name,
-         CAST(round(TRY_CAST(trim(product_weight_g) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2))
-             AS product_weight_g
-  FROM products) raw_typed
-WHERE product_id <> ''
-ORDER BY product_id, product_category_name DESC NULLS LAST, product_weight_g DESC NULLS LAST
+  SELECT DISTINCT ON (product_id) *
+  FROM (
+    SELECT trim(product_id) AS product_id,
+           {_blank_null("product_category_name")} AS product_category_name,
+           {INT_SQL.format("product_name_lenght")} AS product_name_length,
+           {INT_SQL.format("product_description_lenght")} AS product_description_length,
+           {INT_SQL.format("product_photos_qty")} AS product_photos_qty,
+           {_dec("product_weight_g")} AS product_weight_g,
+           {_dec("product_length_cm")} AS product_length_cm,
+           {_dec("product_height_cm")} AS product_height_cm,
+           {_dec("product_width_cm")} AS product_width_cm
+    FROM products) raw_typed
+  WHERE product_id <> ''
+  ORDER BY product_id, product_category_name DESC NULLS LAST) deduped
 """
 
 SILVER_CATEGORY_TRANSLATION_SQL = """
@@ -490,32 +527,61 @@ WHERE trim(product_category_name) <> ''
 GROUP BY 1
 """
 
-SILVER_LEADS_SQL = """
+SILVER_GEOLOCATION_SQL = f"""
+WITH typed AS (
+  SELECT {ZIP_SQL.format("geolocation_zip_code_prefix")} AS zip_code_prefix,
+         round(TRY_CAST(trim(geolocation_lat) AS DECIMAL(38,12)), 6) AS lat,
+         round(TRY_CAST(trim(geolocation_lng) AS DECIMAL(38,12)), 6) AS lng,
+         {TITLE_WORDS_SQL.format("geolocation_city")} AS city,
+         upper(trim(geolocation_state)) AS state
+  FROM geolocation),
+cities AS (SELECT zip_code_prefix, city, row_number() OVER (PARTITION BY zip_code_prefix
+                  ORDER BY count(*) DESC, city) AS rn
+           FROM typed WHERE city IS NOT NULL GROUP BY 1, 2),
+states AS (SELECT zip_code_prefix, state, row_number() OVER (PARTITION BY zip_code_prefix
+                  ORDER BY count(*) DESC, state) AS rn
+           FROM typed WHERE state IS NOT NULL GROUP BY 1, 2),
+coords AS (SELECT zip_code_prefix, CAST(round(avg(lat), 6) AS DECIMAL(9,6)) AS latitude,
+                  CAST(round(avg(lng), 6) AS DECIMAL(9,6)) AS longitude
+           FROM typed WHERE zip_code_prefix IS NOT NULL GROUP BY 1)
+SELECT c.zip_code_prefix, c.latitude, c.longitude, ci.city, s.state
+FROM coords c LEFT JOIN cities ci ON c.zip_code_prefix = ci.zip_code_prefix AND ci.rn = 1
+LEFT JOIN states s ON c.zip_code_prefix = s.zip_code_prefix AND s.rn = 1
+"""
+
+SILVER_LEADS_SQL = f"""
 SELECT DISTINCT ON (mql_id) mql_id, first_contact_date, landing_page_id, origin
 FROM (
   SELECT trim(mql_id) AS mql_id,
-         TRY_CAST(substr(trim(first_contact_date), 1, 10) AS DATE) AS first_contact_date,
-         CASE WHEN trim(landing_page_id) <> '' THEN trim(landing_page_id) END AS landing_page_id,
-         lower(CASE WHEN trim(origin) <> '' THEN trim(origin) END) AS origin
+         CASE WHEN regexp_full_match(substr(trim(first_contact_date), 1, 10),
+                                     '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(substr(trim(first_contact_date), 1, 10) AS DATE) END
+             AS first_contact_date,
+         {_blank_null("landing_page_id")} AS landing_page_id,
+         lower({_blank_null("origin")}) AS origin
   FROM marketing_leads) raw_typed
 WHERE mql_id <> ''
 ORDER BY mql_id, first_contact_date DESC NULLS LAST, landing_page_id DESC NULLS LAST,
          origin DESC NULLS LAST
 """
 
-SILVER_CLOSED_DEALS_SQL = """
+SILVER_CLOSED_DEALS_SQL = f"""
 SELECT DISTINCT ON (mql_id) mql_id, seller_id, sdr_id, sr_id, won_date, business_segment,
-       declared_monthly_revenue, seller_id IS NOT NULL AS has_seller_id
+       lead_type, lead_behaviour_profile, has_company, has_gtin, average_stock, business_type,
+       declared_product_catalog_size, declared_monthly_revenue,
+       seller_id IS NOT NULL AS has_seller_id
 FROM (
-  SELECT trim(mql_id) AS mql_id,
-         CASE WHEN trim(seller_id) <> '' THEN trim(seller_id) END AS seller_id,
-         CASE WHEN trim(sdr_id) <> '' THEN trim(sdr_id) END AS sdr_id,
-         CASE WHEN trim(sr_id) <> '' THEN trim(sr_id) END AS sr_id,
-         TRY_CAST(trim(won_date) AS TIMESTAMP) AS won_date,
-         lower(CASE WHEN trim(business_segment) <> '' THEN trim(business_segment) END)
-             AS business_segment,
-         CAST(round(TRY_CAST(trim(declared_monthly_revenue) AS DECIMAL(38,10)), 2)
-              AS DECIMAL(14,2)) AS declared_monthly_revenue
+  SELECT trim(mql_id) AS mql_id, {_blank_null("seller_id")} AS seller_id,
+         {_blank_null("sdr_id")} AS sdr_id, {_blank_null("sr_id")} AS sr_id,
+         {TS_SQL.format("won_date")} AS won_date,
+         lower({_blank_null("business_segment")}) AS business_segment,
+         lower({_blank_null("lead_type")}) AS lead_type,
+         lower({_blank_null("lead_behaviour_profile")}) AS lead_behaviour_profile,
+         {_flag("has_company")} AS has_company, {_flag("has_gtin")} AS has_gtin,
+         lower({_blank_null("average_stock")}) AS average_stock,
+         lower({_blank_null("business_type")}) AS business_type,
+         {_dec("declared_product_catalog_size", 12)} AS declared_product_catalog_size,
+         {_dec("declared_monthly_revenue", 14)} AS declared_monthly_revenue
   FROM closed_deals) raw_typed
 WHERE mql_id <> ''
 ORDER BY mql_id, seller_id DESC NULLS LAST
@@ -530,6 +596,7 @@ def with_silver_sql(body: str) -> str:
         "silver_customers": SILVER_CUSTOMERS_SQL, "silver_sellers": SILVER_SELLERS_SQL,
         "silver_products": SILVER_PRODUCTS_SQL,
         "silver_category_translation": SILVER_CATEGORY_TRANSLATION_SQL,
+        "silver_geolocation": SILVER_GEOLOCATION_SQL,
         "silver_leads": SILVER_LEADS_SQL, "silver_closed_deals": SILVER_CLOSED_DEALS_SQL,
     }
     used = [f"{name} AS ({sql})" for name, sql in ctes.items() if name in body]
@@ -539,3 +606,15 @@ def with_silver_sql(body: str) -> str:
     if head[:4].upper() == "WITH":
         return "WITH " + ",\n".join(used) + ",\n" + head[4:]
     return "WITH " + ",\n".join(used) + "\n" + body
+
+
+# The silver tables themselves, each checked against its own reference SQL.
+SILVER_TABLE_SQL = {
+    "silver_orders": SILVER_ORDERS_SQL, "silver_order_items": SILVER_ORDER_ITEMS_SQL,
+    "silver_payments": SILVER_PAYMENTS_SQL, "silver_reviews": SILVER_REVIEWS_SQL,
+    "silver_customers": SILVER_CUSTOMERS_SQL, "silver_sellers": SILVER_SELLERS_SQL,
+    "silver_products": SILVER_PRODUCTS_SQL,
+    "silver_category_translation": SILVER_CATEGORY_TRANSLATION_SQL,
+    "silver_geolocation": SILVER_GEOLOCATION_SQL, "silver_leads": SILVER_LEADS_SQL,
+    "silver_closed_deals": SILVER_CLOSED_DEALS_SQL,
+}

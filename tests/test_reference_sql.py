@@ -8,7 +8,7 @@ import pytest
 from mercato import jobs
 from mercato.plans import (catalog, customers, logistics, marketing, payments, quality, reviews,
                            sales, sellers)
-from mercato.plans.silver import with_silver_sql
+from mercato.plans.silver import SILVER_TABLE_SQL, with_silver_sql
 from tests.compare import assert_same_rows
 
 RAW_TABLES = ["shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers",
@@ -41,3 +41,11 @@ def test_report_matches_reference_sql(spark, duck, name, module, attr):
     df = getattr(jobs, name)(spark, folder)
     actual = [tuple(r) for r in df.collect()]
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(SILVER_TABLE_SQL))
+def test_silver_table_matches_reference_sql(spark, duck, name):
+    folder, con = duck
+    expected = con.execute(SILVER_TABLE_SQL[name]).fetchall()
+    df = jobs._t(spark, folder).silver_tables()[name]
+    assert_same_rows([tuple(r) for r in df.collect()], expected)
