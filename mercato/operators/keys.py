@@ -26,8 +26,10 @@ def with_rank_key(df: DataFrame, keys: Sequence[str] | str, name: str,
     keys = [keys] if isinstance(keys, str) else list(keys)
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *keys)
+    # Without an explicit count adaptive execution may merge neighbouring range
+    # partitions (order is kept), so a small dimension does not run hundreds of tasks.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ordered = (ranged
                .sortWithinPartitions(*keys)
                .checkpoint(eager=True))
     mono = F.monotonically_increasing_id()

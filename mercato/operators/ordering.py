@@ -24,8 +24,9 @@ def cumulative_weight(df: DataFrame, order_col: str, weight_col: str,
     in ascending ``order_col`` (ties in an arbitrary but fixed order)."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, order_col)
+    ranged = (df.repartitionByRange(partitions, order_col) if partitions
+              else df.repartitionByRange(order_col))
+    ordered = (ranged
                .sortWithinPartitions(order_col)
                .withColumn("_part", F.spark_partition_id())
                .checkpoint(eager=True))
