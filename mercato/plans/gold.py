@@ -363,3 +363,128 @@ def bridge_marketing_funnel(leads: DataFrame, deals: DataFrame, seller_dim: Data
         "first_order_date")
     keyed = with_rank_key(out, "mql_id", "funnel_key")
     return keyed.select("funnel_key", *out.columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The gold rules restated over the silver reference SQL (see silver.with_silver_sql).
+
+def _region_sql(col: str) -> str:
+    from mercato.functions.lookups import REGIONS
+    arms = " ".join(f"WHEN {col} IN ({', '.join(repr(c) for c in codes)}) THEN '{region}'"
+                    for region, codes in REGIONS.items())
+    return f"CASE {arms} ELSE 'Unknown' END"
+
+
+def _state_name_sql(col: str) -> str:
+    from mercato.functions.lookups import STATE_NAMES
+    arms = " ".join(f"WHEN {col} = '{code}' THEN '{name}'" for code, name in STATE_NAMES.items())
+    return f"CASE {arms} ELSE 'Unknown' END"
+
+
+DIM_GEOGRAPHY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY zip_code_prefix) AS BIGINT) AS geography_key,
+       zip_code_prefix, city, state, {_state_name_sql("state")} AS state_name,
+       {_region_sql("state")} AS region, latitude, longitude
+FROM silver_geolocation
+"""
+
+DIM_CUSTOMER_SQL = f"""
+WITH geo AS (SELECT zip_code_prefix,
+                    CAST(row_number() OVER (ORDER BY zip_code_prefix) AS BIGINT) AS geography_key
+             FROM silver_geolocation)
+SELECT CAST(row_number() OVER (ORDER BY c.customer_id) AS BIGINT) AS customer_key,
+       c.customer_id, c.customer_unique_id, c.customer_zip_code_prefix AS zip_code_prefix,
+       c.customer_city AS city, c.customer_state AS state,
+       {_region_sql("c.customer_state")} AS region, g.geography_key
+FROM silver_customers c LEFT JOIN geo g ON c.customer_zip_code_prefix = g.zip_code_prefix
+"""
+
+DIM_PRODUCT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY p.product_id) AS BIGINT) AS product_key, p.product_id,
+       p.product_category_name AS product_category_pt,
+       coalesce(t.product_category_name_english, 'unknown') AS product_category_en,
+       p.product_weight_g, p.product_volume_cm3,
+       CASE WHEN p.product_weight_g IS NULL THEN 'Unknown' WHEN p.product_weight_g < 500 THEN 'Light'
+            WHEN p.product_weight_g < 2000 THEN 'Medium' ELSE 'Heavy' END AS weight_category,
+       CASE WHEN p.product_volume_cm3 IS NULL THEN 'Unknown'
+            WHEN p.product_volume_cm3 < 1000 THEN 'Small'
+            WHEN p.product_volume_cm3 < 10000 THEN 'Medium' ELSE 'Large' END AS size_category
+FROM silver_products p
+LEFT JOIN silver_category_translation t ON lower(p.product_category_name) = t.product_category_name
+"""
+
+DIM_SELLER_SQL = f"""
+WITH geo AS (SELECT zip_code_prefix,
+                    CAST(row_number() OVER (ORDER BY zip_code_prefix) AS BIGINT) AS geography_key
+             FROM silver_geolocation),
+firsts AS (SELECT d.seller_id, l.origin, d.won_date,
+                  row_number() OVER (PARTITION BY d.seller_id
+                                     ORDER BY d.won_date NULLS LAST, d.mql_id) AS rn
+           FROM silver_closed_deals d LEFT JOIN silver_leads l ON d.mql_id = l.mql_id
+           WHERE d.seller_id IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY s.seller_id) AS BIGINT) AS seller_key, s.seller_id,
+       s.seller_zip_code_prefix AS zip_code_prefix, s.seller_city AS city,
+       s.seller_state AS state, {_region_sql("s.seller_state")} AS region, g.geography_key,
+       f.seller_id IS NOT NULL AS is_from_marketing, f.origin AS lead_origin,
+       f.won_date AS lead_won_date
+FROM silver_sellers s LEFT JOIN geo g ON s.seller_zip_code_prefix = g.zip_code_prefix
+LEFT JOIN firsts f ON s.seller_id = f.seller_id AND f.rn = 1
+"""
+
+DIM_MQL_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY mql_id) AS BIGINT) AS mql_key, mql_id,
+       first_contact_date, CAST(strftime(first_contact_date, '%Y%m%d') AS INTEGER)
+           AS first_contact_date_key,
+       landing_page_id, origin, coalesce(origin, 'Unknown') AS origin_category
+FROM silver_leads
+"""
+
+FACT_MARKETING_FUNNEL_SQL = """
+SELECT d.mql_id, CAST(strftime(l.first_contact_date, '%Y%m%d') AS INTEGER) AS first_contact_date_key,
+       CAST(strftime(d.won_date, '%Y%m%d') AS INTEGER) AS won_date_key, d.sdr_id, d.sr_id,
+       d.seller_id, coalesce(d.business_segment, 'Unknown') AS business_segment, d.lead_type,
+       CAST(CAST(d.won_date AS DATE) - l.first_contact_date AS INTEGER) AS days_to_close,
+       d.declared_monthly_revenue
+FROM silver_closed_deals d JOIN silver_leads l ON d.mql_id = l.mql_id
+"""
+
+DIM_CUSTOMER_UNIQUE_SQL = f"""
+WITH per_customer AS (
+  SELECT customer_id, count(*) AS orders, min(order_purchase_date) AS first_order_date,
+         max(order_purchase_date) AS last_order_date,
+         max(order_purchase_timestamp) AS last_purchase
+  FROM silver_orders GROUP BY 1),
+rows AS (SELECT c.*, p.orders, p.first_order_date, p.last_order_date, p.last_purchase,
+                row_number() OVER (PARTITION BY c.customer_unique_id
+                                   ORDER BY p.last_purchase DESC NULLS LAST, c.customer_id) AS rn
+         FROM silver_customers c LEFT JOIN per_customer p ON c.customer_id = p.customer_id),
+person AS (SELECT customer_unique_id, count(DISTINCT customer_id) AS customer_ids,
+                  CAST(coalesce(sum(orders), 0) AS BIGINT) AS orders,
+                  min(first_order_date) AS first_order_date,
+                  max(last_order_date) AS last_order_date
+           FROM rows GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY p.customer_unique_id) AS BIGINT) AS customer_unique_key,
+       p.customer_unique_id, p.customer_ids, p.orders, p.first_order_date, p.last_order_date,
+       r.customer_zip_code_prefix AS zip_code_prefix, r.customer_city AS city,
+       r.customer_state AS state, {_region_sql("r.customer_state")} AS region
+FROM person p JOIN rows r ON p.customer_unique_id = r.customer_unique_id AND r.rn = 1
+"""
+
+BRIDGE_MARKETING_FUNNEL_SQL = """
+WITH seller_keys AS (SELECT seller_id,
+                            CAST(row_number() OVER (ORDER BY seller_id) AS BIGINT) AS seller_key
+                     FROM silver_sellers),
+sales AS (SELECT i.seller_id, count(DISTINCT i.order_id) AS total_orders,
+                 sum(i.item_total) AS total_revenue, min(o.order_purchase_date) AS first_order_date
+          FROM silver_order_items i JOIN silver_orders o ON i.order_id = o.order_id
+          WHERE o.order_purchase_date IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY l.mql_id) AS BIGINT) AS funnel_key, l.mql_id,
+       l.first_contact_date, l.origin, d.mql_id IS NOT NULL AS is_converted, d.won_date,
+       CAST(CAST(d.won_date AS DATE) - l.first_contact_date AS INTEGER) AS days_to_conversion,
+       d.business_segment, d.lead_type, d.declared_monthly_revenue, k.seller_key, d.seller_id,
+       CAST(coalesce(s.total_orders, 0) AS BIGINT) AS total_orders,
+       CAST(coalesce(s.total_revenue, 0) AS DECIMAL(14,2)) AS total_revenue, s.first_order_date
+FROM silver_leads l LEFT JOIN silver_closed_deals d ON l.mql_id = d.mql_id
+LEFT JOIN seller_keys k ON d.seller_id = k.seller_id
+LEFT JOIN sales s ON d.seller_id = s.seller_id
+"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from mercato import jobs
-from mercato.plans import (catalog, customers, logistics, marketing, payments, quality, reviews,
+from mercato.plans import (catalog, customers, gold, logistics, marketing, payments, quality, reviews,
                            sales, sellers)
 from mercato.plans.silver import SILVER_TABLE_SQL, with_silver_sql
 from tests.compare import assert_same_rows
@@ -49,3 +49,16 @@ def test_silver_table_matches_reference_sql(spark, duck, name):
     expected = con.execute(SILVER_TABLE_SQL[name]).fetchall()
     df = jobs._t(spark, folder).silver_tables()[name]
     assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+GOLD_CASES = sorted(attr[:-4].lower() for attr in dir(gold) if attr.endswith("_SQL"))
+
+
+@pytest.mark.parametrize("name", GOLD_CASES)
+def test_gold_table_matches_reference_sql(spark, duck, name):
+    folder, con = duck
+    expected = con.execute(with_silver_sql(getattr(gold, f"{name.upper()}_SQL"))).fetchall()
+    df = getattr(jobs._t(spark, folder), name, None)
+    if df is None:
+        df = getattr(jobs, name)(spark, folder)
+    assert_same_rows([tuple(r) for r in df.collect()], expected)
