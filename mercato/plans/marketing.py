@@ -310,3 +310,71 @@ SELECT l.mql_id, d.seller_id, f.first_sale_date,
 FROM silver_leads l JOIN silver_closed_deals d ON l.mql_id = d.mql_id
 JOIN f ON d.seller_id = f.seller_id
 """
+
+SALES_REP_RESULTS_SQL = """
+WITH s AS (SELECT seller_id, sum(item_total) AS revenue FROM silver_order_items GROUP BY 1),
+d AS (SELECT d.sdr_id, d.sr_id, coalesce(s.revenue, 0) AS revenue,
+             CAST(d.won_date AS DATE) - l.first_contact_date AS days
+      FROM silver_closed_deals d LEFT JOIN s ON d.seller_id = s.seller_id
+      LEFT JOIN silver_leads l ON d.mql_id = l.mql_id),
+r AS (SELECT 'sdr' AS rep_role, sdr_id AS rep_id, revenue, days FROM d WHERE sdr_id IS NOT NULL
+      UNION ALL
+      SELECT 'sr', sr_id, revenue, days FROM d WHERE sr_id IS NOT NULL)
+SELECT rep_role, rep_id, count(*) AS deals_won,
+       CAST(round(sum(revenue), 2) AS DECIMAL(16,2)) AS revenue,
+       round(avg(days), 2) AS avg_days_to_close
+FROM r GROUP BY 1, 2
+"""
+
+CHANNEL_SELLER_REVENUE_SQL = """
+WITH c AS (SELECT DISTINCT d.seller_id, l.origin
+           FROM silver_closed_deals d LEFT JOIN silver_leads l ON d.mql_id = l.mql_id
+           WHERE d.seller_id IS NOT NULL)
+SELECT c.origin, count(DISTINCT i.seller_id) AS sellers, count(DISTINCT i.order_id) AS orders,
+       CAST(round(sum(i.item_total), 2) AS DECIMAL(16,2)) AS revenue
+FROM c JOIN silver_order_items i ON c.seller_id = i.seller_id
+GROUP BY 1
+"""
+
+REVIEW_SCORE_BY_SEGMENT_SQL = """
+SELECT coalesce(d.business_segment, 'Unknown') AS business_segment, count(*) AS reviews,
+       round(avg(r.review_score), 2) AS avg_score
+FROM silver_closed_deals d JOIN silver_order_items i ON d.seller_id = i.seller_id
+JOIN silver_reviews r ON r.order_id = i.order_id
+WHERE r.review_score IS NOT NULL
+GROUP BY 1
+"""
+
+OVERLAP_PERIOD_ACTIVITY_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(DATE '2017-06-01', DATE '2018-06-01',
+                                               INTERVAL 1 MONTH)) AS DATE) AS month),
+l AS (SELECT CAST(date_trunc('month', first_contact_date) AS DATE) AS month, count(*) AS n
+      FROM silver_leads GROUP BY 1),
+d AS (SELECT CAST(date_trunc('month', won_date) AS DATE) AS month, count(*) AS n
+      FROM silver_closed_deals GROUP BY 1),
+o AS (SELECT CAST(date_trunc('month', order_purchase_date) AS DATE) AS month, count(*) AS n
+      FROM silver_orders GROUP BY 1)
+SELECT m.month, coalesce(l.n, 0) AS leads, coalesce(d.n, 0) AS deals, coalesce(o.n, 0) AS orders
+FROM m LEFT JOIN l ON m.month = l.month LEFT JOIN d ON m.month = d.month
+LEFT JOIN o ON m.month = o.month
+"""
+
+DECLARED_VS_ACTUAL_REVENUE_SQL = """
+WITH a AS (SELECT i.seller_id,
+                  CASE WHEN count(DISTINCT date_trunc('month', o.order_purchase_date)) > 0
+                       THEN CAST(sum(i.item_total) AS DOUBLE)
+                            / count(DISTINCT date_trunc('month', o.order_purchase_date)) END
+                      AS actual
+           FROM silver_order_items i LEFT JOIN silver_orders o ON i.order_id = o.order_id
+           GROUP BY 1),
+p AS (SELECT coalesce(d.business_segment, 'Unknown') AS business_segment,
+             CAST(d.declared_monthly_revenue AS DOUBLE) AS declared, a.actual
+      FROM silver_closed_deals d JOIN a ON d.seller_id = a.seller_id),
+b AS (SELECT * FROM p UNION ALL SELECT 'ALL', declared, actual FROM p)
+SELECT business_segment, count(*) AS sellers, round(avg(declared), 2) AS avg_declared,
+       round(avg(actual), 2) AS avg_actual,
+       CASE WHEN count(*) >= 2 AND stddev_samp(declared) * stddev_samp(actual) > 0
+            THEN covar_samp(declared, actual) / (stddev_samp(declared) * stddev_samp(actual))
+       END AS correlation
+FROM b GROUP BY 1
+"""

@@ -444,3 +444,73 @@ def layer_row_inventory(tables: dict[str, DataFrame], layer: str) -> DataFrame:
     return _union([df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
         for name, df in tables.items()])
+
+GEOGRAPHY_LINK_RATES_SQL = """
+WITH z AS (SELECT zip_code_prefix FROM silver_geolocation)
+SELECT 'customer' AS entity, count(*) AS total, count(z.zip_code_prefix) AS linked,
+       round(100.0 * count(z.zip_code_prefix) / count(*), 2) AS link_pct
+FROM silver_customers c LEFT JOIN z ON c.customer_zip_code_prefix = z.zip_code_prefix
+UNION ALL
+SELECT 'seller', count(*), count(z.zip_code_prefix),
+       round(100.0 * count(z.zip_code_prefix) / count(*), 2)
+FROM silver_sellers s LEFT JOIN z ON s.seller_zip_code_prefix = z.zip_code_prefix
+"""
+
+
+def _orphan_sql(label: str, child: str, col: str, parent: str, pcol: str) -> str:
+    return f"""
+SELECT '{label}' AS relation, count(*) AS child_rows,
+       count(*) FILTER (WHERE p.k IS NULL) AS orphan_rows,
+       count(DISTINCT CASE WHEN p.k IS NULL THEN c.{col} END) AS orphan_keys
+FROM {child} c LEFT JOIN (SELECT DISTINCT {pcol} AS k FROM {parent}) p ON c.{col} = p.k
+WHERE c.{col} IS NOT NULL"""
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL".join([
+    _orphan_sql("order_items.order_id->orders", "silver_order_items", "order_id",
+                "silver_orders", "order_id"),
+    _orphan_sql("order_items.product_id->products", "silver_order_items", "product_id",
+                "silver_products", "product_id"),
+    _orphan_sql("order_items.seller_id->sellers", "silver_order_items", "seller_id",
+                "silver_sellers", "seller_id"),
+    _orphan_sql("order_payments.order_id->orders", "silver_payments", "order_id",
+                "silver_orders", "order_id"),
+    _orphan_sql("order_reviews.order_id->orders", "silver_reviews", "order_id",
+                "silver_orders", "order_id"),
+    _orphan_sql("shop_orders.customer_id->customers", "silver_orders", "customer_id",
+                "silver_customers", "customer_id"),
+    _orphan_sql("closed_deals.mql_id->leads", "silver_closed_deals", "mql_id",
+                "silver_leads", "mql_id"),
+    _orphan_sql("closed_deals.seller_id->sellers", "silver_closed_deals", "seller_id",
+                "silver_sellers", "seller_id"),
+])
+
+NOT_NULL_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+    f"count(*) FILTER (WHERE {col} IS NULL OR trim({col}) = '') AS blank_rows FROM {table}"
+    for table, cols in REQUIRED_COLUMNS.items() for col in cols)
+
+
+def _rule_sql(rule: str, source: str, ok: str) -> str:
+    return (f"SELECT '{rule}' AS rule_id, count(*) AS checked, count(*) FILTER (WHERE {ok}) "
+            f"AS passed, count(*) FILTER (WHERE NOT ({ok})) AS failed, "
+            f"count(*) FILTER (WHERE ({ok}) IS NULL) AS unknown FROM {source}")
+
+
+DATA_QUALITY_RULES_SQL = "\nUNION ALL\n".join([
+    _rule_sql("DQ-001", "silver_orders",
+              "order_purchase_timestamp < order_delivered_customer_date"),
+    _rule_sql("DQ-002", "silver_order_items", "price > 0 AND freight_value >= 0"),
+    _rule_sql("DQ-003", "silver_reviews", "dwh_is_valid"),
+    _rule_sql("DQ-004", "silver_payments",
+              "payment_type IN (" + ", ".join(f"'{t}'" for t in PAYMENT_TYPES) + ")"),
+    _rule_sql("DQ-005", "silver_orders",
+              "order_status IN (" + ", ".join(f"'{s}'" for s in ORDER_STATUSES) + ")"),
+    _rule_sql("DQ-006", "silver_customers",
+              "customer_state IN (" + ", ".join(f"'{s}'" for s in STATE_CODES) + ")"),
+    _rule_sql("DQ-007", "(SELECT d.won_date, l.first_contact_date FROM silver_closed_deals d "
+                        "LEFT JOIN silver_leads l ON d.mql_id = l.mql_id) dl",
+              "CAST(won_date AS DATE) >= first_contact_date"),
+    _rule_sql("DQ-008", "silver_leads",
+              "origin IN (" + ", ".join(f"'{o}'" for o in LEAD_ORIGINS) + ")"),
+])
