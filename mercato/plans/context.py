@@ -160,3 +160,76 @@ def holidays_per_year(holidays: DataFrame) -> DataFrame:
     return (holidays.groupBy("year").agg(F.count(F.lit(1)).alias("holidays"),
                                          F.count_if(F.col("is_global")).alias("national"))
             .orderBy("year"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ORDERS_BY_WEATHER_SQL = """
+SELECT w.weather_category, count(DISTINCT o.order_id) AS order_count,
+       round(100.0 * count(DISTINCT o.order_id) / sum(count(DISTINCT o.order_id)) OVER (), 2) AS pct
+FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
+JOIN silver_weather w ON w.state = c.customer_state AND w.weather_date = o.order_purchase_date
+GROUP BY 1
+"""
+
+WEATHER_VS_DELIVERY_TIME_SQL = """
+SELECT w.weather_category, count(*) AS orders,
+       round(avg(o.delivery_days_actual), 2) AS avg_delivery_days,
+       round(100.0 * count(*) FILTER (WHERE o.is_late_delivery) / count(*), 2) AS late_pct
+FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
+JOIN silver_weather w ON w.state = c.customer_state AND w.weather_date = o.order_purchase_date
+WHERE o.order_status = 'delivered'
+GROUP BY 1
+"""
+
+HOLIDAY_ORDER_SHARE_SQL = """
+WITH d AS (SELECT DISTINCT holiday_date FROM silver_holidays)
+SELECT CASE WHEN d.holiday_date IS NOT NULL THEN 'Holiday' ELSE 'Non-Holiday' END AS day_type,
+       count(*) AS orders, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM silver_orders o LEFT JOIN d ON o.order_purchase_date = d.holiday_date
+GROUP BY 1
+"""
+
+MONTHLY_REVENUE_USD_SQL = """
+WITH t AS (SELECT order_id, sum(item_total) AS total FROM silver_order_items GROUP BY order_id)
+SELECT CAST(date_trunc('month', o.order_purchase_date) AS DATE) AS month,
+       CAST(round(sum(t.total), 2) AS DECIMAL(16,2)) AS revenue_brl,
+       CAST(round(sum(t.total * coalesce(r.exchange_rate, 0.25)), 2) AS DECIMAL(16,2))
+           AS revenue_usd_approx
+FROM silver_orders o JOIN t ON o.order_id = t.order_id
+LEFT JOIN silver_currency_rates r ON r.rate_date = o.order_purchase_date
+GROUP BY 1
+"""
+
+WEATHER_CATEGORY_DISTRIBUTION_SQL = """
+SELECT weather_category, count(*) AS days, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM silver_weather GROUP BY 1
+"""
+
+CURRENCY_MONTHLY_AVERAGE_SQL = """
+SELECT strftime(rate_date, '%Y-%m') AS month, count(*) AS days,
+       round(avg(exchange_rate), 6) AS avg_rate, min(exchange_rate) AS min_rate,
+       max(exchange_rate) AS max_rate
+FROM silver_currency_rates GROUP BY 1
+"""
+
+HOLIDAYS_PER_YEAR_SQL = """
+SELECT year, count(*) AS holidays, count(*) FILTER (WHERE is_global) AS national
+FROM silver_holidays GROUP BY 1
+"""
+
+API_TABLE_PROFILES_SQL = """
+SELECT 'currency_rates' AS table_name, '' AS state, count(*) AS rows, min(rate_date) AS first_date,
+       max(rate_date) AS last_date, round(min(exchange_rate), 6) AS min_value,
+       round(max(exchange_rate), 6) AS max_value, round(avg(exchange_rate), 6) AS avg_value,
+       CAST(NULL AS DOUBLE) AS total_precipitation
+FROM silver_currency_rates
+UNION ALL
+SELECT 'holidays', '', count(*), min(holiday_date), max(holiday_date), NULL, NULL, NULL, NULL
+FROM silver_holidays
+UNION ALL
+SELECT 'weather', state, count(*), min(weather_date), max(weather_date),
+       round(min(temperature_mean), 6), round(max(temperature_mean), 6),
+       round(avg(temperature_mean), 6), round(sum(precipitation), 6)
+FROM silver_weather GROUP BY state
+"""

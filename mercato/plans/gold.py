@@ -488,3 +488,34 @@ FROM silver_leads l LEFT JOIN silver_closed_deals d ON l.mql_id = d.mql_id
 LEFT JOIN seller_keys k ON d.seller_id = k.seller_id
 LEFT JOIN sales s ON d.seller_id = s.seller_id
 """
+
+DIM_LOCATION_WEATHER_SQL = f"""
+SELECT state, {_region_sql("state")} AS region, count(*) AS days,
+       round(avg(temperature_mean), 2) AS avg_temp,
+       round(avg(coalesce(precipitation, 0)), 2) AS avg_precipitation,
+       round(100.0 * count(*) FILTER (WHERE is_rainy) / count(*), 2) AS rainy_days_pct
+FROM silver_weather GROUP BY state
+"""
+
+FACT_SALES_SQL = """
+SELECT i.order_id, i.order_item_id,
+       CAST(strftime(o.order_purchase_date, '%Y%m%d') AS INTEGER) AS order_date_key,
+       i.price AS price_brl, i.freight_value AS freight_brl, i.item_total AS total_brl,
+       r.exchange_rate AS usd_rate,
+       CAST(round(i.price * r.exchange_rate, 2) AS DECIMAL(10,2)) AS price_usd,
+       CAST(round(i.item_total * r.exchange_rate, 2) AS DECIMAL(10,2)) AS total_usd
+FROM silver_order_items i JOIN silver_orders o ON i.order_id = o.order_id
+LEFT JOIN silver_currency_rates r ON r.rate_date = o.order_purchase_date
+"""
+
+DIM_DATE_ENRICHED_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2016-01-01', DATE '2018-12-31',
+                                                  INTERVAL 1 DAY)) AS DATE) AS full_date),
+h AS (SELECT holiday_date, string_agg(name, ', ' ORDER BY name) AS holiday_name
+      FROM silver_holidays GROUP BY 1)
+SELECT CAST(strftime(d.full_date, '%Y%m%d') AS INTEGER) AS date_key, d.full_date,
+       dayofweek(d.full_date) IN (0, 6) AS is_weekend, h.holiday_date IS NOT NULL AS is_holiday,
+       h.holiday_name, r.exchange_rate AS usd_exchange_rate
+FROM days d LEFT JOIN h ON d.full_date = h.holiday_date
+LEFT JOIN silver_currency_rates r ON d.full_date = r.rate_date
+"""

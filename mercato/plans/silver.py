@@ -588,6 +588,81 @@ ORDER BY mql_id, seller_id DESC NULLS LAST
 """
 
 
+SILVER_CURRENCY_RATES_SQL = """
+WITH r AS (
+  SELECT p.payload_id, p.fetched_at, TRY_CAST(k.d AS DATE) AS rate_date,
+         TRY_CAST(json_extract(p.body, '$.rates."' || k.d || '".USD') AS DECIMAL(38,18)) AS usd
+  FROM api_payloads p, LATERAL (SELECT unnest(json_keys(p.body, '$.rates')) AS d) k
+  WHERE p.source = 'currency_rates' AND p.http_status = 200),
+best AS (SELECT *, row_number() OVER (PARTITION BY rate_date
+                                      ORDER BY fetched_at DESC NULLS LAST, payload_id DESC) AS rn
+         FROM r WHERE rate_date IS NOT NULL AND usd > 0)
+SELECT rate_date, 'BRL' AS base_currency, 'USD' AS target_currency,
+       CAST(round(usd, 6) AS DECIMAL(10,6)) AS exchange_rate,
+       CAST(round(1.0 / CAST(round(usd, 6) AS DECIMAL(10,6)), 6) AS DECIMAL(10,6)) AS rate_inverse
+FROM best WHERE rn = 1
+"""
+
+_WEATHER_CATEGORY_SQL = ("CASE WHEN weather_code = 0 THEN 'clear' "
+                         "WHEN weather_code BETWEEN 1 AND 3 THEN 'cloudy' "
+                         "WHEN weather_code BETWEEN 45 AND 48 THEN 'fog' "
+                         "WHEN weather_code BETWEEN 51 AND 55 THEN 'drizzle' "
+                         "WHEN weather_code BETWEEN 61 AND 65 THEN 'rain' "
+                         "WHEN weather_code BETWEEN 71 AND 77 THEN 'snow' "
+                         "WHEN weather_code BETWEEN 80 AND 82 THEN 'showers' "
+                         "WHEN weather_code BETWEEN 95 AND 99 THEN 'thunderstorm' "
+                         "ELSE 'unknown' END")
+
+SILVER_WEATHER_SQL = f"""
+WITH w AS (
+  SELECT payload_id, fetched_at, json_extract_string(request_params, '$.state') AS state,
+         CAST(json_extract(body, '$.latitude') AS DOUBLE) AS latitude,
+         CAST(json_extract(body, '$.longitude') AS DOUBLE) AS longitude,
+         unnest(CAST(json_extract(body, '$.daily.time') AS VARCHAR[])) AS t,
+         unnest(CAST(json_extract(body, '$.daily.weather_code') AS INTEGER[])) AS weather_code,
+         unnest(CAST(json_extract(body, '$.daily.temperature_2m_mean') AS DOUBLE[]))
+             AS temperature_mean,
+         unnest(CAST(json_extract(body, '$.daily.temperature_2m_max') AS DOUBLE[]))
+             AS temperature_max,
+         unnest(CAST(json_extract(body, '$.daily.precipitation_sum') AS DOUBLE[])) AS precip
+  FROM api_payloads WHERE source = 'weather' AND http_status = 200),
+best AS (SELECT *, TRY_CAST(t AS DATE) AS weather_date,
+                row_number() OVER (PARTITION BY state, TRY_CAST(t AS DATE)
+                                   ORDER BY fetched_at DESC NULLS LAST, payload_id DESC) AS rn
+         FROM w WHERE state IS NOT NULL AND TRY_CAST(t AS DATE) IS NOT NULL)
+SELECT state, weather_date, latitude, longitude, weather_code, temperature_mean, temperature_max,
+       coalesce(precip, 0.0) AS precipitation, {_WEATHER_CATEGORY_SQL} AS weather_category,
+       coalesce(precip, 0.0) > 0 AS is_rainy, temperature_max > 35 AS is_extreme_heat
+FROM best WHERE rn = 1
+"""
+
+SILVER_HOLIDAYS_SQL = """
+WITH h AS (
+  SELECT payload_id, fetched_at, unnest(CAST(body AS JSON[])) AS j
+  FROM api_payloads WHERE source = 'holidays' AND http_status = 200),
+typed AS (
+  SELECT payload_id, fetched_at, TRY_CAST(json_extract_string(j, '$.date') AS DATE) AS holiday_date,
+         json_extract_string(j, '$.localName') AS local_name,
+         json_extract_string(j, '$.name') AS name,
+         json_extract_string(j, '$.countryCode') AS country_code,
+         lower(trim(json_extract_string(j, '$.fixed'))) IN ('true', '1', 'yes', 't') AS fixed_flag,
+         lower(trim(json_extract_string(j, '$.global'))) IN ('true', '1', 'yes', 't') AS global_flag,
+         array_to_string(CAST(json_extract(j, '$.counties') AS VARCHAR[]), ',') AS counties,
+         coalesce(array_to_string(CAST(json_extract(j, '$.types') AS VARCHAR[]), ','), '')
+             AS holiday_types
+  FROM h),
+best AS (SELECT *, row_number() OVER (PARTITION BY holiday_date, local_name
+                                      ORDER BY fetched_at DESC NULLS LAST, payload_id DESC,
+                                               name DESC NULLS LAST) AS rn
+         FROM typed WHERE holiday_date IS NOT NULL)
+SELECT holiday_date, local_name, name, country_code, coalesce(fixed_flag, false) AS is_fixed,
+       coalesce(global_flag, false) AS is_global, counties, holiday_types,
+       CAST(year(holiday_date) AS INTEGER) AS year, CAST(month(holiday_date) AS INTEGER) AS month,
+       CAST(dayofweek(holiday_date) AS INTEGER) AS day_of_week,
+       dayofweek(holiday_date) IN (0, 6) AS is_weekend
+FROM best WHERE rn = 1
+"""
+
 def with_silver_sql(body: str) -> str:
     """``body`` preceded by the silver tables it names, each as a CTE."""
     ctes = {
@@ -598,6 +673,8 @@ def with_silver_sql(body: str) -> str:
         "silver_category_translation": SILVER_CATEGORY_TRANSLATION_SQL,
         "silver_geolocation": SILVER_GEOLOCATION_SQL,
         "silver_leads": SILVER_LEADS_SQL, "silver_closed_deals": SILVER_CLOSED_DEALS_SQL,
+        "silver_currency_rates": SILVER_CURRENCY_RATES_SQL, "silver_weather": SILVER_WEATHER_SQL,
+        "silver_holidays": SILVER_HOLIDAYS_SQL,
     }
     used = [f"{name} AS ({sql})" for name, sql in ctes.items() if name in body]
     if not used:
@@ -617,4 +694,6 @@ SILVER_TABLE_SQL = {
     "silver_category_translation": SILVER_CATEGORY_TRANSLATION_SQL,
     "silver_geolocation": SILVER_GEOLOCATION_SQL, "silver_leads": SILVER_LEADS_SQL,
     "silver_closed_deals": SILVER_CLOSED_DEALS_SQL,
+    "silver_currency_rates": SILVER_CURRENCY_RATES_SQL, "silver_weather": SILVER_WEATHER_SQL,
+    "silver_holidays": SILVER_HOLIDAYS_SQL,
 }

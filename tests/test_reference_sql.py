@@ -6,8 +6,8 @@ import duckdb
 import pytest
 
 from mercato import jobs
-from mercato.plans import (catalog, customers, gold, logistics, marketing, payments, quality, reviews,
-                           sales, sellers)
+from mercato.plans import (catalog, context, customers, gold, logistics, marketing, payments,
+                           quality, reviews, sales, sellers)
 from mercato.plans.silver import SILVER_TABLE_SQL, with_silver_sql
 from tests.compare import assert_same_rows
 
@@ -15,7 +15,8 @@ RAW_TABLES = ["shop_orders", "order_items", "order_payments", "order_reviews", "
               "sellers", "products", "category_names", "geolocation", "marketing_leads",
               "closed_deals", "api_payloads"]
 
-MODULES = [sales, catalog, customers, payments, reviews, sellers, logistics, marketing, quality]
+MODULES = [sales, catalog, customers, payments, reviews, sellers, logistics, marketing, quality,
+           context]
 
 CASES = sorted((attr[:-4].lower(), mod.__name__.rsplit(".", 1)[1], attr)
                for mod in MODULES for attr in dir(mod)
