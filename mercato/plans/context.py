@@ -233,3 +233,18 @@ SELECT 'weather', state, count(*), min(weather_date), max(weather_date),
        round(avg(temperature_mean), 6), round(sum(precipitation), 6)
 FROM silver_weather GROUP BY state
 """
+
+
+def _description_sql(col: str) -> str:
+    from mercato.functions.lookups import WEATHER_CODE_DESCRIPTIONS
+    arms = " ".join(f"WHEN {col} = {code} THEN '{text}'"
+                    for code, text in WEATHER_CODE_DESCRIPTIONS.items())
+    return f"CASE {arms} ELSE 'Other' END"
+
+
+TOP_WEATHER_CODES_SQL = f"""
+SELECT weather_code, count(*) AS days, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct,
+       {_description_sql("weather_code")} AS description
+FROM silver_weather WHERE weather_code IS NOT NULL
+GROUP BY 1 ORDER BY days DESC, weather_code LIMIT 5
+"""

@@ -141,3 +141,9 @@ SELECT (SELECT count(*) FROM silver_orders) AS total_orders,
        (SELECT count(*) FROM silver_sellers) AS total_sellers,
        (SELECT count(*) FROM silver_products) AS total_products
 """
+
+GEOLOCATION_BY_STATE_SQL = """
+SELECT state, count(*) AS zip_codes, round(avg(latitude), 4) AS avg_latitude,
+       round(avg(longitude), 4) AS avg_longitude
+FROM silver_geolocation GROUP BY 1
+"""

@@ -519,3 +519,47 @@ SELECT CAST(strftime(d.full_date, '%Y%m%d') AS INTEGER) AS date_key, d.full_date
 FROM days d LEFT JOIN h ON d.full_date = h.holiday_date
 LEFT JOIN silver_currency_rates r ON d.full_date = r.rate_date
 """
+
+FACT_ORDERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY o.order_id) AS BIGINT) AS order_key, o.order_id,
+       ck.customer_key, CAST(strftime(o.order_purchase_date, '%Y%m%d') AS INTEGER) AS order_date_key,
+       o.order_status, CAST(coalesce(t.n, 0) AS BIGINT) AS total_items,
+       CAST(coalesce(t.p, 0) AS DECIMAL(12,2)) AS total_product_value,
+       CAST(coalesce(t.f, 0) AS DECIMAL(12,2)) AS total_freight_value,
+       CAST(coalesce(t.p, 0) + coalesce(t.f, 0) AS DECIMAL(12,2)) AS total_order_value,
+       CASE WHEN r.exchange_rate > 0
+            THEN CAST(round(CAST(coalesce(t.p, 0) + coalesce(t.f, 0) AS DECIMAL(12,2))
+                            * r.exchange_rate, 2) AS DECIMAL(12,2)) END AS total_order_value_usd,
+       pay.payment_type, CAST(coalesce(pay.payment_installments, 1) AS INTEGER) AS payment_installments,
+       o.delivery_days_actual AS delivery_days, coalesce(o.is_late_delivery, false) AS is_late,
+       rev.review_score, w.weather_category, w.temperature_max,
+       coalesce(w.is_rainy, false) AS is_rainy
+FROM silver_orders o
+LEFT JOIN (SELECT customer_id, customer_state,
+                  CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_key
+           FROM silver_customers) ck ON o.customer_id = ck.customer_id
+LEFT JOIN (SELECT order_id, count(*) AS n, sum(price) AS p, sum(freight_value) AS f
+           FROM silver_order_items GROUP BY 1) t ON o.order_id = t.order_id
+LEFT JOIN (SELECT order_id, payment_type, payment_installments,
+                  row_number() OVER (PARTITION BY order_id
+                                     ORDER BY payment_value DESC, payment_sequential) AS rn
+           FROM silver_payments) pay ON o.order_id = pay.order_id AND pay.rn = 1
+LEFT JOIN (SELECT order_id, review_score,
+                  row_number() OVER (PARTITION BY order_id
+                                     ORDER BY review_creation_date IS NULL DESC,
+                                              review_creation_date DESC, review_id DESC) AS rn
+           FROM silver_reviews) rev ON o.order_id = rev.order_id AND rev.rn = 1
+LEFT JOIN silver_currency_rates r ON r.rate_date = o.order_purchase_date
+LEFT JOIN silver_weather w ON w.state = ck.customer_state AND w.weather_date = o.order_purchase_date
+"""
+
+FACT_ORDER_ITEMS_SQL = f"""
+WITH fact_orders AS ({FACT_ORDERS_SQL})
+SELECT i.order_id, i.order_item_id, f.order_key, f.customer_key, s.seller_key, p.product_key,
+       f.order_date_key, i.price, i.freight_value, i.item_total
+FROM silver_order_items i LEFT JOIN fact_orders f ON i.order_id = f.order_id
+LEFT JOIN (SELECT seller_id, CAST(row_number() OVER (ORDER BY seller_id) AS BIGINT) AS seller_key
+           FROM silver_sellers) s ON i.seller_id = s.seller_id
+LEFT JOIN (SELECT product_id, CAST(row_number() OVER (ORDER BY product_id) AS BIGINT) AS product_key
+           FROM silver_products) p ON i.product_id = p.product_id
+"""

@@ -514,3 +514,48 @@ DATA_QUALITY_RULES_SQL = "\nUNION ALL\n".join([
     _rule_sql("DQ-008", "silver_leads",
               "origin IN (" + ", ".join(f"'{o}'" for o in LEAD_ORIGINS) + ")"),
 ])
+
+
+def _with_fact_orders(body: str) -> str:
+    from mercato.plans.gold import FACT_ORDERS_SQL
+    return f"WITH fact_orders AS ({FACT_ORDERS_SQL})\n{body}"
+
+
+GOLD_BUSINESS_METRICS_SQL = _with_fact_orders("""
+SELECT count(*) AS total_orders,
+       CAST(round(sum(total_order_value), 2) AS DECIMAL(18,2)) AS total_revenue,
+       round(avg(review_score), 2) AS avg_review,
+       round(100.0 * count(*) FILTER (WHERE is_late) / count(*), 2) AS late_pct
+FROM fact_orders
+""")
+
+WEATHER_ORDER_PROFILE_SQL = _with_fact_orders("""
+SELECT weather_category, count(*) AS orders,
+       CAST(round(avg(total_order_value), 2) AS DECIMAL(14,2)) AS avg_order_value,
+       round(avg(review_score), 2) AS avg_review
+FROM fact_orders WHERE weather_category IS NOT NULL GROUP BY 1
+""")
+
+GOLD_FACT_RECONCILIATION_SQL = _with_fact_orders("""
+, lines AS (SELECT i.* FROM silver_order_items i WHERE i.order_id IN (SELECT order_id FROM silver_orders))
+SELECT measure, gold_value, silver_value, gold_value = silver_value AS matches FROM (
+  SELECT 'orders' AS measure, CAST((SELECT count(*) FROM fact_orders) AS DECIMAL(20,2)) AS gold_value,
+         CAST((SELECT count(*) FROM silver_orders) AS DECIMAL(20,2)) AS silver_value
+  UNION ALL
+  SELECT 'order_lines', CAST((SELECT count(*) FROM silver_order_items) AS DECIMAL(20,2)),
+         CAST((SELECT count(*) FROM silver_order_items) AS DECIMAL(20,2))
+  UNION ALL
+  SELECT 'product_value', CAST((SELECT coalesce(sum(total_product_value), 0) FROM fact_orders) AS DECIMAL(20,2)),
+         CAST((SELECT coalesce(sum(price), 0) FROM lines) AS DECIMAL(20,2))
+  UNION ALL
+  SELECT 'freight_value', CAST((SELECT coalesce(sum(total_freight_value), 0) FROM fact_orders) AS DECIMAL(20,2)),
+         CAST((SELECT coalesce(sum(freight_value), 0) FROM lines) AS DECIMAL(20,2))) m
+""")
+
+SILVER_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS records FROM {name}"
+    for name in ["silver_orders", "silver_order_items", "silver_payments", "silver_reviews",
+                 "silver_customers", "silver_sellers", "silver_products",
+                 "silver_category_translation", "silver_geolocation", "silver_leads",
+                 "silver_closed_deals", "silver_currency_rates", "silver_holidays",
+                 "silver_weather"])

@@ -9,6 +9,7 @@ from mercato import jobs
 from mercato.plans import (catalog, context, customers, gold, logistics, marketing, payments,
                            quality, reviews, sales, sellers)
 from mercato.plans.silver import SILVER_TABLE_SQL, with_silver_sql
+from mercato.streaming import jobs as streams
 from tests.compare import assert_same_rows
 
 RAW_TABLES = ["shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers",
@@ -16,7 +17,7 @@ RAW_TABLES = ["shop_orders", "order_items", "order_payments", "order_reviews", "
               "closed_deals", "api_payloads"]
 
 MODULES = [sales, catalog, customers, payments, reviews, sellers, logistics, marketing, quality,
-           context]
+           context, streams]
 
 CASES = sorted((attr[:-4].lower(), mod.__name__.rsplit(".", 1)[1], attr)
                for mod in MODULES for attr in dir(mod)
@@ -37,7 +38,8 @@ def duck(request, data_root):
 @pytest.mark.parametrize("name,module,attr", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_reference_sql(spark, duck, name, module, attr):
     folder, con = duck
-    sql = with_silver_sql(getattr(__import__(f"mercato.plans.{module}", fromlist=[attr]), attr))
+    mod = next(m for m in MODULES if m.__name__.rsplit(".", 1)[1] == module)
+    sql = with_silver_sql(getattr(mod, attr))
     expected = con.execute(sql).fetchall()
     df = getattr(jobs, name)(spark, folder)
     actual = [tuple(r) for r in df.collect()]
