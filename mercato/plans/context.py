@@ -248,3 +248,31 @@ SELECT weather_code, count(*) AS days, round(100.0 * count(*) / sum(count(*)) OV
 FROM silver_weather WHERE weather_code IS NOT NULL
 GROUP BY 1 ORDER BY days DESC, weather_code LIMIT 5
 """
+
+
+def _expected_chunks_sql() -> str:
+    from mercato.functions.lookups import STATE_CODES
+    rows = [f"('weather', '{s}')" for s in STATE_CODES] + \
+        [f"('holidays', '{y}')" for y in EXPECTED_HOLIDAY_YEARS]
+    return "VALUES " + ", ".join(rows)
+
+
+API_PAYLOAD_GAPS_SQL = f"""
+WITH attempts AS (
+  SELECT source,
+         CASE WHEN source = 'weather' THEN json_extract_string(request_params, '$.state')
+              WHEN source = 'holidays' THEN json_extract_string(request_params, '$.year')
+              WHEN source = 'currency_rates'
+              THEN json_extract_string(request_params, '$.start') || '/'
+                   || json_extract_string(request_params, '$.end') END AS chunk,
+         http_status = 200 AS ok
+  FROM api_payloads),
+expected AS (SELECT * FROM ({_expected_chunks_sql()}) e(source, chunk)
+             UNION SELECT source, chunk FROM attempts WHERE source = 'currency_rates'),
+per_chunk AS (SELECT source, chunk, count(*) FILTER (WHERE ok) AS successes,
+                     count(*) FILTER (WHERE NOT ok) AS failed_attempts
+              FROM attempts GROUP BY 1, 2)
+SELECT e.source, e.chunk, CAST(coalesce(p.failed_attempts, 0) AS BIGINT) AS failed_attempts
+FROM expected e LEFT JOIN per_chunk p ON e.source = p.source AND e.chunk = p.chunk
+WHERE e.chunk IS NOT NULL AND coalesce(p.successes, 0) = 0
+"""

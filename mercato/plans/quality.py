@@ -559,3 +559,27 @@ SILVER_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
                  "silver_category_translation", "silver_geolocation", "silver_leads",
                  "silver_closed_deals", "silver_currency_rates", "silver_holidays",
                  "silver_weather"])
+
+
+def _key_violation_sql(table: str, keys: list[str], columns: list[str]) -> str:
+    trimmed = [f"lower(trim({k}))" if table == "category_names" else f"trim({k})" for k in keys]
+    parts = [f"coalesce({t}, '')" for t in trimmed]
+    blank = " OR ".join(f"{k} IS NULL OR trim({k}) = ''" for k in keys)
+    row = ", ".join(columns)
+    key_value = " || '|' || ".join(parts)
+    return (f"SELECT '{table}' AS table_name, {key_value} AS key_value, "
+            f"count(*) AS occurrences, count(DISTINCT ({row})) AS distinct_rows "
+            f"FROM {table} GROUP BY 2 HAVING count(*) > 1 OR bool_or({blank})")
+
+
+def key_violations_sql(columns: dict[str, list[str]]) -> str:
+    """Reference SQL of :func:`key_violations`, given each raw table's columns."""
+    return "\nUNION ALL\n".join(_key_violation_sql(t, k, columns[t]) for t, k in RAW_KEYS.items())
+
+
+def _raw_columns() -> dict[str, list[str]]:
+    from mercato.sources.raw import EXTRACTS
+    return dict(EXTRACTS)
+
+
+KEY_VIOLATIONS_SQL = key_violations_sql(_raw_columns())

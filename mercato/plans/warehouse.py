@@ -175,3 +175,9 @@ def _bronze_text(spark: SparkSession, path: str, name: str) -> DataFrame:
     cols = EXTRACTS.get(name)
     return df.select(*(cols or [c for c in df.columns if not c.startswith("dwh_")]))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BRONZE_CSV_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in EXTRACTS)

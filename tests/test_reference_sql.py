@@ -7,7 +7,7 @@ import pytest
 
 from mercato import jobs
 from mercato.plans import (catalog, context, customers, gold, logistics, marketing, payments,
-                           quality, reviews, sales, sellers)
+                           quality, reviews, sales, sellers, warehouse)
 from mercato.plans.silver import SILVER_TABLE_SQL, with_silver_sql
 from mercato.streaming import jobs as streams
 from tests.compare import assert_same_rows
@@ -17,7 +17,7 @@ RAW_TABLES = ["shop_orders", "order_items", "order_payments", "order_reviews", "
               "closed_deals", "api_payloads"]
 
 MODULES = [sales, catalog, customers, payments, reviews, sellers, logistics, marketing, quality,
-           context, streams]
+           context, streams, warehouse]
 
 CASES = sorted((attr[:-4].lower(), mod.__name__.rsplit(".", 1)[1], attr)
                for mod in MODULES for attr in dir(mod)
