@@ -76,7 +76,8 @@ def sellers_with_several_deals(deals: DataFrame) -> DataFrame:
     """Sellers that more than one closed deal names (reported before the seller build)."""
     return (deals.filter(F.col("seller_id").isNotNull())
             .groupBy("seller_id").agg(F.count(F.lit(1)).alias("deals"),
-                                      F.collect_set("mql_id").alias("mql_ids"))
+                                      F.min("mql_id").alias("first_mql_id"),
+                                      F.max("mql_id").alias("last_mql_id"))
             .filter(F.col("deals") > 1))
 
 

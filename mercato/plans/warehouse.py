@@ -13,6 +13,7 @@ build, the responses that did arrive).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,15 @@ GOLD_KEYS: dict[str, list[str]] = {
     "bridge_marketing_funnel": ["mql_id"],
 }
 
+# Build stages of the gold tables: each stage needs only tables of earlier stages.
+GOLD_STAGES = [["dim_date", "dim_geography", "dim_product"],
+               ["dim_customer", "dim_seller"],
+               ["fact_orders"],
+               ["fact_order_items", "bridge_marketing_funnel"]]
+
+# Independent table builds submitted at once; Spark runs their jobs side by side.
+CONCURRENT_BUILDS = 4
+
 # Silver API tables and the payload source each comes from.
 API_TABLES = {"silver_currency_rates": "currency_rates", "silver_holidays": "holidays",
               "silver_weather": "weather"}
@@ -88,11 +98,12 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str, names=None,
                 version: str | None = None) -> dict[str, str]:
     """Land each raw extract unchanged as a bronze table; return name -> written path."""
     version = version or new_version()
-    paths = {}
-    for name in names or list(EXTRACTS) + [PAYLOADS]:
+
+    def land(name: str) -> str:
         raw = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-        paths[name] = publish(bronze_frame(raw, name), root, BRONZE, name, version)
-    return paths
+        return publish(bronze_frame(raw, name), root, BRONZE, name, version)
+    return _concurrently({name: (lambda n=name: land(n))
+                          for name in names or list(EXTRACTS) + [PAYLOADS]})
 
 
 def bronze_csv_load(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
@@ -121,13 +132,14 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
     gaps = context.api_payload_gaps(from_bronze.payloads).select("source").distinct().collect()
     blocked = {row.source for row in gaps}
 
-    silver_paths: dict[str, str] = {}
-    for name, df in from_bronze.silver_tables().items():
+    silver_tables = from_bronze.silver_tables()
+    for name in silver_tables:
         if API_TABLES.get(name) in blocked:
-            quality.assert_unique(df, SILVER_KEYS[name], name)
-            continue
-        silver_paths[name] = publish(df, root, SILVER, name, version,
-                                     check=_key_check(SILVER_KEYS[name], name))
+            quality.assert_unique(silver_tables[name], SILVER_KEYS[name], name)
+    silver_paths = _concurrently({
+        name: (lambda n=name, df=df: publish(df, root, SILVER, n, version,
+                                             check=_key_check(SILVER_KEYS[n], n)))
+        for name, df in silver_tables.items() if API_TABLES.get(name) not in blocked})
     written += [(SILVER, n, p) for n, p in silver_paths.items()]
 
     def stored_silver(name: str) -> DataFrame | None:
@@ -143,14 +155,12 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
                                    check=_key_check(GOLD_KEYS[name], name))
         return _read(spark, gold_paths[name])
 
-    t.dim_date = build("dim_date", t.dim_date)
-    t.dim_geography = build("dim_geography", t.dim_geography)
-    t.dim_customer = build("dim_customer", t.dim_customer)
-    t.dim_seller = build("dim_seller", t.dim_seller)
-    t.dim_product = build("dim_product", t.dim_product)
-    t.fact_orders = build("fact_orders", t.fact_orders)
-    t.fact_order_items = build("fact_order_items", t.fact_order_items)
-    build("bridge_marketing_funnel", t.bridge_marketing_funnel)
+    # Tables of one stage depend only on earlier stages, so a stage runs as
+    # concurrent Spark jobs; each built table replaces the lazy plan on ``t``.
+    for stage in GOLD_STAGES:
+        built = _concurrently({name: (lambda n=name: build(n, getattr(t, n))) for name in stage})
+        for name, df in built.items():
+            setattr(t, name, df)
     check = quality.gold_fact_reconciliation(spark, t.fact_orders, t.fact_order_items,
                                              t.orders, t.order_items)
     mismatched = check.filter(~F.col("matches")).collect()
@@ -162,6 +172,13 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
     return reduce(DataFrame.unionByName, rows)
 
 
+def _concurrently(tasks: dict) -> dict:
+    """Run independent callables as concurrent Spark jobs; name -> result, in order."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_BUILDS) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _key_check(keys: list[str], table: str):
     """A check that stops the build when ``keys`` repeat in the staged table."""
     def check(staged: DataFrame) -> None:
