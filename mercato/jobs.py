@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators.publish import publish_and_read, warehouse_root
+from mercato.operators.publish import publish, publish_and_read, warehouse_root
 from mercato.plans import (catalog, context, customers, gold, logistics, marketing, payments,
                            quality, reviews, sales, sellers, silver, sketches, warehouse)
 from mercato.plans.tables import Tables
@@ -529,8 +529,9 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     silver_tables = _t(spark, source_dir).silver_tables()
-    _publish(spark, "quarantine", "rule_failures", quality.failing_rule_rows(silver_tables))
-    return quality.data_quality_rules(silver_tables)
+    root = warehouse_root(spark)
+    return quality.quarantine_failing_rows(
+        silver_tables, lambda rows: publish(rows, root, "quarantine", "rule_failures"))
 
 
 def review_validity_counts(spark: SparkSession, source_dir: str) -> DataFrame:

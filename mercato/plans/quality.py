@@ -1,6 +1,6 @@
 """Data-quality checks and reconciliation reports.
 
-Checks that PostgreSQL-style constraints would enforce on insert (primary and
+Checks that a relational database would enforce on insert (primary and
 unique keys, NOT NULL, foreign keys, column widths) become explicit reports
 over the raw or silver rows, plus eight business rules with three-valued
 outcomes.  Every check is an aggregate or an anti-join, so its cost grows
@@ -9,6 +9,7 @@ linearly with the data and never gathers a table into one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -583,3 +584,29 @@ def _raw_columns() -> dict[str, list[str]]:
 
 
 KEY_VIOLATIONS_SQL = key_violations_sql(_raw_columns())
+
+
+def quarantine_failing_rows(silver: dict[str, DataFrame],
+                            write: Callable[[DataFrame], object]) -> DataFrame:
+    """Write every failing rule row with ``write`` and return the rule counts.
+
+    The counts are observed on the same pass that writes the failing rows
+    (``DataFrame.observe``), so each rule's rows are read once; the result is
+    one small row per rule.
+    """
+    from pyspark.sql import Observation
+    observations, frames = {}, []
+    for rule, df in rule_outcomes(silver).items():
+        seen = Observation(rule.replace("-", "_"))
+        observations[rule] = seen
+        ok = F.col("_ok")
+        observed = df.observe(seen, F.count(F.lit(1)).alias("checked"),
+                              F.count_if(ok).alias("passed"), F.count_if(~ok).alias("failed"),
+                              F.count_if(ok.isNull()).alias("unknown"))
+        frames.append(observed.filter(~ok).select(F.lit(rule).alias("rule_id"), "row_key"))
+    write(_union(frames))
+    spark = next(iter(silver.values())).sparkSession
+    rows = [(rule, *[int(seen.get[k]) for k in ("checked", "passed", "failed", "unknown")])
+            for rule, seen in observations.items()]
+    return spark.createDataFrame(
+        rows, "rule_id string, checked bigint, passed bigint, failed bigint, unknown bigint")
