@@ -249,31 +249,35 @@ def latest_review(reviews: DataFrame) -> DataFrame:
             .select("order_id", F.col("r.review_score").alias("review_score")))
 
 
-def fact_orders(orders: DataFrame, customer_dim: DataFrame, customers: DataFrame,
-                items: DataFrame, payments: DataFrame, reviews: DataFrame,
-                rates: DataFrame, weather: DataFrame) -> DataFrame:
-    """Order fact: totals, main payment, latest review, purchase-day weather and USD value."""
+def order_fact_rows(orders: DataFrame, customer_dim: DataFrame, items: DataFrame,
+                    payments: DataFrame, reviews: DataFrame, rates: DataFrame,
+                    weather: DataFrame) -> DataFrame:
+    """The order fact before its surrogate key.
+
+    The per-order inputs (line totals, main payment, latest review) are
+    aggregates keyed by order_id, so they meet the orders on one hash
+    partitioning without further shuffles; the customer dimension (key and
+    state) joins once; rates and weather are small per-day tables.
+    """
     totals = order_item_totals(items)
     fx = rates.select(F.col("rate_date").alias("order_purchase_date"),
                       F.col("exchange_rate").alias("_rate"))
-    state = customers.select("customer_id", F.col("customer_state").alias("_state"))
     wx = weather.select(F.col("state").alias("_state"),
                         F.col("weather_date").alias("order_purchase_date"),
                         "weather_category", "temperature_max", F.col("is_rainy").alias("_rainy"))
-    keys = customer_dim.select("customer_id", "customer_key")
-    joined = (orders.join(keys, "customer_id", "left")
-              .join(totals, "order_id", "left")
+    customer = customer_dim.select("customer_id", "customer_key", F.col("state").alias("_state"))
+    joined = (orders.join(totals, "order_id", "left")
               .join(main_payment(payments), "order_id", "left")
               .join(latest_review(reviews), "order_id", "left")
+              .join(customer, "customer_id", "left")
               .join(fx, "order_purchase_date", "left")
-              .join(state, "customer_id", "left")
               .join(wx, ["_state", "order_purchase_date"], "left"))
     zero = F.lit(0).cast("decimal(12,2)")
     product = F.coalesce(F.col("total_product_value"), zero).cast("decimal(12,2)")
     freight = F.coalesce(F.col("total_freight_value"), zero).cast("decimal(12,2)")
     total = (product + freight).cast("decimal(12,2)")
     usd = F.when(F.col("_rate") > 0, F.round(total * F.col("_rate"), 2)).cast("decimal(12,2)")
-    base = joined.select(
+    return joined.select(
         "order_id", "customer_key", date_key(F.col("order_purchase_date")).alias("order_date_key"),
         "order_status",
         F.coalesce("total_items", F.lit(0)).cast("bigint").alias("total_items"),
@@ -286,8 +290,15 @@ def fact_orders(orders: DataFrame, customer_dim: DataFrame, customers: DataFrame
         F.col("review_score").cast("int").alias("review_score"),
         "weather_category", "temperature_max",
         F.coalesce("_rainy", F.lit(False)).alias("is_rainy"))
+
+
+def fact_orders(orders: DataFrame, customer_dim: DataFrame, items: DataFrame,
+                payments: DataFrame, reviews: DataFrame, rates: DataFrame,
+                weather: DataFrame) -> DataFrame:
+    """Order fact: totals, main payment, latest review, purchase-day weather and USD value."""
+    base = order_fact_rows(orders, customer_dim, items, payments, reviews, rates, weather)
     keyed = with_rank_key(base, "order_id", "order_key")
-    return keyed.select("order_key", *[c for c in base.columns])
+    return keyed.select("order_key", *base.columns)
 
 
 def fact_order_items(items: DataFrame, order_fact: DataFrame, seller_dim: DataFrame,

@@ -144,8 +144,8 @@ class Tables:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return gold.fact_orders(self.orders, self.dim_customer, self.customers, self.order_items,
-                                self.payments, self.reviews, self.currency_rates, self.weather)
+        return gold.fact_orders(self.orders, self.dim_customer, self.order_items, self.payments,
+                                self.reviews, self.currency_rates, self.weather)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
