@@ -61,31 +61,44 @@ def complete_versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def stage(df: DataFrame, root: str, layer: str, name: str, version: str) -> str:
+    """Write ``df`` to a staging folder of ``{layer}/{name}`` that readers ignore."""
+    spark = df.sparkSession
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    staging = f"{table_path(root, layer, name)}/{_STAGING}{version}"
+    df.write.mode("errorifexists").parquet(staging)
+    return staging
+
+
+def commit(spark: SparkSession, staging: str) -> str:
+    """Turn a staged folder into a version readers see (one rename); return its path."""
+    base, leaf = staging.rsplit("/", 1)
+    target = f"{base}/{_PREFIX}{leaf[len(_STAGING):]}"
+    src, fs = _fs(spark, staging)
+    if not fs.rename(src, _fs(spark, target)[0]):
+        raise OSError(f"could not move {staging} to {target}")
+    return target
+
+
 def publish(df: DataFrame, root: str, layer: str, name: str,
             version: str | None = None,
             check: Callable[[DataFrame], None] | None = None) -> str:
     """Write ``df`` as a new complete version of ``{layer}/{name}``; return its path.
 
-    With ``check``, the rows are first written to a staging folder that
-    readers ignore; ``check`` runs on the staged table (read back from
-    storage, so the rows are computed once) and may raise to stop the
-    build; only then is the staging folder renamed to a version.
+    With ``check``, the rows are first staged; ``check`` runs on the staged
+    table (read back from storage, so the rows are computed once) and may
+    raise to stop the build; only then is the staged folder committed.
     """
     spark = df.sparkSession
-    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     version = version or new_version()
-    base = table_path(root, layer, name)
-    target = f"{base}/{_PREFIX}{version}"
     if check is None:
+        spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        target = f"{table_path(root, layer, name)}/{_PREFIX}{version}"
         df.write.mode("errorifexists").parquet(target)
         return target
-    staging = f"{base}/{_STAGING}{version}"
-    df.write.mode("errorifexists").parquet(staging)
+    staging = stage(df, root, layer, name, version)
     check(spark.read.parquet(staging))
-    src, fs = _fs(spark, staging)
-    if not fs.rename(src, _fs(spark, target)[0]):
-        raise OSError(f"could not move {staging} to {target}")
-    return target
+    return commit(spark, staging)
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:

@@ -19,7 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators.publish import complete_versions, new_version, publish, table_path
+from mercato.operators.publish import (commit, complete_versions, new_version, publish, stage,
+                                       table_path)
 from mercato.plans import context, quality
 from mercato.plans.tables import Tables
 from mercato.sources.raw import EXTRACTS
@@ -56,11 +57,10 @@ GOLD_KEYS: dict[str, list[str]] = {
     "bridge_marketing_funnel": ["mql_id"],
 }
 
-# Build stages of the gold tables: each stage needs only tables of earlier stages.
+# Build stages of the gold dimensions: each stage needs only tables of earlier
+# stages.  The facts follow (staged and reconciled together), then the bridge.
 GOLD_STAGES = [["dim_date", "dim_geography", "dim_product"],
-               ["dim_customer", "dim_seller"],
-               ["fact_orders"],
-               ["fact_order_items", "bridge_marketing_funnel"]]
+               ["dim_customer", "dim_seller"]]
 
 # Independent table builds submitted at once; Spark runs their jobs side by side.
 CONCURRENT_BUILDS = 4
@@ -157,15 +157,27 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
 
     # Tables of one stage depend only on earlier stages, so a stage runs as
     # concurrent Spark jobs; each built table replaces the lazy plan on ``t``.
-    for stage in GOLD_STAGES:
-        built = _concurrently({name: (lambda n=name: build(n, getattr(t, n))) for name in stage})
+    for group in GOLD_STAGES:
+        built = _concurrently({name: (lambda n=name: build(n, getattr(t, n))) for name in group})
         for name, df in built.items():
             setattr(t, name, df)
+
+    # The two facts are staged together and reconciled with silver before either
+    # is committed, so a mismatch leaves both at their previous versions.
+    staged: dict[str, str] = {}
+    for name in ("fact_orders", "fact_order_items"):
+        staged[name] = stage(getattr(t, name), root, GOLD, name, version)
+        setattr(t, name, _read(spark, staged[name]))
+        quality.assert_unique(getattr(t, name), GOLD_KEYS[name], name)
     check = quality.gold_fact_reconciliation(spark, t.fact_orders, t.fact_order_items,
                                              t.orders, t.order_items)
     mismatched = check.filter(~F.col("matches")).collect()
     if mismatched:
         raise ValueError(f"gold facts do not reconcile with silver: {mismatched}")
+    for name, path in staged.items():
+        gold_paths[name] = commit(spark, path)
+        setattr(t, name, _read(spark, gold_paths[name]))
+    build("bridge_marketing_funnel", t.bridge_marketing_funnel)
     written += [(GOLD, n, p) for n, p in gold_paths.items()]
 
     rows = [_count_row(spark, layer, n, p) for layer, n, p in written]
