@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators.publish import (commit, complete_versions, new_version, publish, stage,
                                        table_path)
-from mercato.plans import context, quality
+from mercato.plans import context, gold, quality
 from mercato.plans.tables import Tables
 from mercato.sources.raw import EXTRACTS
 
@@ -178,6 +178,8 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
         gold_paths[name] = commit(spark, path)
         setattr(t, name, _read(spark, gold_paths[name]))
     build("bridge_marketing_funnel", t.bridge_marketing_funnel)
+    publish(gold.sellers_with_several_deals(t.deals), root, "reports",
+            "sellers_with_several_deals", version)
     written += [(GOLD, n, p) for n, p in gold_paths.items()]
 
     rows = [_count_row(spark, layer, n, p) for layer, n, p in written]
