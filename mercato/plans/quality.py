@@ -610,3 +610,75 @@ def quarantine_failing_rows(silver: dict[str, DataFrame],
             for rule, seen in observations.items()]
     return spark.createDataFrame(
         rows, "rule_id string, checked bigint, passed bigint, failed bigint, unknown bigint")
+
+
+def _length_overflow_sql() -> str:
+    parts = []
+    for table, widths in COLUMN_WIDTHS.items():
+        for col, width in widths.items():
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, {width} AS max_length, "
+                f"count(*) FILTER (WHERE length({col}) > {width}) AS overflow_rows, "
+                f"CAST(max(length({col})) AS INTEGER) AS longest FROM {table}")
+    return ("SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) widths WHERE overflow_rows > 0")
+
+
+LENGTH_OVERFLOW_SQL = _length_overflow_sql()
+
+LAYER_ROW_RECONCILIATION_SQL = """
+WITH ok AS (SELECT * FROM api_payloads WHERE http_status = 200),
+api AS (
+  SELECT 'currency_rates' AS table_name,
+         (SELECT count(*) FROM (SELECT unnest(json_keys(body, '$.rates')) FROM ok
+                                WHERE source = 'currency_rates')) AS bronze_rows,
+         (SELECT count(*) FROM silver_currency_rates) AS silver_rows
+  UNION ALL
+  SELECT 'holidays', (SELECT count(*) FROM (SELECT unnest(CAST(body AS JSON[])) FROM ok
+                                            WHERE source = 'holidays')),
+         (SELECT count(*) FROM silver_holidays)
+  UNION ALL
+  SELECT 'weather', (SELECT count(*) FROM (SELECT unnest(CAST(json_extract(body, '$.daily.time')
+                                                           AS VARCHAR[])) FROM ok
+                                           WHERE source = 'weather')),
+         (SELECT count(*) FROM silver_weather)),
+raw AS (
+  SELECT 'shop_orders' AS table_name, (SELECT count(*) FROM shop_orders) AS bronze_rows,
+         (SELECT count(*) FROM silver_orders) AS silver_rows
+  UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items),
+                   (SELECT count(*) FROM silver_order_items)
+  UNION ALL SELECT 'order_payments', (SELECT count(*) FROM order_payments),
+                   (SELECT count(*) FROM silver_payments)
+  UNION ALL SELECT 'order_reviews', (SELECT count(*) FROM order_reviews),
+                   (SELECT count(*) FROM silver_reviews)
+  UNION ALL SELECT 'shop_customers', (SELECT count(*) FROM shop_customers),
+                   (SELECT count(*) FROM silver_customers)
+  UNION ALL SELECT 'sellers', (SELECT count(*) FROM sellers), (SELECT count(*) FROM silver_sellers)
+  UNION ALL SELECT 'products', (SELECT count(*) FROM products),
+                   (SELECT count(*) FROM silver_products)
+  UNION ALL SELECT 'category_names', (SELECT count(*) FROM category_names),
+                   (SELECT count(*) FROM silver_category_translation)
+  UNION ALL SELECT 'geolocation', (SELECT count(*) FROM geolocation),
+                   (SELECT count(*) FROM silver_geolocation)
+  UNION ALL SELECT 'marketing_leads', (SELECT count(*) FROM marketing_leads),
+                   (SELECT count(*) FROM silver_leads)
+  UNION ALL SELECT 'closed_deals', (SELECT count(*) FROM closed_deals),
+                   (SELECT count(*) FROM silver_closed_deals))
+SELECT table_name, bronze_rows, silver_rows, bronze_rows - silver_rows AS dropped
+FROM (SELECT * FROM raw UNION ALL SELECT * FROM api) t
+"""
+
+
+def _gold_row_inventory_sql() -> str:
+    from mercato.plans import gold
+    tables = {"dim_date": gold.DIM_DATE_ENRICHED_SQL, "dim_geography": gold.DIM_GEOGRAPHY_SQL,
+              "dim_customer": gold.DIM_CUSTOMER_SQL, "dim_seller": gold.DIM_SELLER_SQL,
+              "dim_product": gold.DIM_PRODUCT_SQL, "fact_orders": gold.FACT_ORDERS_SQL,
+              "fact_order_items": gold.FACT_ORDER_ITEMS_SQL,
+              "bridge_marketing_funnel": gold.BRIDGE_MARKETING_FUNNEL_SQL}
+    return "\nUNION ALL\n".join(
+        f"SELECT 'gold' AS layer, '{name}' AS table_name, "
+        f"(SELECT count(*) FROM ({sql.strip()}) t_{name}) AS row_count"
+        for name, sql in tables.items())
+
+
+GOLD_ROW_INVENTORY_SQL = _gold_row_inventory_sql()
