@@ -547,6 +547,9 @@ def layer_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.layer_row_reconciliation(_t(spark, source_dir))
 
 
+def silver_drop_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.silver_drop_reasons(_t(spark, source_dir))
+
 def api_payload_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return context.api_payload_gaps(_t(spark, source_dir).payloads)
 

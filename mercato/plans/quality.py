@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.lookups import LEAD_ORIGINS, ORDER_STATUSES, PAYMENT_TYPES, STATE_CODES
-from mercato.functions.numbers import avg_double, pct
+from mercato.functions.numbers import avg_double, int_text, pct
 from mercato.functions.text import clean, pad_zip
+from mercato.plans.silver import INT_SQL, ZIP_SQL
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -374,6 +375,58 @@ def layer_row_reconciliation(tables) -> DataFrame:
     return _union(frames).withColumn("dropped", F.col("bronze_rows") - F.col("silver_rows"))
 
 
+def _silver_key_rules() -> list[tuple[str, dict[str, Column]]]:
+    """Each raw extract with the key its silver table is unique on, derived from
+    the raw text exactly as the silver build derives it."""
+    def trimmed(c: str) -> Column:
+        return F.trim(F.col(c))
+    return [
+        ("shop_orders", {"order_id": trimmed("order_id")}),
+        ("order_items", {"order_id": trimmed("order_id"),
+                         "order_item_id": int_text("order_item_id")}),
+        ("order_payments", {"order_id": trimmed("order_id"),
+                            "payment_sequential": int_text("payment_sequential")}),
+        ("order_reviews", {"review_id": trimmed("review_id")}),
+        ("shop_customers", {"customer_id": trimmed("customer_id")}),
+        ("sellers", {"seller_id": trimmed("seller_id")}),
+        ("products", {"product_id": trimmed("product_id")}),
+        ("category_names", {"product_category_name": F.lower(trimmed("product_category_name"))}),
+        ("geolocation", {"zip_code_prefix": pad_zip("geolocation_zip_code_prefix")}),
+        ("marketing_leads", {"mql_id": trimmed("mql_id")}),
+        ("closed_deals", {"mql_id": trimmed("mql_id")}),
+    ]
+
+
+def silver_drop_reasons(tables) -> DataFrame:
+    """Why raw rows of each extract do not become silver rows.
+
+    A raw row is held back because its key is blank or unparsable
+    (``invalid_key_rows``) or because another row with the same key survives
+    instead (``duplicate_rows``: repeated rows, older versions, and the many
+    points of one geolocation zip).  ``bronze_rows`` = ``invalid_key_rows`` +
+    ``duplicate_rows`` + ``silver_rows``.  Rows are first counted per key with a
+    map-side partial aggregate, so a hot key - or the group of all invalid
+    keys - is one row per task before the shuffle.
+    """
+    frames = []
+    for table, key in _silver_key_rules():
+        present = [e.isNotNull() & (e.cast("string") != "") for e in key.values()]
+        valid = reduce(lambda a, b: a & b, present)
+        per_key = (tables.raw(table)
+                   .select(F.when(valid, F.struct(*[e.alias(n) for n, e in key.items()]))
+                           .alias("_key"))
+                   .groupBy("_key").agg(F.count(F.lit(1)).alias("_n")))
+        invalid = F.col("_key").isNull()
+        frames.append(per_key.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("bronze_rows"),
+            F.coalesce(F.sum(F.when(invalid, F.col("_n"))), F.lit(0)).alias("invalid_key_rows"),
+            F.coalesce(F.sum(F.when(~invalid, F.col("_n") - 1)), F.lit(0)).alias("duplicate_rows"),
+            F.count("_key").alias("silver_rows"))
+            .select(F.lit(table).alias("table_name"), F.lit(", ".join(key)).alias("key_columns"),
+                    "bronze_rows", "invalid_key_rows", "duplicate_rows", "silver_rows"))
+    return _union(frames)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 RAW_KEY_NULL_COUNTS_SQL = """
@@ -668,6 +721,36 @@ FROM (SELECT * FROM raw UNION ALL SELECT * FROM api) t
 """
 
 
+def _drop_reason_sql(table: str, keys: dict[str, str]) -> str:
+    valid = " AND ".join(f"({k}) IS NOT NULL AND CAST({k} AS VARCHAR) <> ''" for k in keys.values())
+    distinct = ", ".join(keys.values())
+    return (f"SELECT '{table}' AS table_name, '{', '.join(keys)}' AS key_columns, "
+            f"count(*) AS bronze_rows, count(*) FILTER (WHERE NOT coalesce({valid}, false)) "
+            f"AS invalid_key_rows, (SELECT count(*) FROM (SELECT DISTINCT {distinct} FROM {table} "
+            f"WHERE {valid})) AS silver_rows FROM {table}")
+
+
+SILVER_DROP_REASONS_SQL = (
+    "SELECT table_name, key_columns, bronze_rows, invalid_key_rows,\n"
+    "       bronze_rows - invalid_key_rows - silver_rows AS duplicate_rows, silver_rows\nFROM (\n"
+    + "\nUNION ALL\n".join([
+        _drop_reason_sql("shop_orders", {"order_id": "trim(order_id)"}),
+        _drop_reason_sql("order_items", {"order_id": "trim(order_id)",
+                                         "order_item_id": INT_SQL.format("order_item_id")}),
+        _drop_reason_sql("order_payments", {"order_id": "trim(order_id)", "payment_sequential":
+                                            INT_SQL.format("payment_sequential")}),
+        _drop_reason_sql("order_reviews", {"review_id": "trim(review_id)"}),
+        _drop_reason_sql("shop_customers", {"customer_id": "trim(customer_id)"}),
+        _drop_reason_sql("sellers", {"seller_id": "trim(seller_id)"}),
+        _drop_reason_sql("products", {"product_id": "trim(product_id)"}),
+        _drop_reason_sql("category_names",
+                         {"product_category_name": "lower(trim(product_category_name))"}),
+        _drop_reason_sql("geolocation",
+                         {"zip_code_prefix": ZIP_SQL.format("geolocation_zip_code_prefix")}),
+        _drop_reason_sql("marketing_leads", {"mql_id": "trim(mql_id)"}),
+        _drop_reason_sql("closed_deals", {"mql_id": "trim(mql_id)"}),
+    ]) + "\n) t\n")
+
 def _gold_row_inventory_sql() -> str:
     from mercato.plans import gold
     tables = {"dim_date": gold.DIM_DATE_ENRICHED_SQL, "dim_geography": gold.DIM_GEOGRAPHY_SQL,
