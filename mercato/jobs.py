@@ -326,7 +326,7 @@ def _publish(spark: SparkSession, layer: str, name: str, df: DataFrame) -> DataF
 
 
 def _silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return _publish(spark, "silver", name, _t(spark, source_dir).silver_tables()[name])
+    return _publish(spark, "silver", name, _t(spark, source_dir).silver_table(name))
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -67,9 +67,9 @@ def exact_median(df: DataFrame, value_col: str) -> F.Column:
     start = F.col("_end") - F.col("_w") + 1
 
     def value_at(position: F.Column) -> F.Column:
-        hit = cum.filter((start <= position) & (position <= F.col("_end")))
-        return hit.agg(F.max("_v")).scalar()
+        return F.max(F.when((start <= position) & (position <= F.col("_end")), F.col("_v")))
 
-    lower = F.floor((n + 1) / 2)
-    upper = F.floor((n + 2) / 2)
-    return (value_at(lower) + value_at(upper)) / 2
+    # Both middle values come from one pass over the positioned counts.
+    middle = cum.agg(value_at(F.floor((n + 1) / 2)).alias("_lo"),
+                     value_at(F.floor((n + 2) / 2)).alias("_hi"))
+    return middle.select((F.col("_lo") + F.col("_hi")) / 2).scalar()

@@ -16,6 +16,18 @@ from mercato.plans import gold, silver
 from mercato.sources.raw import read_extract
 
 
+# Published silver table names and the attributes that build them.
+SILVER_ATTRS = {
+    "silver_orders": "orders", "silver_order_items": "order_items",
+    "silver_payments": "payments", "silver_reviews": "reviews",
+    "silver_customers": "customers", "silver_sellers": "sellers",
+    "silver_products": "products", "silver_category_translation": "translation",
+    "silver_geolocation": "geolocation", "silver_leads": "leads",
+    "silver_closed_deals": "deals", "silver_currency_rates": "currency_rates",
+    "silver_holidays": "holidays", "silver_weather": "weather",
+}
+
+
 class Tables:
     """Raw and derived tables of one source folder (``{name}.parquet`` per extract)."""
 
@@ -26,12 +38,18 @@ class Tables:
         self.source_dir = source_dir.rstrip("/")
         self._raw_reader = raw_reader
         self._silver_reader = silver_reader
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        """A raw extract: from the source folder, or from the given reader (bronze)."""
-        if self._raw_reader is not None:
-            return self._raw_reader(name)
-        return read_extract(self.spark, self.source_dir, name)
+        """A raw extract: from the source folder, or from the given reader (bronze).
+
+        Each extract is opened once per instance, so its file footers are read
+        (one small Spark job) once however many builds use it.
+        """
+        if name not in self._raw:
+            self._raw[name] = (self._raw_reader(name) if self._raw_reader is not None
+                               else read_extract(self.spark, self.source_dir, name))
+        return self._raw[name]
 
     def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A silver table from the given reader when it has one, else built here."""
@@ -102,24 +120,13 @@ class Tables:
     def weather(self) -> DataFrame:
         return self._stored("silver_weather", lambda: silver.silver_weather(self.payloads))
 
+    def silver_table(self, name: str) -> DataFrame:
+        """One silver table by its published name; only its own sources are opened."""
+        return getattr(self, SILVER_ATTRS[name])
+
     def silver_tables(self) -> dict[str, DataFrame]:
         """Every silver table under its published name."""
-        return {
-            "silver_orders": self.orders,
-            "silver_order_items": self.order_items,
-            "silver_payments": self.payments,
-            "silver_reviews": self.reviews,
-            "silver_customers": self.customers,
-            "silver_sellers": self.sellers,
-            "silver_products": self.products,
-            "silver_category_translation": self.translation,
-            "silver_geolocation": self.geolocation,
-            "silver_leads": self.leads,
-            "silver_closed_deals": self.deals,
-            "silver_currency_rates": self.currency_rates,
-            "silver_holidays": self.holidays,
-            "silver_weather": self.weather,
-        }
+        return {name: self.silver_table(name) for name in SILVER_ATTRS}
 
     # -- gold ------------------------------------------------------------
     @cached_property
