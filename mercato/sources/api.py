@@ -58,17 +58,23 @@ def holiday_rows(payloads: DataFrame) -> DataFrame:
 
 
 def weather_rows(payloads: DataFrame) -> DataFrame:
-    """One row per state and day of each successful response (parallel arrays zipped)."""
-    body = F.from_json(F.col("body"), _WEATHER_SCHEMA)
+    """One row per state and day of each successful response (parallel arrays zipped).
+
+    The body is parsed once into a column before the arrays are zipped, so
+    each response is decoded once rather than once per array.
+    """
     state = F.get_json_object(F.col("request_params"), "$.state")
-    d = body["daily"]
+    d = F.col("_body.daily")
     zipped = F.arrays_zip(d["time"].alias("time"), d["weather_code"].alias("weather_code"),
                           d["temperature_2m_mean"].alias("temperature_mean"),
                           d["temperature_2m_max"].alias("temperature_max"),
                           d["precipitation_sum"].alias("precipitation"))
     return (api_responses(payloads, "weather")
             .select("payload_id", "fetched_at", state.alias("state"),
-                    body["latitude"].alias("latitude"), body["longitude"].alias("longitude"),
+                    F.from_json(F.col("body"), _WEATHER_SCHEMA).alias("_body"))
+            .select("payload_id", "fetched_at", "state",
+                    F.col("_body.latitude").alias("latitude"),
+                    F.col("_body.longitude").alias("longitude"),
                     F.explode(zipped).alias("d"))
             .select("state", F.col("d.time").try_cast("date").alias("weather_date"),
                     "latitude", "longitude",
