@@ -9,7 +9,7 @@ linearly with the data and never gathers a table into one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,7 +171,7 @@ COLUMN_WIDTHS: dict[str, dict[str, int]] = {
 }
 
 
-def length_overflow(silver: dict[str, DataFrame]) -> DataFrame:
+def length_overflow(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Per silver column with a declared width: values longer than it, and the longest."""
     frames = []
     for table, widths in COLUMN_WIDTHS.items():
@@ -190,7 +190,7 @@ def length_overflow(silver: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).filter(F.col("overflow_rows") > 0)
 
 
-def orphan_references(silver: dict[str, DataFrame]) -> DataFrame:
+def orphan_references(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Child rows whose parent key is absent, per declared relation."""
     relations = [
         ("silver_order_items", "order_id", "silver_orders", "order_id", "orders"),
@@ -222,7 +222,7 @@ def orphan_references(silver: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- business rules
 
-def rule_outcomes(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def rule_outcomes(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Per rule: the checked rows with ``_ok`` = the rule's three-valued outcome."""
     o, i, r = silver["silver_orders"], silver["silver_order_items"], silver["silver_reviews"]
     p, c = silver["silver_payments"], silver["silver_customers"]
@@ -249,7 +249,7 @@ def rule_outcomes(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def data_quality_rules(silver: dict[str, DataFrame]) -> DataFrame:
+def data_quality_rules(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Checked, passed, failed and unknown rows of each of the eight rules."""
     frames = []
     for rule, df in rule_outcomes(silver).items():
@@ -261,7 +261,7 @@ def data_quality_rules(silver: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def failing_rule_rows(silver: dict[str, DataFrame]) -> DataFrame:
+def failing_rule_rows(silver: Mapping[str, DataFrame]) -> DataFrame:
     """(rule_id, row_key) of every row that fails a rule, for the quarantine table."""
     return _union([df.filter(~F.col("_ok")).select(F.lit(rule).alias("rule_id"), "row_key")
                    for rule, df in rule_outcomes(silver).items()])
@@ -639,7 +639,7 @@ def _raw_columns() -> dict[str, list[str]]:
 KEY_VIOLATIONS_SQL = key_violations_sql(_raw_columns())
 
 
-def quarantine_failing_rows(silver: dict[str, DataFrame],
+def quarantine_failing_rows(silver: Mapping[str, DataFrame],
                             write: Callable[[DataFrame], object]) -> DataFrame:
     """Write every failing rule row with ``write`` and return the rule counts.
 

@@ -7,7 +7,7 @@ with column pruning and filter pushdown reaching the Parquet scans.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,9 +124,10 @@ class Tables:
         """One silver table by its published name; only its own sources are opened."""
         return getattr(self, SILVER_ATTRS[name])
 
-    def silver_tables(self) -> dict[str, DataFrame]:
-        """Every silver table under its published name."""
-        return {name: self.silver_table(name) for name in SILVER_ATTRS}
+    def silver_tables(self) -> Mapping[str, DataFrame]:
+        """Every silver table under its published name, each built on first use,
+        so a check that reads a few of them opens only their extracts."""
+        return _SilverTables(self)
 
     # -- gold ------------------------------------------------------------
     @cached_property
@@ -176,3 +177,21 @@ class Tables:
             "fact_order_items": self.fact_order_items,
             "bridge_marketing_funnel": self.bridge_marketing_funnel,
         }
+
+
+class _SilverTables(Mapping):
+    """Read-only view of the silver tables of one :class:`Tables`, built lazily."""
+
+    def __init__(self, tables: Tables):
+        self._tables = tables
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in SILVER_ATTRS:
+            raise KeyError(name)
+        return self._tables.silver_table(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SILVER_ATTRS)
+
+    def __len__(self) -> int:
+        return len(SILVER_ATTRS)
