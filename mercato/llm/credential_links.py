@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.frames import stored
+from mercato.llm.frames import given, stored
 
 
 class Kind(NamedTuple):
@@ -68,34 +68,33 @@ def find_credentials(docs: DataFrame, text_col: str = "text", scope: int = SCOPE
     matches = F.filter(F.flatten(F.array(*[
         F.coalesce(_matches(text, i, k), F.array().cast("array<struct<kind: int, n: int, gap: int, size: int, shown: int>>"))
         for i, k in enumerate(KINDS)])), lambda m: m.isNotNull())
-    columns = [c for c in docs.columns if c != "secrets" and (keep_text or c != text_col)]
-    rows = stored(docs.select(*columns, F.monotonically_increasing_id().alias("_row"), matches.alias("_matches")), "secrets")
+    rows = stored(docs.select(given(docs, "secrets", *([] if keep_text else [text_col])), F.monotonically_increasing_id().alias("row"), matches.alias("matches")), "secrets")
 
-    so_far = F.sum(F.col("m.gap").cast("long") + F.col("m.size")).over(Window.partitionBy("_row", "m.kind").orderBy("m.n"))
+    so_far = F.sum(F.col("m.gap").cast("long") + F.col("m.size")).over(Window.partitionBy("row", "m.kind").orderBy("m.n"))
     least, part, weak = (F.array(*[F.lit(getattr(k, f)) for k in KINDS])[F.col("kind")] for f in ("least", "part", "weak"))
-    found = (rows.filter(F.size("_matches") > 0).select("_row", F.explode("_matches").alias("m"))
-             .select("_row", "m.kind", "m.shown", so_far.alias("end"), (so_far - F.col("m.size")).alias("start"))
-             .filter(F.col("shown") >= least).select("_row", "kind", "start", "end", part.alias("part"), weak.alias("weak")))
+    found = (rows.filter(F.size("matches") > 0).select("row", F.explode("matches").alias("m"))
+             .select("row", "m.kind", "m.shown", so_far.alias("end"), (so_far - F.col("m.size")).alias("start"))
+             .filter(F.col("shown") >= least).select("row", "kind", "start", "end", part.alias("part"), weak.alias("weak")))
 
     # Interval join: spans are filed under the stretches of text that they touch and looked up from those in reach.
     stretch = lambda at: F.floor(at / scope)
-    filed = found.select("_row", F.explode(F.sequence(stretch(F.col("start")), stretch(F.col("end")))).alias("stretch"),
+    filed = found.select("row", F.explode(F.sequence(stretch(F.col("start")), stretch(F.col("end")))).alias("stretch"),
                          F.struct("start", "end", "part", "weak").alias("other"))
     reach = found.filter("weak").withColumn("stretch", F.explode(F.sequence(
         stretch(F.greatest(F.col("start") - scope, F.lit(0))), stretch(F.col("end") + scope))))
     apart = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
     complement = (F.col("part") == "secret") != (F.col("other.part") == "secret")
-    linked = (reach.join(filed, ["_row", "stretch"])
+    linked = (reach.join(filed, ["row", "stretch"])
               .filter(((apart >= 0) & (apart <= scope) & complement) | ((apart < 0) & ~F.col("other.weak")))
-              .groupBy("_row", "kind", "start", "end").agg(F.min(apart).alias("apart")).filter("apart >= 0")
-              .select("_row", "kind", "start", "end"))
+              .groupBy("row", "kind", "start", "end").agg(F.min(apart).alias("apart")).filter("apart >= 0")
+              .select("row", "kind", "start", "end"))
 
     name = F.array(*[F.lit(k.name) for k in KINDS])
-    spans = (found.filter(~F.col("weak")).select("_row", "kind", "start", "end").unionAll(linked)
-             .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("_spans")))
-    secrets = F.transform(F.coalesce("_spans", F.array().cast("array<struct<start: long, kind: int, end: long>>")),
+    spans = (found.filter(~F.col("weak")).select("row", "kind", "start", "end").unionAll(linked)
+             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans")))
+    secrets = F.transform(F.coalesce("spans", F.array().cast("array<struct<start: long, kind: int, end: long>>")),
                           lambda s: F.struct(name[s["kind"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return rows.drop("_matches").join(spans, "_row", "left").select(*columns, secrets.alias("secrets"))
+    return rows.drop("matches").join(spans, "row", "left").select("given.*", secrets.alias("secrets"))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:

@@ -19,6 +19,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def given(df: DataFrame, *without: str) -> Column:
+    """All columns of ``df`` but ``without`` in one, ``given``, so that no other name can clash with theirs."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in without]).alias("given")
+
+
 def with_results(df: DataFrame, source: str, names: list[str]) -> DataFrame:
     """Fields ``names`` of struct column ``source`` as columns in its place.
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.frames import stored
+from mercato.llm.frames import given, stored
 
 ROWS_PER_RANGE = 1_000_000  # rows that one task sorts
 SAMPLES_PER_RANGE = 32
@@ -34,43 +34,44 @@ def shard_by_size(rows: DataFrame, key: str, size: str, shards: int) -> DataFram
     and a range that turned out overfull is subdivided: equal keys can't be
     told apart by a boundary, but can be dealt out.  An empty table stays empty.
 
-    ``rows`` should hold narrow columns only; columns named like a result or
-    ``_range``, ``_row`` and ``_spread`` are replaced.
+    ``rows`` should hold narrow columns only; columns named like a result are
+    replaced.  Rows with a NULL key come first, a NULL size counts as 0.
     """
-    kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    rows = stored(rows.select(*kept, F.monotonically_increasing_id().alias("_row")), "shard-rows")
-    rows = rows.withColumn("_spread", F.xxhash64("_row"))
-    count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    rows = stored(rows.select(given(rows, "shard", "slot"), F.coalesce(F.col(key), F.lit(-1 << 63)).alias("key"),
+                              F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
+                              F.monotonically_increasing_id().alias("row")), "shard-rows")
+    rows = rows.withColumn("spread", F.xxhash64("row"))
+    count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     ranges = max(8 * shards, count // ROWS_PER_RANGE)
     # A row is drawn with a chance in proportion to its size.
-    draw = F.pmod(F.col("_spread"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = rows.filter(draw < F.col(size) * (ranges * SAMPLES_PER_RANGE / max(total, 1))).select(key)
-    sample = np.sort(drawn.toPandas()[key].to_numpy(np.int64))
+    draw = F.pmod(F.col("spread"), F.lit(1 << 30)) / float(1 << 30)
+    drawn = rows.filter(draw < F.col("size") * (ranges * SAMPLES_PER_RANGE / max(total, 1))).select("key")
+    sample = np.sort(drawn.toPandas()["key"].to_numpy(np.int64))
     splitters = sample[np.arange(1, ranges) * len(sample) // ranges] if len(sample) else sample
 
-    found = stored(rows.withColumn("_range", _range_of(splitters, np.ones(ranges, np.int64))(key, "_spread")),
+    found = stored(rows.withColumn("range", _range_of(splitters, np.ones(ranges, np.int64))("key", "spread")),
                    "shard-ranges")
-    held = found.groupBy("_range").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("size")).toPandas()
+    held = found.groupBy("range").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).toPandas()
     parts = np.ones(ranges, np.int64)
     share = np.maximum(held["n"] * ranges / max(count, 1), held["size"].astype(float) * ranges / max(total, 1))
-    parts[held["_range"].to_numpy(np.int64)] = np.maximum(1, np.ceil(share.to_numpy(float) / 2))
-    found = found.withColumn("_range", _range_of(splitters, parts)(key, "_spread"))
-
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (found.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(size).alias("_size"))
-              .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
-                      F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_size_before")))
-    inside = Window.partitionBy("_range").orderBy(key, "_row")
-    upto = F.sum(size).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    placed = (found.withColumns({"_upto": upto, "_place": F.row_number().over(inside) - 1})
-              .join(starts, "_range")
-              .withColumn("_place", F.col("_place") + F.col("_rows_before"))
-              # The shard in whose share the middle of the row falls.
-              .withColumn("shard", F.expr(f"int(((_size_before + _upto) * 2 - `{size}`) * {shards} div {max(2 * total, 1)})")))
-    placed = stored(placed.select(*kept, "_place", "shard"), "sharded")
-    first = placed.groupBy("shard").agg(F.min("_place").alias("_first"))
+    parts[held["range"].to_numpy(np.int64)] = np.maximum(1, np.ceil(share.to_numpy(float) / 2))
+    found = found.withColumn("range", _range_of(splitters, parts)("key", "spread"))
+
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (found.groupBy("range").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("held"))
+              .select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
+                      F.coalesce(F.sum("held").over(before), F.lit(0)).alias("size_before")))
+    inside = Window.partitionBy("range").orderBy("key", "row")
+    upto = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    # The shard in whose share the middle of the row falls.
+    shard = F.expr(f"int(((size_before + upto) * 2 - size) * {shards} div {max(2 * total, 1)})")
+    placed = stored(found.withColumns({"upto": upto, "place": F.row_number().over(inside) - 1})
+                    .join(starts, "range")
+                    .select("given", (F.col("place") + F.col("rows_before")).alias("place"),
+                            F.least(shard, F.lit(shards - 1)).alias("shard")), "sharded")
+    first = placed.groupBy("shard").agg(F.min("place").alias("first"))
     return (placed.join(F.broadcast(first), "shard")  # at most a row for each shard
-            .select(*kept, "shard", (F.col("_place") - F.col("_first")).cast("long").alias("slot")))
+            .select("given.*", "shard", (F.col("place") - F.col("first")).cast("long").alias("slot")))
 
 
 def _range_of(splitters: np.ndarray, parts: np.ndarray):

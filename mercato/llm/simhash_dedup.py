@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.components import connected_components
-from mercato.llm.frames import stored
+from mercato.llm.frames import given, stored
 
 _CHUNK = 1 << 16
 
@@ -169,10 +169,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     All columns stay.  Of rows with the same id and text one is left.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    key = [F.coalesce(F.col("id").cast("string"), F.lit("")).alias("_id"), F.col("text_hash").alias("_text_hash")]
+    name = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("")).alias("name")
     best = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash"))
-    chosen = groups.groupBy("root").agg(best.alias("best")).select("best.*").select(*key)
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("string"), F.lit("")),
-                              "_text_hash": F.xxhash64(F.col(text_col))})
-    return (keyed.join(chosen, ["_id", "_text_hash"], "left_semi")
-            .dropDuplicates(["_id", "_text_hash"]).drop("_id", "_text_hash"))
+    chosen = groups.groupBy("root").agg(best.alias("best")).select("best.*").select(name("id"), "text_hash")
+    return (docs.select(given(docs), name(id_col), F.xxhash64(F.col(text_col)).alias("text_hash"))
+            .join(chosen, ["name", "text_hash"], "left_semi")
+            .dropDuplicates(["name", "text_hash"]).select("given.*"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.calibration import cutoff
-from mercato.llm.frames import bound, stored
+from mercato.llm.frames import bound, given, stored
 
 ORDER = 5  # characters of context at most
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -63,36 +63,38 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url",
     either kind is missing, is allowed unless a rule blocks it.  Columns of ``pages`` with the
     results' names are replaced.
     """
+    url = F.coalesce(F.col("url"), F.lit(""))
     # Numbers in URLs are ids, so that all digits count as one character.
-    text = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce(F.col(url_col), F.lit(""))), r"(?s)^.*?://", ""), "[0-9]", "0")
-    judged = pages.withColumn("_url", F.col(url_col)).withColumns({"host": host_of(F.col("_url")), "path": path_of(F.col("_url"))})
-    judged = judged.withColumns({"_rule": matching_rule(F.col("host"), F.col("path"), rules), "_text": text})
+    text = F.regexp_replace(F.regexp_replace(F.lower(url), r"(?s)^.*?://", ""), "[0-9]", "0")
+    judged = (pages.select(given(pages, "host", "path", "rule", "score", "verdict"), F.col(url_col).alias("url"))
+              .select("given", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), text.alias("text"))
+              .withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules)))
     word = r"(^|[^a-z])(" + "|".join(unwanted) + r")([^a-z]|$)"
-    bad = F.coalesce(~F.col("_rule.allow"), F.col("host").rlike(word) if unwanted else F.lit(False))
-    urls = stored(judged.groupBy("_text").agg(F.count_if(~bad).alias("good"), F.count_if(bad).alias("bad")), "urls")
+    bad = F.coalesce(~F.col("fit.allow"), F.col("host").rlike(word) if unwanted else F.lit(False))
+    urls = stored(judged.groupBy("text").agg(F.count_if(~bad).alias("good"), F.count_if(bad).alias("bad")), "urls")
     scores = stored(_scores(urls), "url-scores")
     limit = cutoff(scores.filter(_held_out()), F.col("score"), F.col("bad") > F.col("good"), max_loss)
-    blocked = F.coalesce(~F.col("_rule.allow"), F.col("score") >= limit)
-    return (judged.drop("rule", "score", "verdict").join(scores.select("_text", "score"), "_text")
-            .withColumns({"rule": F.col("_rule.rule"), "verdict": F.when(blocked, "block").otherwise("allow")})
-            .drop("_url", "_text", "_rule"))
+    blocked = F.coalesce(~F.col("fit.allow"), F.col("score") >= limit)
+    return (judged.join(scores.select("text", "score"), "text")
+            .select("given.*", "host", "path", F.col("fit.rule").alias("rule"), "score",
+                    F.when(blocked, "block").otherwise("allow").alias("verdict")))
 
 
 def _held_out() -> Column:
-    return F.pmod(F.xxhash64("_text"), F.lit(5)) == 0
+    return F.pmod(F.xxhash64("text"), F.lit(5)) == 0
 
 
 def _scores(urls: DataFrame) -> DataFrame:
-    """``urls`` (_text, good, bad) with the mean log ratio of each text's characters.
+    """``urls`` (text, good, bad) with the mean log ratio of each text's characters.
 
     A character's chance depends on up to ``ORDER`` characters before it, so it is
     worked out once for each distinct window of ``ORDER`` + 1 characters.
     """
     wide = ORDER + 1
-    padded = F.split(F.concat(F.lit("^" * ORDER), F.col("_text"), F.lit("$")), "")
+    padded = F.split(F.concat(F.lit("^" * ORDER), F.col("text"), F.lit("$")), "")
     windows = bound(padded, lambda chars: F.transform(
         F.sequence(F.lit(1), F.size(chars) - ORDER), lambda i: F.array_join(F.slice(chars, i, wide), "")))
-    places = urls.select("_text", F.explode(windows).alias("window"), *[
+    places = urls.select("text", F.explode(windows).alias("window"), *[
         F.when(_held_out(), 0).otherwise(F.col(c)).alias(c) for c in ("good", "bad")])
     seen = stored(places.groupBy("window").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "url-windows")
     # All ends of a window, from the last character alone to the whole.
@@ -106,8 +108,8 @@ def _scores(urls: DataFrame) -> DataFrame:
     ratios = (ends.select("window", "gram").join(grams.join(contexts, "context"), "gram")
               .groupBy("window").agg(steps.alias("steps"))  # one step for each length
               .select("window", (_log_chance("bad") - _log_chance("good")).alias("ratio")))
-    means = places.select("_text", "window").join(ratios, "window").groupBy("_text").agg(F.round(F.avg("ratio"), 9).alias("score"))
-    return urls.join(means, "_text")
+    means = places.select("text", "window").join(ratios, "window").groupBy("text").agg(F.round(F.avg("ratio"), 9).alias("score"))
+    return urls.join(means, "text")
 
 
 def _log_chance(kind: str) -> Column:

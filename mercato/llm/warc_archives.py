@@ -21,6 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.frames import given
+
 DICTIONARY_FRAME = 0x184D2A5D
 _PADDING_FRAME = 0x184D2A50
 TRAINING_BYTES = 2_000_000
@@ -38,12 +40,12 @@ def with_revisits(records: DataFrame, id_col: str, payload_col: str, least_bytes
     """
     size = F.octet_length(payload_col)
     digest = F.when(size >= least_bytes, F.sha1(F.col(payload_col).cast("binary")))
-    kept = (records.select(digest.alias("_digest"), F.col(id_col).alias("_id")).filter("_digest is not null")
-            .groupBy("_digest").agg(F.max("_id").alias("_kept"), F.count(F.lit(1)).alias("_n"))
-            .filter("_n > 1").select("_digest", "_kept"))
-    refers = F.when(~F.col(id_col).eqNullSafe(F.col("_kept")), F.col("_kept"))
-    return (records.drop("refers_to").withColumn("_digest", digest).join(kept, "_digest", "left")
-            .withColumn("refers_to", refers).drop("_digest", "_kept"))
+    kept = (records.select(digest.alias("digest"), F.col(id_col).alias("id")).filter("digest is not null")
+            .groupBy("digest").agg(F.max("id").alias("kept"), F.count(F.lit(1)).alias("n"))
+            .filter("n > 1").select("digest", "kept"))
+    refers = F.when(~F.col("id").eqNullSafe(F.col("kept")), F.col("kept"))
+    return (records.select(given(records, "refers_to"), F.col(id_col).alias("id"), digest.alias("digest"))
+            .join(kept, "digest", "left").select("given.*", refers.alias("refers_to")))
 
 
 def record(name: str, uri: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
