@@ -8,6 +8,7 @@ A linear model then scores the words of the restored text.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ LOOK_ALIKES = {
 #: for nothing.  The latter include what a letter costs on average, or leaving letters out would pay.
 ALIKE_COST, REPEAT_COST, SEPARATOR_COST, FILLER_COST = 0.7, 2.5, 2.5, 10.0
 CELLS = 1 << 20
+LETTERS = 30  # that may follow two others, for contexts that the corpus hardly has
 _ANY = np.uint64(1)
 _EDGES = ".,;:?\"'()[]{}<>#%&_-~…»«“”„"
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .\-_*]){2,}[^\W_](?!\S)")
@@ -58,9 +60,9 @@ def letter_counts(docs: DataFrame, text_col: str = "text", step: int = 1_000_000
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
-            text = "\n".join(t for t in batch.column(0).to_pylist() if t)
-            for at in range(0, len(text), step):
-                codes = np.concatenate([np.zeros(2, np.uint64), _code_points(text[max(at - 2, 0):at + step + 1])])
+            text = "\n\n" + "".join(t + "\n" for t in batch.column(0).to_pylist() if t)
+            for at in range(2, len(text), step):
+                codes = _code_points(text[at - 2:at + step])
                 letter, before, first = codes[2:], codes[1:-1], codes[:-2]
                 inner = (before > 0) | (letter > 0)
                 for last in (letter, np.full(len(letter), _ANY)):
@@ -79,14 +81,15 @@ class Restorer:
     """Restores disguised words under the letter counts of a corpus."""
 
     def __init__(self, counts: np.ndarray, max_words: int = 300_000):
-        self.logs = np.log(counts + 0.1)
+        self.counts = counts
         self.max_words, self.known = max_words, {}
 
     def _cost(self, state: str, letter: str) -> float:
         """Cost of ``letter`` (or " " for the end of the word) after the two letters of ``state``."""
         last, before, first = (np.uint64(ord(c) if c != " " else 0) for c in (letter, state[1], state[0]))
         with np.errstate(over="ignore"):
-            return float(self.logs[_cells(_ANY, before, first)] - self.logs[_cells(last, before, first)])
+            total, seen = (float(self.counts[_cells(c, before, first)]) for c in (_ANY, last))
+        return math.log((total + 0.1 * LETTERS) / (seen + 0.1))
 
     def decode(self, seen: str) -> str:
         """The likeliest plain word behind ``seen`` (lower case, no white space)."""
