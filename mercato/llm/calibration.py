@@ -11,9 +11,9 @@ def cutoff(rows: DataFrame, score: Column, bad: Column, max_loss: float, steps:
     """The score from which on rows count as bad.
 
     Among cutoffs that hit at most ``max_loss`` of the good rows, the one that best
-    tells good from bad (share of bad hit minus share of good hit).  Infinite if no
-    cutoff does better than chance, as without rows of either kind.  All rows are
-    counted, in steps of 1 / ``steps``.
+    tells good from bad (share of bad hit minus share of good hit), halfway to the next
+    lower score seen.  Infinite if no cutoff does better than chance, as without rows
+    of either kind.  All rows are counted, in steps of 1 / ``steps``.
     """
     step = F.floor(score * steps)
     seen = (rows.groupBy(step.alias("step")).agg(F.count_if(bad).alias("bad"), F.count_if(~bad).alias("good"))
@@ -22,4 +22,7 @@ def cutoff(rows: DataFrame, score: Column, bad: Column, max_loss: float, steps:
         return float("inf")
     lost = seen["good"].cumsum() / seen["good"].sum()
     gain = np.where(lost <= max_loss, seen["bad"].cumsum() / seen["bad"].sum() - lost, 0)
-    return float(seen["step"][gain.argmax()]) / steps if gain.max() > 0 else float("inf")
+    if gain.max() <= 0:
+        return float("inf")
+    found = int(gain.argmax())
+    return float(seen["step"][found:found + 2].mean()) / steps
