@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators.publish import publish, publish_and_read, warehouse_root
+from mercato.operators.publish import publish, warehouse_root
 from mercato.plans import (catalog, context, customers, gold, logistics, marketing, payments,
                            quality, reviews, sales, sellers, silver, sketches, warehouse)
 from mercato.plans.tables import Tables
@@ -27,7 +27,8 @@ from mercato.streaming import jobs as streams
 def _t(spark: SparkSession, source_dir: str) -> Tables:
     """The tables of ``source_dir``.  With ``mercato.read.published=true`` the reports
     read the newest published silver tables below the warehouse root (built once
-    by a warehouse refresh) instead of cleaning the raw extracts again."""
+    by a warehouse refresh) instead of cleaning the raw extracts again.  Jobs that write
+    silver tables or compare them with raw rows start from :func:`_from_raw` instead."""
     if spark.conf.get("mercato.read.published", "false").lower() == "true":
         root = warehouse_root(spark)
         return Tables(spark, source_dir,
@@ -36,6 +37,10 @@ def _t(spark: SparkSession, source_dir: str) -> Tables:
     return Tables(spark, source_dir)
 
 
+def _from_raw(spark: SparkSession, source_dir: str) -> Tables:
+    return Tables(spark, source_dir)
+
+
 # ---------------------------------------------------------------- orders and sales
 
 def order_status_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,17 +326,11 @@ def monthly_revenue_usd(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- silver tables (written)
 
-def _publish(spark: SparkSession, layer: str, name: str, df: DataFrame) -> DataFrame:
-    return publish_and_read(df, warehouse_root(spark), layer, name)
-
-
 def _silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return _publish(spark, "silver", name, _t(spark, source_dir).silver_table(name))
+    return spark.read.parquet(warehouse.publish_silver(_from_raw(spark, source_dir), warehouse_root(spark), name))
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _t(spark, source_dir)
-    _publish(spark, "quarantine", "shop_orders", silver.quarantined_orders(t.raw("shop_orders")))
     return _silver(spark, source_dir, "silver_orders")
 
 
@@ -396,42 +395,47 @@ def silver_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- gold tables (written)
 
+def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    df = getattr(_t(spark, source_dir), name)
+    return spark.read.parquet(warehouse.publish_gold(df, warehouse_root(spark), name))
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _gold(spark, source_dir, "dim_date")
+
+
+def dim_date_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold.enriched_columns(dim_date(spark, source_dir))
+
+
 def dim_geography(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, "gold", "dim_geography", _t(spark, source_dir).dim_geography)
+    return _gold(spark, source_dir, "dim_geography")
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, "gold", "dim_customer", _t(spark, source_dir).dim_customer)
+    return _gold(spark, source_dir, "dim_customer")
 
 
 def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _t(spark, source_dir)
-    _publish(spark, "reports", "sellers_with_several_deals",
-             gold.sellers_with_several_deals(t.deals))
-    return _publish(spark, "gold", "dim_seller", t.dim_seller)
+    publish(gold.sellers_with_several_deals(_t(spark, source_dir).deals), warehouse_root(spark),
+            "reports", "sellers_with_several_deals")
+    return _gold(spark, source_dir, "dim_seller")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, "gold", "dim_product", _t(spark, source_dir).dim_product)
-
-
-def dim_date_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _t(spark, source_dir)
-    out = gold.dim_date_enriched(spark, t.holidays, t.currency_rates)
-    return _publish(spark, "gold", "dim_date", out)
+    return _gold(spark, source_dir, "dim_product")
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, "gold", "fact_orders", _t(spark, source_dir).fact_orders)
+    return _gold(spark, source_dir, "fact_orders")
 
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, "gold", "fact_order_items", _t(spark, source_dir).fact_order_items)
+    return _gold(spark, source_dir, "fact_order_items")
 
 
 def bridge_marketing_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, "gold", "bridge_marketing_funnel",
-                    _t(spark, source_dir).bridge_marketing_funnel)
+    return _gold(spark, source_dir, "bridge_marketing_funnel")
 
 
 def dim_customer_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -459,16 +463,16 @@ def fact_marketing_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    return quality.gold_fact_reconciliation(spark, t.fact_orders, t.fact_order_items,
+    return quality.gold_fact_reconciliation(spark, t.order_rows, t.fact_order_items,
                                             t.orders, t.order_items)
 
 
 def gold_business_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.gold_business_metrics(_t(spark, source_dir).fact_orders)
+    return quality.gold_business_metrics(_t(spark, source_dir).order_rows)
 
 
 def weather_order_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.weather_order_profile(_t(spark, source_dir).fact_orders)
+    return quality.weather_order_profile(_t(spark, source_dir).order_rows)
 
 
 # ---------------------------------------------------------------- whole builds
@@ -544,11 +548,11 @@ def geography_link_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def layer_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.layer_row_reconciliation(_t(spark, source_dir))
+    return quality.layer_row_reconciliation(_from_raw(spark, source_dir))
 
 
 def silver_drop_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.silver_drop_reasons(_t(spark, source_dir))
+    return quality.silver_drop_reasons(_from_raw(spark, source_dir))
 
 def api_payload_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return context.api_payload_gaps(_t(spark, source_dir).payloads)

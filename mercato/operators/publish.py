@@ -46,6 +46,14 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, sorted; none for a file or where nothing is."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(p))
+
+
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
     """Names of the table's complete versions, oldest first."""
     p, fs = _fs(spark, path)
@@ -108,14 +116,3 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     if not versions:
         raise FileNotFoundError(f"no complete version of {layer}.{name} under {root}")
     return spark.read.parquet(f"{path}/{versions[-1]}")
-
-
-def publish_and_read(df: DataFrame, root: str, layer: str, name: str,
-                     version: str | None = None) -> DataFrame:
-    """Publish ``df`` and return the published table, read back from storage.
-
-    Reading back cuts the lineage: later builds start from the stored table,
-    not from a recomputation of everything that produced it.
-    """
-    path = publish(df, root, layer, name, version)
-    return df.sparkSession.read.parquet(path)

@@ -35,7 +35,7 @@ def dim_geography(geolocation: DataFrame) -> DataFrame:
         state_name_of(F.col("state")).alias("state_name"),
         region_of(F.col("state")).alias("region"),
         "latitude", "longitude")
-    keyed = with_rank_key(base, "zip_code_prefix", "geography_key")
+    keyed = with_rank_key(base, "zip_code_prefix", "geography_key", source=geolocation)
     return keyed.select("geography_key", "zip_code_prefix", "city", "state", "state_name",
                         "region", "latitude", "longitude")
 
@@ -51,7 +51,7 @@ def dim_customer(customers: DataFrame, geography: DataFrame) -> DataFrame:
                     F.col("customer_state").alias("state"),
                     region_of(F.col("customer_state")).alias("region"),
                     "geography_key"))
-    keyed = with_rank_key(base, "customer_id", "customer_key")
+    keyed = with_rank_key(base, "customer_id", "customer_key", source=customers)
     return keyed.select("customer_key", "customer_id", "customer_unique_id", "zip_code_prefix",
                         "city", "state", "region", "geography_key")
 
@@ -97,7 +97,7 @@ def dim_seller(sellers: DataFrame, geography: DataFrame, deals: DataFrame,
                     "geography_key",
                     F.col("deals").isNotNull().alias("is_from_marketing"),
                     "lead_origin", "lead_won_date"))
-    keyed = with_rank_key(base, "seller_id", "seller_key")
+    keyed = with_rank_key(base, "seller_id", "seller_key", source=sellers)
     return keyed.select("seller_key", "seller_id", "zip_code_prefix", "city", "state", "region",
                         "geography_key", "is_from_marketing", "lead_origin", "lead_won_date")
 
@@ -124,7 +124,7 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
                     "product_weight_g", "product_volume_cm3",
                     weight_band(F.col("product_weight_g")).alias("weight_category"),
                     size_band(F.col("product_volume_cm3")).alias("size_category")))
-    keyed = with_rank_key(base, "product_id", "product_key")
+    keyed = with_rank_key(base, "product_id", "product_key", source=products)
     return keyed.select("product_key", "product_id", "product_category_pt", "product_category_en",
                         "product_weight_g", "product_volume_cm3", "weight_category",
                         "size_category")
@@ -150,16 +150,20 @@ def calendar(spark: SparkSession, start: dt.date = CALENDAR_START,
 def dim_date(spark: SparkSession, holidays: DataFrame, rates: DataFrame) -> DataFrame:
     """Calendar with holiday flag and names and the day's BRL->USD rate (no carry-forward)."""
     names = (holidays.groupBy(F.col("holiday_date").alias("full_date"))
-             .agg(F.array_join(F.array_sort(F.collect_list("name")), ", ").alias("holiday_name")))
+             .agg(F.lit(True).alias("_holiday"),
+                  F.array_join(F.array_sort(F.collect_list("name")), ", ").alias("holiday_name")))
     fx = rates.select(F.col("rate_date").alias("full_date"),
                       F.col("exchange_rate").alias("usd_exchange_rate"))
-    return (calendar(spark).join(names, "full_date", "left").join(fx, "full_date", "left")
-            .withColumn("is_holiday", F.col("holiday_name").isNotNull())
+    days = calendar(spark)
+    return (days.join(names, "full_date", "left").join(fx, "full_date", "left")
+            .select(*days.columns, F.coalesce("_holiday", F.lit(False)).alias("is_holiday"),
+                    "holiday_name", "usd_exchange_rate")
             .orderBy("date_key"))
 
 
-def dim_date_enriched(spark: SparkSession, holidays: DataFrame, rates: DataFrame) -> DataFrame:
-    return dim_date(spark, holidays, rates).select(
+def enriched_columns(dates: DataFrame) -> DataFrame:
+    """Of the date dimension, what holidays and exchange rates add to the calendar."""
+    return dates.select(
         "date_key", "full_date", "is_weekend", "is_holiday", "holiday_name", "usd_exchange_rate")
 
 
@@ -193,7 +197,8 @@ def dim_customer_unique(customers: DataFrame, orders: DataFrame) -> DataFrame:
                          "last_order_date", F.col("p.zip_code_prefix").alias("zip_code_prefix"),
                          F.col("p.city").alias("city"), F.col("p.state").alias("state"),
                          region_of(F.col("p.state")).alias("region"))
-    keyed = with_rank_key(base, "customer_unique_id", "customer_unique_key")
+    keyed = with_rank_key(base, "customer_unique_id", "customer_unique_key",
+                          source=customers.select("customer_unique_id").distinct())
     return keyed.select("customer_unique_key", "customer_unique_id", "customer_ids", "orders",
                         "first_order_date", "last_order_date", "zip_code_prefix", "city",
                         "state", "region")
@@ -224,6 +229,22 @@ def dim_location_weather(weather: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
+def customer_keys(customers: DataFrame) -> DataFrame:
+    """(customer_id, state, customer_key): what the order fact needs of the customer dimension."""
+    rows = customers.select("customer_id", F.col("customer_state").alias("state"))
+    return with_rank_key(rows, "customer_id", "customer_key")
+
+
+def order_keys(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """(order_id, order_key, customer_key, order_date_key): what the line fact needs of the order fact.
+
+    ``customers`` has customer_id and customer_key.
+    """
+    rows = (orders.select("order_id", "customer_id", date_key(F.col("order_purchase_date")).alias("order_date_key"))
+            .join(customers.select("customer_id", "customer_key"), "customer_id", "left"))
+    return with_rank_key(rows, "order_id", "order_key", source=orders)
+
+
 def order_item_totals(items: DataFrame) -> DataFrame:
     """Per order: line count and summed price and freight."""
     return items.groupBy("order_id").agg(
@@ -252,7 +273,7 @@ def latest_review(reviews: DataFrame) -> DataFrame:
 def order_fact_rows(orders: DataFrame, customer_dim: DataFrame, items: DataFrame,
                     payments: DataFrame, reviews: DataFrame, rates: DataFrame,
                     weather: DataFrame) -> DataFrame:
-    """The order fact before its surrogate key.
+    """The order fact before its surrogate key; ``customer_dim`` has customer_id, customer_key and state.
 
     The per-order inputs (line totals, main payment, latest review) are
     aggregates keyed by order_id, so they meet the orders on one hash
@@ -297,13 +318,16 @@ def fact_orders(orders: DataFrame, customer_dim: DataFrame, items: DataFrame,
                 weather: DataFrame) -> DataFrame:
     """Order fact: totals, main payment, latest review, purchase-day weather and USD value."""
     base = order_fact_rows(orders, customer_dim, items, payments, reviews, rates, weather)
-    keyed = with_rank_key(base, "order_id", "order_key")
+    keyed = with_rank_key(base, "order_id", "order_key", source=orders)
     return keyed.select("order_key", *base.columns)
 
 
 def fact_order_items(items: DataFrame, order_fact: DataFrame, seller_dim: DataFrame,
                      product_dim: DataFrame) -> DataFrame:
-    """Order-line fact with order, customer, seller, product and date keys."""
+    """Order-line fact with order, customer, seller, product and date keys.
+
+    Of the other tables only the natural and surrogate keys are read.
+    """
     ok = order_fact.select("order_id", "order_key", "customer_key", "order_date_key")
     return (items.join(ok, "order_id", "left")
             .join(seller_dim.select("seller_id", "seller_key"), "seller_id", "left")
@@ -520,18 +544,27 @@ FROM silver_order_items i JOIN silver_orders o ON i.order_id = o.order_id
 LEFT JOIN silver_currency_rates r ON r.rate_date = o.order_purchase_date
 """
 
-DIM_DATE_ENRICHED_SQL = """
+DIM_DATE_SQL = """
 WITH days AS (SELECT CAST(unnest(generate_series(DATE '2016-01-01', DATE '2018-12-31',
                                                   INTERVAL 1 DAY)) AS DATE) AS full_date),
 h AS (SELECT holiday_date, string_agg(name, ', ' ORDER BY name) AS holiday_name
       FROM silver_holidays GROUP BY 1)
 SELECT CAST(strftime(d.full_date, '%Y%m%d') AS INTEGER) AS date_key, d.full_date,
-       dayofweek(d.full_date) IN (0, 6) AS is_weekend, h.holiday_date IS NOT NULL AS is_holiday,
-       h.holiday_name, r.exchange_rate AS usd_exchange_rate
+       year(d.full_date) AS year, quarter(d.full_date) AS quarter,
+       'Q' || quarter(d.full_date) AS quarter_name, month(d.full_date) AS month,
+       monthname(d.full_date) AS month_name, weekofyear(d.full_date) AS week_of_year,
+       day(d.full_date) AS day_of_month, dayofweek(d.full_date) AS day_of_week,
+       dayname(d.full_date) AS day_name, dayofweek(d.full_date) IN (0, 6) AS is_weekend,
+       h.holiday_date IS NOT NULL AS is_holiday, h.holiday_name, r.exchange_rate AS usd_exchange_rate
 FROM days d LEFT JOIN h ON d.full_date = h.holiday_date
 LEFT JOIN silver_currency_rates r ON d.full_date = r.rate_date
 """
 
+DIM_DATE_ENRICHED_SQL = f"""
+SELECT date_key, full_date, is_weekend, is_holiday, holiday_name, usd_exchange_rate
+FROM ({DIM_DATE_SQL}) dates
+"""
+
 FACT_ORDERS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY o.order_id) AS BIGINT) AS order_key, o.order_id,
        ck.customer_key, CAST(strftime(o.order_purchase_date, '%Y%m%d') AS INTEGER) AS order_date_key,

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from mercato.functions.lookups import LEAD_ORIGINS, ORDER_STATUSES, PAYMENT_TYPES, STATE_CODES
 from mercato.functions.numbers import avg_double, int_text, pct
 from mercato.functions.text import clean, pad_zip
-from mercato.plans.silver import INT_SQL, ZIP_SQL
+from mercato.plans.silver import INT_SQL, ITEM_AMOUNTS, PAYMENT_AMOUNTS, ZIP_SQL, amount
+
+# Raw columns that must hold an amount or nothing.
+AMOUNTS = {"order_items": ITEM_AMOUNTS, "order_payments": PAYMENT_AMOUNTS}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -345,6 +348,13 @@ def assert_unique(df: DataFrame, keys: list[str], table: str) -> None:
         raise ValueError(f"key {keys} of {table} repeats, e.g. {[r.asDict() for r in sample]}")
 
 
+def assert_reconciled(measures: DataFrame) -> None:
+    """Stop the build when a measure of the gold facts differs from silver."""
+    mismatched = measures.filter(~F.col("matches")).collect()
+    if mismatched:
+        raise ValueError(f"gold facts do not reconcile with silver: {mismatched}")
+
+
 def layer_row_reconciliation(tables) -> DataFrame:
     """Raw (bronze) rows against silver rows per source table, and the rows dropped.
 
@@ -400,10 +410,10 @@ def _silver_key_rules() -> list[tuple[str, dict[str, Column]]]:
 def silver_drop_reasons(tables) -> DataFrame:
     """Why raw rows of each extract do not become silver rows.
 
-    A raw row is held back because its key is blank or unparsable
-    (``invalid_key_rows``) or because another row with the same key survives
+    A raw row is held back because its key is blank or unparsable or an amount is malformed
+    (``invalid_rows``) or because another row with the same key survives
     instead (``duplicate_rows``: repeated rows, older versions, and the many
-    points of one geolocation zip).  ``bronze_rows`` = ``invalid_key_rows`` +
+    points of one geolocation zip).  ``bronze_rows`` = ``invalid_rows`` +
     ``duplicate_rows`` + ``silver_rows``.  Rows are first counted per key with a
     map-side partial aggregate, so a hot key - or the group of all invalid
     keys - is one row per task before the shuffle.
@@ -411,6 +421,7 @@ def silver_drop_reasons(tables) -> DataFrame:
     frames = []
     for table, key in _silver_key_rules():
         present = [e.isNotNull() & (e.cast("string") != "") for e in key.values()]
+        present += [amount(c).isNotNull() for c in AMOUNTS.get(table, [])]
         valid = reduce(lambda a, b: a & b, present)
         per_key = (tables.raw(table)
                    .select(F.when(valid, F.struct(*[e.alias(n) for n, e in key.items()]))
@@ -419,11 +430,11 @@ def silver_drop_reasons(tables) -> DataFrame:
         invalid = F.col("_key").isNull()
         frames.append(per_key.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).alias("bronze_rows"),
-            F.coalesce(F.sum(F.when(invalid, F.col("_n"))), F.lit(0)).alias("invalid_key_rows"),
+            F.coalesce(F.sum(F.when(invalid, F.col("_n"))), F.lit(0)).alias("invalid_rows"),
             F.coalesce(F.sum(F.when(~invalid, F.col("_n") - 1)), F.lit(0)).alias("duplicate_rows"),
             F.count("_key").alias("silver_rows"))
             .select(F.lit(table).alias("table_name"), F.lit(", ".join(key)).alias("key_columns"),
-                    "bronze_rows", "invalid_key_rows", "duplicate_rows", "silver_rows"))
+                    "bronze_rows", "invalid_rows", "duplicate_rows", "silver_rows"))
     return _union(frames)
 
 
@@ -726,13 +737,13 @@ def _drop_reason_sql(table: str, keys: dict[str, str]) -> str:
     distinct = ", ".join(keys.values())
     return (f"SELECT '{table}' AS table_name, '{', '.join(keys)}' AS key_columns, "
             f"count(*) AS bronze_rows, count(*) FILTER (WHERE NOT coalesce({valid}, false)) "
-            f"AS invalid_key_rows, (SELECT count(*) FROM (SELECT DISTINCT {distinct} FROM {table} "
+            f"AS invalid_rows, (SELECT count(*) FROM (SELECT DISTINCT {distinct} FROM {table} "
             f"WHERE {valid})) AS silver_rows FROM {table}")
 
 
 SILVER_DROP_REASONS_SQL = (
-    "SELECT table_name, key_columns, bronze_rows, invalid_key_rows,\n"
-    "       bronze_rows - invalid_key_rows - silver_rows AS duplicate_rows, silver_rows\nFROM (\n"
+    "SELECT table_name, key_columns, bronze_rows, invalid_rows,\n"
+    "       bronze_rows - invalid_rows - silver_rows AS duplicate_rows, silver_rows\nFROM (\n"
     + "\nUNION ALL\n".join([
         _drop_reason_sql("shop_orders", {"order_id": "trim(order_id)"}),
         _drop_reason_sql("order_items", {"order_id": "trim(order_id)",

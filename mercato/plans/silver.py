@@ -9,7 +9,7 @@ remaining columns break any tie, so the result never depends on row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.calendar import day_of_week, parse_date, parse_timestamp, whole_days
@@ -71,6 +71,11 @@ def silver_orders(raw: DataFrame) -> DataFrame:
     """One row per trimmed, non-blank order_id with delivery flags and day counts."""
     typed = typed_orders(raw).filter(F.col("order_id") != "")
     latest = first_per_key(typed, ["order_id"], order_survivor_order())
+    return order_columns(latest)
+
+
+def order_columns(latest: DataFrame) -> DataFrame:
+    """The silver columns of typed orders, one row for each order."""
     return _ts_out(derive_order_columns(latest), ORDER_TIMESTAMPS)
 
 
@@ -81,10 +86,25 @@ def quarantined_orders(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- order lines
 
+ITEM_AMOUNTS, PAYMENT_AMOUNTS = ["price", "freight_value"], ["payment_value"]
+
+
+def amount(c: str) -> Column:
+    """Decimal amount of a text column: 0.00 for blanks, NULL for what is no amount."""
+    return F.when(clean(c).isNull(), F.lit(0).cast("decimal(10,2)")).otherwise(decimal_text(c))
+
+
+def bad_amounts(raw: DataFrame, amounts: list[str]) -> DataFrame:
+    """Raw rows of which an amount is malformed or too large; ``reason`` names the columns.
+
+    They never reach silver: any other value in their place would falsify the sums.
+    """
+    reason = F.concat_ws(", ", *[F.when(amount(c).isNull(), F.lit(f"{c} is not an amount")) for c in amounts])
+    return raw.withColumn("reason", reason).filter(F.col("reason") != "")
+
+
 def typed_order_items(raw: DataFrame) -> DataFrame:
-    money0 = F.lit(0).cast("decimal(10,2)")
-    price = F.coalesce(decimal_text("price"), money0)
-    freight = F.coalesce(decimal_text("freight_value"), money0)
+    price, freight = map(amount, ITEM_AMOUNTS)
     return raw.select(
         F.trim("order_id").alias("order_id"),
         int_text("order_item_id").alias("order_item_id"),
@@ -96,13 +116,25 @@ def typed_order_items(raw: DataFrame) -> DataFrame:
 
 def silver_order_items(raw: DataFrame) -> DataFrame:
     """One row per (order_id, order_item_id); decimal price, freight and line total."""
-    typed = (typed_order_items(raw)
-             .filter((F.col("order_id") != "") & F.col("order_item_id").isNotNull()))
-    order = [F.col("price").desc()] + all_columns_desc(typed, ["order_id", "order_item_id", "price"])
-    latest = first_per_key(typed, ["order_id", "order_item_id"], order)
-    out = latest.withColumn("item_total",
-                            (F.col("price") + F.col("freight_value")).cast("decimal(10,2)"))
-    return _ts_out(out, ["shipping_limit_date"])
+    typed = valid_order_items(raw)
+    return derive_item_columns(first_per_key(typed, ["order_id", "order_item_id"], item_survivor_order()))
+
+
+def valid_order_items(raw: DataFrame) -> DataFrame:
+    """Typed lines with a key and usable amounts."""
+    return typed_order_items(raw).filter((F.col("order_id") != "") & F.col("order_item_id").isNotNull()
+                                         & F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+
+
+def item_survivor_order() -> list[Column]:
+    """The greater price first; the other columns make the order total."""
+    return [F.col(c).desc_nulls_last() for c in
+            ("price", "freight_value", "product_id", "seller_id", "shipping_limit_date")]
+
+
+def derive_item_columns(lines: DataFrame) -> DataFrame:
+    total = (F.col("price") + F.col("freight_value")).cast("decimal(10,2)")
+    return _ts_out(lines.withColumn("item_total", total), ["shipping_limit_date"])
 
 
 # ---------------------------------------------------------------- payments
@@ -116,9 +148,9 @@ def silver_payments(raw: DataFrame) -> DataFrame:
         int_text("payment_sequential").alias("payment_sequential"),
         F.lower(F.trim("payment_type")).alias("payment_type"),
         installments.alias("payment_installments"),
-        F.coalesce(decimal_text("payment_value"), F.lit(0).cast("decimal(10,2)"))
-        .alias("payment_value"))
-    typed = typed.filter((F.col("order_id") != "") & F.col("payment_sequential").isNotNull())
+        amount("payment_value").alias("payment_value"))
+    typed = typed.filter((F.col("order_id") != "") & F.col("payment_sequential").isNotNull()
+                         & F.col("payment_value").isNotNull())
     latest = first_per_key(typed, ["order_id", "payment_sequential"],
                            all_columns_desc(typed, ["order_id", "payment_sequential"]))
     return latest.withColumn("is_single_payment", F.col("payment_installments") == 1)
@@ -137,18 +169,21 @@ def typed_reviews(raw: DataFrame) -> DataFrame:
         int_text("review_score").alias("raw_score"),
         text_or_null("review_comment_title").alias("review_comment_title"),
         text_or_null("review_comment_message").alias("review_comment_message"),
+        F.md5(F.concat_ws("\x01", "review_comment_title", "review_comment_message")).alias("text_hash"),
         parse_timestamp("review_creation_date").alias("review_creation_date"),
         parse_timestamp("review_answer_timestamp").alias("review_answer_timestamp"))
 
 
 def review_survivor_order():
-    """Newest answer first (NULL last), then greater order_id, then greater score text."""
+    """Newest answer first (NULL last), then greater order_id, then greater score text.
+
+    A hash stands in for the free text, so that texts travel only where they are asked for.
+    """
     return [F.col("review_answer_timestamp").desc_nulls_last(),
             F.col("order_id").desc_nulls_last(),
             F.col("score_text").desc_nulls_last(),
             F.col("review_creation_date").desc_nulls_last(),
-            F.col("review_comment_title").desc_nulls_last(),
-            F.col("review_comment_message").desc_nulls_last()]
+            F.col("text_hash").desc_nulls_last()]
 
 
 def derive_review_columns(df: DataFrame) -> DataFrame:
@@ -234,7 +269,7 @@ def silver_category_translation(raw: DataFrame) -> DataFrame:
 def silver_geolocation(raw: DataFrame) -> DataFrame:
     """One row per padded zip prefix: mean coordinates, most common city and state.
 
-    Every raw row counts (repeats included).  The aggregation is partial on
+    Every raw row counts (repeats included); a mean beyond three digits is no coordinate and gives NULL.  The aggregation is partial on
     the map side, so a downtown zip holding a large share of all rows is
     reduced inside each input task before the shuffle.
     """
@@ -247,8 +282,8 @@ def silver_geolocation(raw: DataFrame) -> DataFrame:
         F.upper(F.trim("geolocation_state")).alias("state"))
     return (typed.filter(F.col("zip_code_prefix").isNotNull())
             .groupBy("zip_code_prefix")
-            .agg(F.round(F.avg("lat"), 6).cast("decimal(9,6)").alias("latitude"),
-                 F.round(F.avg("lng"), 6).cast("decimal(9,6)").alias("longitude"),
+            .agg(F.round(F.avg("lat"), 6).try_cast("decimal(9,6)").alias("latitude"),
+                 F.round(F.avg("lng"), 6).try_cast("decimal(9,6)").alias("longitude"),
                  F.mode("city", deterministic=True).alias("city"),
                  F.mode("state", deterministic=True).alias("state")))
 
@@ -363,6 +398,11 @@ def _dec(c: str, p: int = 10, s: int = 2) -> str:
     return f"CAST(round(TRY_CAST(trim({c}) AS DECIMAL(38,10)), {s}) AS DECIMAL({p},{s}))"
 
 
+def _amount(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL OR trim({c}) = '' THEN CAST(0 AS DECIMAL(10,2)) "
+            f"ELSE TRY_CAST(round(TRY_CAST(trim({c}) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) END")
+
+
 def _flag(c: str) -> str:
     return (f"CASE WHEN lower(trim({c})) IN ('true','1','yes','t') THEN true "
             f"WHEN lower(trim({c})) IN ('false','0','no','f') THEN false END")
@@ -417,10 +457,11 @@ FROM (
     SELECT trim(order_id) AS order_id, {INT_SQL.format("order_item_id")} AS order_item_id,
            trim(product_id) AS product_id, trim(seller_id) AS seller_id,
            {TS_SQL.format("shipping_limit_date")} AS shipping_limit_date,
-           coalesce({_dec("price")}, CAST(0 AS DECIMAL(10,2))) AS price,
-           coalesce({_dec("freight_value")}, CAST(0 AS DECIMAL(10,2))) AS freight_value
+           {_amount("price")} AS price,
+           {_amount("freight_value")} AS freight_value
     FROM order_items) raw_typed
-  WHERE order_id <> '' AND order_item_id IS NOT NULL) ranked
+  WHERE order_id <> '' AND order_item_id IS NOT NULL AND price IS NOT NULL
+    AND freight_value IS NOT NULL) ranked
 WHERE rn = 1
 """
 
@@ -432,9 +473,9 @@ FROM (
          lower(trim(payment_type)) AS payment_type,
          CASE WHEN payment_installments IS NULL OR trim(payment_installments) = '' THEN 1
               ELSE {INT_SQL.format("payment_installments")} END AS payment_installments,
-         coalesce({_dec("payment_value")}, CAST(0 AS DECIMAL(10,2))) AS payment_value
+         {_amount("payment_value")} AS payment_value
   FROM order_payments) raw_typed
-WHERE order_id <> '' AND payment_sequential IS NOT NULL
+WHERE order_id <> '' AND payment_sequential IS NOT NULL AND payment_value IS NOT NULL
 ORDER BY order_id, payment_sequential, payment_type DESC NULLS LAST,
          payment_installments DESC NULLS LAST, payment_value DESC NULLS LAST
 """
@@ -452,7 +493,7 @@ FROM (
   SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY
            review_answer_timestamp DESC NULLS LAST, order_id DESC NULLS LAST,
            score_text DESC NULLS LAST, review_creation_date DESC NULLS LAST,
-           review_comment_title DESC NULLS LAST, review_comment_message DESC NULLS LAST) AS rn
+           text_hash DESC NULLS LAST) AS rn
   FROM (
     SELECT trim(review_id) AS review_id, trim(order_id) AS order_id,
            trim(review_score) AS score_text, {INT_SQL.format("review_score")} AS raw_score,
@@ -460,6 +501,7 @@ FROM (
                AS review_comment_title,
            CASE WHEN trim(review_comment_message) <> '' THEN review_comment_message END
                AS review_comment_message,
+           md5(concat_ws(chr(1), review_comment_title, review_comment_message)) AS text_hash,
            {TS_SQL.format("review_creation_date")} AS review_creation_date,
            {TS_SQL.format("review_answer_timestamp")} AS review_answer_timestamp
     FROM order_reviews) raw_typed

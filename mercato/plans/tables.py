@@ -11,7 +11,9 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mercato.operators.keys import rank_keys
 from mercato.plans import gold, silver
 from mercato.sources.raw import read_extract
 
@@ -150,19 +152,48 @@ class Tables:
     def dim_date(self) -> DataFrame:
         return gold.dim_date(self.spark, self.holidays, self.currency_rates)
 
+    def _built(self, name: str) -> bool:
+        """Whether a gold table has been built or read already, so that its keys cost nothing."""
+        return name in self.__dict__
+
+    @cached_property
+    def customer_keys(self) -> DataFrame:
+        return self.dim_customer if self._built("dim_customer") else gold.customer_keys(self.customers)
+
+    @cached_property
+    def order_keys(self) -> DataFrame:
+        return self.fact_orders if self._built("fact_orders") else gold.order_keys(self.orders, self.customer_keys)
+
+    @cached_property
+    def seller_keys(self) -> DataFrame:
+        return self.dim_seller if self._built("dim_seller") else rank_keys(self.sellers, "seller_id", "seller_key")
+
+    @cached_property
+    def product_keys(self) -> DataFrame:
+        return self.dim_product if self._built("dim_product") else rank_keys(self.products, "product_id", "product_key")
+
+    @cached_property
+    def order_rows(self) -> DataFrame:
+        """The order fact for reports that need none of its surrogate keys."""
+        if self._built("fact_orders"):
+            return self.fact_orders
+        customers = self.customers.select("customer_id", F.col("customer_state").alias("state"),
+                                          F.lit(None).cast("bigint").alias("customer_key"))
+        return gold.order_fact_rows(self.orders, customers, self.order_items, self.payments,
+                                    self.reviews, self.currency_rates, self.weather)
+
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return gold.fact_orders(self.orders, self.dim_customer, self.order_items, self.payments,
+        return gold.fact_orders(self.orders, self.customer_keys, self.order_items, self.payments,
                                 self.reviews, self.currency_rates, self.weather)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return gold.fact_order_items(self.order_items, self.fact_orders, self.dim_seller,
-                                     self.dim_product)
+        return gold.fact_order_items(self.order_items, self.order_keys, self.seller_keys, self.product_keys)
 
     @cached_property
     def bridge_marketing_funnel(self) -> DataFrame:
-        return gold.bridge_marketing_funnel(self.leads, self.deals, self.dim_seller,
+        return gold.bridge_marketing_funnel(self.leads, self.deals, self.seller_keys,
                                             self.order_items, self.orders)
 
     def gold_tables(self) -> dict[str, DataFrame]:

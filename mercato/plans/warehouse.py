@@ -6,9 +6,10 @@ layer reads the previous one back from storage, which cuts the lineage between
 layers and fixes surrogate keys once written.  Every silver and gold table is
 staged and its key checked on the staged rows before the version is committed;
 a repeated key stops the build with the old version still in place.  An API
-table is not replaced while expected chunks of its source are missing; the
-gold build then uses the last complete version of that table (or, on a first
-build, the responses that did arrive).
+table that exists is not replaced while expected chunks of its source are missing;
+one that does not exist yet is built from the responses that arrived.  Raw rows
+that silver can't take are kept in quarantine tables.  Jobs that write a single
+table go through the same functions, so the same checks hold for them.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 
 from mercato.operators.publish import (commit, complete_versions, new_version, publish, stage,
                                        table_path)
-from mercato.plans import context, gold, quality
+from mercato.plans import context, gold, quality, silver
 from mercato.plans.tables import Tables
-from mercato.sources.raw import EXTRACTS
+from mercato.sources.raw import EXTRACTS, read_extract
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -71,6 +72,13 @@ API_TABLES = {"silver_currency_rates": "currency_rates", "silver_holidays": "hol
 
 PAYLOADS = "api_payloads"
 
+# Raw extracts with rows that silver can't take, by the silver table that leaves them out.
+QUARANTINES = {
+    "silver_orders": ("shop_orders", silver.quarantined_orders),
+    "silver_order_items": ("order_items", lambda raw: silver.bad_amounts(raw, silver.ITEM_AMOUNTS)),
+    "silver_payments": ("order_payments", lambda raw: silver.bad_amounts(raw, silver.PAYMENT_AMOUNTS)),
+}
+
 
 def bronze_frame(raw: DataFrame, name: str) -> DataFrame:
     """A raw extract as a bronze table with load lineage stamps.
@@ -96,12 +104,11 @@ def _count_row(spark: SparkSession, layer: str, name: str, path: str) -> DataFra
 
 def load_bronze(spark: SparkSession, source_dir: str, root: str, names=None,
                 version: str | None = None) -> dict[str, str]:
-    """Land each raw extract unchanged as a bronze table; return name -> written path."""
+    """Land each raw extract, Parquet or CSV, unchanged as a bronze table; return name -> written path."""
     version = version or new_version()
 
     def land(name: str) -> str:
-        raw = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-        return publish(bronze_frame(raw, name), root, BRONZE, name, version)
+        return publish(bronze_frame(read_extract(spark, source_dir, name), name), root, BRONZE, name, version)
     return _concurrently({name: (lambda n=name: land(n))
                           for name in names or list(EXTRACTS) + [PAYLOADS]})
 
@@ -113,77 +120,91 @@ def bronze_csv_load(spark: SparkSession, source_dir: str, root: str) -> DataFram
     return reduce(DataFrame.unionByName, rows).select("table_name", "row_count")
 
 
-def latest_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
-    """The newest complete version of a published table, or None if there is none."""
+def latest_path(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
+    """Where the newest complete version of a published table lies, or None if there is none."""
     path = table_path(root, layer, name)
     versions = complete_versions(spark, path)
-    return _read(spark, f"{path}/{versions[-1]}") if versions else None
+    return f"{path}/{versions[-1]}" if versions else None
 
 
-def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Build bronze, silver and gold below ``root``; one row per written table."""
-    version = new_version()
-    written: list[tuple[str, str, str]] = []
+def latest_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
+    """The newest complete version of a published table, or None if there is none."""
+    path = latest_path(spark, root, layer, name)
+    return path and _read(spark, path)
 
-    bronze = load_bronze(spark, source_dir, root, version=version)
-    written += [(BRONZE, n, p) for n, p in bronze.items()]
-    from_bronze = Tables(spark, source_dir, raw_reader=lambda n: _bronze_text(spark, bronze[n], n))
 
-    gaps = context.api_payload_gaps(from_bronze.payloads).select("source").distinct().collect()
-    blocked = {row.source for row in gaps}
+def api_gaps(payloads: DataFrame) -> set[str]:
+    """API sources of which expected chunks have no successful response."""
+    return {r.source for r in context.api_payload_gaps(payloads).select("source").distinct().collect()}
 
-    silver_tables = from_bronze.silver_tables()
-    for name in silver_tables:
-        if API_TABLES.get(name) in blocked:
-            quality.assert_unique(silver_tables[name], SILVER_KEYS[name], name)
-    silver_paths = _concurrently({
-        name: (lambda n=name, df=df: publish(df, root, SILVER, n, version,
-                                             check=_key_check(SILVER_KEYS[n], n)))
-        for name, df in silver_tables.items() if API_TABLES.get(name) not in blocked})
-    written += [(SILVER, n, p) for n, p in silver_paths.items()]
 
-    def stored_silver(name: str) -> DataFrame | None:
-        if name in silver_paths:
-            return _read(spark, silver_paths[name])
-        return latest_table(spark, root, SILVER, name)
+def publish_silver(t: Tables, root: str, name: str, version: str | None = None,
+                   gaps: set[str] | None = None) -> str:
+    """Write a silver table of ``t`` (built from raw rows) and what it leaves out in quarantine.
 
-    t = Tables(spark, source_dir, raw_reader=from_bronze.raw, silver_reader=stored_silver)
-    gold_paths: dict[str, str] = {}
+    Returns the path of the version in force: the new one or, for an API table
+    with missing chunks (``gaps``, looked up if not given), the one that exists.
+    """
+    if name in API_TABLES:
+        gaps = api_gaps(t.payloads) if gaps is None else gaps
+        kept = latest_path(t.spark, root, SILVER, name) if API_TABLES[name] in gaps else None
+        if kept:
+            return kept
+    if name in QUARANTINES:
+        extract, held_back = QUARANTINES[name]
+        publish(held_back(t.raw(extract)), root, "quarantine", extract, version)
+    return publish(t.silver_table(name), root, SILVER, name, version, check=key_check(SILVER_KEYS[name], name))
 
-    def build(name: str, df: DataFrame) -> DataFrame:
-        gold_paths[name] = publish(df, root, GOLD, name, version,
-                                   check=_key_check(GOLD_KEYS[name], name))
-        return _read(spark, gold_paths[name])
 
-    # Tables of one stage depend only on earlier stages, so a stage runs as
-    # concurrent Spark jobs; each built table replaces the lazy plan on ``t``.
-    for group in GOLD_STAGES:
-        built = _concurrently({name: (lambda n=name: build(n, getattr(t, n))) for name in group})
-        for name, df in built.items():
-            setattr(t, name, df)
+def publish_gold(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
+    """Write a gold table unless its key repeats; return its path."""
+    return publish(df, root, GOLD, name, version, check=key_check(GOLD_KEYS[name], name))
+
 
-    # The two facts are staged together and reconciled with silver before either
-    # is committed, so a mismatch leaves both at their previous versions.
+def publish_facts(t: Tables, root: str, version: str | None = None) -> dict[str, str]:
+    """Write both facts, or neither if a key repeats or they do not add up to silver."""
+    version = version or new_version()
     staged: dict[str, str] = {}
     for name in ("fact_orders", "fact_order_items"):
         staged[name] = stage(getattr(t, name), root, GOLD, name, version)
-        setattr(t, name, _read(spark, staged[name]))
+        setattr(t, name, _read(t.spark, staged[name]))
         quality.assert_unique(getattr(t, name), GOLD_KEYS[name], name)
-    check = quality.gold_fact_reconciliation(spark, t.fact_orders, t.fact_order_items,
-                                             t.orders, t.order_items)
-    mismatched = check.filter(~F.col("matches")).collect()
-    if mismatched:
-        raise ValueError(f"gold facts do not reconcile with silver: {mismatched}")
-    for name, path in staged.items():
-        gold_paths[name] = commit(spark, path)
-        setattr(t, name, _read(spark, gold_paths[name]))
-    build("bridge_marketing_funnel", t.bridge_marketing_funnel)
+    quality.assert_reconciled(quality.gold_fact_reconciliation(
+        t.spark, t.fact_orders, t.fact_order_items, t.orders, t.order_items))
+    paths = {name: commit(t.spark, path) for name, path in staged.items()}
+    for name, path in paths.items():
+        setattr(t, name, _read(t.spark, path))
+    return paths
+
+
+def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Build bronze, silver and gold below ``root``; one row per table of the build."""
+    version = new_version()
+    bronze = load_bronze(spark, source_dir, root, version=version)
+    from_bronze = Tables(spark, source_dir, raw_reader=lambda n: _bronze_text(spark, bronze[n], n))
+    gaps = api_gaps(from_bronze.payloads)
+    silver_paths = _concurrently({
+        name: (lambda n=name: publish_silver(from_bronze, root, n, version, gaps)) for name in SILVER_KEYS})
+    t = Tables(spark, source_dir, raw_reader=from_bronze.raw,
+               silver_reader=lambda name: _read(spark, silver_paths[name]))
+    gold_paths: dict[str, str] = {}
+
+    # Tables of one stage depend only on earlier stages, so a stage runs as
+    # concurrent Spark jobs; each built table replaces the lazy plan on ``t``.
+    for group in GOLD_STAGES:
+        built = _concurrently({name: (lambda n=name: publish_gold(getattr(t, n), root, n, version)) for name in group})
+        gold_paths |= built
+        for name, path in built.items():
+            setattr(t, name, _read(spark, path))
+    gold_paths |= publish_facts(t, root, version)
+    gold_paths["bridge_marketing_funnel"] = publish_gold(
+        t.bridge_marketing_funnel, root, "bridge_marketing_funnel", version)
     publish(gold.sellers_with_several_deals(t.deals), root, "reports",
             "sellers_with_several_deals", version)
-    written += [(GOLD, n, p) for n, p in gold_paths.items()]
 
-    rows = [_count_row(spark, layer, n, p) for layer, n, p in written]
-    return reduce(DataFrame.unionByName, rows)
+    layers = ((BRONZE, bronze), (SILVER, silver_paths), (GOLD, gold_paths))
+    return reduce(DataFrame.unionByName, [
+        _count_row(spark, layer, name, path) for layer, paths in layers for name, path in paths.items()])
 
 
 def _concurrently(tasks: dict) -> dict:
@@ -193,7 +214,7 @@ def _concurrently(tasks: dict) -> dict:
         return {name: future.result() for name, future in futures.items()}
 
 
-def _key_check(keys: list[str], table: str):
+def key_check(keys: list[str], table: str):
     """A check that stops the build when ``keys`` repeat in the staged table."""
     def check(staged: DataFrame) -> None:
         quality.assert_unique(staged, keys, table)

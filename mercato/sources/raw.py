@@ -49,18 +49,23 @@ def text_schema(name: str) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in EXTRACTS[name]])
 
 
-def extract_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
-
-
 def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One raw extract stored as Parquet below ``source_dir``, columns as text."""
-    df = spark.read.parquet(extract_path(source_dir, name))
+    """One raw extract below ``source_dir``, columns as text: ``name``.parquet, else ``name``.csv."""
+    path = f"{source_dir.rstrip('/')}/{name}"
+    if name in EXTRACTS and not exists(spark, f"{path}.parquet") and exists(spark, f"{path}.csv"):
+        return read_csv_extract(spark, f"{path}.csv", name)
+    df = spark.read.parquet(f"{path}.parquet")
     if name in EXTRACTS:
         df = df.select([df[c].cast("string").alias(c) for c in EXTRACTS[name]])
     return df
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One raw extract delivered as CSV with a header row.
 

@@ -45,11 +45,11 @@ def test_blank_unparsable_and_repeated_keys(spark):
     assert set(out) == set(SILVER_OF)
     it = out["order_items"]
     assert it.key_columns == "order_id, order_item_id"
-    assert (it.bronze_rows, it.invalid_key_rows, it.duplicate_rows, it.silver_rows) == (7, 4, 1, 2)
+    assert (it.bronze_rows, it.invalid_rows, it.duplicate_rows, it.silver_rows) == (7, 4, 1, 2)
     g = out["geolocation"]
-    assert (g.bronze_rows, g.invalid_key_rows, g.duplicate_rows, g.silver_rows) == (4, 1, 1, 2)
+    assert (g.bronze_rows, g.invalid_rows, g.duplicate_rows, g.silver_rows) == (4, 1, 1, 2)
     empty = out["sellers"]
-    assert (empty.bronze_rows, empty.invalid_key_rows, empty.duplicate_rows,
+    assert (empty.bronze_rows, empty.invalid_rows, empty.duplicate_rows,
             empty.silver_rows) == (0, 0, 0, 0)
 
 
@@ -62,4 +62,4 @@ def test_counts_agree_with_the_silver_builds(spark, data_root, folder):
         r = out[table]
         assert r.silver_rows == getattr(tables, attr).count(), table
         assert r.bronze_rows == tables.raw(table).count(), table
-        assert r.bronze_rows == r.invalid_key_rows + r.duplicate_rows + r.silver_rows, table
+        assert r.bronze_rows == r.invalid_rows + r.duplicate_rows + r.silver_rows, table
