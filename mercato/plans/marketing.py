@@ -125,7 +125,8 @@ def declared_vs_actual_revenue(deals: DataFrame, items: DataFrame,
     """Correlation of declared monthly revenue and actual monthly sales, per segment.
 
     Actual monthly sales = the seller's line revenue over the number of distinct
-    purchase months in which it sold.
+    purchase months in which it sold.  The correlation rests on deals with both
+    figures; a seller with several deals counts once in ``sellers``.
     """
     months = (items.select("seller_id", "order_id", "item_total")
               .join(orders.select("order_id", month_start("order_purchase_date").alias("_m")),
@@ -143,12 +144,14 @@ def declared_vs_actual_revenue(deals: DataFrame, items: DataFrame,
     everything = pairs.withColumn("business_segment", F.lit("ALL"))
     both = pairs.unionByName(everything)
 
+    complete = F.col("declared").isNotNull() & F.col("actual").isNotNull()
+    x, y = F.when(complete, F.col("declared")), F.when(complete, F.col("actual"))
     out = both.groupBy("business_segment").agg(
-        F.count(F.lit(1)).alias("sellers"),
+        F.count_distinct("seller_id").alias("sellers"),
         avg_double("declared").alias("avg_declared"),
         avg_double("actual").alias("avg_actual"),
-        F.covar_samp("declared", "actual").alias("_cov"),
-        (F.stddev_samp("declared") * F.stddev_samp("actual")).alias("_sd"))
+        F.covar_samp(x, y).alias("_cov"),
+        (F.stddev_samp(x) * F.stddev_samp(y)).alias("_sd"))
     # Pearson correlation; zero variance on either side leaves it undefined (NULL).
     corr = F.when((F.col("sellers") >= 2) & (F.col("_sd") > 0), F.col("_cov") / F.col("_sd"))
     return out.select("business_segment", "sellers", "avg_declared", "avg_actual",
@@ -206,11 +209,11 @@ def review_score_by_segment(deals: DataFrame, items: DataFrame,
                             reviews: DataFrame) -> DataFrame:
     """Mean valid review score of orders sold by signed sellers, per business segment.
 
-    Each (deal, line, review) triple counts once; lines of a deal's seller are
-    counted per order first, so a seller's many lines become one row per order.
+    Each (line, review) pair counts once per segment, however many deals its seller has
+    there; lines are counted per order first, so a seller's many lines become one row per order.
     """
     seller_segments = (deals.filter(F.col("seller_id").isNotNull())
-                       .select("seller_id", _segment().alias("business_segment")))
+                       .select("seller_id", _segment().alias("business_segment")).distinct())
     lines_per_order = items.groupBy("seller_id", "order_id").agg(
         F.count(F.lit(1)).alias("_lines"))
     valid = reviews.filter(F.col("review_score").isNotNull()).select("order_id", "review_score")
@@ -337,11 +340,12 @@ GROUP BY 1
 """
 
 REVIEW_SCORE_BY_SEGMENT_SQL = """
-SELECT coalesce(d.business_segment, 'Unknown') AS business_segment, count(*) AS reviews,
-       round(avg(r.review_score), 2) AS avg_score
-FROM silver_closed_deals d JOIN silver_order_items i ON d.seller_id = i.seller_id
-JOIN silver_reviews r ON r.order_id = i.order_id
-WHERE r.review_score IS NOT NULL
+SELECT business_segment, count(*) AS reviews, round(avg(review_score), 2) AS avg_score
+FROM (SELECT DISTINCT coalesce(d.business_segment, 'Unknown') AS business_segment, r.review_id,
+             i.order_id, i.order_item_id, r.review_score
+      FROM silver_closed_deals d JOIN silver_order_items i ON d.seller_id = i.seller_id
+      JOIN silver_reviews r ON r.order_id = i.order_id
+      WHERE r.review_score IS NOT NULL) pairs
 GROUP BY 1
 """
 
@@ -368,13 +372,14 @@ WITH a AS (SELECT i.seller_id,
            FROM silver_order_items i LEFT JOIN silver_orders o ON i.order_id = o.order_id
            GROUP BY 1),
 p AS (SELECT coalesce(d.business_segment, 'Unknown') AS business_segment,
-             CAST(d.declared_monthly_revenue AS DOUBLE) AS declared, a.actual
+             CAST(d.declared_monthly_revenue AS DOUBLE) AS declared, a.actual, a.seller_id
       FROM silver_closed_deals d JOIN a ON d.seller_id = a.seller_id),
-b AS (SELECT * FROM p UNION ALL SELECT 'ALL', declared, actual FROM p)
-SELECT business_segment, count(*) AS sellers, round(avg(declared), 2) AS avg_declared,
-       round(avg(actual), 2) AS avg_actual,
-       CASE WHEN count(*) >= 2 AND stddev_samp(declared) * stddev_samp(actual) > 0
-            THEN covar_samp(declared, actual) / (stddev_samp(declared) * stddev_samp(actual))
-       END AS correlation
+b AS (SELECT * FROM p UNION ALL SELECT 'ALL', declared, actual, seller_id FROM p)
+SELECT business_segment, count(DISTINCT seller_id) AS sellers,
+       round(avg(declared), 2) AS avg_declared, round(avg(actual), 2) AS avg_actual,
+       CASE WHEN count(DISTINCT seller_id) >= 2
+             AND stddev_samp(declared) FILTER (WHERE actual IS NOT NULL) > 0
+             AND stddev_samp(actual) FILTER (WHERE declared IS NOT NULL) > 0
+            THEN corr(declared, actual) END AS correlation
 FROM b GROUP BY 1
 """
