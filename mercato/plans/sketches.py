@@ -1,10 +1,9 @@
 """Approximate reports built on mergeable sketches.
 
-Each sketch is computed per input partition and merged, so one pass over the
-lines is enough and no task ever holds more than its own partition plus a
-bounded summary: HyperLogLog++ for distinct buyers, the Greenwald-Khanna
-summary behind ``percentile_approx`` for quantiles, and a per-partition
-heavy-hitter summary for the heaviest sellers.
+Each summary is computed per input partition and merged, so one pass over the
+lines is enough and no task ever holds more than a bounded summary:
+HyperLogLog++ for distinct buyers, the Greenwald-Khanna summary behind
+``percentile_approx`` for quantiles, and partial sums for the heaviest sellers.
 """
 
 from __future__ import annotations
@@ -42,47 +41,15 @@ def freight_ratio_quantiles_approx(items: DataFrame) -> DataFrame:
                          .alias("p")).select(F.col("p.q").alias("q"), F.col("p.value").alias("value"))
 
 
-# Candidates each partition keeps, and how many sellers the report lists.
-HEAVY_CANDIDATES = 64
 TOP_SELLERS = 10
 
 
-def seller_revenue_top_k_approx(items: DataFrame, k: int = TOP_SELLERS,
-                                candidates: int = HEAVY_CANDIDATES) -> DataFrame:
-    """Heaviest sellers by line revenue from one pass with bounded summaries.
+def seller_revenue_top_k_approx(items: DataFrame, k: int = TOP_SELLERS) -> DataFrame:
+    """The ``k`` heaviest sellers by line revenue.
 
-    Each partition sums its lines per seller and keeps its ``candidates``
-    largest sellers, plus the largest sum it dropped.  Merging the summaries
-    gives, per kept seller, a revenue estimate that never exceeds the true
-    revenue, and ``max_error``: the sum of the dropped bounds of the
-    partitions where the seller was not kept - the true revenue lies in
-    [estimate, estimate + max_error].
+    Every line counts.  Sums are kept as doubles, which makes the partial sums of
+    a task small and the revenue approximate in its last digits only.
     """
-    schema = "seller_id string, revenue double, part_bound double"
-
-    def summarise(batches):
-        import pandas as pd
-        frames = [b[["seller_id", "item_total"]] for b in batches]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        if part.empty:
-            return
-        sums = part.groupby("seller_id", sort=False)["item_total"].sum().astype("float64")
-        sums = sums.sort_values(ascending=False)
-        kept = sums.iloc[:candidates]
-        bound = float(sums.iloc[candidates]) if len(sums) > candidates else 0.0
-        yield pd.DataFrame({"seller_id": kept.index.astype(str), "revenue": kept.values,
-                            "part_bound": bound})
-        # A row per partition carrying only its bound, so every partition's bound is counted.
-        yield pd.DataFrame({"seller_id": [None], "revenue": [0.0], "part_bound": [bound]})
-
-    summaries = items.select("seller_id", F.col("item_total").cast("double")).mapInPandas(
-        summarise, schema)
-    bounds = summaries.filter(F.col("seller_id").isNull()).agg(F.sum("part_bound")).scalar()
-    kept = summaries.filter(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
-        F.sum("revenue").alias("revenue_estimate"),
-        F.sum("part_bound").alias("_bound_where_kept"))
-    top = kept.orderBy(F.desc("revenue_estimate"), "seller_id").limit(k)
-    return top.select("seller_id", F.round("revenue_estimate", 2).alias("revenue_estimate"),
-                      F.round(bounds - F.col("_bound_where_kept"), 2).alias("max_error"))
+    return (items.groupBy("seller_id").agg(F.round(F.sum(F.col("item_total").cast("double")), 2).alias("revenue_estimate"))
+            .filter(F.col("seller_id").isNotNull())
+            .orderBy(F.desc("revenue_estimate"), "seller_id").limit(k))

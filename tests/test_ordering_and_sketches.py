@@ -72,14 +72,10 @@ def test_unique_buyers_within_two_percent(spark, sf001):
         assert abs(approx[month] - n) <= 0.02 * n, month
 
 
-def test_top_sellers_bounds_hold_true_revenue(spark, sf001):
-    items = jobs._t(spark, sf001).order_items.repartition(7)
-    exact = {r.seller_id: float(r.revenue) for r in
-             items.groupBy("seller_id").agg(F.sum("item_total").alias("revenue")).collect()}
-    out = sketches.seller_revenue_top_k_approx(items, k=10, candidates=3).collect()
-    assert len(out) == 10
-    for r in out:
-        assert r.revenue_estimate - 0.01 <= exact[r.seller_id] <= \
-            r.revenue_estimate + r.max_error + 0.01
-    best = max(exact, key=exact.get)
-    assert out[0].seller_id == best
+def test_top_sellers_count_every_line(spark):
+    # Made-up sellers: "spread" is never among the largest of any single partition.
+    rows = [(f"s{p}-{i}", "20.00") for p in range(8) for i in range(70)]
+    rows += [("spread", "15.00")] * 8 + [(None, "900.00")]
+    items = spark.createDataFrame(rows, "seller_id string, item_total string").repartition(8)
+    out = sketches.seller_revenue_top_k_approx(items, k=2).collect()
+    assert [(r.seller_id, r.revenue_estimate) for r in out] == [("spread", 120.0), ("s0-0", 20.0)]
