@@ -73,12 +73,16 @@ def weather_category_of(code) -> Column:
     return out.otherwise(F.lit("unknown"))
 
 
-# Plain-language description of the WMO weather codes the weather reports name;
-# any other code is described as 'Other'.
+# What each WMO code for present weather that a daily forecast can carry means.
 WEATHER_CODE_DESCRIPTIONS = {
-    0: "Clear sky", 1: "Mainly clear", 2: "Partly cloudy", 3: "Overcast", 45: "Fog",
-    51: "Light drizzle", 53: "Moderate drizzle", 61: "Slight rain", 63: "Moderate rain",
-    65: "Heavy rain", 80: "Slight showers", 81: "Moderate showers", 95: "Thunderstorm",
+    0: "No clouds", 1: "A few clouds", 2: "Half the sky in cloud", 3: "Cloud all over",
+    45: "Foggy", 48: "Fog that leaves ice", 51: "A little drizzle", 53: "Steady drizzle",
+    55: "Thick drizzle", 56: "A little drizzle that freezes", 57: "Thick drizzle that freezes",
+    61: "A little rain", 63: "Steady rain", 65: "Pouring rain", 66: "A little rain that freezes",
+    67: "Pouring rain that freezes", 71: "A little snow", 73: "Steady snow", 75: "Deep snow",
+    77: "Grains of snow", 80: "Short light rains", 81: "Repeated rains", 82: "Violent downpours",
+    85: "Short light snowfalls", 86: "Repeated thick snowfalls", 95: "Thunder and lightning",
+    96: "Thunder with some hail", 99: "Thunder with much hail",
 }
 
 
