@@ -72,8 +72,10 @@ def test_warehouse_build_twice_gives_same_tables(spark, sf001, tmp_path):
     assert ("gold", "bridge_marketing_funnel") in first
     assert first[("bronze", "shop_orders")] == spark.read.parquet(
         f"{sf001}/shop_orders.parquet").count()
-    # A weather chunk is missing from the landed responses, so that table is held back.
-    assert ("silver", "silver_weather") not in first
+    # A weather chunk is missing from the landed responses: the first build writes what
+    # arrived, the second keeps it.
+    assert first[("silver", "silver_weather")] > 0
+    assert len(complete_versions(spark, table_path(root, "silver", "silver_weather"))) == 1
 
 
 def _latest(spark, root, name):
