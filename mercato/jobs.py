@@ -302,6 +302,46 @@ def overlap_period_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return marketing.overlap_period_activity(spark, t.leads, t.deals, t.orders)
 
 
+# ---------------------------------------------------------------- persons, products, routes and what comes next
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return customers.customer_cohort_retention(t.orders, t.customers, t.order_items)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return customers.customer_rfm_scores(t.orders, t.customers, t.order_items)
+
+
+def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return payments.order_payment_reconciliation(t.order_items, t.payments, t.orders)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.products_bought_together(_t(spark, source_dir).order_items)
+
+
+def review_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.review_terms(_t(spark, source_dir).reviews)
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return sellers.seller_scorecard(t.sellers, t.order_items, t.orders, t.reviews)
+
+
+def shipping_lane_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return logistics.shipping_lane_performance(t.order_items, t.orders, t.customers, t.sellers, t.geolocation)
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return sales.revenue_forecast(t.orders, t.order_items)
+
+
 # ---------------------------------------------------------------- weather, holidays, rates
 
 def orders_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -93,6 +93,21 @@ def untranslated_categories(products: DataFrame, translation: DataFrame) -> Data
     return top_n(counts, 10, [F.desc("product_count"), F.asc("product_category_name")])
 
 
+def products_bought_together(items: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance (lift)."""
+    bought = items.filter(F.col("product_id") != "").select("order_id", "product_id").distinct()
+    orders = bought.agg(F.count_distinct("order_id")).scalar()
+    sold = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    # Most orders hold a single product and have no pairs.
+    several = bought.join(bought.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("order_id"), "order_id")
+    pairs = (several.withColumnRenamed("product_id", "product_a")
+             .join(several.withColumnRenamed("product_id", "product_b"), "order_id").filter("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    return (pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+            .join(sold.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
@@ -135,3 +150,14 @@ LEFT JOIN silver_category_translation t ON p.product_category_name = t.product_c
 WHERE p.product_category_name IS NOT NULL AND t.product_category_name IS NULL
 GROUP BY 1 ORDER BY product_count DESC, product_category_name LIMIT 10
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, product_id FROM silver_order_items WHERE product_id <> ''),
+c AS (SELECT product_id, count(*) AS n FROM l GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(ca.n) AS orders_a, any_value(cb.n) AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM l) / (any_value(ca.n) * any_value(cb.n)) AS lift
+FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN c ca ON a.product_id = ca.product_id JOIN c cb ON b.product_id = cb.product_id
+GROUP BY 1, 2
+"""

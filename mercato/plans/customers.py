@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mercato.functions.calendar import month_start
 from mercato.functions.lookups import region_of
 from mercato.functions.numbers import pct, sum_decimal
+from mercato.operators.ordering import cumulative_weight
 from mercato.operators.shares import add_share, top_n
 
 
@@ -88,6 +90,66 @@ def headline_kpis(spark: SparkSession, orders: DataFrame, items: DataFrame,
     return spark.range(1).select(*cols)
 
 
+def _purchases(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """(customer_unique_id, order_purchase_date, value) of each dated order of a known customer."""
+    value = items.groupBy("order_id").agg(F.sum("item_total").alias("value"))
+    return (orders.filter(F.col("order_purchase_date").isNotNull())
+            .select("order_id", "customer_id", "order_purchase_date")
+            .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+            .join(value, "order_id", "left")
+            .select("customer_unique_id", "order_purchase_date", F.coalesce("value", F.lit(0)).alias("value")))
+
+
+def customer_cohort_retention(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Of the persons who first bought in a month, how many buy in later months and for how much.
+
+    Purchases are first summed per person and month, so a person with very many
+    orders has a row for each month at most when months are compared.
+    """
+    months = (_purchases(orders, customers, items)
+              .groupBy("customer_unique_id", month_start("order_purchase_date").alias("month"))
+              .agg(F.sum("value").alias("value")))
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    active = (months.withColumn("cohort_month", first)
+              .groupBy("cohort_month", since.cast("int").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("value").alias("revenue")))
+    # All persons of a cohort buy in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("cohort_size", size)
+            .select("cohort_month", "months_since", "cohort_size", "active_customers",
+                    (100.0 * F.col("active_customers") / F.col("cohort_size")).alias("retention_pct"),
+                    F.col("revenue").cast("decimal(16,2)").alias("revenue"))
+            .orderBy("cohort_month", "months_since"))
+
+
+def _fifth(people: DataFrame, value: Column, name: str) -> DataFrame:
+    """``people`` with ``name``: 1 to 5, by the share of people with a smaller ``value``.
+
+    People are counted per distinct value and only those counts are put in order.
+    """
+    valued = people.withColumn("_value", value)
+    counts = valued.groupBy("_value").agg(F.count(F.lit(1)).alias("_n"))
+    worse = cumulative_weight(counts, "_value", "_n", "_upto").select("_value", (F.col("_upto") - F.col("_n")).alias("_worse"))
+    total = people.agg(F.count(F.lit(1))).scalar()
+    return (valued.join(worse, "_value")
+            .withColumn(name, (1 + F.floor(5 * F.col("_worse") / total)).cast("int")).drop("_value", "_worse"))
+
+
+def customer_rfm_scores(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Recency, frequency and value of each person's purchases, each scored from 1 to 5 (best)."""
+    bought = _purchases(orders, customers, items)
+    latest = bought.agg(F.max("order_purchase_date")).scalar()
+    people = bought.groupBy("customer_unique_id").agg(
+        F.datediff(latest, F.max("order_purchase_date")).alias("recency_days"),
+        F.count(F.lit(1)).alias("frequency"), F.sum("value").cast("decimal(16,2)").alias("monetary"))
+    for value, name in ((-F.col("recency_days"), "recency_score"), (F.col("frequency"), "frequency_score"),
+                        (F.col("monetary"), "monetary_score")):
+        people = _fifth(people, value, name)
+    return people.select("customer_unique_id", "recency_days", "frequency", "monetary",
+                         "recency_score", "frequency_score", "monetary_score")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CUSTOMERS_BY_STATE_SQL = """
@@ -147,3 +209,31 @@ SELECT state, count(*) AS zip_codes, round(avg(latitude), 4) AS avg_latitude,
        round(avg(longitude), 4) AS avg_longitude
 FROM silver_geolocation GROUP BY 1
 """
+
+_PURCHASES_SQL = """
+v AS (SELECT order_id, sum(item_total) AS value FROM silver_order_items GROUP BY 1),
+b AS (SELECT c.customer_unique_id AS person, o.order_purchase_date AS day, coalesce(v.value, 0) AS value
+      FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
+      LEFT JOIN v ON o.order_id = v.order_id WHERE o.order_purchase_date IS NOT NULL)"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {_PURCHASES_SQL.strip()},
+f AS (SELECT person, date_trunc('month', min(day)) AS cohort FROM b GROUP BY 1),
+s AS (SELECT cohort, count(*) AS size FROM f GROUP BY 1)
+SELECT CAST(f.cohort AS DATE) AS cohort_month,
+       CAST(datediff('month', f.cohort, date_trunc('month', b.day)) AS INTEGER) AS months_since,
+       any_value(s.size) AS cohort_size, count(DISTINCT b.person) AS active_customers,
+       100.0 * count(DISTINCT b.person) / any_value(s.size) AS retention_pct, sum(b.value) AS revenue
+FROM b JOIN f ON b.person = f.person JOIN s ON f.cohort = s.cohort GROUP BY 1, 2
+"""
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH {_PURCHASES_SQL.strip()},
+p AS (SELECT person, CAST((SELECT max(day) FROM b) - max(day) AS INTEGER) AS r, count(*) AS f,
+             sum(value) AS m FROM b GROUP BY 1)
+SELECT person AS customer_unique_id, r AS recency_days, f AS frequency, m AS monetary,
+       1 + CAST(floor(5.0 * (rank() OVER (ORDER BY r DESC) - 1) / count(*) OVER ()) AS INTEGER) AS recency_score,
+       1 + CAST(floor(5.0 * (rank() OVER (ORDER BY f) - 1) / count(*) OVER ()) AS INTEGER) AS frequency_score,
+       1 + CAST(floor(5.0 * (rank() OVER (ORDER BY m) - 1) / count(*) OVER ()) AS INTEGER) AS monetary_score
+FROM p
+"""

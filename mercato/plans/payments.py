@@ -63,6 +63,19 @@ def mean_installments(payments: DataFrame) -> DataFrame:
         F.round(F.avg(card).cast("double"), 2).alias("avg_installments_card"))
 
 
+def order_payment_reconciliation(items: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders whose payments do not add up to the value of their lines, and what is wrong with them."""
+    lines = items.groupBy("order_id").agg(F.sum("item_total").alias("_items"))
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
+    money = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(16,2)")
+    both = lines.join(paid, "order_id", "full").withColumns({"items_value": money("_items"), "paid_value": money("_paid")})
+    issue = (F.when(F.col("_items").isNull(), "no_items").when(F.col("_paid").isNull(), "no_payment")
+             .when(F.col("difference") < 0, "underpaid").otherwise("overpaid"))
+    return (both.withColumn("difference", (F.col("paid_value") - F.col("items_value")).cast("decimal(16,2)"))
+            .filter("difference <> 0").join(orders.select("order_id", "order_status"), "order_id", "left")
+            .select("order_id", "order_status", "items_value", "paid_value", "difference", issue.alias("issue")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PAYMENT_TYPE_SUMMARY_SQL = """
@@ -100,3 +113,17 @@ SELECT round(avg(payment_installments), 2) AS avg_installments_all,
            AS avg_installments_card
 FROM silver_payments
 """
+
+ORDER_PAYMENT_RECONCILIATION_SQL = """
+WITH sums AS (
+  SELECT order_id, sum(item_total) FILTER (WHERE side = 'i') AS i, sum(item_total) FILTER (WHERE side = 'p') AS p
+  FROM (SELECT order_id, item_total, 'i' AS side FROM silver_order_items
+        UNION ALL SELECT order_id, payment_value, 'p' FROM silver_payments) rows_of_both
+  GROUP BY 1)
+SELECT s.order_id, o.order_status, coalesce(i, 0) AS items_value, coalesce(p, 0) AS paid_value,
+       coalesce(p, 0) - coalesce(i, 0) AS difference,
+       CASE WHEN i IS NULL THEN 'no_items' WHEN p IS NULL THEN 'no_payment' WHEN p < i THEN 'underpaid'
+            ELSE 'overpaid' END AS issue
+FROM sums s LEFT JOIN silver_orders o ON s.order_id = o.order_id
+WHERE coalesce(p, 0) <> coalesce(i, 0)
+"""

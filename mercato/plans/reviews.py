@@ -66,6 +66,19 @@ def on_time_late_score_gap(orders: DataFrame, reviews: DataFrame) -> DataFrame:
                       F.round((F.col("_on") - F.col("_late")).cast("double"), 2).alias("gap"))
 
 
+def review_terms(reviews: DataFrame) -> DataFrame:
+    """Words of review comments: in how many reviews, and how much more often in bad ones than usual."""
+    commented = reviews.filter(F.col("has_comment"))
+    negative = F.count_if("is_negative").cast("double") / F.nullif(F.count("is_negative"), F.lit(0))
+    usual = F.nullif(commented.agg(negative).scalar(), F.lit(0.0))
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("review_comment_message"), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)))
+    return (commented.select(F.explode(terms).alias("term"), "is_positive", "is_negative")
+            .groupBy("term").agg(
+                F.count(F.lit(1)).alias("reviews"), F.count_if("is_positive").alias("positive_reviews"),
+                F.count_if("is_negative").alias("negative_reviews"), negative.alias("_share"))
+            .select("term", "reviews", "positive_reviews", "negative_reviews", (F.col("_share") / usual).alias("negative_lift")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 REVIEW_SCORE_DISTRIBUTION_SQL = """
@@ -105,3 +118,15 @@ SELECT round(avg(r.review_score) FILTER (WHERE NOT o.is_late_delivery), 2) AS on
 FROM silver_orders o JOIN silver_reviews r ON o.order_id = r.order_id
 WHERE o.order_status = 'delivered' AND r.review_score IS NOT NULL
 """
+
+REVIEW_TERMS_SQL = r"""
+WITH m AS (SELECT review_comment_message AS message, is_positive, is_negative FROM silver_reviews WHERE has_comment),
+u AS (SELECT count(*) FILTER (WHERE is_negative) / CAST(nullif(count(is_negative), 0) AS DOUBLE) AS share FROM m),
+t AS (SELECT unnest(list_distinct(regexp_extract_all(lower(message), '\p{L}[\p{L}\p{M}]*'))) AS term,
+             is_positive, is_negative FROM m)
+SELECT term, count(*) AS reviews, count(*) FILTER (WHERE is_positive) AS positive_reviews,
+       count(*) FILTER (WHERE is_negative) AS negative_reviews,
+       count(*) FILTER (WHERE is_negative) / CAST(nullif(count(is_negative), 0) AS DOUBLE)
+           / nullif((SELECT share FROM u), 0) AS negative_lift
+FROM t GROUP BY 1
+"""

@@ -184,6 +184,35 @@ def seasonal_sales_pattern(orders: DataFrame, items: DataFrame) -> DataFrame:
         .alias("avg_order_value")).orderBy("month_of_year")
 
 
+FORECAST_DAYS = 28
+FORECAST_WEEKS = 6  # of history that a forecast averages
+
+
+def revenue_forecast(orders: DataFrame, items: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame:
+    """Daily line revenue of the four weeks before the last purchase date and a forecast for
+    them, and a forecast for the four weeks from that date on.
+
+    A day's forecast is the mean revenue of its weekday over the last ``weeks`` weeks
+    before the forecast begins; days without orders count as 0.
+    """
+    value = items.groupBy("order_id").agg(F.sum("item_total").alias("value"))
+    daily = (orders.filter(F.col("order_purchase_date").isNotNull()).join(value, "order_id", "left")
+             .groupBy(F.col("order_purchase_date").alias("day")).agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value")))
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter("last is not null")
+    day = F.explode(F.sequence(F.date_sub("last", FORECAST_DAYS), F.date_add("last", FORECAST_DAYS - 1)))
+    dates = span.select("first", "last", day.alias("revenue_date")).withColumn("is_backtest", F.col("revenue_date") < F.col("last"))
+    begin = F.when(F.col("is_backtest"), F.date_sub("last", FORECAST_DAYS)).otherwise(F.col("last"))
+    # The same weekday in the last weeks before the forecast begins.
+    back = F.floor(F.datediff("revenue_date", begin) / 7)
+    earlier = F.explode(F.transform(F.sequence(F.lit(1), F.lit(weeks)), lambda week: F.date_sub("revenue_date", (7 * (back + week)).cast("int"))))
+    usual = (dates.select("revenue_date", "first", earlier.alias("day")).filter("day >= first").join(daily, "day", "left")
+             .groupBy("revenue_date").agg(F.avg(F.coalesce(F.col("value").cast("double"), F.lit(0.0))).alias("usual")))
+    actual = F.when(F.col("is_backtest"), F.coalesce("value", F.lit(0))).cast("decimal(16,2)")
+    return (dates.join(daily.withColumnRenamed("day", "revenue_date"), "revenue_date", "left").join(usual, "revenue_date", "left")
+            .select("revenue_date", "is_backtest", actual.alias("actual_revenue"),
+                    F.coalesce("usual", F.lit(0.0)).alias("forecast_revenue")).orderBy("revenue_date"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 ORDER_STATUS_SHARE_SQL = """

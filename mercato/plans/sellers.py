@@ -8,7 +8,7 @@ seller comes from a bounded top-k, and "rank <= k" is "revenue >= that value".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.numbers import avg_decimal, pct
@@ -81,6 +81,38 @@ def sellers_by_state(sellers: DataFrame) -> DataFrame:
                  [F.desc("seller_count"), F.asc("seller_state")])
 
 
+def _percent(part: Column, known: Column) -> Column:
+    """Share of ``known`` rows that are ``part``, unrounded; NULL without any."""
+    return 100.0 * F.sum(part) / F.nullif(F.sum(known), F.lit(0))
+
+
+def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Sales, late dispatches and deliveries, cancellations and reviews of every seller.
+
+    Lines are first summed per seller and order, reviews per order, so a
+    review counts once for each seller of its order.
+    """
+    count = lambda condition: F.count_if(condition).alias
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    per_order = (items.select("seller_id", "order_id", "item_total", "shipping_limit_date")
+                 .join(orders.select("order_id", "order_status", "order_delivered_carrier_date", "is_late_delivery"), "order_id")
+                 .groupBy("seller_id", "order_id").agg(
+                     F.sum("item_total").alias("revenue"), count(late)("late_lines"), count(late.isNotNull())("dispatched"),
+                     F.max((F.col("order_status") == "canceled").cast("int")).alias("canceled"),
+                     F.max(F.col("is_late_delivery").cast("int")).alias("late")))
+    scores = (reviews.filter(F.col("review_score").isNotNull()).groupBy("order_id")
+              .agg(F.count(F.lit(1)).alias("reviews"), F.sum("review_score").alias("stars")))
+    found = per_order.join(scores, "order_id", "left").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"),
+        _percent(F.col("late_lines"), F.col("dispatched")).alias("late_dispatch_pct"),
+        _percent(F.col("late"), F.col("late").isNotNull().cast("int")).alias("late_delivery_pct"),
+        _percent(F.coalesce("canceled", F.lit(0)), F.lit(1)).alias("canceled_pct"),
+        F.sum("reviews").alias("reviews"), (F.sum("stars") / F.sum("reviews")).alias("avg_review_score"))
+    zero = lambda name: F.coalesce(name, F.lit(0))
+    return sellers.select("seller_id").join(found, "seller_id", "left").select(
+        "seller_id", zero("orders").alias("orders"), zero("revenue").cast("decimal(16,2)").alias("revenue"),
+        "late_dispatch_pct", "late_delivery_pct", "canceled_pct", zero("reviews").alias("reviews"), "avg_review_score")
+
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
@@ -119,3 +151,22 @@ SELECT seller_state, count(*) AS seller_count,
        round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
 FROM silver_sellers GROUP BY 1 ORDER BY seller_count DESC, seller_state LIMIT 10
 """
+
+SELLER_SCORECARD_SQL = """
+WITH l AS (SELECT i.seller_id, i.item_total, o.order_delivered_carrier_date > i.shipping_limit_date AS late,
+                  o.order_id, o.is_late_delivery, o.order_status
+           FROM silver_order_items i JOIN silver_orders o ON i.order_id = o.order_id),
+d AS (SELECT DISTINCT seller_id, order_id, is_late_delivery, order_status FROM l),
+lines AS (SELECT seller_id, sum(item_total) AS revenue, 100.0 * count(*) FILTER (WHERE late) / nullif(count(late), 0) AS pct
+          FROM l GROUP BY 1),
+done AS (SELECT seller_id, count(*) AS orders,
+                100.0 * count(*) FILTER (WHERE is_late_delivery) / nullif(count(is_late_delivery), 0) AS late,
+                100.0 * count(*) FILTER (WHERE order_status = 'canceled') / count(*) AS canceled FROM d GROUP BY 1),
+r AS (SELECT d.seller_id, count(*) AS reviews, avg(v.review_score) AS score
+      FROM d JOIN silver_reviews v ON d.order_id = v.order_id WHERE v.review_score IS NOT NULL GROUP BY 1)
+SELECT s.seller_id, coalesce(done.orders, 0) AS orders, coalesce(lines.revenue, 0) AS revenue,
+       lines.pct AS late_dispatch_pct, done.late AS late_delivery_pct, done.canceled AS canceled_pct,
+       coalesce(r.reviews, 0) AS reviews, r.score AS avg_review_score
+FROM silver_sellers s LEFT JOIN lines ON s.seller_id = lines.seller_id
+LEFT JOIN done ON s.seller_id = done.seller_id LEFT JOIN r ON s.seller_id = r.seller_id
+"""
