@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.publish import publish, warehouse_root
-from mercato.plans import (catalog, context, customers, gold, logistics, marketing, payments,
+from mercato.plans import (catalog, context, customers, descriptions, gold, logistics, marketing, payments,
                            quality, reviews, sales, sellers, silver, sketches, warehouse)
 from mercato.plans.tables import Tables
 from mercato.sources.raw import EXTRACTS
@@ -654,5 +654,9 @@ def holidays_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return context.holidays_per_year(_t(spark, source_dir).holidays)
 
 
+def data_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return descriptions.data_catalog(_t(spark, source_dir).gold_tables())
+
+
 def gold_row_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.layer_row_inventory(_t(spark, source_dir).gold_tables(), "gold")

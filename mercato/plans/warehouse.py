@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from mercato.operators.publish import (commit, complete_versions, new_version, publish, stage,
                                        table_path)
 from mercato.plans import context, gold, quality, silver
+from mercato.plans.descriptions import with_descriptions
 from mercato.plans.tables import Tables
 from mercato.sources.raw import EXTRACTS, read_extract
 
@@ -108,7 +109,8 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str, names=None,
     version = version or new_version()
 
     def land(name: str) -> str:
-        return publish(bronze_frame(read_extract(spark, source_dir, name), name), root, BRONZE, name, version)
+        raw = with_descriptions(bronze_frame(read_extract(spark, source_dir, name), name), BRONZE, name)
+        return publish(raw, root, BRONZE, name, version)
     return _concurrently({name: (lambda n=name: land(n))
                           for name in names or list(EXTRACTS) + [PAYLOADS]})
 
@@ -158,7 +160,7 @@ def publish_silver(t: Tables, root: str, name: str, version: str | None = None,
 
 def publish_gold(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
     """Write a gold table unless its key repeats; return its path."""
-    return publish(df, root, GOLD, name, version, check=key_check(GOLD_KEYS[name], name))
+    return publish(with_descriptions(df, GOLD, name), root, GOLD, name, version, check=key_check(GOLD_KEYS[name], name))
 
 
 def publish_facts(t: Tables, root: str, version: str | None = None) -> dict[str, str]:
@@ -166,7 +168,7 @@ def publish_facts(t: Tables, root: str, version: str | None = None) -> dict[str,
     version = version or new_version()
     staged: dict[str, str] = {}
     for name in ("fact_orders", "fact_order_items"):
-        staged[name] = stage(getattr(t, name), root, GOLD, name, version)
+        staged[name] = stage(with_descriptions(getattr(t, name), GOLD, name), root, GOLD, name, version)
         setattr(t, name, _read(t.spark, staged[name]))
         quality.assert_unique(getattr(t, name), GOLD_KEYS[name], name)
     quality.assert_reconciled(quality.gold_fact_reconciliation(
