@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +22,47 @@ class WordEncoder:
     stands between spaces and line ends; other white space is left to the tokenizer.
     """
 
-    def __init__(self, tokenizer_json: str, max_chars: int = 8_000_000):
+    def __init__(self, tokenizer_json: str, max_chars: int = 3_000_000, step: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.max_chars = max_chars
+        self.max_chars, self.step = max_chars, step
         self.known, self.chars = {"": b""}, 0
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers; none for NULL."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set(itertools.chain.from_iterable(split)).difference(self.known))
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers; none for NULL.
+
+        Words are split off some ``step`` characters at a time, as they take many times a text's memory.
+        """
+        held, size = [], 0
+        for text in texts:
+            text = text or ""
+            if size + len(text) > self.step:
+                yield from self._encode(held)
+                held, size = [], 0
+            if len(text) > self.step:
+                yield b"".join(next(self._encode([piece])) for piece in self._pieces(text))
+            else:
+                held.append(text)
+                size += len(text)
+        yield from self._encode(held)
+
+    def _pieces(self, text: str) -> Iterator[str]:
+        """``text`` cut at spaces into pieces of ``step`` characters, or longer ones where a word is."""
+        at = 0
+        while at < len(text):
+            end = text.find(" ", at + self.step)
+            end = len(text) if end < 0 else end
+            yield text[at:end]
+            at = end
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        new = set(itertools.chain.from_iterable(split)).difference(self.known)
         if self.chars > self.max_chars:
-            new = list(set(itertools.chain.from_iterable(split)))
+            new = set(itertools.chain.from_iterable(split))
             self.known, self.chars = {"": b""}, 0
+        new = list(new)
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
