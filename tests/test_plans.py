@@ -37,3 +37,26 @@ def test_status_filter_reaches_the_scan(spark, sf001):
     t = jobs._t(spark, sf001)
     plan = _plan(t.raw("shop_orders").filter("order_status = 'delivered'").select("order_id"))
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)]" in plan
+
+
+def test_review_texts_are_not_shuffled_for_a_count(spark, sf001, capsys):
+    jobs.review_score_distribution(spark, sf001).explain("formatted")
+    plan = capsys.readouterr().out
+    moved = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert moved and not any("review_comment" in part for part in moved)
+
+
+def test_facts_open_only_what_their_columns_need(spark, sf0001):
+    t = jobs._t(spark, sf0001)
+    assert t.fact_orders.columns and "geolocation" not in t._raw
+    t = jobs._t(spark, sf0001)
+    assert t.fact_order_items.columns and not {"order_reviews", "order_payments", "geolocation"} & set(t._raw)
+
+
+def test_metric_reports_build_no_keys(spark, sf0001, monkeypatch):
+    def no_keys(*_, **__):
+        raise AssertionError("a surrogate key was built")
+
+    monkeypatch.setattr("mercato.operators.keys.rank_keys", no_keys)
+    assert jobs.gold_business_metrics(spark, sf0001).columns
+    assert jobs.weather_order_profile(spark, sf0001).columns
