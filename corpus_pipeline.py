@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.credential_links import find_credentials, redacted
 from mercato.llm.decontamination import find_benchmark_passages
-from mercato.llm.frames import stored
+from mercato.llm.frames import small_batches, stored
 from mercato.llm.jobs import default_tokenizer
 from mercato.llm.length_buckets import pack_by_length
 from mercato.llm.quality_forest import judge_quality
@@ -24,6 +24,7 @@ _TEXT, _ID = "document.text", "document.doc_id"
 
 def _whole(docs: DataFrame) -> DataFrame:
     """Each document in one column, apart from what an operator adds."""
+    small_batches(docs.sparkSession)
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
 
 
@@ -53,6 +54,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Assign documents to padded batches of similar length."""
+    small_batches(spark)
     return pack_by_length(docs, shared_tokenizer(spark, default_tokenizer())).withColumnRenamed("id", "doc_id")
 
 

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.session import scratch_path
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python at most ``rows`` rows at a time in this session, as whole texts are long.
+
+    Spark's default of ten times as many makes each Python worker hold hundreds of MB.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm import (credential_links, decontamination, length_buckets, quality_forest, sharding,
                          simhash_dedup, token_blocks, tokenizing, toxicity, url_language_model, warc_archives)
+from mercato.llm.frames import small_batches
 from mercato.llm.url_language_model import Rule
 from mercato.session import scratch_path
 
@@ -27,6 +28,7 @@ def default_tokenizer() -> str:
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
