@@ -3,15 +3,40 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
+import os
+import re
+import struct
+from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 END_ID = 1  # closes each document
+#: Letters of western languages, then punctuation or nothing.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
+
+_PACKERS = [struct.Struct(f"<{n}I").pack for n in range(32)]
+_ACCENTED = [chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()]
+
+
+def _packed(ids: list[int]) -> bytes:
+    """``ids`` as little-endian unsigned 32-bit numbers."""
+    return _PACKERS[len(ids)](*ids) if len(ids) < len(_PACKERS) else struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _KnownWords(dict):
+    """Ids by word.  Words that are new are looked up among ``older`` ones, then found with ``find``."""
+
+    def __init__(self, find: Callable[[str], bytes], older: dict[str, bytes]):
+        super().__init__({"": b""})
+        self.find, self.older = find, older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        self[word] = ids = self.find(word) if ids is None else ids
+        return ids
 
 
 class WordEncoder:
@@ -20,35 +45,33 @@ class WordEncoder:
     Holds for tokenizers whose tokens never span white space and that drop
     it: then the ids of a text are those of its words in a row.  A word here is what
     stands between spaces and line ends; other white space is left to the tokenizer.
+    At most twice ``max_words`` are kept, and those that recur stay.
     """
 
-    def __init__(self, tokenizer_json: str, max_chars: int = 3_000_000, step: int = 500_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 200_000, step: int = 500_000):
+        # Spark has a task for each core already; the library reads this when it first encodes.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.max_chars, self.step = max_chars, step
-        self.known, self.chars = {"": b""}, 0
+        self.model = self.tokenizer.model
+        self.max_words, self.step = max_words, step
+        self.known = _KnownWords(self._ids, {})
+        self.ends: dict[str, bytes] = {}
+        self.spelling: dict[int, str] = {}
+        self.fold: Callable[[str], str] | None = None
+        self._find_plain_form()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers; none for NULL.
-
-        Words are split off some ``step`` characters at a time, as they take many times a text's memory.
-        """
-        held, size = [], 0
+        """Ids of each text as little-endian unsigned 32-bit numbers; none for NULL."""
         for text in texts:
-            text = text or ""
-            if size + len(text) > self.step:
-                yield from self._encode(held)
-                held, size = [], 0
-            if len(text) > self.step:
-                yield b"".join(next(self._encode([piece])) for piece in self._pieces(text))
-            else:
-                held.append(text)
-                size += len(text)
-        yield from self._encode(held)
+            yield b"".join(map(self._piece, self._pieces(text or "")))
 
     def _pieces(self, text: str) -> Iterator[str]:
-        """``text`` cut at spaces into pieces of ``step`` characters, or longer ones where a word is."""
+        """``text`` cut at spaces into pieces of ``step`` characters, or longer ones where a word is.
+
+        The words of a text take many times its memory.
+        """
         at = 0
         while at < len(text):
             end = text.find(" ", at + self.step)
@@ -56,20 +79,48 @@ class WordEncoder:
             yield text[at:end]
             at = end
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set(itertools.chain.from_iterable(split)).difference(self.known)
-        if self.chars > self.max_chars:
-            new = set(itertools.chain.from_iterable(split))
-            self.known, self.chars = {"": b""}, 0
-        new = list(new)
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        self.chars += sum(map(len, new))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+    def _piece(self, text: str) -> bytes:
+        if len(self.known) > self.max_words:
+            self.known.older = {}
+            self.known = _KnownWords(self._ids, dict(self.known))
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def _ids(self, word: str) -> bytes:
+        plain = self.fold and _PLAIN(word)
+        if not plain:
+            return self._all_ids(word)
+        letters, end = plain.groups()
+        base = self.fold(letters)
+        if base != word:
+            if end not in self.ends:
+                self.ends[end] = self._all_ids(end)
+            return self.known[base] + self.ends[end]
+        spelled = base if base.isascii() else base.translate(self.spelling)
+        return _packed([token.id for token in self.model.tokenize(spelled)])
+
+    def _all_ids(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _find_plain_form(self) -> None:
+        """Set ``fold`` to what makes plain letters words of the vocabulary model.
+
+        By itself that model is many times faster than the whole tokenizer.  ``fold``
+        stays None if the tokenizer has rules of its own for such words: that is, if
+        its ids differ from the model's for words of the vocabulary, in any case,
+        with accents and with punctuation behind them.
+        """
+        if any(_PLAIN(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return
+        split = self.tokenizer.pre_tokenizer
+        if split:  # how the model's vocabulary spells each letter
+            self.spelling = {ord(c): "".join(part for part, _ in split.pre_tokenize_str(c)) for c in _ACCENTED}
+        letters = sorted({m[0] for word in self.tokenizer.get_vocab() if (m := re.match("[A-Za-z]+", word))})[::50]
+        letters += [part + c for part, c in zip(itertools.cycle(letters), _ACCENTED)]
+        words = {w + end for word in letters for w in (word, word.title(), word.upper()) for end in ("", ",", '.")', "'")}
+        for self.fold in (str.lower, str, None):
+            self.known = _KnownWords(self._ids, {})
+            if all(self.known[word] == self._all_ids(word) for word in words):
+                return
 
 
 def shared_tokenizer(spark: SparkSession, path: str) -> Broadcast:

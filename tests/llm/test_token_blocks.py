@@ -41,13 +41,26 @@ def _plain_ids(tokenizer, text):
 def test_words_one_by_one_give_the_ids_of_the_whole_text(plain_tokenizer):
     texts = ["", " ", "a  b", "It's\ta test.\r\nNew line 　 x\x0b\x0cy", "don't stop—now… 3.14 #tag @me http://a.b/c?d=e",
              "é é İ ſ ß 中文字 日本語 😀👍🏽", " lead and trail ", "\n\n\n", "a\x00b \x1f c​d﻿ e", "ﬁne ½ Ⅷ"]
-    encoder = WordEncoder(plain_tokenizer.to_str(), max_chars=20)
+    texts += ["Plain WORDS, plain words. (plain) plain's, PLAIN' unbelievablyplain!?", " ".join(texts)]
+    encoder = WordEncoder(plain_tokenizer.to_str(), max_words=5, step=50)
     for ids, text in zip(encoder.encode(texts), texts):
         assert np.frombuffer(ids, "<u4").tolist() == _plain_ids(plain_tokenizer, text), repr(text)
     for text in texts:  # again, after words have been forgotten
         assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == _plain_ids(plain_tokenizer, text)
 
 
+def test_tokenizer_with_rules_for_plain_words_is_asked_for_each():
+    from tokenizers import Regex, models, normalizers, pre_tokenizers
+
+    whole = Tokenizer(models.WordLevel({"?": 0, "ab": 1, "b": 2, ",": 3, "a": 4}, unk_token="?"))
+    assert WordEncoder(whole.to_str()).fold is None  # "ab," is one unknown word
+    whole.pre_tokenizer = pre_tokenizers.Split(Regex("[a-z]+"), "isolated")
+    whole.normalizer = normalizers.Replace("a", "")
+    encoder = WordEncoder(whole.to_str())
+    assert encoder.fold is None
+    assert np.frombuffer(next(encoder.encode(["ab b"])), "<u4").tolist() == [2, 2]
+
+
 def test_files_round_trip(spark, odd_documents, tokenizer, plain_tokenizer, tmp_path):
     docs = odd_documents("start", "ids")
     write_token_blocks(docs, str(tmp_path / "tokens"), tokenizer, files=4)
