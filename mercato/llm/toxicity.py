@@ -33,7 +33,10 @@ CELLS = 1 << 20
 LETTERS = 30  # that may follow two others, for contexts that the corpus hardly has
 _ANY = np.uint64(1)
 _EDGES = ".,;:?\"'()[]{}<>#%&_-~…»«“”„"
-_SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .\-_*]){2,}[^\W_](?!\S)")
+#: A character set apart, and what may stand between two of them.
+_APART, _GAP = r"(?:[^\W_]|[@$!|+€*])(?![^\s.,;:?!\-_*\"')\]])", r"(?:[.,;:?!\-_*]*\s+|[.\-_*])"
+_SPACED = re.compile(rf"(?<![^\s\"'(\[]){_APART}(?>{_GAP}{_APART}){{2,}}+(?=[.,;:?!\-_*\"')\]]*(?!\S))")
+_NEXT = re.compile(rf"({_APART})(?:{_GAP}|$)")
 _LONG_RUN = re.compile(r"(.)\1\1")
 _FILLED_END = re.compile(r"([^\w\s])\1+$")
 
@@ -92,10 +95,17 @@ class Restorer:
         return math.log((total + 0.1 * LETTERS) / (seen + 0.1))
 
     def decode(self, seen: str) -> str:
-        """The likeliest plain word behind ``seen`` (lower case, no white space)."""
+        """The likeliest plain text behind ``seen`` (lower case).
+
+        A space in ``seen`` is a gap between characters set apart: inside a word, or its end.
+        """
         best = {"  ": (0.0, "")}
         last = ""
         for character in seen:
+            if character == " ":
+                ends = [(cost + self._cost(state, " "), word + " ") for state, (cost, word) in best.items() if state[1] != " "]
+                best = best | {"  ": min(ends)} if ends else best
+                continue
             options = [(c, ALIKE_COST) for c in LOOK_ALIKES.get(character, "")]
             if character.isalpha():
                 options.append((character, 0.0))
@@ -123,12 +133,13 @@ class Restorer:
         """The different words of ``text`` after restoration, in lower case."""
         text = text.lower()
         seen = set(text.split())
-        seen.update(re.sub(r"[\W_]", "", m[0]) for m in _SPACED.finditer(text))
+        runs = {" ".join(_NEXT.findall(m[0])) for m in _SPACED.finditer(text)}
         if len(self.known) > self.max_words:
             self.known.clear()
         for word in seen.difference(self.known):
             self.known[word] = self.word(word)
-        return set(map(self.known.__getitem__, seen))
+        spaced = (self.decode(run).split() for run in runs if any(c.isalpha() for c in run))
+        return set(map(self.known.__getitem__, seen)).union(*spaced)
 
 
 _restorers: dict[str, Restorer] = {}

@@ -54,6 +54,15 @@ def test_restores_disguised_words(spark, vocabulary):
     assert restorer.words("") == set()
 
 
+def test_spaced_words_are_told_apart(spark, vocabulary):
+    rng = random.Random(1)
+    docs = spark.createDataFrame([(_sentence(rng, vocabulary + ["a"] * 20 + 5 * NASTY),) for _ in range(500)], "text string")
+    restorer = Restorer(letter_counts(docs))
+    for seen in ("a w r e t c h e d", "w r e t c h e d.", "w r e t c h e d, re", "(w r 3 t c h e d)", "b l i s t e r w r e t c h e d!"):
+        assert "wretched" in restorer.words(f"ta {seen}"), seen
+    assert "blister" in restorer.words("b l i s t e r w r e t c h e d")
+
+
 def test_letters_are_counted_across_batches_and_steps(spark):
     docs = spark.createDataFrame([("abc abd",), ("ÀB",), (None,), ("",)], "text string")
     counts = letter_counts(docs.coalesce(1))
