@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import math
 import re
-import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.frames import stored
@@ -29,139 +29,174 @@ LOOK_ALIKES = {
 #: Costs in nats: a look-alike; a letter repeated, a separator and another character that stand
 #: for nothing.  The latter include what a letter costs on average, or leaving letters out would pay.
 ALIKE_COST, REPEAT_COST, SEPARATOR_COST, FILLER_COST = 0.7, 2.5, 2.5, 10.0
-CELLS = 1 << 20
 LETTERS = 30  # that may follow two others, for contexts that the corpus hardly has
-_ANY = np.uint64(1)
+WORDS_PER_PART = 20_000  # decoded together, with the letter counts that they need
 _EDGES = ".,;:?\"'()[]{}<>#%&_-~…»«“”„"
+_LONG_RUN = re.compile(r"(.)\1{3,}", re.DOTALL)
+_TWICE = re.compile(r"(.)\1")
+_FILLED_END = re.compile(r"([^\w\s])\1+$")
 #: A character set apart, and what may stand between two of them.
 _APART, _GAP = r"(?:[^\W_]|[@$!|+€*])(?![^\s.,;:?!\-_*\"')\]])", r"(?:[.,;:?!\-_*]*\s+|[.\-_*])"
 _SPACED = re.compile(rf"(?<![^\s\"'(\[]){_APART}(?>{_GAP}{_APART}){{2,}}+(?=[.,;:?!\-_*\"')\]]*(?!\S))")
 _NEXT = re.compile(rf"({_APART})(?:{_GAP}|$)")
-_LONG_RUN = re.compile(r"(.)\1\1")
-_FILLED_END = re.compile(r"([^\w\s])\1+$")
 
 
-def _cells(letter: np.ndarray, before: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Cell of each letter after the two before it."""
-    mixed = (first * np.uint64(0x9E3779B1) + before) * np.uint64(0x85EBCA6B) + letter
-    return ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+def written_words(text: str) -> Counter[str]:
+    """How often ``text`` has each word as written, in lower case and without punctuation around it.
+
+    More than three equal characters in a row count as three.  A run of characters
+    set apart is also a word, with a space between any two.
+    """
+    text = text.lower()
+    found: Counter[str] = Counter()
+    for word, n in Counter(text.split()).items():
+        found[_LONG_RUN.sub(r"\1\1\1", word.strip(_EDGES))] += n
+    for run in _SPACED.finditer(text):
+        found[" ".join(_NEXT.findall(run[0]))] += 1
+    found.pop("", None)
+    return found
+
+
+def word_counts(docs: DataFrame, text_col: str = "text", held: int = 200_000) -> DataFrame:
+    """(seen, n): how often ``docs`` have each word as written."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                total.update(written_words(text.as_py() or ""))
+                if len(total) > held:
+                    yield _batch(total)
+                    total.clear()
+        yield _batch(total)
 
+    def _batch(total: Counter[str]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], names=["seen", "n"])
 
-def _code_points(text: str) -> np.ndarray:
-    """Code points of lower-cased ``text``, with 0 for all that is no letter."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
-    return np.where(((codes >= 97) & (codes <= 122)) | (codes >= 0xC0), codes, np.uint64(0))
+    return docs.select(text_col).mapInArrow(counted, "seen string, n long").groupBy("seen").agg(F.sum("n").alias("n"))
 
 
-def letter_counts(docs: DataFrame, text_col: str = "text", step: int = 1_000_000) -> np.ndarray:
-    """How often each letter, or a word's end, follows two others, over all of ``docs``.
+def letter_counts(words: DataFrame) -> DataFrame:
+    """(letters, n): how often each letter, or a word's end, follows two others in ``words`` (seen, n).
 
-    The last two are also counted on their own, under letter ``_ANY``.  Counts are
-    kept by the cells of a hash, ``CELLS`` numbers at most whatever the corpus.
+    ``letters`` are three characters, with spaces before a word and after it, or the
+    first two of them for the total.  The table grows with the corpus.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
         for batch in batches:
-            text = "\n\n" + "".join(t + "\n" for t in batch.column(0).to_pylist() if t)
-            for at in range(2, len(text), step):
-                codes = _code_points(text[at - 2:at + step])
-                letter, before, first = codes[2:], codes[1:-1], codes[:-2]
-                inner = (before > 0) | (letter > 0)
-                for last in (letter, np.full(len(letter), _ANY)):
-                    total += np.bincount(_cells(last, before, first)[inner], minlength=CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
-
-    seen = (docs.select(text_col).mapInArrow(counted, "cell long, n long")
-            .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())  # at most CELLS rows
-    counts = np.zeros(CELLS, np.int64)
-    counts[seen["cell"].to_numpy(np.int64)] = seen["n"]
-    return counts
-
-
-class Restorer:
-    """Restores disguised words under the letter counts of a corpus."""
-
-    def __init__(self, counts: np.ndarray, max_words: int = 300_000):
-        self.counts = counts
-        self.max_words, self.known = max_words, {}
-
-    def _cost(self, state: str, letter: str) -> float:
-        """Cost of ``letter`` (or " " for the end of the word) after the two letters of ``state``."""
-        last, before, first = (np.uint64(ord(c) if c != " " else 0) for c in (letter, state[1], state[0]))
-        with np.errstate(over="ignore"):
-            total, seen = (float(self.counts[_cells(c, before, first)]) for c in (_ANY, last))
-        return math.log((total + 0.1 * LETTERS) / (seen + 0.1))
-
-    def decode(self, seen: str) -> str:
-        """The likeliest plain text behind ``seen`` (lower case).
-
-        A space in ``seen`` is a gap between characters set apart: inside a word, or its end.
-        """
-        best = {"  ": (0.0, "")}
-        last = ""
-        for character in seen:
-            if character == " ":
-                ends = [(cost + self._cost(state, " "), word + " ") for state, (cost, word) in best.items() if state[1] != " "]
-                best = best | {"  ": min(ends)} if ends else best
-                continue
-            options = [(c, ALIKE_COST) for c in LOOK_ALIKES.get(character, "")]
-            if character.isalpha():
-                options.append((character, 0.0))
-            skip = REPEAT_COST if character == last else SEPARATOR_COST if character in ".-_" else FILLER_COST
-            after: dict[str, tuple[float, str]] = {}
-            for state, (cost, word) in best.items():
-                steps = [(state[1] + c, cost + paid + self._cost(state, c), word + c) for c, paid in options]
-                if character == last or not character.isalpha():
-                    steps.append((state, cost + skip, word))
-                for to, total, text in steps:
-                    if to not in after or total < after[to][0]:
-                        after[to] = (total, text)
-            best, last = after, character
-        return min((cost + self._cost(state, " "), word) for state, (cost, word) in best.items())[1]
-
-    def word(self, seen: str) -> str:
-        """``seen`` without punctuation around it, restored if it looks disguised."""
-        plain = _FILLED_END.sub("", seen).strip(_EDGES)
-        plain = plain.rstrip("!|+*") if plain[:-1].isalpha() else plain
-        if len(plain) < 3 or len(plain) > 40 or not any(c.isalpha() for c in plain):
-            return plain
-        return plain if plain.isalpha() and not _LONG_RUN.search(plain) else self.decode(plain)
-
-    def words(self, text: str) -> set[str]:
-        """The different words of ``text`` after restoration, in lower case."""
-        text = text.lower()
-        seen = set(text.split())
-        runs = {" ".join(_NEXT.findall(m[0])) for m in _SPACED.finditer(text)}
-        if len(self.known) > self.max_words:
-            self.known.clear()
-        for word in seen.difference(self.known):
-            self.known[word] = self.word(word)
-        spaced = (self.decode(run).split() for run in runs if any(c.isalpha() for c in run))
-        return set(map(self.known.__getitem__, seen)).union(*spaced)
-
-
-_restorers: dict[str, Restorer] = {}
-
-
-def _restorer(counts: Broadcast) -> Restorer:
-    """This Python worker's restorer; tasks that follow reuse it."""
-    name, values = counts.value
-    if name not in _restorers:
-        _restorers.clear()
-        _restorers[name] = Restorer(values)
-    return _restorers[name]
-
-
-def _words(text: Column, counts: Broadcast) -> Column:
-    """The different restored words of each text."""
+            total: Counter[str] = Counter()
+            for seen, n in zip(batch["seen"].to_pylist(), batch["n"].to_pylist()):
+                if " " in seen:
+                    continue  # its characters are words of their own
+                for word in "".join(c if c.isalpha() else " " for c in seen).split():
+                    padded = f"  {word} "
+                    for at in range(len(word) + 1):
+                        total[padded[at:at + 3]] += n
+                        total[padded[at:at + 2]] += n
+            yield pa.record_batch([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], names=["letters", "n"])
 
-    @F.arrow_udf("array<string>")
-    def words(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_restorer(counts).words(t or "")) for t in texts.to_pylist()], pa.list_(pa.string()))
+    return words.mapInArrow(counted, "letters string, n long").groupBy("letters").agg(F.sum("n").alias("n"))
+
+
+def decode(seen: str, count: Callable[[str], int]) -> str:
+    """The likeliest plain text behind ``seen`` (lower case), where ``count`` tells how often letters follow each other.
+
+    A space in ``seen`` is a gap between characters set apart: inside a word, or its end.
+    """
+
+    def cost(state: str, letter: str) -> float:
+        return math.log((count(state) + 0.1 * LETTERS) / (count(state + letter) + 0.1))
+
+    # The text so far is a chain of (text before, letter), as copies of long texts would cost too much.
+    best: dict[str, tuple[float, tuple | None]] = {"  ": (0.0, None)}
+    last = ""
+    for character in seen:
+        if character == " ":
+            ends = [(paid + cost(state, " "), (text, " ")) for state, (paid, text) in best.items() if state[1] != " "]
+            if ends:
+                best = best | {"  ": min(ends, key=itemgetter(0))}
+            continue
+        options = [(c, ALIKE_COST) for c in LOOK_ALIKES.get(character, "")]
+        if character.isalpha():
+            options.append((character, 0.0))
+        skip = REPEAT_COST if character == last else SEPARATOR_COST if character in ".-_" else FILLER_COST
+        after: dict[str, tuple[float, tuple | None]] = {}
+        for state, (paid, text) in best.items():
+            steps = [(state[1] + c, paid + more + cost(state, c), (text, c)) for c, more in options]
+            if character == last or not character.isalpha():
+                steps.append((state, paid + skip, text))
+            for to, total, longer in steps:
+                if to not in after or total < after[to][0]:
+                    after[to] = (total, longer)
+        best, last = after, character
+    text = min(((paid + cost(state, " "), text) for state, (paid, text) in best.items()), key=itemgetter(0))[1]
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def _letters_needed(seen: str) -> set[str]:
+    """The letters whose counts ``decode`` asks for."""
+    asked: set[str] = set()
+    decode(seen, lambda letters: asked.add(letters) or 0)
+    return asked
+
+
+def _plain(seen: str) -> str | None:
+    """``seen`` without signs after it, or None if it looks disguised."""
+    if " " in seen:
+        return None if any(c.isalpha() for c in seen) else seen
+    plain = _FILLED_END.sub("", seen).strip(_EDGES)
+    plain = plain.rstrip("!|+*") if plain[:-1].isalpha() else plain
+    if len(plain) < 3 or len(plain) > 40 or not any(c.isalpha() for c in plain):
+        return plain
+    return plain if plain.isalpha() and not re.search(r"(.)\1\1", plain) else None
+
+
+def restored_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(seen, words): the plain words behind each word of ``docs`` that is written otherwise.
+
+    Disguised words are dealt out in parts; each part gets the letter counts that its words need.
+    """
+    counts = stored(word_counts(docs, text_col), "toxicity-words")
+
+    @F.arrow_udf("string")
+    def look(seen: pa.Array) -> pa.Array:
+        return pa.array(map(_plain, seen.to_pylist()), pa.string())
 
-    return words(text)
+    judged = counts.select("seen", look("seen").alias("plain"))
+    plain = judged.filter("plain is not null and plain != seen").select("seen", F.array("plain").alias("words"))
+    parts = max(1, math.ceil(counts.count() / WORDS_PER_PART))
+    hidden = judged.filter("plain is null").select("seen", F.pmod(F.xxhash64("seen"), F.lit(parts)).alias("part"))
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asked = {(part, letters) for seen, part in zip(*(c.to_pylist() for c in batch.columns)) for letters in _letters_needed(seen)}
+            yield pa.record_batch([pa.array([a[0] for a in asked], pa.int64()), pa.array([a[1] for a in asked], pa.string())],
+                                  names=["part", "letters"])
+
+    def decoded(words: pa.Table, letters: pa.Table) -> pa.Table:
+        known = dict(zip(letters["letters"].to_pylist(), letters["n"].to_pylist()))
+        seen = words["seen"].to_pylist()
+        found = [decode(s, lambda of: known.get(of, 0)).split() for s in seen]
+        return pa.table({"seen": pa.array(seen, pa.string()), "words": pa.array(found, pa.list_(pa.string()))})
+
+    letters = hidden.mapInArrow(needed, "part long, letters string").distinct().join(letter_counts(counts), "letters")
+    return plain.unionByName(hidden.groupBy("part").cogroup(letters.groupBy("part")).applyInArrow(decoded, "seen string, words array<string>"))
+
+
+def _by_writing(restored: DataFrame) -> dict[str, list[str]]:
+    """``restored`` (seen, words) as a dictionary."""
+    found = restored.select("seen", "words").toArrow()
+    return dict(zip(found["seen"].to_pylist(), found["words"].to_pylist()))
+
+
+def plain_words(seen: Iterable[str], restored: dict[str, list[str]]) -> set[str]:
+    """The different plain words behind the words ``seen``."""
+    return {word for s in seen for word in restored.get(s, (s,))}
 
 
 def fit_linear(rows: np.ndarray, words: np.ndarray, toxic: np.ndarray, size: int,
@@ -193,18 +228,31 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                    fit_rows: int = 50_000, fit_words: int = 2_000) -> DataFrame:
     """``docs`` with ``toxicity``, 0 to 1: the chance that ``labels`` (doc_id, toxic 1 or 0) would call a row toxic.
 
-    The character model counts all of ``docs``.  The linear model is fitted on at most
+    The character model counts all of ``docs``, in tables.  The linear model is fitted on at most
     ``fit_rows`` labelled documents and the ``fit_words`` words that tell most about
     them.  Texts without words, NULL ones included, score the model's base rate;
     without labels that is a half.  A column ``toxicity`` of ``docs`` is replaced.
     """
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast((uuid.uuid4().hex, letter_counts(docs, text_col)))
+    context = docs.sparkSession.sparkContext
+    restored = stored(restored_words(docs, text_col), "toxicity-restored")
     known = (labels.filter("toxic is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("_toxic"))
              .orderBy(F.xxhash64("_id"), "_id").limit(fit_rows))
-    rows = stored(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-                  .join(F.broadcast(known), "_id")  # at most fit_rows rows
-                  .select((F.col("_toxic") == 1).alias("toxic"), _words(F.col("_text"), counts).alias("words")), "toxicity-words")
+
+    @F.arrow_udf("array<string>")
+    def written(texts: pa.Array) -> pa.Array:
+        return pa.array([list(written_words(t or "")) for t in texts.to_pylist()], pa.list_(pa.string()))
+
+    labelled = stored(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+                      .join(F.broadcast(known), "_id")  # at most fit_rows rows
+                      .select((F.col("_toxic") == 1).alias("toxic"), written("_text").alias("seen")), "toxicity-labelled")
+    own = restored.join(labelled.select(F.explode("seen").alias("seen")).distinct(), "seen", "left_semi")
+    own = context.broadcast(_by_writing(own))
+
+    @F.arrow_udf("array<string>")
+    def plain(texts: pa.Array) -> pa.Array:
+        return pa.array([list(plain_words(seen, own.value)) for seen in texts.to_pylist()], pa.list_(pa.string()))
+
+    rows = labelled.select("toxic", plain("seen").alias("words"))
 
     toxic, clean = rows.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     with_word = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
@@ -229,9 +277,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     weights, bias = fit_linear(row[picked], word[picked], toxic, len(chosen), penalty=3e-5)
     weight = {word: float(w) for word, w in zip(chosen, weights) if w}
 
+
+    @F.arrow_udf("boolean")
+    def weighs(seen: pa.Array, words: pa.Array) -> pa.Array:
+        return pa.array([s in weight or any(w in weight for w in own) for s, own in zip(seen.to_pylist(), words.to_pylist())])
+
+    # Only disguises of words that weigh something matter from here on.
+    disguises = context.broadcast(_by_writing(restored.filter(weighs("seen", "words"))))
+
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        found = [bias + sum(weight.get(w, 0.0) for w in _restorer(counts).words(t or "")) for t in texts.to_pylist()]
+        known = disguises.value
+        found = [bias + sum(weight.get(w, 0.0) for w in plain_words(written_words(t or ""), known)) for t in texts.to_pylist()]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(found, float), -30, 30))))
 
     return docs.drop("toxicity").withColumn("toxicity", score(F.col(text_col)))

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from mercato.llm.toxicity import Restorer, letter_counts, score_toxicity
+from mercato.llm.toxicity import letter_counts, plain_words, restored_words, score_toxicity, word_counts, written_words
 
 NASTY = ["grumbler", "blister", "snotface", "wretched"]  # made-up insults
 
@@ -45,29 +45,44 @@ def _corpus(vocabulary, size=1500):
     return rows
 
 
-def test_restores_disguised_words(spark, vocabulary):
+def _read(spark, words, texts):
+    """The plain words of each of ``texts``, in a corpus of sentences from ``words``."""
     rng = random.Random(1)
-    docs = spark.createDataFrame([(_sentence(rng, vocabulary + 5 * NASTY),) for _ in range(500)], "text string")
-    restorer = Restorer(letter_counts(docs))
-    for seen in ("wr3tch3d", "wretcheddddd", "WRETCHED!!", "w.r.e.t.c.h.e.d", "w r e t c h e d", "wreeeetched", "wretched"):
-        assert "wretched" in restorer.words(f"ta {seen} re"), seen
-    assert restorer.words("") == set()
+    corpus = [(_sentence(rng, words),) for _ in range(500)] + [(t,) for t in texts]
+    restored = {r.seen: r.words for r in restored_words(spark.createDataFrame(corpus, "text string")).collect()}
+    return {t: plain_words(written_words(t), restored) for t in texts}
+
+
+def test_restores_disguised_words(spark, vocabulary):
+    disguised = ("wr3tch3d", "wretcheddddd", "WRETCHED!!", "w.r.e.t.c.h.e.d", "w r e t c h e d", "wreeeetched", "wretched")
+    for seen, words in _read(spark, vocabulary + 5 * NASTY, [f"ta {seen} re" for seen in disguised] + [""]).items():
+        assert "wretched" in words if seen else words == set(), seen
 
 
 def test_spaced_words_are_told_apart(spark, vocabulary):
-    rng = random.Random(1)
-    docs = spark.createDataFrame([(_sentence(rng, vocabulary + ["a"] * 20 + 5 * NASTY),) for _ in range(500)], "text string")
-    restorer = Restorer(letter_counts(docs))
-    for seen in ("a w r e t c h e d", "w r e t c h e d.", "w r e t c h e d, re", "(w r 3 t c h e d)", "b l i s t e r w r e t c h e d!"):
-        assert "wretched" in restorer.words(f"ta {seen}"), seen
-    assert "blister" in restorer.words("b l i s t e r w r e t c h e d")
-
-
-def test_letters_are_counted_across_batches_and_steps(spark):
-    docs = spark.createDataFrame([("abc abd",), ("ÀB",), (None,), ("",)], "text string")
-    counts = letter_counts(docs.coalesce(1))
-    assert counts.sum() == 2 * (4 + 4 + 3)  # each letter and word end, once by itself and once in the total of its context
-    assert np.array_equal(counts, letter_counts(docs.coalesce(1), step=3))
+    spaced = ("a w r e t c h e d", "w r e t c h e d.", "w r e t c h e d, re", "(w r 3 t c h e d)", "b l i s t e r w r e t c h e d!")
+    found = _read(spark, vocabulary + ["a"] * 20 + 5 * NASTY, [f"ta {seen}" for seen in spaced])
+    for seen, words in found.items():
+        assert "wretched" in words, seen
+    assert "blister" in found["ta b l i s t e r w r e t c h e d!"]
+
+
+def test_letters_are_counted_exactly_in_any_script(spark):
+    # Made-up words of two letters each: far more different sequences than a table of fixed size tells apart.
+    words = [chr(0x4E00 + i) + chr(0xAC00 + j) for i in range(600) for j in range(600)]
+    texts = [" ".join(words[at:at + 1000]) for at in range(0, len(words), 1000)] + ["abc abd", "ÀB", None, ""]
+    counts = letter_counts(word_counts(spark.createDataFrame([(t,) for t in texts], "text string")))
+    assert counts.filter("char_length(letters) = 3").groupBy("n").count().orderBy("n").collect()[0]["count"] > 2 * len(words)
+    found = {r.letters: r.n for r in counts.filter("letters rlike '[a-zà]' or letters = '  '").collect()}
+    assert found == {"  ": len(words) + 3, "  a": 2, " a": 2, " ab": 2, "ab": 2, "abc": 1, "abd": 1, "bc": 1, "bc ": 1, "bd": 1, "bd ": 1,
+                     "  à": 1, " à": 1, " àb": 1, "àb": 1, "àb ": 1}
+
+
+def test_words_are_counted_across_batches(spark):
+    docs = spark.createDataFrame([("ta, re ta",), ("(TA) r e m i",), (None,), ("taaaaaaa",)], "text string").coalesce(1)
+    for held in (0, 200_000):
+        found = {r.seen: r.n for r in word_counts(docs, held=held).collect()}
+        assert found == {"ta": 3, "re": 1, "r": 1, "e": 1, "m": 1, "i": 1, "r e m i": 1, "taaa": 1}
 
 
 def test_unseen_labels_are_predicted(spark, vocabulary):
