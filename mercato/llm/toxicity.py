@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from operator import itemgetter
 
 import numpy as np
@@ -33,44 +34,55 @@ LETTERS = 30  # that may follow two others, for contexts that the corpus hardly
 WORDS_PER_PART = 20_000  # decoded together, with the letter counts that they need
 _EDGES = ".,;:?\"'()[]{}<>#%&_-~…»«“”„"
 _LONG_RUN = re.compile(r"(.)\1{3,}", re.DOTALL)
-_TWICE = re.compile(r"(.)\1")
-_FILLED_END = re.compile(r"([^\w\s])\1+$")
+_TWICE, _THRICE = re.compile(r"(.)\1"), re.compile(r"(.)\1\1")
+_READABLE = re.compile(r"[^\W\d_]|^[^\d\s]*[@$][^\d\s]*$")  # has a letter, or signs for letters and no digit
+_END_SIGNS = "!*+|"  # stand after words more often than for a last letter
+#: Words seen more often than this, and more than once in a million words, are usual ones.
+USUAL = 5
 #: A character set apart, and what may stand between two of them.
 _APART, _GAP = r"(?:[^\W_]|[@$!|+€*])(?![^\s.,;:?!\-_*\"')\]])", r"(?:[.,;:?!\-_*]*\s+|[.\-_*])"
 _SPACED = re.compile(rf"(?<![^\s\"'(\[]){_APART}(?>{_GAP}{_APART}){{2,}}+(?=[.,;:?!\-_*\"')\]]*(?!\S))")
 _NEXT = re.compile(rf"({_APART})(?:{_GAP}|$)")
 
 
-def written_words(text: str) -> Counter[str]:
-    """How often ``text`` has each word as written, in lower case and without punctuation around it.
+def _as_written(word: str) -> str:
+    """``word`` without punctuation around it; more than three equal characters in a row become three."""
+    return _LONG_RUN.sub(r"\1\1\1", word.strip(_EDGES))
 
-    More than three equal characters in a row count as three.  A run of characters
-    set apart is also a word, with a space between any two.
-    """
+
+def _runs(text: str) -> list[str]:
+    """Runs of characters set apart in ``text``, with a space between any two."""
+    return [" ".join(_NEXT.findall(run[0])) for run in _SPACED.finditer(text)]
+
+
+def written_words(text: str) -> set[str]:
+    """The different words of ``text`` as written, in lower case.  A run of characters set apart is also a word."""
     text = text.lower()
-    found: Counter[str] = Counter()
-    for word, n in Counter(text.split()).items():
-        found[_LONG_RUN.sub(r"\1\1\1", word.strip(_EDGES))] += n
-    for run in _SPACED.finditer(text):
-        found[" ".join(_NEXT.findall(run[0]))] += 1
-    found.pop("", None)
-    return found
+    return {*map(_as_written, set(text.split())), *_runs(text)} - {""}
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", held: int = 200_000) -> DataFrame:
     """(seen, n): how often ``docs`` have each word as written."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter[str] = Counter()
+        words: Counter[str] = Counter()
+        runs: Counter[str] = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                total.update(written_words(text.as_py() or ""))
-                if len(total) > held:
-                    yield _batch(total)
-                    total.clear()
-        yield _batch(total)
-
-    def _batch(total: Counter[str]) -> pa.RecordBatch:
+            for text in batch.column(0).to_pylist():
+                text = (text or "").lower()
+                words.update(text.split())
+                runs.update(_runs(text))
+                if len(words) + len(runs) > held:
+                    yield _batch(words, runs)
+                    words.clear()
+                    runs.clear()
+        yield _batch(words, runs)
+
+    def _batch(words: Counter[str], runs: Counter[str]) -> pa.RecordBatch:
+        total = runs.copy()
+        for word, n in words.items():
+            total[_as_written(word)] += n
+        del total[""]
         return pa.record_batch([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], names=["seen", "n"])
 
     return docs.select(text_col).mapInArrow(counted, "seen string, n long").groupBy("seen").agg(F.sum("n").alias("n"))
@@ -110,8 +122,8 @@ def decode(seen: str, count: Callable[[str], int]) -> str:
 
     # The text so far is a chain of (text before, letter), as copies of long texts would cost too much.
     best: dict[str, tuple[float, tuple | None]] = {"  ": (0.0, None)}
-    last = ""
-    for character in seen:
+    last, end = "", len(seen.rstrip(_END_SIGNS + " "))
+    for at, character in enumerate(seen):
         if character == " ":
             ends = [(paid + cost(state, " "), (text, " ")) for state, (paid, text) in best.items() if state[1] != " "]
             if ends:
@@ -120,7 +132,7 @@ def decode(seen: str, count: Callable[[str], int]) -> str:
         options = [(c, ALIKE_COST) for c in LOOK_ALIKES.get(character, "")]
         if character.isalpha():
             options.append((character, 0.0))
-        skip = REPEAT_COST if character == last else SEPARATOR_COST if character in ".-_" else FILLER_COST
+        skip = REPEAT_COST if character == last else SEPARATOR_COST if character in ".-_" or at >= end else FILLER_COST
         after: dict[str, tuple[float, tuple | None]] = {}
         for state, (paid, text) in best.items():
             steps = [(state[1] + c, paid + more + cost(state, c), (text, c)) for c, more in options]
@@ -145,15 +157,14 @@ def _letters_needed(seen: str) -> set[str]:
     return asked
 
 
-def _plain(seen: str) -> str | None:
-    """``seen`` without signs after it, or None if it looks disguised."""
+def _hidden(seen: str, rare: bool, bare_known: bool) -> bool:
+    """Whether another word may stand behind ``seen``, which is ``rare``; ``bare_known``: it is a usual word with signs after it."""
     if " " in seen:
-        return None if any(c.isalpha() for c in seen) else seen
-    plain = _FILLED_END.sub("", seen).strip(_EDGES)
-    plain = plain.rstrip("!|+*") if plain[:-1].isalpha() else plain
-    if len(plain) < 3 or len(plain) > 40 or not any(c.isalpha() for c in plain):
-        return plain
-    return plain if plain.isalpha() and not re.search(r"(.)\1\1", plain) else None
+        return any(c.isalpha() for c in seen)
+    if len(seen) < 3 or bare_known or not _READABLE.search(seen):
+        return False
+    # Of letters alone, only repeated ones can stand for nothing.
+    return not seen.isalpha() or bool(_THRICE.search(seen)) or rare and bool(_TWICE.search(seen))
 
 
 def restored_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -163,14 +174,20 @@ def restored_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     counts = stored(word_counts(docs, text_col), "toxicity-words")
 
-    @F.arrow_udf("string")
-    def look(seen: pa.Array) -> pa.Array:
-        return pa.array(map(_plain, seen.to_pylist()), pa.string())
-
-    judged = counts.select("seen", look("seen").alias("plain"))
-    plain = judged.filter("plain is not null and plain != seen").select("seen", F.array("plain").alias("words"))
-    parts = max(1, math.ceil(counts.count() / WORDS_PER_PART))
-    hidden = judged.filter("plain is null").select("seen", F.pmod(F.xxhash64("seen"), F.lit(parts)).alias("part"))
+    @F.arrow_udf("boolean")
+    def hidden_word(seen: pa.Array, rare: pa.Array, bare_known: pa.Array) -> pa.Array:
+        return pa.array(map(_hidden, seen.to_pylist(), rare.to_pylist(), bare_known.to_pylist()), pa.bool_())
+
+    different, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    usual = F.col("n") > max(USUAL, total / 1_000_000)
+    bare = F.regexp_extract("seen", r"^(\p{L}{3,})[^\p{L}\p{N}\s]+$", 1)
+    known = counts.filter(usual & F.col("seen").rlike(r"^\p{L}{3,}$")).select(F.col("seen").alias("bare"))
+    signed = counts.select("seen", bare.alias("bare")).filter("bare != ''").join(known, "bare")
+    plain = signed.select("seen", F.array("bare").alias("words"))
+    judged = (counts.select("seen", (~usual).alias("rare")).join(plain.select("seen", F.lit(True).alias("known")), "seen", "left")
+              .filter(hidden_word("seen", "rare", F.coalesce("known", F.lit(False)))))
+    parts = max(1, math.ceil(different / WORDS_PER_PART))
+    hidden = judged.select("seen", F.pmod(F.xxhash64("seen"), F.lit(parts)).alias("part"))
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,7 +267,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     @F.arrow_udf("array<string>")
     def plain(texts: pa.Array) -> pa.Array:
-        return pa.array([list(plain_words(seen, own.value)) for seen in texts.to_pylist()], pa.list_(pa.string()))
+        seen = iter(texts.flatten().to_pylist())
+        return pa.array([list(plain_words(islice(seen, n), own.value)) for n in texts.value_lengths().to_pylist()], pa.list_(pa.string()))
 
     rows = labelled.select("toxic", plain("seen").alias("words"))
 
@@ -285,10 +303,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     # Only disguises of words that weigh something matter from here on.
     disguises = context.broadcast(_by_writing(restored.filter(weighs("seen", "words"))))
 
+    behind: dict[str, tuple[str, ...]] = {}  # words that weigh something, by a word as it stands in a text
+
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        known = disguises.value
-        found = [bias + sum(weight.get(w, 0.0) for w in plain_words(written_words(t or ""), known)) for t in texts.to_pylist()]
+        known, found = disguises.value, []
+        for text in texts.to_pylist():
+            text = (text or "").lower()
+            words = set(text.split())
+            if len(behind) > 300_000:
+                behind.clear()
+            for word in words.difference(behind):
+                behind[word] = tuple(w for w in plain_words([_as_written(word)], known) if w in weight)
+            own = set().union(*set(map(behind.__getitem__, words)), plain_words(_runs(text), known))
+            found.append(bias + sum(weight.get(w, 0.0) for w in own))
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(found, float), -30, 30))))
 
     return docs.drop("toxicity").withColumn("toxicity", score(F.col(text_col)))

@@ -67,6 +67,15 @@ def test_spaced_words_are_told_apart(spark, vocabulary):
     assert "blister" in found["ta b l i s t e r w r e t c h e d!"]
 
 
+def test_every_unusual_word_is_decoded(spark, vocabulary):
+    # Made-up insults, and ways to write them.
+    written = {"mudha$$": "mudhass", "wrettched": "wretched", "snotfacce": "snotface", "wretched$$$": "wretched", "wrettched!!": "wretched",
+               "".join(10 * c for c in "wretched"): "wretched", "-".join(3 * c + "--" for c in "snotface"): "snotface"}
+    found = _read(spark, vocabulary + 5 * NASTY + 5 * ["mudhass"], list(written))
+    for seen, word in written.items():
+        assert found[seen] == {word}, seen
+
+
 def test_letters_are_counted_exactly_in_any_script(spark):
     # Made-up words of two letters each: far more different sequences than a table of fixed size tells apart.
     words = [chr(0x4E00 + i) + chr(0xAC00 + j) for i in range(600) for j in range(600)]
