@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import deque
+
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.frames import numbered_within, stored
@@ -13,36 +15,42 @@ from mercato.llm.tokenizing import token_count
 ROWS_PER_PIECE = 200_000
 
 
-def length_step(length: Column) -> Column:
-    """``length`` rounded up: to a multiple of 8, and above 512 to steps of 1/64 to 1/32 of it.
-
-    So the histogram has a few hundred steps at most, however long texts are.
-    """
-    step = F.greatest(F.lit(8), F.pow(F.lit(2), F.floor(F.log2(F.greatest(length, F.lit(1)))) - 6)).cast("long")
-    return F.ceil(length / step).cast("long") * step
-
-
 def best_lengths(steps: np.ndarray, counts: np.ndarray, tokens: np.ndarray, buckets: int) -> list[int]:
     """Bucket lengths (ascending, at most ``buckets``) with the least padding in total.
 
-    ``steps`` ascend; ``counts`` and ``tokens`` tell the documents at each step and
-    their tokens.  Dynamic programming over the step that closes each bucket.
+    ``steps`` are the lengths that occur, ascending; ``counts`` and ``tokens`` tell the
+    documents of each and their tokens.  Dynamic programming over the length that
+    closes each bucket.  A bucket opened at i costs a line in the length that closes
+    it; only lines that are lowest somewhere are kept, so time grows with the lengths.
     """
-    size = len(steps)
+    size, steps = len(steps), steps.tolist()
     if not size:
         return []
-    docs = np.concatenate([[0], np.cumsum(counts)]).astype(float)
-    # best[j]: least padded tokens for the first j steps; the real tokens are the same for any choice.
-    best, closed = np.full(size + 1, np.inf), []
-    best[0] = 0
+    docs = [0, *np.cumsum(counts).tolist()]
+    # best[j]: least padded tokens for the first j lengths, None if there are too few for the buckets.
+    best: list[int | None] = [0] + [None] * size
+    closed = []
     for _ in range(min(buckets, size)):
-        cost = best[:, None] + steps[None, :].astype(float) * (docs[None, 1:] - docs[:, None])
-        cost[np.arange(size + 1)[:, None] > np.arange(size)[None, :]] = np.inf
-        closed.append(cost.argmin(axis=0))
-        best = np.concatenate([[np.inf], cost.min(axis=0)])
+        after, opened = [None], np.zeros(size, np.int64)
+        lines: deque[tuple[int, int, int]] = deque()  # (documents before i, best[i], i)
+        for j, length in enumerate(steps):
+            if best[j] is not None:
+                n, paid = docs[j], best[j]
+                while len(lines) > 1:
+                    (n1, paid1, _), (n2, paid2, _) = lines[-2], lines[-1]
+                    if (paid - paid1) * (n2 - n1) > (paid2 - paid1) * (n - n1):
+                        break
+                    lines.pop()
+                lines.append((n, paid, j))
+            while len(lines) > 1 and lines[1][1] - length * lines[1][0] <= lines[0][1] - length * lines[0][0]:
+                lines.popleft()
+            after.append(lines[0][1] + length * (docs[j + 1] - lines[0][0]) if lines else None)
+            opened[j] = lines[0][2] if lines else 0
+        closed.append(opened)
+        best = after
     lengths, end = [], size
     for opened in reversed(closed):
-        lengths.append(int(steps[end - 1]))
+        lengths.append(steps[end - 1])
         end = int(opened[end - 1])
     return lengths[::-1]
 
@@ -57,8 +65,8 @@ def pack_by_length(docs: DataFrame, tokenizer: Broadcast, buckets: int = 16, tok
     the end id, so a NULL or empty text has length 1.  No rows give no batches.
     """
     rows = stored(docs.select(F.col(id_col).alias("id"), token_count(text_col, tokenizer).alias("n_tokens")), "lengths")
-    step = length_step(F.col("n_tokens"))
-    seen = (rows.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n"), F.sum("n_tokens").alias("tokens"))
+    # Texts of n tokens in all have less than the root of 2n different lengths.
+    seen = (rows.groupBy(F.col("n_tokens").cast("long").alias("step")).agg(F.count(F.lit(1)).alias("n"), F.sum("n_tokens").alias("tokens"))
             .orderBy("step").toPandas())
     lengths = best_lengths(*(seen[c].to_numpy(np.int64) for c in ("step", "n", "tokens")), buckets)
     edges = F.array(*[F.lit(n).cast("long") for n in lengths]) if lengths else F.array().cast("array<bigint>")

@@ -27,6 +27,14 @@ def test_best_lengths_beat_every_other_choice():
         assert padded(found) == min(map(padded, choices))
 
 
+def test_no_padding_where_each_length_has_a_bucket(spark, tokenizer):
+    texts = ["", "word " * 8, "word " * 21, "word " * 2999]
+    docs = spark.createDataFrame([(i, texts[i % 4]) for i in range(40)], "doc_id long, text string")
+    found = pack_by_length(docs, tokenizer, buckets=4).collect()
+    assert len({r.n_tokens for r in found}) == 4
+    assert all(r.bucket_length == r.n_tokens for r in found)
+
+
 def _check(rows, budget):
     batches = defaultdict(list)
     for row in rows:
