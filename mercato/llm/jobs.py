@@ -1,7 +1,7 @@
 """Jobs that apply the text operators to whole tables.
 
 Each takes (spark, source_dir), where source_dir holds the Parquet tables
-documents, pages, benchmark and labels, and returns a row for each row of its table.
+documents, pages, benchmark, labels and embeddings.  Most return a row for each row of their table.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import (credential_links, decontamination, length_buckets, quality_forest, sharding,
-                         simhash_dedup, token_blocks, tokenizing, toxicity, url_language_model, warc_archives)
+from mercato.llm import (byte_pairs, credential_links, decontamination, length_buckets, phrase_mining, quality_forest,
+                         sharding, simhash_dedup, token_blocks, tokenizing, toxicity, url_language_model, warc_archives,
+                         whitening)
 from mercato.llm.frames import small_batches
 from mercato.llm.url_language_model import Rule
 from mercato.session import scratch_path
@@ -122,3 +123,24 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return sharding.shard_by_size(rows, "key", "size", SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four strongest components of each embedding, whitened."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten(vectors).select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"),
+                                            "whitened", "explained", "identity_error")
+
+
+def byte_pair_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of the byte-level tokens of each document and of the text that they decode to."""
+    vocabulary = byte_pairs.shared_byte_pairs(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    tokens = (_table(spark, source_dir, "documents").select("doc_id", byte_pairs.encoded(F.col("text"), vocabulary).alias("tokens"))
+              .select("doc_id", "tokens.*"))
+    return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2(byte_pairs.decoded(F.col("ids"), F.col("ends"), vocabulary), 256).alias("decoded_sha256"))
+
+
+def corpus_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrase_mining.mine_phrases(_table(spark, source_dir, "documents").select("lang", "text"))
