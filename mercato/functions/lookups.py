@@ -73,16 +73,18 @@ def weather_category_of(code) -> Column:
     return out.otherwise(F.lit("unknown"))
 
 
-# What each WMO code for present weather that a daily forecast can carry means.
+# Terms of WMO code table 4677 (present weather) for the codes that a daily forecast carries.
 WEATHER_CODE_DESCRIPTIONS = {
-    0: "No clouds", 1: "A few clouds", 2: "Half the sky in cloud", 3: "Cloud all over",
-    45: "Foggy", 48: "Fog that leaves ice", 51: "A little drizzle", 53: "Steady drizzle",
-    55: "Thick drizzle", 56: "A little drizzle that freezes", 57: "Thick drizzle that freezes",
-    61: "A little rain", 63: "Steady rain", 65: "Pouring rain", 66: "A little rain that freezes",
-    67: "Pouring rain that freezes", 71: "A little snow", 73: "Steady snow", 75: "Deep snow",
-    77: "Grains of snow", 80: "Short light rains", 81: "Repeated rains", 82: "Violent downpours",
-    85: "Short light snowfalls", 86: "Repeated thick snowfalls", 95: "Thunder and lightning",
-    96: "Thunder with some hail", 99: "Thunder with much hail",
+    0: "Clear sky", 1: "Mainly clear", 2: "Partly cloudy", 3: "Overcast",
+    45: "Fog", 48: "Depositing rime fog",
+    51: "Light drizzle", 53: "Moderate drizzle", 55: "Dense drizzle",
+    56: "Light freezing drizzle", 57: "Dense freezing drizzle",
+    61: "Slight rain", 63: "Moderate rain", 65: "Heavy rain",
+    66: "Light freezing rain", 67: "Heavy freezing rain",
+    71: "Slight snow fall", 73: "Moderate snow fall", 75: "Heavy snow fall", 77: "Snow grains",
+    80: "Slight rain showers", 81: "Moderate rain showers", 82: "Violent rain showers",
+    85: "Slight snow showers", 86: "Heavy snow showers",
+    95: "Thunderstorm", 96: "Thunderstorm with slight hail", 99: "Thunderstorm with heavy hail",
 }
 
 

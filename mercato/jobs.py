@@ -636,6 +636,18 @@ def seller_revenue_top_k_approx(spark: SparkSession, source_dir: str) -> DataFra
     return sketches.seller_revenue_top_k_approx(_t(spark, source_dir).order_items)
 
 
+# ---------------------------------------------------------------- days and rates
+
+def order_currency_gains(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return context.order_currency_gains(t.orders, t.order_items, t.currency_rates)
+
+
+def open_orders_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return logistics.open_orders_per_day(t.orders, t.order_items)
+
+
 # ---------------------------------------------------------------- API and layer checks
 
 def weather_category_distribution(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.calendar import month_start
 from mercato.functions.numbers import avg_double, pct, sum_decimal
+from mercato.operators.asof import last_known
 from mercato.operators.shares import add_share
 
 # USD per BRL assumed for days without a published rate.
@@ -162,6 +163,25 @@ def holidays_per_year(holidays: DataFrame) -> DataFrame:
             .orderBy("year"))
 
 
+def order_currency_gains(orders: DataFrame, items: DataFrame, rates: DataFrame) -> DataFrame:
+    """Value of each order's lines in USD at the last known rate on purchase and on delivery, and the difference.
+
+    Days without a rate, such as weekends, take that of the newest day before them.
+    """
+    value = items.groupBy("order_id").agg(F.sum("item_total").cast("decimal(16,2)").alias("items_value"))
+    dated = orders.select("order_id", F.col("order_purchase_date").alias("purchase"),
+                          F.to_date("order_delivered_customer_date").alias("delivery")).join(value, "order_id")
+    known = rates.select(F.col("rate_date").alias("day"), F.col("exchange_rate").alias("rate"))
+    days = dated.select(F.explode(F.array("purchase", "delivery")).alias("day"))
+    by_day = last_known(days, known, "day", "rate")
+    for on in ("purchase", "delivery"):
+        own = by_day.select(F.col("day").alias(on), F.col("rate").alias(f"{on}_rate"))
+        dated = dated.join(own, on, "left")
+    usd = lambda on: F.round(F.col("items_value") * F.col(f"{on}_rate"), 2).cast("decimal(16,2)").alias(f"usd_at_{on}")
+    return (dated.select("order_id", "items_value", "purchase_rate", "delivery_rate", usd("purchase"), usd("delivery"))
+            .withColumn("gain_usd", (F.col("usd_at_delivery") - F.col("usd_at_purchase")).cast("decimal(16,2)")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 ORDERS_BY_WEATHER_SQL = """
@@ -276,3 +296,15 @@ SELECT e.source, e.chunk, CAST(coalesce(p.failed_attempts, 0) AS BIGINT) AS fail
 FROM expected e LEFT JOIN per_chunk p ON e.source = p.source AND e.chunk = p.chunk
 WHERE e.chunk IS NOT NULL AND coalesce(p.successes, 0) = 0
 """
+
+
+ORDER_CURRENCY_GAINS_SQL = """
+WITH v AS (SELECT order_id, sum(item_total) AS items_value FROM silver_order_items GROUP BY order_id),
+d AS (SELECT v.*, CAST(o.order_purchase_timestamp AS DATE) AS bought, CAST(o.order_delivered_customer_date AS DATE) AS arrived
+      FROM silver_orders o JOIN v ON v.order_id = o.order_id),
+r AS (SELECT d.*, (SELECT max_by(exchange_rate, rate_date) FROM silver_currency_rates WHERE rate_date <= bought) AS purchase_rate,
+             (SELECT max_by(exchange_rate, rate_date) FROM silver_currency_rates WHERE rate_date <= arrived) AS delivery_rate FROM d),
+u AS (SELECT order_id, items_value, purchase_rate, delivery_rate,
+             round(items_value * purchase_rate, 2) AS at_purchase, round(items_value * delivery_rate, 2) AS at_delivery FROM r)
+SELECT *, at_delivery - at_purchase AS gain_usd FROM u
+"""

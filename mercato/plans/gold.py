@@ -26,21 +26,29 @@ CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_END = dt.date(2018, 12, 31)
 
 
+def _keyed(rows: DataFrame, natural: str, name: str, keys: DataFrame | None, source: DataFrame | None = None) -> DataFrame:
+    """``rows`` with surrogate key ``name``: the one that ``keys`` (``natural``, ``name``) gives, else the rank."""
+    return with_rank_key(rows, natural, name, source=source) if keys is None else rows.join(keys, natural, "left")
+
+
 # ---------------------------------------------------------------- dimensions
 
-def dim_geography(geolocation: DataFrame) -> DataFrame:
-    """One row per silver zip prefix with state name and macro-region."""
+def dim_geography(geolocation: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row per silver zip prefix with state name and macro-region.
+
+    This and the other dimensions take their surrogate keys from ``keys``, if given (see :func:`_keyed`).
+    """
     base = geolocation.select(
         "zip_code_prefix", "city", "state",
         state_name_of(F.col("state")).alias("state_name"),
         region_of(F.col("state")).alias("region"),
         "latitude", "longitude")
-    keyed = with_rank_key(base, "zip_code_prefix", "geography_key", source=geolocation)
+    keyed = _keyed(base, "zip_code_prefix", "geography_key", keys, geolocation)
     return keyed.select("geography_key", "zip_code_prefix", "city", "state", "state_name",
                         "region", "latitude", "longitude")
 
 
-def dim_customer(customers: DataFrame, geography: DataFrame) -> DataFrame:
+def dim_customer(customers: DataFrame, geography: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Customer dimension at customer_id grain with region and geography link."""
     geo = geography.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
                            "geography_key")
@@ -51,7 +59,7 @@ def dim_customer(customers: DataFrame, geography: DataFrame) -> DataFrame:
                     F.col("customer_state").alias("state"),
                     region_of(F.col("customer_state")).alias("region"),
                     "geography_key"))
-    keyed = with_rank_key(base, "customer_id", "customer_key", source=customers)
+    keyed = _keyed(base, "customer_id", "customer_key", keys, customers)
     return keyed.select("customer_key", "customer_id", "customer_unique_id", "zip_code_prefix",
                         "city", "state", "region", "geography_key")
 
@@ -82,7 +90,7 @@ def sellers_with_several_deals(deals: DataFrame) -> DataFrame:
 
 
 def dim_seller(sellers: DataFrame, geography: DataFrame, deals: DataFrame,
-               leads: DataFrame) -> DataFrame:
+               leads: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Seller dimension with region, geography link and marketing origin; one row per seller."""
     geo = geography.select(F.col("zip_code_prefix").alias("seller_zip_code_prefix"),
                            "geography_key")
@@ -97,7 +105,7 @@ def dim_seller(sellers: DataFrame, geography: DataFrame, deals: DataFrame,
                     "geography_key",
                     F.col("deals").isNotNull().alias("is_from_marketing"),
                     "lead_origin", "lead_won_date"))
-    keyed = with_rank_key(base, "seller_id", "seller_key", source=sellers)
+    keyed = _keyed(base, "seller_id", "seller_key", keys, sellers)
     return keyed.select("seller_key", "seller_id", "zip_code_prefix", "city", "state", "region",
                         "geography_key", "is_from_marketing", "lead_origin", "lead_won_date")
 
@@ -112,7 +120,7 @@ def size_band(volume) -> F.Column:
             .when(volume < 10000, "Medium").otherwise("Large"))
 
 
-def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
+def dim_product(products: DataFrame, translation: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Product dimension with English category (case-insensitive match) and bands."""
     tr = translation.select(F.col("product_category_name").alias("_pt_lower"),
                             F.col("product_category_name_english").alias("_en"))
@@ -124,7 +132,7 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
                     "product_weight_g", "product_volume_cm3",
                     weight_band(F.col("product_weight_g")).alias("weight_category"),
                     size_band(F.col("product_volume_cm3")).alias("size_category")))
-    keyed = with_rank_key(base, "product_id", "product_key", source=products)
+    keyed = _keyed(base, "product_id", "product_key", keys, products)
     return keyed.select("product_key", "product_id", "product_category_pt", "product_category_en",
                         "product_weight_g", "product_volume_cm3", "weight_category",
                         "size_category")
@@ -378,8 +386,8 @@ def seller_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
         F.min("order_purchase_date").alias("first_order_date"))
 
 
-def bridge_marketing_funnel(leads: DataFrame, deals: DataFrame, seller_dim: DataFrame,
-                            items: DataFrame, orders: DataFrame) -> DataFrame:
+def bridge_marketing_funnel(leads: DataFrame, deals: DataFrame, seller_dim: DataFrame, items: DataFrame,
+                            orders: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Every lead linked to its deal, signed seller and that seller's sales."""
     d = deals.select("mql_id", "won_date", "business_segment", "lead_type",
                      "declared_monthly_revenue", "seller_id", F.lit(True).alias("_deal"))
@@ -397,7 +405,7 @@ def bridge_marketing_funnel(leads: DataFrame, deals: DataFrame, seller_dim: Data
         F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
         F.coalesce("total_revenue", F.lit(0)).cast("decimal(14,2)").alias("total_revenue"),
         "first_order_date")
-    keyed = with_rank_key(out, "mql_id", "funnel_key")
+    keyed = _keyed(out, "mql_id", "funnel_key", keys)
     return keyed.select("funnel_key", *out.columns)
 
 

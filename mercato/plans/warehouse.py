@@ -111,7 +111,7 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str, names=None,
     def land(name: str) -> str:
         raw = with_descriptions(bronze_frame(read_extract(spark, source_dir, name), name), BRONZE, name)
         return publish(raw, root, BRONZE, name, version)
-    return _concurrently({name: (lambda n=name: land(n))
+    return concurrently({name: (lambda n=name: land(n))
                           for name in names or list(EXTRACTS) + [PAYLOADS]})
 
 
@@ -185,7 +185,7 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
     bronze = load_bronze(spark, source_dir, root, version=version)
     from_bronze = Tables(spark, source_dir, raw_reader=lambda n: _bronze_text(spark, bronze[n], n))
     gaps = api_gaps(from_bronze.payloads)
-    silver_paths = _concurrently({
+    silver_paths = concurrently({
         name: (lambda n=name: publish_silver(from_bronze, root, n, version, gaps)) for name in SILVER_KEYS})
     t = Tables(spark, source_dir, raw_reader=from_bronze.raw,
                silver_reader=lambda name: _read(spark, silver_paths[name]))
@@ -194,7 +194,7 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
     # Tables of one stage depend only on earlier stages, so a stage runs as
     # concurrent Spark jobs; each built table replaces the lazy plan on ``t``.
     for group in GOLD_STAGES:
-        built = _concurrently({name: (lambda n=name: publish_gold(getattr(t, n), root, n, version)) for name in group})
+        built = concurrently({name: (lambda n=name: publish_gold(getattr(t, n), root, n, version)) for name in group})
         gold_paths |= built
         for name, path in built.items():
             setattr(t, name, _read(spark, path))
@@ -209,7 +209,7 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str) -> D
         _count_row(spark, layer, name, path) for layer, paths in layers for name, path in paths.items()])
 
 
-def _concurrently(tasks: dict) -> dict:
+def concurrently(tasks: dict) -> dict:
     """Run independent callables as concurrent Spark jobs; name -> result, in order."""
     with ThreadPoolExecutor(max_workers=CONCURRENT_BUILDS) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
