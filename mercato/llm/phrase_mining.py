@@ -46,6 +46,8 @@ class Block:
     def __init__(self, texts: list[str], languages: list[str]):
         points = np.frombuffer("\n".join(texts).encode("utf-32-le"), np.uint32)
         self.points = points + (points - np.uint32(65) < 26).astype(np.uint32) * np.uint32(32)
+        self.points[points == ord("\t")] = ord(" ")
+        self.lowered = self.points.tobytes().decode("utf-32-le")
         kinds = _KINDS.take(np.minimum(self.points, 127))
         inside = np.zeros(len(points) + 2, np.int8)
         inside[1:-1] = kinds == _WORD
@@ -87,7 +89,7 @@ class Block:
         if differs.any():
             seen: dict[str, int] = {}
             for word in np.flatnonzero(differs).tolist():
-                same[word] = len(first) + seen.setdefault(self.text(word, 1), len(seen))
+                same[word] = len(first) + seen.setdefault(self.lowered[self.starts[word]:self.stops[word]], len(seen))
         return same
 
     def phrases(self, longest: int) -> Iterator[Phrases]:
@@ -105,10 +107,14 @@ class Block:
             so_far, own = _placed(same, at, so_far), _placed(own[at] * _BASE + self.hashes[at + words - 1], at, own)
             yield Phrases(words, at[first], counts, _mixed(own[at[first]]))
 
-    def text(self, first: int, words: int) -> str:
-        """``words`` words from number ``first`` on, separated by one space each."""
-        return " ".join(self.points[a:b].tobytes().decode("utf-32-le")
-                        for a, b in zip(self.starts[first:first + words], self.stops[first:first + words]))
+    def texts(self, first: np.ndarray, words: int) -> list[str]:
+        """The ``words`` words from each number in ``first`` on, separated by one space each."""
+        starts, stops = self.starts[first], self.stops[first + words - 1]
+        found = [self.lowered[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
+        spaces = sum((self.starts[first + k] - self.stops[first + k - 1] for k in range(1, words)), np.zeros(len(first), int))
+        for wide in np.flatnonzero(spaces >= words).tolist():
+            found[wide] = re.sub("  +", " ", found[wide])
+        return found
 
 
 def _placed(values: np.ndarray, at: np.ndarray, like: np.ndarray) -> np.ndarray:
@@ -176,7 +182,7 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
                 kept = np.flatnonzero(shared.value[own >> 6] >> (own & 63) & 1)
                 first = found.first[kept]
                 yield _phrase_rows([block.languages[x] for x in block.language[first].tolist()],
-                                   [block.text(x, found.words) for x in first.tolist()], found.words, found.counts[kept])
+                                   block.texts(first, found.words), found.words, found.counts[kept])
 
     return (texts.mapInArrow(counted, "lang string, phrase string, words int, n long")
             .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0)))

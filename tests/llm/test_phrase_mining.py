@@ -65,7 +65,7 @@ def test_colliding_fingerprints(monkeypatch):
 
 
 def _counts(block):
-    return {block.text(first, p.words): n for p in block.phrases(3) for first, n in zip(p.first.tolist(), p.counts.tolist())}
+    return {text: n for p in block.phrases(3) for text, n in zip(block.texts(p.first, p.words), p.counts.tolist())}
 
 
 def test_empty_table(spark):
