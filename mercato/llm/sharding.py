@@ -7,19 +7,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.frames import given, stored
+from mercato.llm.frames import given, numbered_within, stored
 
 ROWS_PER_RANGE = 1_000_000  # rows that one task sorts
 SAMPLES_PER_RANGE = 32
+ROW_BITS = 24  # of a sort key; the bits above them tell its group
+PIECES = 8  # in which the rows of a shard are numbered
 
 
 def sort_key(group: Column, row: Column) -> Column:
     """A key that puts rows of one ``group`` side by side, and among them the ``row`` values.
 
-    The upper 40 bits are a hash of the group, the lower 24 one of the row, so
+    The upper 40 bits are a hash of the group, the lower ``ROW_BITS`` one of the row, so
     a range boundary may fall inside a group that outgrows a shard.
     """
-    low = (1 << 24) - 1
+    low = (1 << ROW_BITS) - 1
     return (F.xxhash64(group).bitwiseAND(F.lit(~low))
             .bitwiseOR(F.xxhash64(row).bitwiseAND(F.lit(low))))
 
@@ -29,7 +31,9 @@ def shard_by_size(rows: DataFrame, key: str, size: str, shards: int) -> DataFram
 
     Rows are taken in order of ``key`` (a long), and shard boundaries fall where
     the running sum of ``size`` (a positive long) passes equal shares of the
-    total, so shards differ by about one row's size.  To sum in parallel, keys
+    total, so shards differ by about one row's size.  A group of keys that differ in
+    the lowest ``ROW_BITS`` bits only stays in one shard, if it is no larger than a shard: the one
+    in whose share its middle falls.  To sum in parallel, keys
     are sampled in proportion to size, their quantiles cut the rows into ranges,
     and a range that turned out overfull is subdivided: equal keys can't be
     told apart by a boundary, but can be dealt out.  An empty table stays empty.
@@ -58,20 +62,22 @@ def shard_by_size(rows: DataFrame, key: str, size: str, shards: int) -> DataFram
     found = found.withColumn("range", _range_of(splitters, parts)("key", "spread"))
 
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (found.groupBy("range").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("held"))
-              .select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
-                      F.coalesce(F.sum("held").over(before), F.lit(0)).alias("size_before")))
+    starts = (found.groupBy("range").agg(F.sum("size").alias("held"))
+              .select("range", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("size_before")))
     inside = Window.partitionBy("range").orderBy("key", "row")
     upto = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    # The shard in whose share the middle of the row falls.
-    shard = F.expr(f"int(((size_before + upto) * 2 - size) * {shards} div {max(2 * total, 1)})")
-    placed = stored(found.withColumns({"upto": upto, "place": F.row_number().over(inside) - 1})
-                    .join(starts, "range")
-                    .select("given", (F.col("place") + F.col("rows_before")).alias("place"),
-                            F.least(shard, F.lit(shards - 1)).alias("shard")), "sharded")
-    first = placed.groupBy("shard").agg(F.min("place").alias("first"))
-    return (placed.join(F.broadcast(first), "shard")  # at most a row for each shard
-            .select("given.*", "shard", (F.col("place") - F.col("first")).cast("long").alias("slot")))
+    # The shard in whose share the middle of the row, or below that of its group, falls.
+    home = lambda middle_twice: F.least(F.expr(f"int(({middle_twice}) * {shards} div {max(2 * total, 1)})"), F.lit(shards - 1))
+    placed = stored(found.withColumn("upto", upto).join(starts, "range")
+                    .select("given", "row", "size", F.shiftright("key", ROW_BITS).alias("group"),
+                            (F.col("size_before") + F.col("upto") - F.col("size")).alias("start"),
+                            home("(size_before + upto) * 2 - size").alias("shard")), "sharded")
+    torn = (placed.groupBy("group").agg(F.min("shard").alias("low"), F.max("shard").alias("high"), F.min("start").alias("start"),
+                                        F.sum("size").alias("size"))
+            .filter((F.col("low") < F.col("high")) & (F.col("size") * shards <= total))
+            .select("group", home("start * 2 + size").alias("own")))
+    whole = stored(placed.join(torn, "group", "left").select("given", "row", F.coalesce("own", "shard").alias("shard")), "sharded")
+    return numbered_within(whole, "shard", ["row"], "slot", PIECES).select("given.*", "shard", "slot")
 
 
 def _range_of(splitters: np.ndarray, parts: np.ndarray):

@@ -36,6 +36,20 @@ def test_sizes_and_slots(spark, hot):
         assert len({r.shard for r in found if r.text == "copy"}) <= 6
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    """Also those at a boundary, and those beside a row that is larger than a shard."""
+    rows = [(i, f"text {i % 60}", 20) for i in range(3000)] + [(3000, "large", 4000)]
+    df = spark.createDataFrame(rows, "id long, text string, size long").withColumn("key", sort_key(F.col("text"), F.col("id")))
+    found = shard_by_size(df, "key", "size", 20).collect()
+    homes = defaultdict(set)
+    for row in found:
+        homes[row.text].add(row.shard)
+    assert len(found) == len(rows) and all(len(own) == 1 for own in homes.values())
+    for own in _shards(found).values():
+        assert sorted(r.slot for r in own) == list(range(len(own)))
+        assert sum(r.size for r in own if r.text != "large") <= 64_000 / 20 + 1000
+
+
 def test_odd_rows(spark):
     columns = "key long, size long, shard string, slot string, _range string, _row string, _spread string"
     same = [(5, 20) + ("made up",) * 5] * 40 + [(None, 20) + (None,) * 5] * 2
