@@ -17,10 +17,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.frames import stored
+from mercato.llm.frames import given, stored
 
 #: Letters that a character may stand for.
 LOOK_ALIKES = {
@@ -43,6 +44,12 @@ USUAL = 5
 _APART, _GAP = r"(?:[^\W_]|[@$!|+€*])(?![^\s.,;:?!\-_*\"')\]])", r"(?:[.,;:?!\-_*]*\s+|[.\-_*])"
 _SPACED = re.compile(rf"(?<![^\s\"'(\[]){_APART}(?>{_GAP}{_APART}){{2,}}+(?=[.,;:?!\-_*\"')\]]*(?!\S))")
 _NEXT = re.compile(rf"({_APART})(?:{_GAP}|$)")
+#: A text with a byte for each character, x for letters and digits: finds two of them that stand apart, and does so fast.
+_BY_KIND = bytes(ord("x") if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
+_CONTINUED = bytes(range(128, 192))  # all bytes of a character but its first
+_TWO_APART, _ALL_APART = re.compile(b" x +x "), re.compile(b" +x(?: +x)+ +")
+_WIDE_SPACES = [c for c in map(chr, range(128, 0x3001)) if c.isspace()]
+DISGUISES = 1_000_000  # that executors may hold (about 150 MB); beyond it they are joined to the documents
 
 
 def _as_written(word: str) -> str:
@@ -51,8 +58,16 @@ def _as_written(word: str) -> str:
 
 
 def _runs(text: str) -> list[str]:
-    """Runs of characters set apart in ``text``, with a space between any two."""
-    return [" ".join(_NEXT.findall(run[0])) for run in _SPACED.finditer(text)]
+    """Runs of characters set apart in ``text``, two of them letters or digits, with a space between any two."""
+    for space in _WIDE_SPACES:
+        if space in text:
+            text = text.replace(space, " ")
+    kinds = b" " + text.encode().translate(_BY_KIND, _CONTINUED) + b" "
+    if not _TWO_APART.search(kinds):
+        return []
+    # Two more characters on either side tell whether what stands there is a longer word.
+    places = [text[max(m.start() - 3, 0):m.end() + 1] for m in _ALL_APART.finditer(kinds)]
+    return [" ".join(_NEXT.findall(run[0])) for place in places for run in _SPACED.finditer(place)]
 
 
 def written_words(text: str) -> set[str]:
@@ -61,31 +76,24 @@ def written_words(text: str) -> set[str]:
     return {*map(_as_written, set(text.split())), *_runs(text)} - {""}
 
 
-def word_counts(docs: DataFrame, text_col: str = "text", held: int = 200_000) -> DataFrame:
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(seen, n): how often ``docs`` have each word as written."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter[str] = Counter()
-        runs: Counter[str] = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                text = (text or "").lower()
-                words.update(text.split())
-                runs.update(_runs(text))
-                if len(words) + len(runs) > held:
-                    yield _batch(words, runs)
-                    words.clear()
-                    runs.clear()
-        yield _batch(words, runs)
-
-    def _batch(words: Counter[str], runs: Counter[str]) -> pa.RecordBatch:
-        total = runs.copy()
-        for word, n in words.items():
-            total[_as_written(word)] += n
-        del total[""]
-        return pa.record_batch([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], names=["seen", "n"])
-
-    return docs.select(text_col).mapInArrow(counted, "seen string, n long").groupBy("seen").agg(F.sum("n").alias("n"))
+            texts = [(text or "").lower() for text in batch.column(0).to_pylist()]
+            words = pc.utf8_split_whitespace(pa.array(texts, pa.large_string())).flatten().value_counts()
+            runs = pa.array([run for text in texts for run in _runs(text)], pa.large_string()).value_counts()
+            for found in (words, runs):
+                yield pa.record_batch([found.field("values").cast(pa.string()), found.field("counts")], names=["seen", "n"])
+
+    @F.arrow_udf("string")
+    def as_written(seen: pa.Array) -> pa.Array:
+        return pa.array(map(_as_written, seen.to_pylist()), pa.string())
+
+    total = F.sum("n").alias("n")
+    return (docs.select(text_col).mapInArrow(counted, "seen string, n long").groupBy("seen").agg(total)
+            .select(as_written("seen").alias("seen"), "n").filter("seen != ''").groupBy("seen").agg(total))
 
 
 def letter_counts(words: DataFrame) -> DataFrame:
@@ -151,10 +159,22 @@ def decode(seen: str, count: Callable[[str], int]) -> str:
 
 
 def _letters_needed(seen: str) -> set[str]:
-    """The letters whose counts ``decode`` asks for."""
-    asked: set[str] = set()
-    decode(seen, lambda letters: asked.add(letters) or 0)
-    return asked
+    """The letters whose counts ``decode`` may ask for, by the same steps without their costs."""
+    states, last = {"  "}, ""
+    asked = set(states)
+    for character in seen:
+        if character == " ":
+            asked.update(state + " " for state in states)
+            states.add("  ")
+            continue
+        options = LOOK_ALIKES.get(character, "") + (character if character.isalpha() else "")
+        longer = {state + c for state in states for c in options}
+        after = {letters[1:] for letters in longer}
+        asked |= longer | after
+        if character == last or not character.isalpha():
+            after |= states
+        states, last = after, character
+    return asked.union(state + " " for state in states)
 
 
 def _hidden(seen: str, rare: bool, bare_known: bool) -> bool:
@@ -186,7 +206,7 @@ def restored_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     plain = signed.select("seen", F.array("bare").alias("words"))
     judged = (counts.select("seen", (~usual).alias("rare")).join(plain.select("seen", F.lit(True).alias("known")), "seen", "left")
               .filter(hidden_word("seen", "rare", F.coalesce("known", F.lit(False)))))
-    parts = max(1, math.ceil(different / WORDS_PER_PART))
+    parts = max(math.ceil(different / WORDS_PER_PART), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     hidden = judged.select("seen", F.pmod(F.xxhash64("seen"), F.lit(parts)).alias("part"))
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +268,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     The character model counts all of ``docs``, in tables.  The linear model is fitted on at most
     ``fit_rows`` labelled documents and the ``fit_words`` words that tell most about
     them.  Texts without words, NULL ones included, score the model's base rate;
-    without labels that is a half.  A column ``toxicity`` of ``docs`` is replaced.
+    without labels that is a half.  Texts may be of any length, and repeated rows score the same.  A column ``toxicity`` of ``docs`` is replaced.
     """
     context = docs.sparkSession.sparkContext
     restored = stored(restored_words(docs, text_col), "toxicity-restored")
@@ -295,21 +315,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     weights, bias = fit_linear(row[picked], word[picked], toxic, len(chosen), penalty=3e-5)
     weight = {word: float(w) for word, w in zip(chosen, weights) if w}
 
-
     @F.arrow_udf("boolean")
     def weighs(seen: pa.Array, words: pa.Array) -> pa.Array:
         return pa.array([s in weight or any(w in weight for w in own) for s, own in zip(seen.to_pylist(), words.to_pylist())])
 
     # Only disguises of words that weigh something matter from here on.
-    disguises = context.broadcast(_by_writing(restored.filter(weighs("seen", "words"))))
+    heavy = stored(restored.filter(weighs("seen", "words")), "toxicity-disguises")
+    few = heavy.count() <= DISGUISES
+    disguises = context.broadcast(_by_writing(heavy) if few else {})
 
     behind: dict[str, tuple[str, ...]] = {}  # words that weigh something, by a word as it stands in a text
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        known, found = disguises.value, []
-        for text in texts.to_pylist():
+    def score(texts: pa.Array, owns: pa.Array) -> pa.Array:
+        found = []
+        for text, own in zip(texts.to_pylist(), owns.to_pylist()):
             text = (text or "").lower()
+            known = disguises.value if own is None else {d["seen"]: d["words"] for d in own}
             words = set(text.split())
             if len(behind) > 300_000:
                 behind.clear()
@@ -319,4 +341,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             found.append(bias + sum(weight.get(w, 0.0) for w in own))
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(found, float), -30, 30))))
 
-    return docs.drop("toxicity").withColumn("toxicity", score(F.col(text_col)))
+    disguise = "array<struct<seen:string,words:array<string>>>"
+    if few:
+        return docs.drop("toxicity").withColumn("toxicity", score(F.col(text_col), F.lit(None).cast(disguise)))
+    rows = stored(docs.select(given(docs), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row")), "toxicity-rows")
+    own = (rows.select("row", F.explode(written("text")).alias("seen")).join(heavy, "seen")
+           .groupBy("row").agg(F.collect_list(F.struct("seen", "words")).alias("own")))
+    scored = rows.join(own, "row", "left").select("given", score("text", F.coalesce("own", F.array().cast(disguise))).alias("toxicity"))
+    return scored.select(*[F.col("given").getField(c).alias(c) for c in docs.columns if c != "toxicity"], "toxicity")

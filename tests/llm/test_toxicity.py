@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 import pytest
 
-from mercato.llm.toxicity import letter_counts, plain_words, restored_words, score_toxicity, word_counts, written_words
+from mercato.llm import toxicity
+from mercato.llm.toxicity import decode, letter_counts, plain_words, restored_words, score_toxicity, word_counts, written_words
 
 NASTY = ["grumbler", "blister", "snotface", "wretched"]  # made-up insults
 
@@ -89,11 +91,25 @@ def test_letters_are_counted_exactly_in_any_script(spark):
 
 def test_words_are_counted_across_batches(spark):
     docs = spark.createDataFrame([("ta, re ta",), ("(TA) r e m i",), (None,), ("taaaaaaa",)], "text string").coalesce(1)
-    for held in (0, 200_000):
-        found = {r.seen: r.n for r in word_counts(docs, held=held).collect()}
+    for rows in ("1", "1000"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+        found = {r.seen: r.n for r in word_counts(docs).collect()}
         assert found == {"ta": 3, "re": 1, "r": 1, "e": 1, "m": 1, "i": 1, "r e m i": 1, "taaa": 1}
 
 
+def test_runs_are_those_of_a_search_through_the_whole_text():
+    rng = random.Random(2)
+    signs = "aabé1中 $!*.-,()\"'\n\t\u00a0\u2003    "
+    seen = 0
+    for _ in range(30_000):
+        text = "".join(rng.choices(signs, k=rng.randint(0, 25)))
+        plain = [" ".join(toxicity._NEXT.findall(run[0])) for run in toxicity._SPACED.finditer(text)]
+        plain = [run for run in plain if sum(c.isalnum() for c in run) > 1]
+        assert [run for run in toxicity._runs(text) if sum(c.isalnum() for c in run) > 1] == plain, repr(text)
+        seen += len(plain)
+    assert seen > 1000
+
+
 def test_unseen_labels_are_predicted(spark, vocabulary):
     rows = _corpus(vocabulary)
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
@@ -103,6 +119,52 @@ def test_unseen_labels_are_predicted(spark, vocabulary):
     assert np.mean(right) >= 0.98
 
 
+def test_disguises_beyond_what_executors_hold(spark, vocabulary, monkeypatch):
+    rows = _corpus(vocabulary)
+    docs = spark.createDataFrame([(*r[:2], "made up") for r in rows] + [(0, None, "made up")], "doc_id long, text string, row string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows if i % 5], "doc_id long, toxic int")
+    held = sorted(map(tuple, score_toxicity(docs, labels).fillna("").collect()))
+    monkeypatch.setattr(toxicity, "DISGUISES", 0)
+    assert sorted(map(tuple, score_toxicity(docs, labels).fillna("").collect())) == held
+
+
+def test_decoding_against_every_reading():
+    """The decoder's costs must be the least over all ways to read a short word."""
+    rng = random.Random(4)
+    letters = {}
+    count = lambda of: letters.setdefault(of, rng.randint(0, 50))
+    for seen in ("1d", "b@d", "$a", "aa", "a-b", "4.1", "s1l", "ee3", "x!", "*a"):
+        readings = _readings(seen, count)
+        assert decode(seen, count) in {text for text, cost in readings.items() if cost < min(readings.values()) + 1e-9}, seen
+        asked = set()
+        decode(seen, lambda of: asked.add(of) or 0)
+        assert asked <= toxicity._letters_needed(seen)
+
+
+def _readings(seen, count):
+    """The least cost of each plain text that ``seen`` may stand for, by trying all."""
+    follows = lambda state, c: math.log((count(state) + 0.1 * toxicity.LETTERS) / (count(state + c) + 0.1))
+    end = len(seen.rstrip("!*+|"))
+    found = {}
+
+    def read(at, text, paid):
+        state = ("  " + text)[-2:]
+        if at == len(seen):
+            found[text] = min(found.get(text, math.inf), paid + follows(state, " "))
+            return
+        c, last = seen[at], seen[at - 1] if at else ""
+        for option in toxicity.LOOK_ALIKES.get(c, ""):
+            read(at + 1, text + option, paid + toxicity.ALIKE_COST + follows(state, option))
+        if c.isalpha():
+            read(at + 1, text + c, paid + follows(state, c))
+        if c == last or not c.isalpha():
+            read(at + 1, text, paid + (toxicity.REPEAT_COST if c == last else
+                                       toxicity.SEPARATOR_COST if c in ".-_" or at >= end else toxicity.FILLER_COST))
+
+    read(0, "", 0.0)
+    return found
+
+
 def test_odd_rows(spark, odd_documents):
     docs = odd_documents("toxicity", "_id", "_toxic", "_text")
     labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1), (2, None), (8, 0)], "doc_id long, toxic int")
