@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -16,19 +16,17 @@ from pyspark.sql import functions as F
 
 from mercato.llm.text_pieces import character_classes, piece_starts
 
-STEP = 1_000_000  # characters, and tokens, that are worked on at a time
-KNOWN_PIECES = 300_000  # whose ids a worker keeps
+STEP = 250_000  # characters, and tokens, that are worked on at a time
+KNOWN_PIECES = 150_000  # whose ids a worker keeps
 
 
 class BytePairs:
     """Encodes and decodes with the ranks of a vocabulary: lines of a token in base64 and its rank, which is its id."""
 
     def __init__(self, ranks: bytes, classes: np.ndarray):
-        ranked = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-        self.classes = classes
-        # Its pattern takes each piece whole, as the pieces are cut here.
-        self.merging = tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=ranked, special_tokens={})
+        self.ranks, self.classes = ranks, classes
         self.ids = lru_cache(KNOWN_PIECES)(self._ids)
+        ranked = self._ranked()
         tokens = [b""] * (max(ranked.values()) + 1)
         for token, rank in ranked.items():
             tokens[rank] = token
@@ -36,6 +34,14 @@ class BytePairs:
         self.places = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(tokens), np.uint8)
 
+    def _ranked(self) -> dict[bytes, int]:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines()) if token}
+
+    @cached_property
+    def merging(self) -> tiktoken.Encoding:
+        """Merges bytes.  Its pattern takes each piece whole, as the pieces are cut here; workers that only decode do without."""
+        return tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=self._ranked(), special_tokens={})
+
     def _ids(self, piece: str) -> bytes:
         """Ids of ``piece``: its neighbouring bytes are merged, lowest rank first, then leftmost."""
         return np.array(self.merging.encode_ordinary(piece), "<u4").tobytes()

@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import islice
 from operator import itemgetter
 
@@ -57,6 +58,10 @@ def _as_written(word: str) -> str:
     return _LONG_RUN.sub(r"\1\1\1", word.strip(_EDGES))
 
 
+#: For words that recur from text to text.
+_known_writing = lru_cache(100_000)(_as_written)
+
+
 def _runs(text: str) -> list[str]:
     """Runs of characters set apart in ``text``, two of them letters or digits, with a space between any two."""
     for space in _WIDE_SPACES:
@@ -73,7 +78,7 @@ def _runs(text: str) -> list[str]:
 def written_words(text: str) -> set[str]:
     """The different words of ``text`` as written, in lower case.  A run of characters set apart is also a word."""
     text = text.lower()
-    return {*map(_as_written, set(text.split())), *_runs(text)} - {""}
+    return {*map(_known_writing, set(text.split())), *_runs(text)} - {""}
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
