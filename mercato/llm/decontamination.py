@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -18,16 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.frames import stored, with_results
+from mercato.llm.frames import with_results
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 400_000  # of benchmark text in one automaton, which then takes some 200 MB at most
+HELD_BYTES = 64_000_000  # of documents that pass through one automaton before the next is built
 
 # A-Z to a-z; digits, a-z and all bytes of other scripts stay; the rest separates words.
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
-                    ("spans", _SPANS), ("marks", pa.binary())])
+                    ("spans", _SPANS)])
 
 
 class PassageFinder:
@@ -79,23 +80,43 @@ def hit_spans(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
 _finders: dict[str, PassageFinder] = {}
 
 
-def _scan(passages: Broadcast, name: str, window: int):
-    """Column function (text, marks so far, items so far) that adds what one automaton finds."""
-
-    @F.arrow_udf("n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>, marks binary")
-    def scan(texts: pa.Array, marks: pa.Array, items: pa.Array) -> pa.Array:
-        if name not in _finders:  # kept for the tasks that follow in this Python worker
-            _finders.clear()
-            _finders[name] = PassageFinder(passages.value, window)
-        rows = []
-        for text, mark, known in zip(texts.cast(pa.binary()).to_pylist(), marks.to_pylist(), items.to_pylist()):
-            text = text or b""
-            size, hit, found = _finders[name].find(text)
-            if mark:
-                hit |= np.unpackbits(np.frombuffer(mark, np.uint8), count=size).astype(bool)
-            rows.append({"n_words": size, "n_hit": int(hit.sum()), "items": sorted(found.union(known or ())),
-                         "spans": hit_spans(text, hit), "marks": np.packbits(hit).tobytes() if hit.any() else None})
-        return pa.array(rows, _FOUND)
+def _finder(name: str, passages: Broadcast, window: int) -> PassageFinder:
+    """The automaton of a block, kept until another one is asked for, also for the tasks that follow in this worker."""
+    if name not in _finders:
+        _finders.clear()
+        _finders[name] = PassageFinder(passages.value, window)
+    return _finders[name]
+
+
+def _held(batches: Iterator[pa.Array], size: int) -> Iterator[list[bytes]]:
+    """Texts of batches in a row, at least ``size`` bytes at a time."""
+    texts, held = [], 0
+    for batch in batches:
+        texts += [text or b"" for text in batch.cast(pa.binary()).to_pylist()]
+        held += batch.nbytes
+        if held >= size:
+            yield texts
+            texts, held = [], 0
+    if texts:
+        yield texts
+
+
+def _scan(blocks: list[tuple[str, Broadcast]], window: int):
+    """Column function of a text: what the automata of all blocks find in it."""
+
+    @F.arrow_udf("n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _held(batches, HELD_BYTES if len(blocks) > 1 else 0):
+            found = [None] * len(texts)
+            for name, passages in blocks:
+                finder = _finder(name, passages, window)
+                for at, text in enumerate(texts):
+                    size, hit, items = finder.find(text)
+                    if found[at]:
+                        hit, items = hit | found[at][1], items | found[at][2]
+                    found[at] = size, hit, items
+            yield pa.array([{"n_words": size, "n_hit": int(hit.sum()), "items": sorted(items), "spans": hit_spans(text, hit)}
+                            for text, (size, hit, items) in zip(texts, found)], _FOUND)
 
     return scan
 
@@ -111,18 +132,20 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     items without words or without an id find nothing.  Columns of ``docs`` with
     the results' names are replaced.
 
-    A benchmark of more than ``BLOCK_BYTES`` is cut into blocks, each an
-    automaton for a scan of its own.
+    Repeated rows are each judged alike, and texts of any length are scanned whole.
+
+    The documents are read once, whatever the size of the benchmark.  One of more
+    than ``BLOCK_BYTES`` is cut into blocks with an automaton each, so that memory
+    stays bounded; tasks then hold ``HELD_BYTES`` of text and pass it through one
+    automaton after another.
     """
     spark = docs.sparkSession
     items = benchmark.filter(F.col(item_col).isNotNull() & F.col("text").isNotNull()).select(
         F.col(item_col).cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
-    blocks = 1 + int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    found = docs.withColumn("_found", F.lit(None).cast("struct<items: array<string>, marks: binary>"))
-    for block in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
-        scan = _scan(spark.sparkContext.broadcast([(r.item, bytes(r.text)) for r in own]), uuid.uuid4().hex, window)
-        found = found.withColumn("_found", scan(F.col(text_col), F.col("_found.marks"), F.col("_found.items")))
-        if blocks > 1:
-            found = stored(found, "passages")
+    n_blocks = 1 + int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    blocks = []
+    for block in range(n_blocks):
+        own = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()
+        blocks.append((uuid.uuid4().hex, spark.sparkContext.broadcast([(r.item, bytes(r.text)) for r in own])))
+    found = docs.withColumn("_found", _scan(blocks, window)(F.col(text_col)))
     return with_results(found, "_found", ["n_words", "n_hit", "items", "spans"])

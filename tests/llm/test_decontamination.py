@@ -60,6 +60,19 @@ def test_equals_plain_search(spark, monkeypatch, block):
         assert got == _plain(docs[row.doc_id], items, 4), docs[row.doc_id]
 
 
+def test_large_benchmark_needs_one_pass(spark):
+    """Several automata of real size: every item is found, and the documents are read once."""
+    word = lambda item, at: f"w{(item * 7919 + at * 104729) % 1_000_003}"
+    items = [(f"i{n:05}", " ".join(word(n, at) for at in range(40))) for n in range(4000)]
+    assert sum(len(text) for _, text in items) > 2 * decontamination.BLOCK_BYTES
+    texts = [(n, f"start {text[:200].upper()} end") for n, (_, text) in enumerate(items)] + [(-1, "start and end"), (-2, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = find_benchmark_passages(docs, spark.createDataFrame(items, "item_id string, text string"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    got = {r.doc_id: r["items"] for r in found.collect()}
+    assert got == {n: [item] for n, (item, _) in enumerate(items)} | {-1: [], -2: []}
+
+
 def test_spans_point_into_the_original():
     text = "Olá! 😀 (What is\tthe CAPITAL of France?) Paris."
     finder = PassageFinder([("q", b"what is the capital of france")])
