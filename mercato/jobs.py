@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.publish import publish, warehouse_root
-from mercato.plans import (catalog, context, customers, descriptions, gold, logistics, marketing, payments,
+from mercato.plans import (catalog, context, cube, customers, descriptions, gold, logistics, marketing, payments,
                            quality, reviews, sales, sellers, silver, sketches, warehouse)
 from mercato.plans.tables import Tables
 from mercato.sources.raw import EXTRACTS
@@ -621,6 +621,10 @@ def daily_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.daily_orders_stream(spark, source_dir, warehouse_root(spark))
 
 
+def seller_sales_bursts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.seller_sales_bursts_stream(spark, source_dir, warehouse_root(spark))
+
+
 # ---------------------------------------------------------------- approximate reports
 
 def monthly_unique_buyers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -636,6 +640,35 @@ def seller_revenue_top_k_approx(spark: SparkSession, source_dir: str) -> DataFra
     return sketches.seller_revenue_top_k_approx(_t(spark, source_dir).order_items)
 
 
+# ---------------------------------------------------------------- sellers and buyers over time
+
+def _stored_gold(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a gold table beside the star schema; its grouping makes its key unique."""
+    return spark.read.parquet(publish(df, warehouse_root(spark), "gold", name))
+
+
+def seller_rolling_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return sellers.seller_rolling_revenue(t.orders, t.order_items)
+
+
+def seller_record_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return sellers.seller_record_at_purchase(t.orders, t.order_items, t.reviews)
+
+
+def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return _stored_gold(spark, gold.dim_customer_history(t.orders, t.customers), "dim_customer_history")
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the cells with their buyers' sketches, and the cube that follows from them."""
+    t = _t(spark, source_dir)
+    cells = _stored_gold(spark, cube.sales_cells(t.orders, t.order_items, t.customers, t.products, t.translation), "sales_cells")
+    return _stored_gold(spark, cube.rolled_up(cells), "sales_cube")
+
+
 # ---------------------------------------------------------------- days and rates
 
 def order_currency_gains(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.calendar import date_key, day_of_week
@@ -20,6 +20,7 @@ from mercato.functions.lookups import region_of, state_name_of
 from mercato.functions.numbers import pct
 from mercato.operators.dedup import first_per_key
 from mercato.operators.keys import with_rank_key
+from mercato.operators.runs import merged_runs
 
 # The calendar dimension spans the warehouse's business years.
 CALENDAR_START = dt.date(2016, 1, 1)
@@ -409,6 +410,27 @@ def bridge_marketing_funnel(leads: DataFrame, deals: DataFrame, seller_dim: Data
     return keyed.select("funnel_key", *out.columns)
 
 
+def dim_customer_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every person's successive addresses with the time from which and until which each was valid.
+
+    A new period begins when a purchase names another zip code than the one before it.  Of several purchases
+    at one moment the one with the greatest order_id decides; all of them count.
+    """
+    address = ["customer_zip_code_prefix", "customer_city", "customer_state"]
+    bought = orders.select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("valid_from")).filter("valid_from is not null")
+    moments = (bought.join(customers.select("customer_id", "customer_unique_id", *address), "customer_id")
+               .groupBy("customer_unique_id", "valid_from")
+               .agg(F.max_by(F.struct(*address), "order_id").alias("address"), F.count(F.lit(1)).alias("orders"))
+               .withColumn("last", F.col("valid_from")).withColumn("zip", F.col("address.customer_zip_code_prefix")))
+    periods = merged_runs(
+        moments, ["customer_unique_id"], "valid_from", lambda previous: ~F.col("zip").eqNullSafe(previous("zip")),
+        [F.min("valid_from").alias("valid_from"), F.max_by("address", "last").alias("address"), F.max("last").alias("last"),
+         F.max("zip").alias("zip"), F.sum("orders").alias("orders")])
+    until = F.lead("valid_from").over(Window.partitionBy("customer_unique_id").orderBy("valid_from"))
+    return periods.withColumn("valid_to", until).select(
+        "customer_unique_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "address.*", "orders")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The gold rules restated over the silver reference SQL (see silver.with_silver_sql).
 
@@ -616,3 +638,19 @@ LEFT JOIN (SELECT seller_id, CAST(row_number() OVER (ORDER BY seller_id) AS BIGI
 LEFT JOIN (SELECT product_id, CAST(row_number() OVER (ORDER BY product_id) AS BIGINT) AS product_key
            FROM silver_products) p ON i.product_id = p.product_id
 """
+
+DIM_CUSTOMER_HISTORY_SQL = """
+WITH p AS (SELECT c.*, o.order_id, o.order_purchase_timestamp AS sold,
+                  row_number() OVER (PARTITION BY customer_unique_id, o.order_purchase_timestamp ORDER BY o.order_id DESC) = 1 AS decides
+           FROM silver_orders o JOIN silver_customers c USING (customer_id) WHERE o.order_purchase_timestamp IS NOT NULL),
+d AS (SELECT *, lag(order_id) OVER w IS NULL OR customer_zip_code_prefix IS DISTINCT FROM lag(customer_zip_code_prefix) OVER w AS fresh
+      FROM p WHERE decides WINDOW w AS (PARTITION BY customer_unique_id ORDER BY sold)),
+r AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY customer_unique_id ORDER BY sold) AS run FROM d),
+t AS (SELECT customer_unique_id, min(sold) AS valid_from, any_value(customer_zip_code_prefix) AS customer_zip_code_prefix,
+             arg_max(customer_city, sold) AS customer_city, arg_max(customer_state, sold) AS customer_state FROM r GROUP BY customer_unique_id, run),
+v AS (SELECT *, lead(valid_from) OVER (PARTITION BY customer_unique_id ORDER BY valid_from) AS valid_to FROM t)
+SELECT v.customer_unique_id, valid_from, valid_to, valid_to IS NULL AS is_current, v.customer_zip_code_prefix, v.customer_city, v.customer_state,
+       count(*) AS orders
+FROM v JOIN p ON p.customer_unique_id = v.customer_unique_id AND sold >= valid_from AND (valid_to IS NULL OR sold < valid_to)
+GROUP BY ALL
+"""

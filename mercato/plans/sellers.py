@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.numbers import avg_decimal, pct
+from mercato.operators.runs import merged_runs, totals_before
 from mercato.operators.shares import add_share, top_n
+from mercato.session import checkpoint_root
 
 # Upper rank of each revenue tier and its label.
 TIERS = [(10, "1. Top 10"), (100, "2. Top 11-100"), (500, "3. Top 101-500")]
@@ -114,6 +116,79 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame, re
         "late_dispatch_pct", "late_delivery_pct", "canceled_pct", zero("reviews").alias("reviews"), "avg_review_score")
 
 
+def seller_rolling_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each seller's revenue of the last 28 days and of the 28 before, for every day since the first sale.
+
+    Lines are summed per seller and day first and stored, so a seller with very many lines
+    has one row for each day of the calendar at most.
+    """
+    bought = orders.select("order_id", F.col("order_purchase_date").alias("day")).filter("day is not null")
+    daily = (items.filter(F.col("seller_id") != "").select("order_id", "seller_id", "item_total").join(bought, "order_id")
+             .groupBy("seller_id", "day").agg(F.coalesce(F.sum("item_total"), F.lit(0)).alias("revenue")))
+    checkpoint_root(items.sparkSession)
+    daily = daily.checkpoint()
+    by_day = Window.partitionBy("seller_id").orderBy("day")
+    # Each day of sales also stands for the days without sales that follow it.
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), daily.agg(F.max("day")).scalar())
+    days = (daily.withColumn("_until", until)
+            .select("seller_id", F.col("day").alias("_sold"), "revenue", F.explode(F.expr("sequence(day, _until, interval 1 day)")).alias("day"))
+            .withColumn("revenue", F.when(F.col("day") == F.col("_sold"), F.col("revenue")).otherwise(F.lit(0))))
+    total = lambda first, last: F.coalesce(F.sum("revenue").over(by_day.rowsBetween(first, last)), F.lit(0)).cast("decimal(16,2)")
+    now, before = F.col("revenue_28d").cast("double"), F.col("previous_28d").cast("double")
+    return (days.select("seller_id", "day", total(-27, 0).alias("revenue_28d"), total(-55, -28).alias("previous_28d"))
+            .withColumn("change_pct", 100 * (now - before) / F.nullif(before, F.lit(0.0))))
+
+
+BURST_GAP = "6 hours"
+
+
+def sales_bursts(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Runs of at least two orders of a seller, each less than ``BURST_GAP`` after the one before."""
+    bought = orders.select("order_id", F.col("order_purchase_timestamp").alias("burst_start")).filter("burst_start is not null")
+    sales = (items.filter(F.col("seller_id") != "").groupBy("seller_id", "order_id").agg(F.sum("item_total").alias("revenue"))
+             .join(bought, "order_id").groupBy("seller_id", "burst_start")
+             .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
+             .withColumn("burst_end", F.col("burst_start")))
+    bursts = merged_runs(
+        sales, ["seller_id"], "burst_start",
+        lambda previous: F.col("burst_start") >= previous("burst_end") + F.expr(f"interval {BURST_GAP}"),
+        [F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"),
+         F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")])
+    return bursts.filter("orders > 1").select("seller_id", "burst_start", "burst_end", "orders",
+                                              F.col("revenue").cast("decimal(16,2)").alias("revenue"))
+
+
+def seller_record_at_purchase(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each order line, what was known about its seller just before the purchase.
+
+    An earlier order counts from its purchase, its lateness from its delivery and a review from its
+    answer, so nothing that became known later enters.  A line sees the totals of all earlier moments.
+    """
+    bought = orders.filter(F.col("order_purchase_timestamp").isNotNull())
+    lines = (items.select("order_id", "order_item_id", "seller_id")
+             .join(bought.select("order_id", F.col("order_purchase_timestamp").alias("at")), "order_id"))
+    answers = (reviews.filter(F.col("review_score").isNotNull() & F.col("review_answer_timestamp").isNotNull())
+               .select("order_id", F.col("review_answer_timestamp").alias("answered"), F.col("review_score").alias("score")))
+    ordered, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    names = ["orders", "delivered", "late", "reviews", "score"]
+    event = lambda at, *values: F.struct(at.alias("at"), *[F.lit(v).cast("long").alias(n) for n, v in zip(names, values)])
+    late = F.col("is_late_delivery")
+    # Known about an order itself: that it was placed, and how it was delivered.
+    own = bought.select("order_id", F.explode(F.array(
+        event(ordered, 1, 0, 0, 0, 0),
+        event(F.when(late.isNotNull() & delivered.isNotNull(), F.greatest(ordered, delivered)), 0, 1, late.cast("int"), 0, 0))).alias("e"))
+    rated = answers.join(bought.select("order_id", "order_purchase_timestamp"), "order_id").select(
+        "order_id", event(F.greatest(ordered, F.col("answered")), 0, 0, 0, 1, F.col("score")).alias("e"))
+    sold = lines.select("order_id", "seller_id").distinct()
+    events = own.unionByName(rated).select("order_id", "e.*").filter("at is not null").join(sold, "order_id")
+    known = totals_before(events, ["seller_id"], "at", names)
+    ratio = lambda part, whole: F.col(part) / F.nullif(F.col(whole), F.lit(0))
+    return lines.join(known, ["seller_id", "at"]).select(
+        "order_id", "order_item_id", "seller_id", F.col("orders").alias("prior_orders"),
+        (100.0 * ratio("late", "delivered")).alias("prior_late_pct"), F.col("reviews").alias("prior_reviews"),
+        ratio("score", "reviews").alias("prior_avg_score"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TOP_SELLERS_BY_REVENUE_SQL = """
@@ -170,3 +245,33 @@ SELECT s.seller_id, coalesce(done.orders, 0) AS orders, coalesce(lines.revenue,
 FROM silver_sellers s LEFT JOIN lines ON s.seller_id = lines.seller_id
 LEFT JOIN done ON s.seller_id = done.seller_id LEFT JOIN r ON s.seller_id = r.seller_id
 """
+
+SELLER_ROLLING_REVENUE_SQL = """
+WITH s AS (SELECT seller_id, CAST(order_purchase_timestamp AS DATE) AS day, coalesce(sum(item_total), 0) AS revenue
+           FROM silver_order_items JOIN silver_orders USING (order_id)
+           WHERE seller_id <> '' AND order_purchase_timestamp IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT seller_id, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM s), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM s GROUP BY seller_id),
+r AS (SELECT d.seller_id, d.day, coalesce(sum(revenue) FILTER (s.day > d.day - 28), 0) AS now,
+             coalesce(sum(revenue) FILTER (s.day <= d.day - 28), 0) AS before
+      FROM d LEFT JOIN s ON s.seller_id = d.seller_id AND s.day BETWEEN d.day - 55 AND d.day GROUP BY 1, 2)
+SELECT seller_id, day, CAST(now AS DECIMAL(16,2)) AS revenue_28d, CAST(before AS DECIMAL(16,2)) AS previous_28d,
+       100 * (CAST(now AS DOUBLE) - CAST(before AS DOUBLE)) / nullif(CAST(before AS DOUBLE), 0) AS change_pct
+FROM r
+"""
+
+SELLER_RECORD_AT_PURCHASE_SQL = """
+WITH o AS (SELECT * FROM silver_orders WHERE order_purchase_timestamp IS NOT NULL),
+s AS (SELECT DISTINCT seller_id, o.* FROM silver_order_items JOIN o USING (order_id)),
+p AS (SELECT a.seller_id, a.order_id, count(b.order_id) AS prior_orders,
+             100.0 * count(*) FILTER (b.is_late_delivery AND b.order_delivered_customer_date < a.order_purchase_timestamp)
+             / nullif(count(b.is_late_delivery) FILTER (b.order_delivered_customer_date < a.order_purchase_timestamp), 0) AS prior_late_pct
+      FROM s a LEFT JOIN s b ON a.seller_id = b.seller_id AND b.order_purchase_timestamp < a.order_purchase_timestamp GROUP BY 1, 2),
+r AS (SELECT a.seller_id, a.order_id, count(*) AS prior_reviews, avg(v.review_score) AS prior_avg_score
+      FROM s a JOIN s b ON a.seller_id = b.seller_id AND b.order_purchase_timestamp < a.order_purchase_timestamp
+      JOIN silver_reviews v ON v.order_id = b.order_id AND v.review_answer_timestamp < a.order_purchase_timestamp
+      WHERE v.review_score IS NOT NULL GROUP BY 1, 2)
+SELECT i.order_id, i.order_item_id, i.seller_id, prior_orders, prior_late_pct, coalesce(prior_reviews, 0) AS prior_reviews, prior_avg_score
+FROM silver_order_items i JOIN p ON i.order_id = p.order_id AND i.seller_id = p.seller_id
+LEFT JOIN r ON i.order_id = r.order_id AND i.seller_id = r.seller_id
+"""

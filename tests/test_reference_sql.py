@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from mercato import jobs
-from mercato.plans import (catalog, context, customers, gold, logistics, marketing, payments,
+from mercato.plans import (catalog, context, cube, customers, gold, logistics, marketing, payments,
                            quality, reviews, sales, sellers, warehouse)
 from mercato.plans.silver import SILVER_TABLE_SQL, with_silver_sql
 from mercato.streaming import jobs as streams
@@ -16,7 +16,7 @@ RAW_TABLES = ["shop_orders", "order_items", "order_payments", "order_reviews", "
               "sellers", "products", "category_names", "geolocation", "marketing_leads",
               "closed_deals", "api_payloads"]
 
-MODULES = [sales, catalog, customers, payments, reviews, sellers, logistics, marketing, quality,
+MODULES = [sales, catalog, cube, cube, customers, payments, reviews, sellers, logistics, marketing, quality,
            context, streams, warehouse]
 
 CASES = sorted((attr[:-4].lower(), mod.__name__.rsplit(".", 1)[1], attr)
