@@ -427,6 +427,8 @@ def silver_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    if spark.conf.get("mercato.read.published", "false").lower() != "true":
+        return quality.silver_row_counts(_from_raw(spark, source_dir))
     frames = [df.agg(F.count(F.lit(1)).alias("records")).select(
         F.lit(name).alias("table_name"), "records")
         for name, df in _t(spark, source_dir).silver_tables().items()]

@@ -52,24 +52,32 @@ def cumulative_weight(df: DataFrame, order_col: str, weight_col: str,
             .drop("_part", "_offset", local_name))
 
 
-def exact_median(df: DataFrame, value_col: str) -> F.Column:
-    """Exact median of the non-NULL values (mean of the two middle ones for an even
-    count), as a scalar-subquery column; NULL when there are no values.
+def counted_values(df: DataFrame, value_col: str) -> DataFrame:
+    """(value, n): how often each non-NULL value occurs, stored so that later passes don't compute the values again.
 
-    Values are first counted per distinct value (a partial aggregate, so a
-    value repeated across a third of all rows costs one row per task), then
-    positioned with :func:`cumulative_weight`.
+    Counting is a partial aggregate, so a value repeated across a third of all rows costs one row per task.
     """
-    counts = (df.select(F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("_w")))
-    cum = cumulative_weight(counts, "_v", "_w", "_end")
-    n = counts.agg(F.sum("_w")).scalar()
-    start = F.col("_end") - F.col("_w") + 1
+    checkpoint_root(df.sparkSession)
+    return (df.select(F.col(value_col).alias("value")).filter(F.col("value").isNotNull())
+            .groupBy("value").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+
+
+def median_of(counts: DataFrame) -> F.Column:
+    """Exact median of :func:`counted_values` (mean of the two middle ones for an even
+    count), as a scalar-subquery column; NULL when there are no values."""
+    cum = cumulative_weight(counts, "value", "n", "_end")
+    n = counts.agg(F.sum("n")).scalar()
+    start = F.col("_end") - F.col("n") + 1
 
     def value_at(position: F.Column) -> F.Column:
-        return F.max(F.when((start <= position) & (position <= F.col("_end")), F.col("_v")))
+        return F.max(F.when((start <= position) & (position <= F.col("_end")), F.col("value")))
 
     # Both middle values come from one pass over the positioned counts.
     middle = cum.agg(value_at(F.floor((n + 1) / 2)).alias("_lo"),
                      value_at(F.floor((n + 2) / 2)).alias("_hi"))
     return middle.select((F.col("_lo") + F.col("_hi")) / 2).scalar()
+
+
+def exact_median(df: DataFrame, value_col: str) -> F.Column:
+    """Exact median of the non-NULL values of a column, see :func:`median_of`."""
+    return median_of(counted_values(df, value_col))

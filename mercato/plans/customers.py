@@ -10,6 +10,7 @@ from mercato.functions.lookups import region_of
 from mercato.functions.numbers import pct, sum_decimal
 from mercato.operators.ordering import cumulative_weight
 from mercato.operators.shares import add_share, top_n
+from mercato.session import checkpoint_root
 
 
 def customers_by_state(customers: DataFrame) -> DataFrame:
@@ -123,30 +124,32 @@ def customer_cohort_retention(orders: DataFrame, customers: DataFrame, items: Da
             .orderBy("cohort_month", "months_since"))
 
 
-def _fifth(people: DataFrame, value: Column, name: str) -> DataFrame:
-    """``people`` with ``name``: 1 to 5, by the share of people with a smaller ``value``.
+def _fifth(scored: DataFrame, people: DataFrame, value: Column, name: str) -> DataFrame:
+    """``scored`` with ``name``: 1 to 5, by the share of ``people`` with a smaller ``value``.
 
     People are counted per distinct value and only those counts are put in order.
     """
-    valued = people.withColumn("_value", value)
-    counts = valued.groupBy("_value").agg(F.count(F.lit(1)).alias("_n"))
+    counts = people.groupBy(value.alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
     worse = cumulative_weight(counts, "_value", "_n", "_upto").select("_value", (F.col("_upto") - F.col("_n")).alias("_worse"))
     total = people.agg(F.count(F.lit(1))).scalar()
-    return (valued.join(worse, "_value")
+    return (scored.withColumn("_value", value).join(worse, "_value")
             .withColumn(name, (1 + F.floor(5 * F.col("_worse") / total)).cast("int")).drop("_value", "_worse"))
 
 
 def customer_rfm_scores(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """Recency, frequency and value of each person's purchases, each scored from 1 to 5 (best)."""
-    bought = _purchases(orders, customers, items)
-    latest = bought.agg(F.max("order_purchase_date")).scalar()
-    people = bought.groupBy("customer_unique_id").agg(
-        F.datediff(latest, F.max("order_purchase_date")).alias("recency_days"),
-        F.count(F.lit(1)).alias("frequency"), F.sum("value").cast("decimal(16,2)").alias("monetary"))
+    checkpoint_root(orders.sparkSession)
+    # Stored once, as each score needs all people.
+    last = _purchases(orders, customers, items).groupBy("customer_unique_id").agg(
+        F.max("order_purchase_date").alias("last"), F.count(F.lit(1)).alias("frequency"),
+        F.sum("value").cast("decimal(16,2)").alias("monetary")).checkpoint()
+    latest = last.agg(F.max("last")).first()[0]
+    people = last.withColumn("recency_days", F.datediff(F.lit(latest).cast("date"), "last"))
+    scored = people
     for value, name in ((-F.col("recency_days"), "recency_score"), (F.col("frequency"), "frequency_score"),
                         (F.col("monetary"), "monetary_score")):
-        people = _fifth(people, value, name)
-    return people.select("customer_unique_id", "recency_days", "frequency", "monetary",
+        scored = _fifth(scored, people, value, name)
+    return scored.select("customer_unique_id", "recency_days", "frequency", "monetary",
                          "recency_score", "frequency_score", "monetary_score")
 
 

@@ -355,34 +355,38 @@ def assert_reconciled(measures: DataFrame) -> None:
         raise ValueError(f"gold facts do not reconcile with silver: {mismatched}")
 
 
+def _api_tables(tables) -> list[tuple[str, DataFrame, DataFrame]]:
+    """Records of the successful responses of each source, and the silver table made of them."""
+    from mercato.sources.api import currency_rate_rows, holiday_rows, weather_rows
+    return [("currency_rates", currency_rate_rows(tables.payloads), tables.currency_rates),
+            ("holidays", holiday_rows(tables.payloads), tables.holidays),
+            ("weather", weather_rows(tables.payloads), tables.weather)]
+
+
 def layer_row_reconciliation(tables) -> DataFrame:
     """Raw (bronze) rows against silver rows per source table, and the rows dropped.
 
+    Silver rows of the extracts are counted by their keys, without building the tables.
     For the API sources the raw rows are the records of the successful responses.
     """
-    from mercato.sources.api import currency_rate_rows, holiday_rows, weather_rows
-    payloads = tables.payloads
-    pairs = [
-        ("shop_orders", tables.raw("shop_orders"), tables.orders),
-        ("order_items", tables.raw("order_items"), tables.order_items),
-        ("order_payments", tables.raw("order_payments"), tables.payments),
-        ("order_reviews", tables.raw("order_reviews"), tables.reviews),
-        ("shop_customers", tables.raw("shop_customers"), tables.customers),
-        ("sellers", tables.raw("sellers"), tables.sellers),
-        ("products", tables.raw("products"), tables.products),
-        ("category_names", tables.raw("category_names"), tables.translation),
-        ("geolocation", tables.raw("geolocation"), tables.geolocation),
-        ("marketing_leads", tables.raw("marketing_leads"), tables.leads),
-        ("closed_deals", tables.raw("closed_deals"), tables.deals),
-        ("currency_rates", currency_rate_rows(payloads), tables.currency_rates),
-        ("holidays", holiday_rows(payloads), tables.holidays),
-        ("weather", weather_rows(payloads), tables.weather),
-    ]
+    extracts = silver_drop_reasons(tables).select("table_name", "bronze_rows", "silver_rows")
     frames = [bronze.agg(F.count(F.lit(1)).alias("bronze_rows")).select(
         F.lit(name).alias("table_name"), "bronze_rows",
         silver_df.agg(F.count(F.lit(1))).scalar().alias("silver_rows"))
-        for name, bronze, silver_df in pairs]
-    return _union(frames).withColumn("dropped", F.col("bronze_rows") - F.col("silver_rows"))
+        for name, bronze, silver_df in _api_tables(tables)]
+    return _union([extracts, *frames]).withColumn("dropped", F.col("bronze_rows") - F.col("silver_rows"))
+
+
+#: Extracts whose silver table has a name of its own; the others only take the prefix.
+_SILVER_NAMES = {"shop_orders": "orders", "order_payments": "payments", "order_reviews": "reviews", "shop_customers": "customers",
+                 "category_names": "category_translation", "marketing_leads": "leads"}
+
+
+def silver_row_counts(tables) -> DataFrame:
+    """Rows that each silver table has when built from the raw extracts."""
+    names = F.create_map(*[F.lit(n) for pair in _SILVER_NAMES.items() for n in pair])
+    name = F.concat(F.lit("silver_"), F.coalesce(names[F.col("table_name")], F.col("table_name")))
+    return layer_row_reconciliation(tables).select(name.alias("table_name"), F.col("silver_rows").alias("records"))
 
 
 def _silver_key_rules() -> list[tuple[str, dict[str, Column]]]:
