@@ -10,9 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import islice
 from operator import itemgetter
 
@@ -50,16 +48,16 @@ _BY_KIND = bytes(ord("x") if b > 127 or chr(b).isalnum() else ord(" ") for b in
 _CONTINUED = bytes(range(128, 192))  # all bytes of a character but its first
 _TWO_APART, _ALL_APART = re.compile(b" x +x "), re.compile(b" +x(?: +x)+ +")
 _WIDE_SPACES = [c for c in map(chr, range(128, 0x3001)) if c.isspace()]
+HELD_LETTERS = 500_000  # letter counts that executors may hold (about 50 MB a worker); beyond it each part gets its own
 DISGUISES = 1_000_000  # that executors may hold (about 150 MB); beyond it they are joined to the documents
 
 
-def _as_written(word: str) -> str:
-    """``word`` without punctuation around it; more than three equal characters in a row become three."""
-    return _LONG_RUN.sub(r"\1\1\1", word.strip(_EDGES))
-
-
-#: For words that recur from text to text.
-_known_writing = lru_cache(100_000)(_as_written)
+def _shortened(text: str) -> str:
+    """``text`` in lower case; more than three equal characters in a row become three."""
+    text = text.lower()
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    same = codes[1:] == codes[:-1]
+    return _LONG_RUN.sub(r"\1\1\1", text) if (same[2:] & same[1:-1] & same[:-2]).any() else text
 
 
 def _runs(text: str) -> list[str]:
@@ -77,8 +75,8 @@ def _runs(text: str) -> list[str]:
 
 def written_words(text: str) -> set[str]:
     """The different words of ``text`` as written, in lower case.  A run of characters set apart is also a word."""
-    text = text.lower()
-    return {*map(_known_writing, set(text.split())), *_runs(text)} - {""}
+    text = _shortened(text)
+    return {*(word.strip(_EDGES) for word in set(text.split())), *_runs(text)} - {""}
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -86,19 +84,15 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(text or "").lower() for text in batch.column(0).to_pylist()]
-            words = pc.utf8_split_whitespace(pa.array(texts, pa.large_string())).flatten().value_counts()
+            texts = [_shortened(text or "") for text in batch.column(0).to_pylist()]
+            words = pc.utf8_split_whitespace(pa.array(texts, pa.large_string())).flatten()
+            words = pc.utf8_trim(words, characters=_EDGES).value_counts()
             runs = pa.array([run for text in texts for run in _runs(text)], pa.large_string()).value_counts()
             for found in (words, runs):
                 yield pa.record_batch([found.field("values").cast(pa.string()), found.field("counts")], names=["seen", "n"])
 
-    @F.arrow_udf("string")
-    def as_written(seen: pa.Array) -> pa.Array:
-        return pa.array(map(_as_written, seen.to_pylist()), pa.string())
-
-    total = F.sum("n").alias("n")
-    return (docs.select(text_col).mapInArrow(counted, "seen string, n long").groupBy("seen").agg(total)
-            .select(as_written("seen").alias("seen"), "n").filter("seen != ''").groupBy("seen").agg(total))
+    return (docs.select(text_col).mapInArrow(counted, "seen string, n long").filter("seen != ''")
+            .groupBy("seen").agg(F.sum("n").alias("n")))
 
 
 def letter_counts(words: DataFrame) -> DataFrame:
@@ -110,16 +104,23 @@ def letter_counts(words: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total: Counter[str] = Counter()
-            for seen, n in zip(batch["seen"].to_pylist(), batch["n"].to_pylist()):
-                if " " in seen:
-                    continue  # its characters are words of their own
-                for word in "".join(c if c.isalpha() else " " for c in seen).split():
-                    padded = f"  {word} "
-                    for at in range(len(word) + 1):
-                        total[padded[at:at + 3]] += n
-                        total[padded[at:at + 2]] += n
-            yield pa.record_batch([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], names=["letters", "n"])
+            # The characters of a run set apart are words of their own.
+            batch = batch.filter(pc.invert(pc.match_substring(batch["seen"], " ")))
+            text = "  " + "".join(f"{seen} " for seen in batch["seen"].to_pylist())
+            codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+            different, which = np.unique(codes, return_inverse=True)
+            letter = np.array([chr(c).isalpha() for c in different])[which]
+            codes[~letter] = ord(" ")
+            second = codes[1:-1]
+            first = np.where(letter[1:-1], codes[:-2], ord(" "))  # of the same word
+            counts = np.repeat(batch["n"].to_numpy(), pc.add(pc.utf8_length(batch["seen"]), 1).to_numpy())
+            at = letter[2:] | letter[1:-1]
+            threes = pa.table({"key": (first << 42 | second << 21 | codes[2:])[at], "n": counts[at]}).group_by("key").aggregate([("n", "sum")])
+            keys, n = threes["key"].to_pylist(), threes["n_sum"]
+            low = (1 << 21) - 1
+            threes = [chr(key >> 42) + chr(key >> 21 & low) + chr(key & low) for key in keys]
+            yield pa.record_batch([pa.array(threes, pa.string()), n.combine_chunks()], names=["letters", "n"])
+            yield pa.record_batch([pa.array([t[:2] for t in threes], pa.string()), n.combine_chunks()], names=["letters", "n"])
 
     return words.mapInArrow(counted, "letters string, n long").groupBy("letters").agg(F.sum("n").alias("n"))
 
@@ -195,7 +196,8 @@ def _hidden(seen: str, rare: bool, bare_known: bool) -> bool:
 def restored_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(seen, words): the plain words behind each word of ``docs`` that is written otherwise.
 
-    Disguised words are dealt out in parts; each part gets the letter counts that its words need.
+    Executors hold the letter counts where these are few, as in alphabets.  Otherwise
+    disguised words are dealt out in parts, and each part gets the counts that its words need.
     """
     counts = stored(word_counts(docs, text_col), "toxicity-words")
 
@@ -213,6 +215,7 @@ def restored_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
               .filter(hidden_word("seen", "rare", F.coalesce("known", F.lit(False)))))
     parts = max(math.ceil(different / WORDS_PER_PART), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     hidden = judged.select("seen", F.pmod(F.xxhash64("seen"), F.lit(parts)).alias("part"))
+    letters = stored(letter_counts(counts), "toxicity-letters")
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,14 +223,26 @@ def restored_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
             yield pa.record_batch([pa.array([a[0] for a in asked], pa.int64()), pa.array([a[1] for a in asked], pa.string())],
                                   names=["part", "letters"])
 
+    def read(seen: pa.Array, known: dict[str, int]) -> pa.Array:
+        return pa.array([decode(s, lambda of: known.get(of, 0)).split() for s in seen.to_pylist()], pa.list_(pa.string()))
+
+    if letters.count() <= HELD_LETTERS:
+        table = letters.select("letters", "n").toArrow()
+        held = docs.sparkSession.sparkContext.broadcast(dict(zip(table["letters"].to_pylist(), table["n"].to_pylist())))
+
+        @F.arrow_udf("array<string>")
+        def words(seen: pa.Array) -> pa.Array:
+            return read(seen, held.value)
+
+        return plain.unionByName(hidden.repartition(parts, "seen").select("seen", words("seen").alias("words")))
+
     def decoded(words: pa.Table, letters: pa.Table) -> pa.Table:
         known = dict(zip(letters["letters"].to_pylist(), letters["n"].to_pylist()))
-        seen = words["seen"].to_pylist()
-        found = [decode(s, lambda of: known.get(of, 0)).split() for s in seen]
-        return pa.table({"seen": pa.array(seen, pa.string()), "words": pa.array(found, pa.list_(pa.string()))})
+        seen = words["seen"].combine_chunks()
+        return pa.table({"seen": seen, "words": read(seen, known)})
 
-    letters = hidden.mapInArrow(needed, "part long, letters string").distinct().join(letter_counts(counts), "letters")
-    return plain.unionByName(hidden.groupBy("part").cogroup(letters.groupBy("part")).applyInArrow(decoded, "seen string, words array<string>"))
+    own = hidden.mapInArrow(needed, "part long, letters string").distinct().join(letters, "letters")
+    return plain.unionByName(hidden.groupBy("part").cogroup(own.groupBy("part")).applyInArrow(decoded, "seen string, words array<string>"))
 
 
 def _by_writing(restored: DataFrame) -> dict[str, list[str]]:
@@ -295,8 +310,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         seen = iter(texts.flatten().to_pylist())
         return pa.array([list(plain_words(islice(seen, n), own.value)) for n in texts.value_lengths().to_pylist()], pa.list_(pa.string()))
 
-    rows = labelled.select("toxic", plain("seen").alias("words"))
-
+    rows = stored(labelled.select("toxic", plain("seen").alias("words")), "toxicity-plain")
     toxic, clean = rows.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     with_word = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("c")).filter("t + c >= 5")
@@ -329,21 +343,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     few = heavy.count() <= DISGUISES
     disguises = context.broadcast(_by_writing(heavy) if few else {})
 
-    behind: dict[str, tuple[str, ...]] = {}  # words that weigh something, by a word as it stands in a text
-
     @F.arrow_udf("double")
     def score(texts: pa.Array, owns: pa.Array) -> pa.Array:
         found = []
         for text, own in zip(texts.to_pylist(), owns.to_pylist()):
-            text = (text or "").lower()
             known = disguises.value if own is None else {d["seen"]: d["words"] for d in own}
-            words = set(text.split())
-            if len(behind) > 300_000:
-                behind.clear()
-            for word in words.difference(behind):
-                behind[word] = tuple(w for w in plain_words([_as_written(word)], known) if w in weight)
-            own = set().union(*set(map(behind.__getitem__, words)), plain_words(_runs(text), known))
-            found.append(bias + sum(weight.get(w, 0.0) for w in own))
+            seen = written_words(text or "")
+            hidden = seen & known.keys()
+            words = plain_words(hidden, known) & weight.keys() | (seen & weight.keys()) - hidden
+            found.append(bias + sum(weight[w] for w in words))
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(found, float), -30, 30))))
 
     disguise = "array<struct<seen:string,words:array<string>>>"

@@ -125,6 +125,7 @@ def test_disguises_beyond_what_executors_hold(spark, vocabulary, monkeypatch):
     labels = spark.createDataFrame([(i, t) for i, _, t in rows if i % 5], "doc_id long, toxic int")
     held = sorted(map(tuple, score_toxicity(docs, labels).fillna("").collect()))
     monkeypatch.setattr(toxicity, "DISGUISES", 0)
+    monkeypatch.setattr(toxicity, "HELD_LETTERS", 0)
     assert sorted(map(tuple, score_toxicity(docs, labels).fillna("").collect())) == held
 
 
