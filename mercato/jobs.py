@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.publish import publish, warehouse_root
-from mercato.plans import (catalog, context, cube, customers, descriptions, gold, logistics, marketing, payments,
+from mercato.plans import (catalog, context, cube, customers, deliveries, descriptions, gold, logistics, marketing, payments,
                            quality, reviews, sales, sellers, silver, sketches, warehouse)
 from mercato.plans.tables import Tables
 from mercato.sources.raw import EXTRACTS
@@ -678,6 +678,11 @@ def order_currency_gains(spark: SparkSession, source_dir: str) -> DataFrame:
     return context.order_currency_gains(t.orders, t.order_items, t.currency_rates)
 
 
+def delivery_time_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return deliveries.delivery_time_prediction(t.orders, t.order_items, t.customers, t.sellers)
+
+
 def open_orders_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return logistics.open_orders_per_day(t.orders, t.order_items)
