@@ -319,6 +319,10 @@ def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     return payments.order_payment_reconciliation(t.order_items, t.payments, t.orders)
 
 
+def product_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.product_communities(_t(spark, source_dir).order_items)
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.products_bought_together(_t(spark, source_dir).order_items)
 

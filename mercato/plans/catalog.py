@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.operators.communities import communities
 from mercato.operators.shares import top_n
 
 
@@ -93,17 +94,34 @@ def untranslated_categories(products: DataFrame, translation: DataFrame) -> Data
     return top_n(counts, 10, [F.desc("product_count"), F.asc("product_category_name")])
 
 
+def _bought(items: DataFrame) -> DataFrame:
+    """The different products of each order."""
+    return items.filter(F.col("product_id") != "").select("order_id", "product_id").distinct()
+
+
+def _pairs(bought: DataFrame) -> DataFrame:
+    """Pairs of products with the number of orders that hold both."""
+    # Most orders hold a single product and have no pairs.
+    several = bought.join(bought.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("order_id"), "order_id")
+    return (several.withColumnRenamed("product_id", "product_a")
+            .join(several.withColumnRenamed("product_id", "product_b"), "order_id").filter("product_a < product_b")
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+
+
+def product_communities(items: DataFrame) -> DataFrame:
+    """Products that are often bought together, by community; products never bought with another have none."""
+    links = _pairs(_bought(items)).select(F.col("product_a").alias("a"), F.col("product_b").alias("b"), F.col("orders_together").alias("weight"))
+    found = communities(links).select(F.col("node").alias("product_id"), F.col("community").alias("community_id"))
+    sizes = found.groupBy("community_id").agg(F.count(F.lit(1)).alias("community_size"))
+    return found.join(sizes, "community_id").select("product_id", "community_id", "community_size")
+
+
 def products_bought_together(items: DataFrame) -> DataFrame:
     """Pairs of products that share an order, and how much more often than by chance (lift)."""
-    bought = items.filter(F.col("product_id") != "").select("order_id", "product_id").distinct()
+    bought = _bought(items)
     orders = bought.agg(F.count_distinct("order_id")).scalar()
     sold = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    # Most orders hold a single product and have no pairs.
-    several = bought.join(bought.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("order_id"), "order_id")
-    pairs = (several.withColumnRenamed("product_id", "product_a")
-             .join(several.withColumnRenamed("product_id", "product_b"), "order_id").filter("product_a < product_b")
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
-    return (pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+    return (_pairs(bought).join(sold.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
             .join(sold.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
             .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                     (F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
