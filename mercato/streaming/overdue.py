@@ -1,47 +1,56 @@
 """Orders whose promised date passes without a delivery, reported as events arrive.
 
-Each order keeps a timer.  It fires once no event from before the promised date can still arrive, that is,
-when the newest event is more than ``LATENESS`` after it.  Progress and state lie in the stream's
-checkpoint, and Spark's file sink writes each batch once, so a restart neither loses nor repeats a report.
+Each batch of events brings the orders that are still followed up to date and reports those that are due: no event
+from before the promised date can still arrive once the newest event is more than ``LATENESS`` after it.  Followed
+orders are a table that each batch writes anew, from the one of the batch before it, so a batch costs what its events
+and the followed orders cost.  A batch that is replayed after a stop goes on from what its first attempt completed,
+so a restart neither loses nor repeats a report.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-LATENESS = "30 days"  # at most, of any event
+from mercato.operators.publish import complete_versions, list_names, new_version, publish
+from mercato.streaming.upsert import KeptTable
+
+LATENESS = dt.timedelta(days=30)  # at most, of any event
 PLACED, DELIVERED = "placed", "delivered"
 
-_STATE = "customer_id string, purchased long, promised long, delivered long, reported boolean"
-_REPORT = "order_id string, customer_id string, purchased long, promised long"
-
-
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in an order's events and report it when its time has come; times are in milliseconds."""
-    customer, purchased, promised, delivered, reported = state.get if state.exists else (None, None, None, None, False)
-    for events in batches if not state.hasTimedOut else ():
-        for kind, at, due, buyer in zip(events["kind"], events["at_ms"], events["promised_ms"], events["customer_id"]):
-            if kind == PLACED:
-                customer, purchased, promised = buyer, int(at), int(due)
-            else:  # of several deliveries the first counts
-                delivered = int(at) if delivered is None else min(delivered, int(at))
-    now = state.getCurrentWatermarkMs()
-    if promised is not None and promised < now and not reported:
-        reported = True
-        if delivered is None or delivered > promised:
-            yield pd.DataFrame({"order_id": [key[0]], "customer_id": [customer], "purchased": [purchased], "promised": [promised]})
-    last = max((t for t in (purchased, promised, delivered) if t is not None), default=0)
-    if reported and last < now:  # repeats of its events are too late to be read
-        state.remove()
-        return
-    state.update((customer, purchased, promised, delivered, reported))
-    if promised is not None:  # a delivery that comes before its order waits for it
-        state.setTimeoutTimestamp(max(last if reported else promised, now))
+_MICROSECOND = dt.timedelta(microseconds=1)
+_REPORT = "order_id string, customer_id string, purchased_at timestamp, promised_at timestamp"
+
+
+def _seen(events: DataFrame) -> DataFrame:
+    """What single events tell of their orders; times are in microseconds."""
+    at = F.unix_micros("at")
+    order = F.struct(at.alias("purchased"), F.unix_micros("promised_at").alias("promised"), "customer_id")
+    return events.select("order_id", F.when(F.col("kind") == PLACED, order).alias("placed"),
+                         F.when(F.col("kind") == DELIVERED, at).alias("delivered"), at.alias("last"), F.lit(False).alias("settled"))
+
+
+def _limit(newest: int | None) -> int:
+    """The time from which on events may still arrive."""
+    return -2**63 if newest is None else newest - LATENESS // _MICROSECOND
+
+
+def _follow(events: DataFrame, followed: DataFrame) -> DataFrame:
+    """``followed`` orders brought up to date; ``due`` are those to report, ``finished`` those that no event can concern any more."""
+    before = followed.agg(F.max("last")).first()[0]  # the order of the newest event is always followed
+    seen = _seen(events).filter(F.col("last") >= _limit(before))
+    newest = max((t for t in (seen.agg(F.max("last")).first()[0], before) if t is not None), default=None)
+    orders = seen.unionByName(followed).groupBy("order_id").agg(
+        F.max("placed").alias("placed"), F.min("delivered").alias("delivered"),  # of several deliveries the first counts
+        F.max("last").alias("last"), F.bool_or("settled").alias("before"))
+    # A delivery that comes before its order waits for it.
+    settled = F.coalesce(F.col("placed.promised") < _limit(newest), F.lit(False))
+    in_time = F.coalesce(F.col("delivered") <= F.col("placed.promised"), F.lit(False))
+    return orders.select("order_id", "placed", "delivered", "last", settled.alias("settled"),
+                         (settled & ~F.col("before") & ~in_time).alias("due"), (settled & (F.col("last") < _limit(newest))).alias("finished"))
 
 
 def overdue_orders(events: DataFrame, path: str) -> DataFrame:
@@ -52,12 +61,20 @@ def overdue_orders(events: DataFrame, path: str) -> DataFrame:
     before its promised time, and that lies more than ``LATENESS`` before the newest event.  A later delivery does not
     take the report back.  Reports and progress are kept below ``path``.
     """
-    spark = events.sparkSession
-    timed = (events.withColumn("at_ms", F.unix_millis("at")).withColumn("promised_ms", F.unix_millis("promised_at"))
-             # Events exactly as late as allowed are still read.
-             .withWatermark("at", f"{LATENESS} 1 millisecond"))
-    reports = timed.groupBy("order_id").applyInPandasWithState(_follow, _REPORT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    (reports.writeStream.format("parquet").option("path", f"{path}/reports").option("checkpointLocation", f"{path}/progress")
-     .outputMode("append").trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema(_REPORT).parquet(f"{path}/reports").select(
-        "order_id", "customer_id", F.timestamp_millis("purchased").alias("purchased_at"), F.timestamp_millis("promised").alias("promised_at"))
+    reports = KeptTable(f"{path}/reports", ["order_id"], [F.col("purchased_at")])
+
+    def take_in(arrived: DataFrame, number: int) -> None:
+        spark, batch = arrived.sparkSession, f"{number:012d}"
+        written = lambda name: [f"{path}/followed/{name}/{v}" for v in complete_versions(spark, f"{path}/followed/{name}")[:1]]
+        if not written(batch):
+            earlier = [at for name in list_names(spark, f"{path}/followed") if name < batch for at in written(name)]
+            followed = (spark.read.parquet(earlier[-1]).filter("not finished").drop("due", "finished") if earlier
+                        else _seen(arrived).limit(0))
+            publish(_follow(arrived, followed), path, "followed", batch, new_version())
+        due = spark.read.parquet(*written(batch)).filter("due")
+        reports.add(due.select("order_id", "placed.customer_id", F.timestamp_micros("placed.purchased").alias("purchased_at"),
+                               F.timestamp_micros("placed.promised").alias("promised_at")), batch)
+
+    (events.writeStream.foreachBatch(take_in).option("checkpointLocation", f"{path}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
+    return reports.read(events.sparkSession, StructType.fromDDL(_REPORT))

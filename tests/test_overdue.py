@@ -40,3 +40,23 @@ def test_reports_after_restarts(spark, tmp_path):
             found = overdue_orders(stream, str(tmp_path)).collect()
         assert sorted(r.order_id for r in found) == sorted(reported)
     assert {tuple(r) for r in found if r.order_id == "late"} == {("late", "c-late", _day(0), _day(10))}
+
+
+def test_due_to_the_microsecond(spark, tmp_path):
+    newest = _day(60)
+    least = dt.timedelta(microseconds=1)
+    rows = [("clock", "c", PLACED, newest, _day(200)),
+            ("just due", "c", PLACED, _day(0), _day(30) - least), ("not yet due", "c", PLACED, _day(0), _day(30))]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/events")
+    found = overdue_orders(spark.readStream.schema(SCHEMA).parquet(f"{tmp_path}/events"), str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("just due", "c", _day(0), _day(30) - least)]
+
+
+def test_finished_orders_are_dropped(spark, tmp_path):
+    """What a batch costs depends on the orders under way, not on all earlier ones."""
+    for start in (0, 100, 200):
+        rows = [e for i in range(50) for e in (_placed(f"{start}-{i}", start, start + 9), _delivered(f"{start}-{i}", start + 8, start + 9))]
+        spark.createDataFrame([*rows, _placed(f"clock {start}", start + 90, 999)], SCHEMA).write.mode("append").parquet(f"{tmp_path}/events")
+        overdue_orders(spark.readStream.schema(SCHEMA).parquet(f"{tmp_path}/events"), str(tmp_path))
+    followed = spark.read.parquet(f"{tmp_path}/followed/000000000002").filter("not finished")
+    assert sorted(r.order_id for r in followed.collect()) == ["clock 0", "clock 100", "clock 200"]
