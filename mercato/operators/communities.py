@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.operators.keys import rank_keys
 from mercato.session import scratch_path
 
 ROUNDS = 30  # of moves at most, before communities are merged into single nodes
@@ -18,7 +19,17 @@ def communities(links: DataFrame) -> DataFrame:
     hash, may move in a round, so that neighbours don't keep changing places.  The same links always give the same communities.
     A community is named by its smallest node, and its nodes are connected inside it.
     """
-    both = _stored(links.select("a", "b", "weight").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")))
+    links = _stored(links.select("a", "b", "weight"))
+    names = _stored(rank_keys(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "rank"))
+    rank = lambda end: names.select(F.col("node").alias(end), F.col("rank").alias(f"_{end}"))
+    ranked = _join(_join(links, rank("a"), "a"), rank("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"), "weight")
+    found = _communities(ranked).select(F.col("node").alias("_a"), F.col("community").alias("_b"))
+    return _join(_join(found, rank("a"), "_a"), rank("b"), "_b").select(F.col("a").alias("node"), F.col("b").alias("community"))
+
+
+def _communities(links: DataFrame) -> DataFrame:
+    """(node, community) for ``links`` between nodes given as numbers, which are shorter to move than names."""
+    both = _stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")))
     twice = both.agg(F.sum("weight")).first()[0]
     members = _stored(both.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct())
     if not twice:
@@ -26,7 +37,7 @@ def communities(links: DataFrame) -> DataFrame:
     graph, nodes = both, members.count()
     while True:
         moved = _moved(graph, float(twice))
-        members = _stored(members.join(moved.select(F.col("node").alias("community"), F.col("community").alias("_to")), "community")
+        members = _stored(_join(members, moved.select(F.col("node").alias("community"), F.col("community").alias("_to")), "community")
                           .select("node", F.col("_to").alias("community")))
         fewer = moved.select("community").distinct().count()
         if fewer == nodes:
@@ -34,10 +45,10 @@ def communities(links: DataFrame) -> DataFrame:
         nodes = fewer
         to = lambda end: moved.select(F.col("node").alias(end), F.col("community").alias(f"_{end}"))
         # Links inside a community stay, as a link of the new node to itself.
-        graph = _stored(graph.join(to("a"), "a").join(to("b"), "b").groupBy(F.col("_a").alias("a"), F.col("_b").alias("b"))
+        graph = _stored(_join(_join(graph, to("a"), "a"), to("b"), "b").groupBy(F.col("_a").alias("a"), F.col("_b").alias("b"))
                         .agg(F.sum("weight").alias("weight")))
     side = lambda end: members.select(F.col("node").alias(end), F.col("community").alias(f"_{end}"))
-    inside = both.join(side("a"), "a").join(side("b"), "b").filter("_a = _b").select("a", "b")
+    inside = _join(_join(both, side("a"), "a"), side("b"), "b").filter("_a = _b").select("a", "b")
     return _smallest_reachable(members.select("node"), _stored(inside))
 
 
@@ -49,12 +60,12 @@ def _moved(graph: DataFrame, twice: float) -> DataFrame:
     still = 0
     for turn in range(ROUNDS):
         sizes = state.groupBy("community").agg(F.sum("degree").alias("size"))
-        near = (between.join(state.select(F.col("node").alias("b"), "community"), "b")
+        near = (_join(between, state.select(F.col("node").alias("b"), "community"), "b")
                 .groupBy(F.col("a").alias("node"), "community").agg(F.sum("weight").alias("weight")))
         # Staying is a choice too, also without a link to one's own community.
-        choices = (near.unionByName(state.select("node", "community", F.lit(0).cast("long").alias("weight")))
-                   .groupBy("node", "community").agg(F.sum("weight").alias("weight")).join(sizes, "community")
-                   .join(state.select("node", "degree", F.col("community").alias("own")), "node"))
+        weights = (near.unionByName(state.select("node", "community", F.lit(0).cast("long").alias("weight")))
+                   .groupBy("node", "community").agg(F.sum("weight").alias("weight")))
+        choices = _join(_join(weights, sizes, "community"), state.select("node", "degree", F.col("community").alias("own")), "node")
         stays = F.col("community") == F.col("own")
         others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
         gain = F.col("weight") - F.col("degree") * others / F.lit(twice)
@@ -76,17 +87,22 @@ def _smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, community): the smallest node that each can reach over ``links`` (a, b), given from both ends."""
     found, changed = nodes.withColumn("community", F.col("node")), 1
     while changed:
-        near = links.join(found.select(F.col("node").alias("b"), "community"), "b").groupBy(F.col("a").alias("node")).agg(F.min("community").alias("near"))
-        nearest = found.join(near, "node", "left").select("node", F.col("community").alias("before"), F.least("community", "near").alias("via"))
+        near = _join(links, found.select(F.col("node").alias("b"), "community"), "b").groupBy(F.col("a").alias("node")).agg(F.min("community").alias("near"))
+        nearest = _join(found, near, "node", "left").select("node", F.col("community").alias("before"), F.least("community", "near").alias("via"))
         # What the node found has itself found a smaller one, which halves the way.
         known = found.select(F.col("node").alias("via"), F.col("community").alias("further"))
         smallest = F.least("via", "further")
-        after = _stored(nearest.join(known, "via").select("node", smallest.alias("community"), (smallest != F.col("before")).alias("new")))
+        after = _stored(_join(nearest, known, "via").select("node", smallest.alias("community"), (smallest != F.col("before")).alias("new")))
         changed = after.filter("new").count()
         found = after.drop("new")
     return found
 
 
+def _join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A join between executors.  A broadcast would pass the nodes through the driver, anew in every round."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _stored(df: DataFrame) -> DataFrame:
     """``df`` written and read back.  Each round then plans with true sizes; those of checkpoints multiply from join to join."""
     path = scratch_path(df.sparkSession, "communities")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from mercato import jobs
+from mercato.operators import communities as module
 from mercato.operators.communities import communities
 
 
@@ -81,6 +82,14 @@ def test_cliques_with_few_links_between(spark):
     _check(links, found)
 
 
+def test_nodes_do_not_pass_through_the_driver(spark, monkeypatch):
+    plans, stored = [], module._stored
+    monkeypatch.setattr(module, "_stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    communities(spark.createDataFrame([("a", "b", 2), ("b", "c", 1)], "a string, b string, weight long")).collect()
+    joins = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert all("_part" in line for line in joins)  # row counts of partitions, for numbering
+
+
 def test_no_links(spark):
     assert communities(spark.createDataFrame([], "a string, b string, weight long")).collect() == []
 
