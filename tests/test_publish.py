@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 
 from mercato.operators.publish import complete_versions, publish, read_table, table_path
@@ -34,3 +37,16 @@ def test_unfinished_write_is_ignored(spark, tmp_path):
     broken.mkdir()
     (broken / "part-00000.parquet").write_bytes(b"not parquet")
     assert [r.k for r in read_table(spark, root, "silver", "u").collect()] == [1]
+
+
+def test_ids_are_stored_in_less_than_their_length(spark, tmp_path):
+    path = publish(spark.range(5000).selectExpr("md5(string(id)) AS id").coalesce(1), str(tmp_path), "silver", "t")
+    column = pq.ParquetFile(glob.glob(f"{path}/*.parquet")[0]).metadata.row_group(0).column(0)
+    assert column.total_compressed_size < 0.7 * 32 * 5000
+
+
+def test_repeated_keys_are_named(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 1), (None, 1), ("b", None)], "k string, n int")
+    with pytest.raises(ValueError, match="'k': None, 'n': 1, 'occurrences': 2"):
+        assert_unique(rows, ["k", "n"], "t")
+    assert_unique(rows.distinct(), ["k", "n"], "t")
