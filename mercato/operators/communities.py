@@ -20,14 +20,17 @@ def communities(links: DataFrame) -> DataFrame:
     A community is named by its smallest node, and its nodes are connected inside it.
     """
     links = _stored(links.select("a", "b", "weight"))
-    names = _stored(rank_keys(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "rank"))
+    # Bit by bit, the rounds in which a node may move.
+    turns = sum((F.shiftleft(F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)).cast("int"), turn) for turn in range(ROUNDS)), F.lit(0))
+    ranks = rank_keys(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "rank")
+    names = _stored(ranks.withColumn("turns", turns))
     rank = lambda end: names.select(F.col("node").alias(end), F.col("rank").alias(f"_{end}"))
     ranked = _join(_join(links, rank("a"), "a"), rank("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"), "weight")
-    found = _communities(ranked).select(F.col("node").alias("_a"), F.col("community").alias("_b"))
+    found = _communities(ranked, names.select(F.col("rank").alias("node"), "turns")).select(F.col("node").alias("_a"), F.col("community").alias("_b"))
     return _join(_join(found, rank("a"), "_a"), rank("b"), "_b").select(F.col("a").alias("node"), F.col("b").alias("community"))
 
 
-def _communities(links: DataFrame) -> DataFrame:
+def _communities(links: DataFrame, turns: DataFrame) -> DataFrame:
     """(node, community) for ``links`` between nodes given as numbers, which are shorter to move than names."""
     both = _stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")))
     twice = both.agg(F.sum("weight")).first()[0]
@@ -36,7 +39,7 @@ def _communities(links: DataFrame) -> DataFrame:
         return members
     graph, nodes = both, members.count()
     while True:
-        moved = _moved(graph, float(twice))
+        moved = _moved(graph, float(twice), turns)
         members = _stored(_join(members, moved.select(F.col("node").alias("community"), F.col("community").alias("_to")), "community")
                           .select("node", F.col("_to").alias("community")))
         fewer = moved.select("community").distinct().count()
@@ -52,10 +55,10 @@ def _communities(links: DataFrame) -> DataFrame:
     return _smallest_reachable(members.select("node"), _stored(inside))
 
 
-def _moved(graph: DataFrame, twice: float) -> DataFrame:
+def _moved(graph: DataFrame, twice: float, turns: DataFrame) -> DataFrame:
     """(node, community) after moving single nodes of ``graph``; ``twice`` is the weight of all links, counted from both ends."""
     degrees = graph.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
-    state = _stored(degrees.withColumn("community", F.col("node")))
+    state = _stored(_join(degrees.withColumn("community", F.col("node")), turns, "node"))
     between = graph.filter("a <> b")
     still = 0
     for turn in range(ROUNDS):
@@ -65,16 +68,16 @@ def _moved(graph: DataFrame, twice: float) -> DataFrame:
         # Staying is a choice too, also without a link to one's own community.
         weights = (near.unionByName(state.select("node", "community", F.lit(0).cast("long").alias("weight")))
                    .groupBy("node", "community").agg(F.sum("weight").alias("weight")))
-        choices = _join(_join(weights, sizes, "community"), state.select("node", "degree", F.col("community").alias("own")), "node")
+        choices = _join(_join(weights, sizes, "community"), state.select("node", "degree", "turns", F.col("community").alias("own")), "node")
         stays = F.col("community") == F.col("own")
         others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
         gain = F.col("weight") - F.col("degree") * others / F.lit(twice)
         best = choices.groupBy("node").agg(
-            F.first("degree").alias("degree"), F.first("own").alias("own"),
+            F.first("degree").alias("degree"), F.first("turns").alias("turns"), F.first("own").alias("own"),
             F.max(F.when(stays, gain)).alias("now"), F.min(F.struct((-gain).alias("loss"), "community")).alias("best"))
-        better = (-F.col("best.loss") > F.col("now") + 1e-9) & (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0)
+        better = (-F.col("best.loss") > F.col("now") + 1e-9) & (F.shiftright("turns", turn).bitwiseAND(F.lit(1)) == 0)
         to = F.when(better, F.col("best.community")).otherwise(F.col("own"))
-        after = _stored(best.select("node", "degree", to.alias("community"), better.alias("moves")))
+        after = _stored(best.select("node", "degree", "turns", to.alias("community"), better.alias("moves")))
         moves, nodes = after.agg(F.count_if("moves"), F.count(F.lit(1))).first()
         state = after.drop("moves")
         still = still + 1 if moves <= nodes // 500 else 0
